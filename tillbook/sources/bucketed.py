@@ -1,0 +1,83 @@
+"""A table kept in folders by key, so that a merge rewrites only the folders of the keys it touches."""
+
+import json
+import math
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.sources.files import Location
+from tillbook.sources.tables import Table
+from tillbook.sources.warehouse import Warehouse
+
+BUCKET = "bucket"
+
+# The number of buckets and their size both grow with the square root of the table: 16 buckets for
+# a million keys, 16,000 for a trillion.
+_KEYS_IN_A_SINGLE_BUCKET = 4096
+_NULL_KEY_BUCKET = -1
+
+
+class BucketedTable:
+    """The table ``name`` of a warehouse, bucketed on ``key``.
+
+    An integer key is bucketed by range. Row ids are issued in order and changes concern recent
+    lines, so a batch touches few buckets. Any other key is bucketed by hash.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, key: str):
+        self.key = key
+        self._spark = warehouse.spark
+        self._path = warehouse.folder(name)
+        self._layout_file = Location(self._spark, f"{self._path}/_layout.json")
+
+    def exists(self) -> bool:
+        """Whether ``create`` has run to its end."""
+        return self._layout_file.exists()
+
+    def create(self, rows: DataFrame, key_count: int) -> None:
+        """Store ``rows``, which have about ``key_count`` keys, in place of any earlier table."""
+        buckets = max(1, math.ceil(math.sqrt(key_count / _KEYS_IN_A_SINGLE_BUCKET)))
+        span = max(1, math.ceil(key_count / buckets))
+        self._layout = {"columns": dict(rows.dtypes), "buckets": buckets, "span": span}
+        self._table().replace(rows.withColumn(BUCKET, self._bucket()))
+        self._layout_file.write_text(json.dumps(self._layout))
+
+    @property
+    def columns(self) -> list[str]:
+        return list(self._layout["columns"])
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those of some ``buckets``."""
+        table = self._table()
+        return (table.read() if buckets is None else table.read_partitions(buckets)).drop(BUCKET)
+
+    def read_outside(self, buckets: Sequence[int]) -> DataFrame:
+        """The rows of all other buckets."""
+        return self._table().read().where(~F.col(BUCKET).isin(list(buckets))).drop(BUCKET)
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """The buckets that the values in the key column of ``keys`` belong to."""
+        return keys.agg(F.collect_set(self._bucket())).first()[0]
+
+    def replace_buckets(self, rows: DataFrame, buckets: Sequence[int]) -> None:
+        """Make ``rows`` the whole content of ``buckets``, and leave all other buckets alone."""
+        if buckets:
+            self._table().replace_partitions(rows.withColumn(BUCKET, self._bucket()), buckets)
+
+    @cached_property
+    def _layout(self) -> dict:
+        return json.loads(self._layout_file.read_text())
+
+    def _table(self) -> Table:
+        return Table(self._spark, self._path, {**self._layout["columns"], BUCKET: "int"}, BUCKET)
+
+    def _bucket(self) -> Column:
+        if self._layout["columns"][self.key] == "bigint":
+            position = F.expr(f"{self.key} div {self._layout['span']}")
+        else:
+            position = F.xxhash64(self.key)
+        bucket = F.pmod(position, self._layout["buckets"]).cast("int")
+        return F.coalesce(bucket, F.lit(_NULL_KEY_BUCKET))

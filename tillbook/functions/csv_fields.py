@@ -10,10 +10,12 @@ from collections.abc import Sequence
 # What the exporting systems write for a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "null", "None", "NaN")
 
-# Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
-_FIELD = f'(?:{_QUOTED_FIELD}|[^",]*+)'
-_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# A doubled quote is where two quoted runs touch. Nothing here backtracks, which keeps matching
+# linear and off the stack however long a line is.
+_QUOTED_RUN = '"(?>[^"]*)"'
+_QUOTED_FIELD = f"(?:{_QUOTED_RUN})++"
+_FIELD = f"{_QUOTED_FIELD}|(?>[^,]*)"
+_WELL_QUOTED_LINE = rf'\A(?>[^"]*)(?:(?<![^,]){_QUOTED_FIELD}(?![^,])(?>[^"]*))*+\z'
 
 
 def split_fields(line: str) -> str:
@@ -26,11 +28,11 @@ def split_fields(line: str) -> str:
 
 
 def count_fields(line: str) -> str:
-    """The size of ``split_fields``, without building the fields."""
+    """The size of ``split_fields``, at a fraction of its cost."""
     return _by_quoting(
         line,
-        plain=f"{_count_commas(line)} + 1",
-        with_quotes=f"""length(regexp_replace({line}, r'{_QUOTED_FIELD}|[^",]++', '')) + 1""",
+        plain=f"octet_length({line}) - octet_length(replace({line}, ',')) + 1",
+        with_quotes=f"size(split(regexp_replace({line}, r'{_QUOTED_RUN}', ''), ','))",
     )
 
 
@@ -56,10 +58,6 @@ def column_names(header: str) -> str:
     return f"transform({split_fields(header)}, field -> {column_name(unquote('field'))})"
 
 
-def _count_commas(text: str) -> str:
-    return f"octet_length({text}) - octet_length(replace({text}, ','))"
-
-
 def _by_quoting(line: str, plain: str, with_quotes: str) -> str:
     return f"""CASE
         WHEN {line} = '' THEN NULL

@@ -4,11 +4,12 @@ A date is rearranged into ISO order by one pattern and then cast. That accepts e
 forms, whatever the session's time zone and parser policy. Anything else becomes null.
 """
 
+from tillbook.functions.text import PADDING
+
 _YEAR = r"((?!0000)\d{4})"
 _MONTH_FIRST = rf"(\d\d?)/(\d\d?)/{_YEAR}"
 _YEAR_FIRST = rf"{_YEAR}-(\d\d?)-(\d\d?)"
 _TIME_OF_DAY = r"[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
-_PADDING = r"\p{IsWhite_Space}*+"
 
 
 def month_first_date(text: str) -> str:
@@ -28,5 +29,5 @@ def year_month(date: str) -> str:
 
 
 def _read_date(text: str, form: str, iso_order: str) -> str:
-    form_or_anything = rf"(?s)\A(?:{_PADDING}{form}{_PADDING}\z|.*)"
+    form_or_anything = rf"(?s)\A(?:{PADDING}{form}{PADDING}\z|.*)"
     return f"try_cast(regexp_replace({text}, r'{form_or_anything}', '{iso_order}') AS date)"

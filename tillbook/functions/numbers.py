@@ -5,18 +5,22 @@ differs near ties from rounding the double itself. The roundings here are plain
 arithmetic. They give null for NaN and infinities and never give a negative zero.
 """
 
-INTEGER_PATTERN = r"\A[+-]?\d++\z"
-NUMBER_PATTERN = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+from tillbook.functions.text import PADDING
+
+_NUMBER = r"[+-]?(?>\d+\.?\d*|\.\d+)(?>[eE][+-]?\d+)?"
+
+INTEGER_PATTERN = r"\A[+-]?\d+\z"
+NUMBER_PATTERN = rf"\A{_NUMBER}\z"
 
 
 def finite(number: str) -> str:
-    """``number``, or null for NaN and infinities. Spark orders NaN above infinity."""
-    return f"if(abs({number}) < double('inf'), {number}, NULL)"
+    """``number``, or null for NaN and infinities, which alone give NaN when multiplied by zero."""
+    return f"nanvl({number} + {number} * 0D, NULL)"
 
 
 def read_double(text: str) -> str:
-    """The finite decimal number in ``text``, exponent allowed; null for anything else."""
-    return f"if({text} RLIKE r'{NUMBER_PATTERN}', {finite(f'try_cast({text} AS double)')}, NULL)"
+    """The finite decimal number in ``text``, padding and exponent allowed; else null."""
+    return finite(f"try_cast({_bare_number(text)} AS double)")
 
 
 def read_integer(text: str) -> str:
@@ -24,12 +28,12 @@ def read_integer(text: str) -> str:
 
     The digits never pass through a double, which would alter ids above 2^53.
     """
-    magnitude = f"abs(try_cast({text} AS double))"
+    number = _bare_number(text)
+    magnitude = f"abs(try_cast({number} AS double))"
     return f"""CASE
         WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN try_cast({text} AS bigint)
-        WHEN {text} NOT RLIKE r'{NUMBER_PATTERN}' OR {magnitude} > 1e19D THEN NULL
         WHEN {magnitude} < 1 THEN 0
-        ELSE try_cast(try_cast({text} AS decimal(38, 19)) AS bigint)
+        WHEN {magnitude} < 1e19D THEN try_cast(try_cast({number} AS decimal(38, 19)) AS bigint)
     END"""
 
 
@@ -66,6 +70,10 @@ def round_exact_hundredths(number: str) -> str:
     return _unscaled(whole, 2)
 
 
+def _bare_number(text: str) -> str:
+    return rf"regexp_extract({text}, r'\A{PADDING}({_NUMBER}){PADDING}\z', 1)"
+
+
 def _scaled(number: str, places: int) -> str:
     return f"(({number}) * {10**places}D)"
 

@@ -10,6 +10,9 @@ WHITE_SPACE = (
     + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
 
+# The pattern of any run of those characters.
+PADDING = r"\p{IsWhite_Space}*+"
+
 # Punctuation that starts a new word in word case. Apostrophes and digits do not.
 WORD_DELIMITERS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
@@ -21,7 +24,7 @@ def strip(text: str) -> str:
     """
     last_byte = f"substring(binary({text}), -1)"
     bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-    return f"if({bare}, {text}, {_trim(text)})"
+    return f"if({bare}, {text}, btrim({text}, '{_escaped(WHITE_SPACE)}'))"
 
 
 def upper_case(text: str) -> str:
@@ -31,7 +34,7 @@ def upper_case(text: str) -> str:
 
 def word_case(text: str, delimiters: str = WORD_DELIMITERS) -> str:
     """``text`` stripped, with a capital after white space or a delimiter: ``O'brien-Smith``."""
-    boundary = f"[{_escaped(delimiters + WHITE_SPACE.replace(' ', ''))}]"
+    boundary = rf"[^a-zA-Z ](?<=[{_escaped(delimiters)}\p{{IsWhite_Space}}])"
     return _capitalize(text, boundary, lambda character: character in delimiters + " ")
 
 
@@ -47,10 +50,6 @@ def words(text: str) -> str:
     return f"sort_array(array_distinct({runs}))"
 
 
-def _trim(text: str) -> str:
-    return f"btrim({text}, '{_escaped(WHITE_SPACE)}')"
-
-
 def _capitalize(text: str, boundary: str, separates_words: Callable[[str], bool]) -> str:
     """Lower-case ``text`` but for its first character and those after a space or a ``boundary``.
 
@@ -58,7 +57,7 @@ def _capitalize(text: str, boundary: str, separates_words: Callable[[str], bool]
     and taken out again afterwards. The tab is a boundary itself, hence no tab of the text is
     mistaken for one put in. Most values arrive tidy, and one cheap match lets them skip all that.
     """
-    marked = rf"regexp_replace({_trim(text)}, r'{boundary}', '$0\t ')"
+    marked = rf"regexp_replace({strip(text)}, r'{boundary}', '$0\t ')"
     recased = rf"replace(initcap({marked}), '\t ')"
     return f"if({text} RLIKE r'{_tidy_pattern(separates_words)}', {text}, {recased})"
 

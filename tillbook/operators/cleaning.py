@@ -4,7 +4,7 @@ There are two sets of rules. ``sql`` is the model that feeds gold. ``frame`` is
 people typed: it accepts more date forms, trims ids, and rounds amounts before deriving from them.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillbook.functions import dates, numbers, text
-from tillbook.schemas import BRONZE, NUMBER_COLUMNS, SILVER, Columns
+from tillbook.schemas import BRONZE, SILVER, Columns
 
 Expression = Callable[[str], str]
 
@@ -116,7 +116,7 @@ def cast_columns(lines: DataFrame) -> DataFrame:
     """Type the numbers and dates of all-text lines; ``bad_columns`` names the unreadable ones."""
     types = dict(lines.dtypes)
     shown = [name for name in BRONZE if name in TYPED_COLUMNS or name == "order_id"]
-    typed = lines.selectExpr(*_unpadded_numbers(types, shown)).selectExpr(
+    typed = lines.selectExpr(
         "order_id",
         *(f"{_read(name, types[name], PROFILES['frame'])} AS {name}" for name in TYPED_COLUMNS),
         *(f"{name} IS NOT NULL AS had_{name}" for name in TYPED_COLUMNS),
@@ -133,18 +133,11 @@ def _projections(types: Columns, profile: Profile, loaded_at: datetime | None) -
     for name, places in PLACES.items():
         rounded_in[name] = profile.round_amount(rounded_in[name], places)
     return [
-        _unpadded_numbers(types, BRONZE),
         [f"{read[name]} AS {name}" for name in BRONZE],
         [f"{final[name]} AS {name}" for name in SILVER],
     ]
 
 
-def _unpadded_numbers(types: Columns, names: Iterable[str]) -> list[str]:
-    """A select list of ``names`` in which the numbers that came as text are stripped."""
-    padded = {name for name in NUMBER_COLUMNS if types[name] == "string"}
-    return [f"{text.strip(name)} AS {name}" if name in padded else name for name in names]
-
-
 def _read(name: str, source_type: str, profile: Profile) -> str:
     """The bronze column ``name`` in its silver type."""
     as_text = name if source_type == "string" else f"cast({name} AS string)"

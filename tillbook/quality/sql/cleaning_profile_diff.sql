@@ -1,16 +1,13 @@
 WITH source_lines AS MATERIALIZED (
     SELECT *, row_number() OVER () AS line_no FROM raw_order_lines WHERE order_id IS NOT NULL
 ),
+both_ways AS (
+    SELECT * FROM ${lines_by_sql_rules} UNION ALL BY NAME SELECT * FROM ${lines_by_frame_rules}
+),
 cells AS (
-    SELECT line_no, unnest([*COLUMNS(* EXCLUDE (line_no))], recursive := true)
-    FROM (
-        SELECT line_no, {
-            'column_name': alias(COLUMNS(* EXCLUDE (line_no))),
-            'is_double': typeof(COLUMNS(* EXCLUDE (line_no))) = 'DOUBLE',
-            'shown': COLUMNS(* EXCLUDE (line_no))::VARCHAR
-        }
-        FROM (SELECT * FROM ${lines_by_sql_rules} UNION ALL BY NAME SELECT * FROM ${lines_by_frame_rules})
-    )
+    SELECT *, regexp_matches(column_name, 'sales|discount|profit') AS is_double
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM both_ways)
+    UNPIVOT INCLUDE NULLS (shown FOR column_name IN (COLUMNS(* EXCLUDE (line_no))))
 ),
 compared AS (SELECT line_no, column_name, is_double, list(shown) AS pair FROM cells GROUP BY ALL)
 SELECT

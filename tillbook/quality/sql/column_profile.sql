@@ -1,13 +1,7 @@
 WITH cells AS (
-    SELECT unnest([*COLUMNS(*)], recursive := true)
-    FROM (
-        SELECT {
-            'column_name': alias(COLUMNS(*)),
-            'is_text': typeof(COLUMNS(*)) = 'VARCHAR',
-            'shown': COLUMNS(*)::VARCHAR
-        }
-        FROM raw_order_lines
-    )
+    SELECT *, column_name NOT IN ('row_id', 'sales', 'quantity', 'discount', 'profit') AS is_text
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_order_lines)
+    UNPIVOT INCLUDE NULLS (shown FOR column_name IN (COLUMNS(*)))
 ),
 counted AS (
     SELECT

@@ -10,7 +10,7 @@ A *record* is a line after the header that is well quoted and has as many fields
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions import csv_fields, numbers, text
+from tillbook.functions import csv_fields, numbers
 from tillbook.operators.rows import count_up_to, evaluate_once
 from tillbook.schemas import BRONZE, NUMBER_COLUMNS
 from tillbook.sources.scratch import materialize
@@ -112,7 +112,6 @@ def read_records(lines: DataFrame, files: DataFrame) -> DataFrame:
         "file_id", *(f"get(fields, {name}) AS {name}" for name in BRONZE)
     )
     values = picked.withColumns({name: F.expr(csv_fields.field_value(name)) for name in BRONZE})
-    unpadded = values.withColumns({name: F.expr(text.strip(name)) for name in NUMBER_COLUMNS})
-    return unpadded.withColumns(
+    return values.withColumns(
         {name: F.expr(_NUMBER_READERS[BRONZE[name]](name)) for name in NUMBER_COLUMNS}
     )

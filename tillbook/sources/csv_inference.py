@@ -55,7 +55,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         F.bool_or(value.startswith("0") & (value != "0")).alias("leading_zero"),
     )
     fields = file_headers.select("file_id", F.posexplode("names").alias("pos", "column_name"))
-    inferred = F.lit(list(TYPES))[F.col("type_number")]
+    inferred = F.get(F.lit(list(TYPES)), "type_number")
     return fields.join(seen, ["file_id", "pos"], "left").select(
         "file_id",
         (F.col("pos") + 1).cast("bigint").alias("field_no"),

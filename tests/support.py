@@ -1,18 +1,22 @@
 """Builders of small inputs, and comparison of results. All names and orders here are made up."""
 
-import math
+import csv
+import io
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.check_sql import check_sql
 from tillbook.operators.cleaning import clean_orders
 from tillbook.schemas import BRONZE, CHANGES, HAND_KEPT, Columns
 from tillbook.sources.tables import small_table
+from tillbook.sources.warehouse import Warehouse
 
 EXTRACTS = (
     "raw_order_lines",
@@ -46,12 +50,24 @@ BASE_LINE = {
     "profit": 25.0,
 }
 
+HEADER = ",".join(name.replace("_", " ").title() for name in BRONZE)
+
 FEED_START = datetime(2025, 1, 1, tzinfo=UTC)
 
 # Quotients and fitted values may differ in their last digits. Every other number must be equal.
 UNROUNDED_COLUMNS = {
-    *("avg_7d", "avg_28d", "avg_days", "avg_gap_days", "cumulative_share", "revenue_share"),
-    *("volume_effect", "price_effect", "intercept", "slope", "r_squared", "break_even_discount"),
+    "avg_7d",
+    "avg_28d",
+    "avg_days",
+    "avg_gap_days",
+    "break_even_discount",
+    "cumulative_share",
+    "intercept",
+    "price_effect",
+    "r_squared",
+    "revenue_share",
+    "slope",
+    "volume_effect",
 }
 
 
@@ -64,18 +80,32 @@ def line(**values: object) -> dict:
     return {**BASE_LINE, **values}
 
 
-def change(update_id: int, kind: str, hour: float, delay_hours: float = 0, **values: object) -> dict:
-    """A change made ``hour`` hours into the feed and received ``delay_hours`` later."""
+def change(update_id: int, kind: str, hour: float, delay: float = 0, **values: object) -> dict:
+    """A change made ``hour`` hours into the feed and received ``delay`` hours later."""
     changed_at = FEED_START + timedelta(hours=hour)
     return {
         "update_id": update_id,
         "change_type": kind,
         "changed_at": changed_at,
-        "received_at": changed_at + timedelta(hours=delay_hours),
+        "received_at": changed_at + timedelta(hours=delay),
         **({**dict.fromkeys(BRONZE), **values} if kind == "delete" else line(**values)),
     }
 
 
+def record(**values: object) -> str:
+    """A ``line`` as the text of a CSV record under ``HEADER``."""
+    text = io.StringIO()
+    csv.writer(text, lineterminator="").writerow(line(**values).values())
+    return text.getvalue()
+
+
+def write_export(path: Path, lines: Sequence[str], line_end: str = "\n") -> str:
+    """Write a Latin-1 file and return its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(text + line_end for text in lines).encode("latin-1"))
+    return str(path.parent)
+
+
 def frame(spark: SparkSession, rows: Iterable[Mapping], columns: Columns) -> DataFrame:
     return small_table(spark, ([row[name] for name in columns] for row in rows), columns)
 
@@ -85,7 +115,9 @@ def bronze(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def silver(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
-    return clean_orders(bronze(spark, rows))
+    """The cleaned rows as plain values, so that later plans need not carry the cleaning."""
+    cleaned = clean_orders(bronze(spark, rows))
+    return spark.createDataFrame(cleaned.toArrow(), cleaned.schema)
 
 
 def feed(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
@@ -100,9 +132,26 @@ def hand_kept(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, map(as_text, rows), HAND_KEPT)
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new session finds it: the same storage, and nothing in the catalog."""
+    return Warehouse(warehouse.spark, warehouse.root, f"{warehouse.prefix}again_")
+
+
+def evaluate(spark: SparkSession, expression: str, values: Iterable, sql_type: str) -> list:
+    """The result of a SQL ``expression`` over the column ``x`` for each of ``values``."""
+    rows = small_table(spark, ([value] for value in values), {"x": sql_type})
+    return [row[0] for row in rows.selectExpr(expression).collect()]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
-    return _sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()))
+    found = map(tuple, (rows.select(*columns) if columns else rows).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan of ``rows``."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -113,32 +162,26 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both hold the same columns and, in any order, the same rows the same number of times."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
-    names = sorted(tables[0].column_names)
-    assert names == sorted(tables[1].column_names)
-    names.sort(key=UNROUNDED_COLUMNS.__contains__)
-    got, wanted = (_sorted(zip(*(_values(table[name]) for name in names))) for table in tables)
-    for got_row, wanted_row in zip(got, wanted):
-        if got_row != wanted_row:
-            cells = zip(names, got_row, wanted_row)
-            differences = {name: (a, b) for name, a, b in cells if not _agree(name, a, b)}
-            assert not differences, f"{differences} in {dict(zip(names, wanted_row))}"
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
-
-
-def _agree(name: str, a: object, b: object) -> bool:
-    if name in UNROUNDED_COLUMNS and None not in (a, b):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7)
-    return a == b
+def by_sql(name: str, folder: str | Path) -> pa.Table:
+    """The result of the statement ``name`` on the extracts in ``folder``."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(check_sql(name)).to_arrow_table()
 
 
-def _values(column: pa.ChunkedArray) -> list:
-    if pa.types.is_timestamp(column.type):
-        column = column.cast(pa.timestamp("us"))
-    return column.to_pylist()
-
-
-def _sorted(rows: Iterable[tuple]) -> list[tuple]:
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Both hold the same columns and, in any order, the same rows the same number of times."""
+    got, wanted = _in_order(actual), _in_order(expected)
+    assert got.column_names == wanted.column_names, f"{got.column_names} != {wanted.column_names}"
+    assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
+    for name in got.column_names:
+        wanted_column = wanted[name].cast(got[name].type)
+        if not got[name].equals(wanted_column):
+            for place, (a, b) in enumerate(zip(got[name].to_pylist(), wanted_column.to_pylist())):
+                close = name in UNROUNDED_COLUMNS and a == pytest.approx(b, rel=1e-9, abs=1e-7)
+                assert a == b or close, f"{name} is {a!r} in {wanted.slice(place, 1).to_pylist()}"
+
+
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    names = sorted(table.column_names, key=lambda name: (name in UNROUNDED_COLUMNS, name))
+    return table.select(names).sort_by([(name, "ascending") for name in names])

@@ -1,0 +1,44 @@
+"""Every query that plain SQL can state returns exactly what that SQL does."""
+
+import pytest
+
+from tests.odd_extracts import write_odd_extracts
+from tests.support import assert_same_rows, by_sql, data_dir, plan_text
+from tillbook.check_sql import check_sql_names
+from tillbook.cli import QUERIES
+
+# These also return their load time, which SQL cannot foretell.
+STAMPED = {
+    "orders_cleaned": "silver_lines",
+    "orders_cleaned_frame": "hand_kept_silver_lines",
+    "silver_load": "gated_silver_lines",
+}
+STATEMENTS = {name: name for name in check_sql_names() if name in QUERIES} | STAMPED
+
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit")
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    return write_odd_extracts(tmp_path_factory.mktemp("odd"))
+
+
+def check(spark, name, folder):
+    result = QUERIES[name](spark, folder).drop("loaded_at")
+    plan = plan_text(result)
+    assert [node for node in UNSCALABLE_NODES if node in plan] == []
+    expected = by_sql(STATEMENTS[name], folder)
+    assert_same_rows(result, expected)
+    return expected
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql_on_odd_rows(spark, odd_dir, name):
+    expected = check(spark, name, odd_dir)
+    rejected_by_the_gate = name == "silver_load"
+    assert (expected.num_rows == 0) == rejected_by_the_gate
+
+
+@pytest.mark.parametrize("name", ["silver_load", "load_audit", "silver_reload_audit"])
+def test_gated_load_equals_its_sql_on_rows_that_pass(spark, name):
+    assert check(spark, name, data_dir("sf0.001")).num_rows > 0

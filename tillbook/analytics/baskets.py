@@ -52,9 +52,13 @@ def frequent_baskets(
     minimum = max(minimum_orders, math.ceil(baskets * minimum_support))
     pairs = spool(frequent_pairs(members, minimum))
     partners = pairs.groupBy(F.col("a").alias("item")).agg(F.collect_list("b").alias("partners"))
-    paired = Lookup(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), ["item"], "left_semi")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
 
-    whole_baskets = join_lookups(members, paired).groupBy("group").agg(F.collect_list("item").alias("rest"))
+    whole_baskets = (
+        join_lookups(members, Lookup(paired, ["item"], "left_semi"))
+        .groupBy("group")
+        .agg(F.collect_list("item").alias("rest"))
+    )
     empty_sets = whole_baskets.where("size(rest) > 1").selectExpr("array() AS items", "rest")
     occurrences = _extend(_extend(empty_sets, partners), partners)
     found = [pairs.select(F.array("a", "b").alias("items"), F.col("together").alias("count"))]

@@ -12,7 +12,7 @@ from tillbook.functions.money import exact_total, from_cents, total_cents
 from tillbook.functions.periods import month_label, month_number
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import as_rows
+from tillbook.operators.rows import as_rows, dated
 from tillbook.operators.running import cumulative_counts, fill_gaps
 from tillbook.sources.scratch import materialize
 
@@ -22,12 +22,12 @@ ACTIVE_SPANS_IN_DAYS = (30, 365)
 
 def dated_customer_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a customer and an order date."""
-    return lines.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    return dated(lines.where("customer_id IS NOT NULL"))
 
 
 def customer_measures(lines: DataFrame) -> DataFrame:
     """Each customer's days since their last order, number of orders and total sales."""
-    customers = materialize(
+    customers = (
         dated_customer_lines(lines)
         .groupBy("customer_id")
         .agg(
@@ -36,8 +36,10 @@ def customer_measures(lines: DataFrame) -> DataFrame:
             exact_total("sales").alias("monetary"),
         )
     )
-    recency = F.datediff(_latest_order_date(customers), "order_date").cast("bigint")
-    return customers.select("customer_id", recency.alias("recency_days"), "frequency", "monetary")
+    recency = F.datediff("last_day", "order_date").cast("bigint")
+    return _with_greatest(customers, "order_date", "last_day").select(
+        "customer_id", recency.alias("recency_days"), "frequency", "monetary"
+    )
 
 
 def customer_rfm(lines: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def customer_rfm(lines: DataFrame) -> DataFrame:
     )
     reached = (f"running_rows * {SCORE_LEVELS} >= total_rows * {n}" for n in range(1, SCORE_LEVELS))
     quintiles = F.array(*(F.min(F.when(F.expr(enough), F.col("merit"))) for enough in reached))
-    bars = dict(cumulative_counts(values, ["score"], "merit").groupBy("score").agg(quintiles).collect())
+    counts = cumulative_counts(values, ["score"], "merit")
+    bars = dict(counts.groupBy("score").agg(quintiles).collect())
     return customers.withColumns(
         {
             score: sum(((merit > bar).cast("int") for bar in bars.get(score, ())), F.expr("1L"))
@@ -68,15 +71,15 @@ def customer_rfm(lines: DataFrame) -> DataFrame:
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """For the customers of each first month: how many order in every later month, for how much."""
-    lines = dated_customer_lines(lines)
     active = (
-        lines.groupBy("customer_id", month_number("order_date").alias("month"))
+        dated_customer_lines(lines)
+        .groupBy("customer_id", month_number("order_date").alias("month"))
         .agg(total_cents("sales").alias("cents"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("customers"), F.sum("cents").alias("cents"))
-        .withColumn("last_month", lines.agg(month_number(F.max("order_date"))).scalar())
     )
+    active = _with_greatest(active, "month", "last_month")
     customers, spent = (F.expr(f"if(is_gap, 0, {name})") for name in ("customers", "cents"))
     so_far = Window.partitionBy("cohort").orderBy("month")
     cohort_size = F.first("customers").over(so_far)
@@ -94,7 +97,8 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
 def customer_lifecycle(lines: DataFrame) -> DataFrame:
     """New, retained, returned and lapsed customers in every calendar month."""
     month = F.col("month")
-    visits = dated_customer_lines(lines).select("customer_id", month_number("order_date").alias("month"))
+    lines = dated_customer_lines(lines)
+    visits = lines.select("customer_id", month_number("order_date").alias("month"))
     away = month - F.lag(month).over(Window.partitionBy("customer_id").orderBy(month))
     counts = F.expr(
         """struct(
@@ -113,9 +117,10 @@ def customer_lifecycle(lines: DataFrame) -> DataFrame:
     def count(kind: str, in_month: Column = month) -> Column:
         return F.zeroifnull(F.try_element_at("by_month", in_month)[kind])
 
+    kinds = ("active", "new", "retained", "returned")
     return calendar.select(
         month_label(month).alias("order_year_month"),
-        *(count(kind).alias(f"{kind}_customers") for kind in ("active", "new", "retained", "returned")),
+        *(count(kind).alias(f"{kind}_customers") for kind in kinds),
         (count("active", month - 1) - count("retained")).alias("lapsed_customers"),
     )
 
@@ -126,10 +131,9 @@ def active_customers_rolling(lines: DataFrame) -> DataFrame:
     An order counts its customer from its own day until the span runs out or their next order takes
     over. The running sum of those starts and ends is the distinct count.
     """
-    lines = dated_customer_lines(lines)
     names = {days: f"active_{days}d" for days in ACTIVE_SPANS_IN_DAYS}
-    next_order = F.lead("order_date").over(Window.partitionBy("region", "customer_id").orderBy("order_date"))
-    visits = lines.select("region", "customer_id", "order_date").distinct()
+    timeline = Window.partitionBy("region", "customer_id").orderBy("order_date")
+    visits = dated_customer_lines(lines).select("region", "customer_id", "order_date").distinct()
     start = {"report_date": F.col("order_date"), **dict.fromkeys(names.values(), 1)}
     ends = (
         {
@@ -140,23 +144,25 @@ def active_customers_rolling(lines: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("region").orderBy("report_date")
     levels = (
-        visits.withColumn("next_order", next_order)
-        .select("region", as_rows([start, *ends]))
+        visits.withColumn("next_order", F.lead("order_date").over(timeline))
+        .select("region", "order_date", as_rows([start, *ends]))
         .groupBy("region", "report_date")
-        .agg(*(F.sum(F.sum(name)).over(so_far).alias(name) for name in names.values()))
-        .withColumn("last_day", _latest_order_date(lines))
-        .where("report_date <= last_day")
+        .agg(
+            F.max("order_date").alias("order_date"),
+            *(F.sum(F.sum(name)).over(so_far).alias(name) for name in names.values()),
+        )
     )
+    levels = _with_greatest(levels, "order_date", "last_day").where("report_date <= last_day")
     every_day = fill_gaps(levels, ["region"], "report_date", through="last_day")
     return every_day.select("region", "report_date", *names.values())
 
 
 def repurchase_intervals(lines: DataFrame) -> DataFrame:
     """The gaps between each customer's order days. Twice the median gap makes them overdue."""
-    lines = dated_customer_lines(lines)
     previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     customers = (
-        lines.select("customer_id", "order_date")
+        dated_customer_lines(lines)
+        .select("customer_id", "order_date")
         .distinct()
         .withColumn("gap", F.datediff("order_date", previous).cast("bigint"))
         .groupBy("customer_id")
@@ -168,11 +174,11 @@ def repurchase_intervals(lines: DataFrame) -> DataFrame:
             F.max("order_date").alias("last_order"),
         )
     )
-    waiting = F.datediff(_latest_order_date(lines), "last_order").cast("bigint")
     return (
-        customers.withColumn("days_since_last", waiting)
+        _with_greatest(customers, "last_order", "last_day")
+        .withColumn("days_since_last", F.datediff("last_day", "last_order").cast("bigint"))
         .withColumn("is_overdue", F.expr("(days_since_last > 2 * median_gap_days) IS TRUE"))
-        .drop("last_order")
+        .drop("last_order", "last_day")
     )
 
 
@@ -214,11 +220,15 @@ def customer_identity_groups(lines: DataFrame) -> DataFrame:
         F.expr(f"array({text.strip('customer_id')})"),
         F.expr(f"if({addressed}, array(customer_name, postal_code), NULL)"),
     )
-    known = lines.where("customer_id IS NOT NULL").select("customer_id", F.explode(traits).alias("trait"))
-    holders = materialize(known.where("trait IS NOT NULL").distinct())
-    shared = holders.groupBy("trait").agg(F.min("customer_id").alias("first"), F.count("*").alias("ids"))
-    links = join_lookups(holders, Lookup(shared.where("ids > 1"), ["trait"], "inner"))
-    joined = connected_components(links.select("customer_id", "first")).toDF("customer_id", "group_id")
+    known = lines.select("customer_id", F.explode(traits).alias("trait")).dropna()
+    holders = materialize(known.distinct())
+    shared = (
+        holders.groupBy("trait")
+        .agg(F.min("customer_id").alias("first"), F.count("*").alias("ids"))
+        .where("ids > 1")
+    )
+    links = join_lookups(holders, Lookup(shared, ["trait"], "inner")).select("customer_id", "first")
+    joined = connected_components(links).toDF("customer_id", "group_id")
 
     sizes = joined.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = (
@@ -231,5 +241,7 @@ def customer_identity_groups(lines: DataFrame) -> DataFrame:
     )
 
 
-def _latest_order_date(rows: DataFrame) -> Column:
-    return rows.agg(F.max("order_date")).scalar()
+def _with_greatest(summary: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the greatest value of ``column``, without going through the lines a second time."""
+    summary = materialize(summary)
+    return summary.withColumn(name, summary.agg(F.max(column)).scalar())

@@ -10,14 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.analytics.baskets import basket_members
-from tillbook.operators.joins import (
-    Lookup,
-    broadcast_threshold,
-    hot_keys,
-    join_lookups,
-    salted_join,
-)
+from tillbook.operators.joins import Lookup, hot_keys, join_lookups, salted_join
 from tillbook.operators.running import running_totals
+from tillbook.operators.sizes import broadcast_threshold
 from tillbook.sources.scratch import materialize, spool
 
 # A larger basket is summed by an aggregation over many tasks, not by a window in one.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import exact_total, from_cents, total, total_cents
 from tillbook.operators.cleaning import STANDARD_SHIPPING_DAYS
 from tillbook.operators.joins import join_null_safe
-from tillbook.operators.rows import as_rows
+from tillbook.operators.rows import as_rows, filter_cleaned
 from tillbook.operators.running import fill_gaps
 from tillbook.sources.scratch import materialize
 
@@ -35,12 +35,11 @@ def audit_sample(orders: DataFrame, per_stratum: int = 100, seed: int = 0) -> Da
     ordered or split. ``weight`` is the number of orders that a chosen one stands for.
     """
     strata = ("order_year", "is_loss_order")
-    year = F.year("order_date").cast("bigint")
-    orders = materialize(
-        orders.withColumn("order_year", year).select("order_id", *strata, "line_count", "revenue", "profit")
-    )
+    orders = orders.withColumn("order_year", F.year("order_date").cast("bigint"))
+    orders = materialize(orders.select("order_id", *strata, "line_count", "revenue", "profit"))
     draw = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), "order_id"), "order_id")
-    chosen = orders.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_stratum)
+    drawn = orders.withColumn("place", F.row_number().over(draw))
+    chosen = drawn.where(F.col("place") <= per_stratum)
     sizes = orders.groupBy(*strata).agg(F.count("*").alias("stratum_orders"))
     weight = F.col("stratum_orders") / F.least("stratum_orders", F.lit(per_stratum))
     return join_null_safe(chosen.drop("place"), sizes, strata).withColumn("weight", weight)
@@ -122,9 +121,10 @@ def _backlog_events(lines: DataFrame) -> DataFrame:
     the part that the order's earlier spans leave uncovered.
     """
     dates = ("order_date", "ship_date")
-    earlier = Window.partitionBy("region", "order_id").orderBy(*dates).rowsBetween(Window.unboundedPreceding, -1)
+    timeline = Window.partitionBy("region", "order_id").orderBy(*dates)
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     spans = (
-        lines.where("ship_date > order_date")
+        filter_cleaned(lines, "ship_date > order_date")
         .groupBy("region", "order_id", *dates)
         .agg(F.count("*").alias("lines"), total_cents("sales").alias("cents"))
         .withColumn("covered_until", F.max("ship_date").over(earlier))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import text
 from tillbook.functions.money import exact_total, from_cents, total_cents
 from tillbook.operators.pairs import similar_sets
+from tillbook.operators.rows import dated
 from tillbook.operators.running import running_totals
 
 # A product is in a class while those before it make up less than this percentage of revenue.
@@ -24,7 +25,7 @@ def product_leaders(lines: DataFrame, top: int = 10) -> DataFrame:
     """
     keys = ("order_year", "region", "category")
     products = (
-        lines.dropna(subset=["product_id", "order_date"])
+        dated(lines.where("product_id IS NOT NULL"))
         .groupBy(*keys, "product_id")
         .agg(
             exact_total("sales").alias("revenue"),
@@ -36,8 +37,9 @@ def product_leaders(lines: DataFrame, top: int = 10) -> DataFrame:
     )
     extreme_first = Window.partitionBy(*keys, "side").orderBy(F.abs("profit").desc(), "product_id")
     ranked = products.withColumn("rank_no", F.row_number().over(extreme_first))
-    return ranked.where(F.col("rank_no") <= top).select(
-        *keys, "side", F.col("rank_no").cast("bigint"), "product_id", "revenue", "profit", "loss_lines"
+    rank_no = F.col("rank_no")
+    return ranked.where(rank_no <= top).select(
+        *keys, "side", rank_no.cast("bigint"), "product_id", "revenue", "profit", "loss_lines"
     )
 
 
@@ -71,5 +73,8 @@ def similar_product_names(master: DataFrame, threshold: Fraction = NAME_SIMILARI
     """Every pair of products in ``product_master`` whose names share nearly all of their words."""
     names = master.selectExpr("product_id AS item", f"{text.words('product_name')} AS tokens")
     return similar_sets(names, threshold).selectExpr(
-        "a AS product_a", "b AS product_b", "shared AS shared_words", "shared / either AS similarity"
+        "a AS product_a",
+        "b AS product_b",
+        "shared AS shared_words",
+        "shared / either AS similarity",
     )

@@ -9,7 +9,7 @@ from tillbook.sources.warehouse import Warehouse
 
 
 def profitability_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, profit, orders and customers at every subtotal of year, region, category, segment."""
+    """Revenue, profit, orders and customers at every subtotal of four dimensions."""
     return revenue.profitability_cube(cleaned_lines(spark, data_dir))
 
 

@@ -7,7 +7,7 @@ from tillbook.functions.money import cents, exact_total, from_cents, percent, to
 from tillbook.functions.periods import month_label, month_number, utc_date
 from tillbook.operators.changes import version, winning_changes
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import as_rows
+from tillbook.operators.rows import as_rows, dated, filter_cleaned
 from tillbook.operators.running import fill_gaps
 from tillbook.sources.scratch import materialize
 
@@ -40,11 +40,12 @@ def profitability_cube(lines: DataFrame) -> DataFrame:
         )
     )
     level = F.col("rolled_up")
+    kept = {c: F.when(level.bitwiseAND(bit) == 0, F.col(c)) for c, bit in CUBE_BITS.items()}
     sums = [F.sum(name).alias(name) for name in ("revenue", "profit", "loss_lines")]
     levels = (
         cells.repartition("id")
         .withColumn("rolled_up", F.expr(f"explode(sequence(0L, {sum(CUBE_BITS.values())}L))"))
-        .withColumns({c: F.when(level.bitwiseAND(bit) == 0, F.col(c)) for c, bit in CUBE_BITS.items()})
+        .withColumns(kept)
         .groupBy("id", "is_order", "rolled_up", *CUBE_BITS)
         .agg(*sums)
     )
@@ -62,7 +63,7 @@ def profitability_cube(lines: DataFrame) -> DataFrame:
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     """``revenue`` per region, category and ``month``, a ``month_number``."""
     return (
-        lines.where("order_date IS NOT NULL")
+        dated(lines)
         .groupBy("region", "category", month_number("order_date").alias("month"))
         .agg(exact_total("sales").alias("revenue"))
     )
@@ -91,7 +92,7 @@ def daily_revenue_trend(lines: DataFrame) -> DataFrame:
     """Revenue per region and category on every calendar day, with 7-day and 28-day means."""
     keys = ("region", "category")
     days = (
-        lines.where("order_date IS NOT NULL")
+        dated(lines)
         .groupBy(*keys, F.col("order_date").alias("report_date"))
         .agg(total_cents("sales").alias("cents"))
     )
@@ -125,7 +126,7 @@ def discount_band_profit(lines: DataFrame) -> DataFrame:
 
 def revenue_bridge(lines: DataFrame) -> DataFrame:
     """Each sub-category's yearly change in revenue, as volume, price, new and lost products."""
-    sold = lines.dropna(subset=["product_id", "order_date", "sales"]).where("quantity > 0")
+    sold = dated(lines.where("product_id IS NOT NULL AND sales IS NOT NULL AND quantity > 0"))
     # A line belongs to two bridges: as the later year of its own and the earlier year of the next.
     roles = ({"year": F.col("order_year") + n, "is_later": n == 0} for n in (0, 1))
     later, earlier = F.col("is_later"), ~F.col("is_later")
@@ -163,7 +164,8 @@ def state_profit_ranking(lines: DataFrame) -> DataFrame:
     """States ranked by profit within year and region, each with its least profitable city."""
     keys = ("order_year", "region", "state")
     amounts = [exact_total("sales").alias("revenue"), exact_total("profit").alias("profit")]
-    cities = lines.dropna(subset=["state", "order_date"]).groupBy(*keys, "city").agg(*amounts)
+    placed = filter_cleaned(lines, "state IS NOT NULL AND order_date IS NOT NULL")
+    cities = placed.groupBy(*keys, "city").agg(*amounts)
     weakest = F.min(F.when(F.isnotnull("city"), F.struct("profit", "city")))["city"]
     states = cities.groupBy(*keys).agg(
         exact_total("revenue").alias("revenue"),
@@ -202,7 +204,10 @@ def revenue_restatements(lines: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
     sign = F.col("sign")
-    postings = ({"received_date": F.col(day), "sign": n} for day, n in (("since", 1), ("until", -1)))
+    postings = (
+        {"received_date": F.col("since"), "sign": 1},
+        {"received_date": F.col("until"), "sign": -1},
+    )
     days = (
         booked.select("order_year_month", "sales", as_rows(postings))
         .where("sign = 1 OR received_date IS NOT NULL")

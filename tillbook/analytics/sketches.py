@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: one pass, bounded memory, and only the sketches are shuffled."""
+"""Estimates from mergeable sketches: one pass, bounded memory, and only sketches are shuffled."""
 
 import math
 from collections.abc import Sequence
@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.rows import dated
+
 # 2^14 registers take at most 16 KB and give a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
 
@@ -15,7 +17,7 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 def monthly_sketches(lines: DataFrame) -> DataFrame:
     """Per region and month: the line count and HyperLogLog sketches of customers and of orders."""
     return (
-        lines.where("order_date IS NOT NULL")
+        dated(lines)
         .groupBy("region", "order_year_month")
         .agg(
             F.count("*").alias("line_count"),
@@ -26,7 +28,7 @@ def monthly_sketches(lines: DataFrame) -> DataFrame:
 
 
 def distinct_rollup(sketches: DataFrame) -> DataFrame:
-    """Distinct customers and orders per month, year and ``all``, from ``monthly_sketches`` alone."""
+    """Distinct customers and orders per month, year and ``all``, from ``monthly_sketches``."""
     periods = F.array("order_year_month", F.substring("order_year_month", 1, 4), F.lit("all"))
     return (
         sketches.withColumn("period", F.explode(periods))

@@ -1,8 +1,8 @@
 """Plain DuckDB SQL that states what the queries return, for checking them on small data.
 
-Each statement is a file in the ``sql`` folder of its query's package. It is written for clarity, not
-for scale, and shares no code with the Spark version. ``${name}`` stands for another statement as a
-subquery, and a ``WITH`` clause around it can replace the table that it reads.
+Each statement is a file in the ``sql`` folder of its query's package. It is written for clarity,
+not for scale, and shares no code with the Spark version. ``${name}`` stands for another statement
+as a subquery, and a ``WITH`` clause around it can replace the table that it reads.
 """
 
 import re

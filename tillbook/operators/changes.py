@@ -36,9 +36,10 @@ def winning_changes(changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def split_by_arrival(changes: DataFrame, batches: int) -> list[DataFrame]:
     """The changes as ``batches`` equal spans of ``received_at``, oldest first."""
     received = F.col("received_at")
-    first, last = changes.agg(F.unix_micros(F.min(received)), F.unix_micros(F.max(received))).first()
+    micros = F.unix_micros(received)
+    first, last = changes.agg(F.min(micros), F.max(micros)).first()
     if first is None:
         return [changes]
     cuts = (first + (last + 1 - first) * n // batches for n in range(batches + 1))
-    moments = [F.timestamp_micros(F.lit(cut)) for cut in cuts]
-    return [changes.where((received >= start) & (received < end)) for start, end in pairwise(moments)]
+    spans = pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts)
+    return [changes.where((received >= start) & (received < end)) for start, end in spans]

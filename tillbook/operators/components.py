@@ -46,6 +46,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
-    ends = edges.select(as_rows({"node": F.col(end), "is_high": end == "high"} for end in edges.columns))
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
     nodes = ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("unsettled"))
     return not nodes.agg(F.bool_or("unsettled")).first()[0]

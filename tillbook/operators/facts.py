@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import cents, exact_mean, exact_sum, from_cents, total
 from tillbook.operators.cleaning import PLACES
 from tillbook.operators.joins import Lookup, join_lookups
+from tillbook.operators.rows import repeated_values
 
 SALES_COLUMNS = (
     "order_id",
@@ -84,7 +85,7 @@ def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame) -> D
 def with_copies(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``copies``, how often each line stands in ``fact_sales``, without making those rows."""
     lookups = [
-        Lookup(_repeated_ids(dimension, key).withColumnRenamed("count", f"{key}_rows"), [key])
+        Lookup(repeated_values(dimension, key).withColumnRenamed("count", f"{key}_rows"), [key])
         for key, dimension in (("customer_id", customers), ("product_id", products))
     ]
     copies = F.expr("coalesce(customer_id_rows, 1) * coalesce(product_id_rows, 1)")
@@ -155,9 +156,5 @@ def line_margin_vs_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_ids(dimension: DataFrame, key: str) -> DataFrame:
-    return dimension.groupBy(key).count().where(F.col("count") > 1)
-
-
 def _copies(sales: DataFrame) -> Column:
     return F.col("copies") if "copies" in sales.columns else F.lit(1)

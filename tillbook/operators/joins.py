@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.sizes import fits_broadcast
 from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import spool
 
@@ -49,17 +50,6 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else spool(table)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within the session's broadcast threshold."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_threshold(table)
-
-
-def broadcast_threshold(table: DataFrame) -> int:
-    """The most bytes that the session of ``table`` broadcasts; negative if it never does."""
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that fill over half a shuffle task, from a sketch of bounded size."""
     heaviest, row_count = (

@@ -36,8 +36,9 @@ def frequent_pairs(members: DataFrame, minimum: int, tile: int = TILE) -> DataFr
         counted = _count_meetings(sized, tile)
     else:
         largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
-        placed = oversized.select("group", "item", F.row_number().over(largest_first).alias("place"))
-        deferred = materialize(placed.where(F.col("place") <= min(minimum - 1, _MOST_DEFERRED_GROUPS)))
+        placed = oversized.withColumn("place", F.row_number().over(largest_first))
+        may_wait = F.col("place") <= min(minimum - 1, _MOST_DEFERRED_GROUPS)
+        deferred = materialize(placed.where(may_wait).select("group", "item"))
         met = _count_meetings(sized.join(deferred, ["group", "item"], "left_anti"), tile)
         counted = _add_deferred_meetings(materialize(met), deferred, oversized)
     return counted.where(F.col("together") >= minimum)
@@ -122,7 +123,8 @@ def _add_deferred_meetings(met: DataFrame, deferred: DataFrame, members: DataFra
     """Count, for each pair, also the groups that one item deferred and the other is in."""
     ways = ({"item": F.col(one), "other": F.col(other)} for one, other in ("ab", "ba"))
     probes = join_lookups(met.select("a", "b", as_rows(ways)), Lookup(deferred, ["item"], "inner"))
-    present = Lookup(members.select("group", F.col("item").alias("other")), ["group", "other"], "left_semi")
+    others = members.select("group", F.col("item").alias("other"))
+    present = Lookup(others, ["group", "other"], "left_semi")
     found = join_lookups(probes, present).select("a", "b", "group").distinct()
     meetings = met.unionByName(found.select("a", "b", F.lit(1).alias("together")))
     return meetings.groupBy("a", "b").agg(F.sum("together").alias("together"))

@@ -14,6 +14,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column``, null included, that stand in several rows, with their ``count``."""
+    return rows.groupBy(column).count().where(F.col("count") > 1)
+
+
 def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
     """Repeat each row with ``name`` running from 1 to ``last``; no row stays if that is below 1.
 
@@ -34,6 +39,20 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def filter_cleaned(lines: DataFrame, condition: Column | str) -> DataFrame:
+    """``lines.where(condition)`` for a condition on dates or labels that are cleaned on the fly.
+
+    A plain filter would be pushed down and parse those values again for each mention.
+    """
+    holds = F.expr(condition) if isinstance(condition, str) else condition
+    return evaluate_once(lines, "_holds", holds).where("_holds").drop("_holds")
+
+
+def dated(lines: DataFrame) -> DataFrame:
+    """The silver lines that have an order date."""
+    return filter_cleaned(lines, "order_date IS NOT NULL")
+
+
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator with one output row per record; values are columns or literals."""
     structs = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.quality import gates
 from tillbook.quality.exports import malformed_lines
-from tillbook.sources.csv_exports import read_lines, read_records, summarize_files
+from tillbook.sources.csv_exports import read_lines, read_records, summarize_exports
 from tillbook.sources.warehouse import BRONZE_TABLE, STAGING_VIEW, Warehouse
 
 FILE_REPORT_TABLE = "audit.export_files"
@@ -34,20 +34,13 @@ def load_bronze(
     it was and a ``GateError`` names the checks that failed.
     """
     lines = read_lines(warehouse.spark, export_folder)
-    verdicts = gates.judge_files(summarize_files(lines), minimum_rows)
+    verdicts = gates.judge_files(summarize_exports(lines), minimum_rows)
     files = warehouse.store(FILE_REPORT_TABLE, verdicts)
-    accepted = files.where("accepted")
-    rejected = files.where("NOT accepted").select("file_id", "failed_checks")
-
-    failed = set()
-    for file in rejected.toLocalIterator():
-        log.warning("Rejected %s: %s", file.file_id, file.failed_checks)
-        failed.update(file.failed_checks.split(","))
-    if accepted.isEmpty():
-        checks = gates.file_checks()
-        raise gates.GateError("raw", [name for name in checks if name in failed] or checks)
+    _require_an_accepted_file(files)
 
-    stored = warehouse.store(BRONZE_TABLE, read_records(lines, accepted).drop("file_id"))
+    records = read_records(lines, files.where("accepted"))
+    stored = warehouse.store(BRONZE_TABLE, records.drop("file_id"))
+    rejected = files.where("NOT accepted").select("file_id", "failed_checks").distinct()
     publish_staging_view(warehouse)
     load = BronzeLoad(stored.count(), stored.columns, rejected)
     log.info("Loaded %d rows into %s with %s", load.rows_loaded, BRONZE_TABLE, load.columns)
@@ -62,3 +55,14 @@ def publish_staging_view(warehouse: Warehouse) -> None:
 def quarantine_malformed_lines(warehouse: Warehouse, numbered_lines: DataFrame) -> DataFrame:
     """Store the lines that a load skips, for whoever repairs the exports, and return them."""
     return warehouse.store(MALFORMED_LINES_TABLE, malformed_lines(numbered_lines))
+
+
+def _require_an_accepted_file(files: DataFrame) -> None:
+    """Log the rejections, as one line for each of the few combinations of failed checks."""
+    outcomes = dict(files.groupBy("failed_checks").count().collect())
+    accepted = outcomes.pop("", 0)
+    for failed_checks, count in outcomes.items():
+        log.warning("%d files fail %s; %s names them", count, failed_checks, FILE_REPORT_TABLE)
+    if not accepted:
+        checks, failed = gates.file_checks(), ",".join(outcomes).split(",")
+        raise gates.GateError("raw", [name for name in checks if name in failed] or checks)

@@ -77,6 +77,6 @@ def run_data_tests(warehouse: Warehouse, staging: DataFrame, lines: DataFrame) -
     return warehouse.store(TEST_REPORT_TABLE, quality_report(models).coalesce(1))
 
 
-def all_passed(report: DataFrame) -> bool:
-    """Whether a report of ``run_data_tests`` shows no failure."""
-    return report.where("NOT passed").isEmpty()
+def all_tests_passed(warehouse: Warehouse) -> bool:
+    """Whether the report that ``run_data_tests`` stored last shows no failure."""
+    return warehouse.read(TEST_REPORT_TABLE).where("NOT passed").isEmpty()

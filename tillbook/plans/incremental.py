@@ -80,6 +80,10 @@ class LiveLines:
     def __init__(self, warehouse: Warehouse, name: str = LINES_TABLE):
         self.table = BucketedTable(warehouse, name, "row_id")
 
+    def exists(self) -> bool:
+        """Whether ``create`` has run to its end."""
+        return self.table.exists()
+
     def create(self, lines: DataFrame) -> None:
         """Start from silver ``lines``, or from some of their columns that include ``row_id``."""
         unchanged = {name: F.lit(None).cast(CHANGES[name]) for name in VERSION_COLUMNS}
@@ -126,6 +130,11 @@ class LiveGold:
         }
         self.profitability = warehouse.table(PROFITABILITY_TABLE) if with_profitability else None
 
+    def exists(self) -> bool:
+        """Whether ``create`` has run to its end."""
+        tables = [self.lines, *self.dimensions.values(), self.profitability]
+        return all(table.exists() for table in tables if table)
+
     def create(self, lines: DataFrame) -> None:
         """Store silver ``lines`` and build the gold tables from them."""
         self.lines.create(lines)
@@ -174,7 +183,7 @@ class LiveGold:
     def _update_profitability(
         self, moved: DataFrame, after: DataFrame, dimensions: Sequence[Merge]
     ) -> None:
-        """Redo the groups that gain or lose a line, or hold one that now counts more or less often."""
+        """Redo the groups that gain or lose a line, or hold one whose copies changed."""
         keys = facts.PROFITABILITY_KEYS
         recounted = [_lines_of(after, _ids_with_new_row_count(merge)) for merge in dimensions]
         affected = union_all(lines.select(*keys) for lines in [moved, *recounted]).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.changes import split_by_arrival
 from tillbook.operators.cleaning import clean_orders
-from tillbook.operators.dimensions import dim_geography
+from tillbook.operators.dimensions import CUSTOMER_KEYS, dim_geography
 from tillbook.plans import bronze, gold, silver
 from tillbook.plans.drill import rehearse_restart
 from tillbook.plans.incremental import LiveGold, LiveLines
@@ -17,7 +17,6 @@ from tillbook.plans.refresh import run_refresh
 from tillbook.plans.star import build_star
 from tillbook.quality.gates import GateError, both_destinations
 from tillbook.sources import extracts
-from tillbook.sources.export_archive import archived_lines
 from tillbook.sources.warehouse import (
     BRONZE_TABLE,
     SILVER_BY_MONTH_TABLE,
@@ -49,7 +48,7 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the CSV lines that cannot be read as records."""
-    lines = archived_lines(extracts.export_archive(spark, data_dir))
+    lines = extracts.export_lines(spark, data_dir)
     return bronze.quarantine_malformed_lines(Warehouse.temporary(spark), lines)
 
 
@@ -83,7 +82,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches' lines, sorted into silver and quarantine, with the checks that they fail."""
     warehouse = Warehouse.temporary(spark)
     silver.load_with_quarantine(warehouse, extracts.branch_lines(spark, data_dir))
-    stored = both_destinations(warehouse.read(SILVER_TABLE), warehouse.read(silver.QUARANTINE_TABLE))
+    stored = both_destinations(*map(warehouse.read, (SILVER_TABLE, silver.QUARANTINE_TABLE)))
     identity = ("row_id", "order_id", "order_date", "ship_date", "customer_id", "product_id")
     measures = ("quantity", "sales", "discount", "profit")
     return stored.select("destination", "failed_checks", *identity, *measures)
@@ -149,14 +148,16 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer dimension after the customers touched by the feed have been redone."""
     tables = LiveGold(Warehouse.temporary(spark), ["dim_customers"], with_profitability=False)
-    tables.create(extracts.cleaned_lines(spark, data_dir))
+    identity = ("row_id", "order_id", "order_date", *CUSTOMER_KEYS)
+    measures = ("sales", "profit", "profit_margin_pct", "is_loss_making")
+    tables.create(extracts.cleaned_lines(spark, data_dir).select(*identity, *measures))
     tables.merge(extracts.changes(spark, data_dir))
     return tables.dimensions["dim_customers"].read()
 
 
 def profitability_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profitability fact after the groups affected by the feed have been redone."""
-    tables = LiveGold(Warehouse.temporary(spark))
+    tables = LiveGold(Warehouse.temporary(spark), ["dim_customers", "dim_products"])
     tables.create(extracts.cleaned_lines(spark, data_dir))
     tables.merge(extracts.changes(spark, data_dir))
     return tables.profitability.read()

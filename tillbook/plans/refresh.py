@@ -5,10 +5,10 @@ the warehouse records the attempts, and starting a run again under its id resume
 """
 
 import logging
-import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,12 @@ REPORT_COLUMNS = {
     "row_count": "bigint",
     "total_profit": "double",
 }
-SUMMARY_COLUMNS = {"step": "string", "status": "string", "attempts": "bigint", "row_count": "bigint"}
+SUMMARY_COLUMNS = {
+    "step": "string",
+    "status": "string",
+    "attempts": "bigint",
+    "row_count": "bigint",
+}
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +84,11 @@ class Refresh:
     journal: Journal
     statuses: dict[str, str]
 
+    @property
+    def finished(self) -> bool:
+        """Whether all steps ran to their end, whatever the data tests found."""
+        return all(status == "ok" for status in self.statuses.values())
+
     def report(self) -> DataFrame:
         """A row per table, measured on what is stored, and per test, with its failures as rows."""
         figures = self._figures()
@@ -148,7 +158,9 @@ def run_refresh(
         "gold": lambda: gold.build_gold(warehouse, silver()),
         "test": lambda: gold.run_data_tests(warehouse, bronze(), silver()),
     }
-    journal = Journal(warehouse, run_id or uuid.uuid4().hex)
+    run_id = run_id or uuid.uuid4().hex
+    log.info("Refreshing %s as run %s", warehouse.root, run_id)
+    journal = Journal(warehouse, run_id)
     statuses = dict.fromkeys(actions, "skipped")
     for step, action in actions.items():
         finished = journal.finished(step) or _run_step(journal, step, action, retries, retry_wait)
@@ -171,7 +183,7 @@ def _run_step(
             log.error("Attempt %d of the %s step failed: %s", attempt, step, error)
             journal.record(step, attempt, "failed", str(error))
             if attempt < last_attempt:
-                time.sleep(retry_wait)
+                sleep(retry_wait)
             elif not isinstance(error, GateError):
                 raise
         else:

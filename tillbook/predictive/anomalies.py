@@ -38,10 +38,7 @@ def score_orders(lines: DataFrame) -> DataFrame:
             "asinh(days_to_ship) AS shipping",
         )
     )
-    usual = (
-        Lookup(signals.groupBy(key).agg(*(_quantiles(s, 0.5).alias(f"usual_{s}") for s in names)), [key])
-        for key, names in PEERS.items()
-    )
+    usual = (_usual_signals(signals, key) for key in PEERS)
     departures = join_lookups(signals, *usual).withColumns(
         {name: F.col(name) - F.col(f"usual_{name}") for names in PEERS.values() for name in names}
     )
@@ -66,6 +63,11 @@ def score_orders(lines: DataFrame) -> DataFrame:
     )
 
 
+def _usual_signals(signals: DataFrame, key: str) -> Lookup:
+    medians = (_quantiles(name, 0.5).alias(f"usual_{name}") for name in PEERS[key])
+    return Lookup(signals.groupBy(key).agg(*medians), [key])
+
+
 def _quantiles(signal: str, shares: float | list[float]) -> Column:
     return F.percentile_approx(signal, shares, _QUANTILE_ACCURACY)
 

@@ -28,10 +28,10 @@ def predict_sub_categories(master: DataFrame) -> DataFrame:
     labelled = products.where("sub_category IS NOT NULL")
     labelled_count = labelled.count()
     if labelled_count < MINIMUM_LABELLED_PRODUCTS:
-        return products.selectExpr("product_id", "sub_category", "string(NULL) AS predicted_sub_category")
+        return products.drop("words").withColumn("predicted_sub_category", F.expr("string(NULL)"))
 
     label = F.col("sub_category").alias("label")
-    word_counts = labelled.select(label, F.explode("words").alias("word")).groupBy("word", "label").count()
+    word_counts = labelled.withColumn("word", F.explode("words")).groupBy("word", label).count()
     label_counts = labelled.groupBy(label).agg(F.count("*").alias("label_count"))
     uses = products.select("product_id", "sub_category", F.explode("words").alias("word"))
     model = join_lookups(word_counts, Lookup(label_counts, ["label"]))

@@ -68,7 +68,10 @@ def demand_effect(lines: DataFrame, controls: Sequence[str] = CONTROLS) -> DataF
         n.alias("n"),
         *(F.avg(column).alias(f"{name}_mean") for name, column in measures.items()),
         *((F.var_pop(column) * n).alias(f"{name}_squares") for name, column in measures.items()),
-        *((F.covar_pop("discount", c) * n).alias(f"{name}_products") for name, c in outcomes.items()),
+        *(
+            (F.covar_pop("discount", column) * n).alias(f"{name}_products")
+            for name, column in outcomes.items()
+        ),
     )
     return cells.groupBy("sub_category").agg(
         F.sum("n").alias("line_count"),

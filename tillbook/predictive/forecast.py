@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.analytics.revenue import monthly_revenue
 from tillbook.functions.money import exact_total
 from tillbook.functions.periods import month_label, month_number
-from tillbook.operators.rows import as_rows
+from tillbook.operators.rows import as_rows, filter_cleaned
 from tillbook.sources.scratch import materialize
 
 
@@ -21,17 +21,18 @@ def forecast_revenue(lines: DataFrame, cutoff: date, horizon_months: int = 6) ->
     """
     first_month = month_number(F.lit(cutoff))
     ahead, revenue = F.col("ahead"), F.col("revenue")
-    named = lines.where("region IS NOT NULL AND category IS NOT NULL")
+    named = filter_cleaned(lines, "region IS NOT NULL AND category IS NOT NULL")
     months = materialize(monthly_revenue(named).withColumn("ahead", F.col("month") - first_month))
     history = dict(months.where(ahead < 0).groupBy(ahead).agg(exact_total(revenue)).collect())
 
     level_months = min(12, -min(history, default=-1))
+    actuals = (exact_total(F.when(ahead == n, revenue)) for n in range(horizon_months))
     series = (
         months.groupBy("region", "category")
         .agg(
             F.min(ahead).alias("first"),
             (exact_total(F.when(ahead.between(-12, -1), revenue)) / level_months).alias("level"),
-            F.array(*(exact_total(F.when(ahead == n, revenue)) for n in range(horizon_months))).alias("actual"),
+            F.array(*actuals).alias("actual"),
         )
         .where("first < 0")
     )

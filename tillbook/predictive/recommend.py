@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import count_up_to, union_all
+from tillbook.operators.rows import count_up_to, filter_cleaned, union_all
 from tillbook.operators.running import running_totals
 from tillbook.sources.scratch import spool
 
@@ -31,8 +31,9 @@ def recommend_products(lines: DataFrame, cutoff: date, top: int = 10) -> DataFra
     catalogue without scoring all of it: where no rule applies only popularity counts, so a
     customer with n purchases can be offered nothing beyond the ``top + n`` most popular products.
     """
-    history = lines.dropna(subset=["customer_id", "product_id"]).where(F.col("order_date") < F.lit(cutoff))
-    purchases = spool(history.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("since")))
+    pair = ["customer_id", "product_id"]
+    history = filter_cleaned(lines.dropna(subset=pair), F.col("order_date") < F.lit(cutoff))
+    purchases = spool(history.groupBy(pair).agg(F.min("order_date").alias("since")))
     customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
     by_customer = join_lookups(purchases, Lookup(customers, ["customer_id"]))
     popular = spool(_popularity(purchases))
@@ -42,12 +43,12 @@ def recommend_products(lines: DataFrame, cutoff: date, top: int = 10) -> DataFra
     evidence = union_all(
         [
             ruled.selectExpr("customer_id", "related AS product_id", "confidence / owned AS vote"),
-            join_lookups(places, Lookup(popular, ["place"], "inner")).select("customer_id", "product_id"),
+            join_lookups(places, Lookup(popular, ["place"], "inner")).select(pair),
             purchases,
         ]
     )
     unbought = (
-        evidence.groupBy("customer_id", "product_id")
+        evidence.groupBy(pair)
         .agg(F.zeroifnull(F.sum("vote")).alias("votes"), F.min("since").alias("since"))
         .where("since IS NULL")
     )

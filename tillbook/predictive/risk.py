@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.customers import dated_customer_lines
 from tillbook.operators.joins import Lookup, join_lookups
+from tillbook.operators.rows import dated
 from tillbook.sources.scratch import materialize
 
 # A product's markup is drawn toward that of its sub-category as if by this many more lines.
@@ -29,20 +30,19 @@ def predict_losses(lines: DataFrame, cutoff: date) -> DataFrame:
     learned = F.col("order_date") < F.lit(cutoff)
     markup = F.col("profit_margin_pct") / 100 + F.col("discount")
     known = materialize(
-        lines.where("order_date IS NOT NULL AND profit IS NOT NULL").select(
-            *("row_id", "order_id", "is_loss_making", "product_id", "sales", "quantity", "discount"),
+        dated(lines.where("profit IS NOT NULL")).select(
+            "row_id",
+            "order_id",
+            "is_loss_making",
+            "product_id",
+            "sales",
+            "quantity",
+            "discount",
             *labels,
             learned.alias("learned"),
             F.when(learned & (F.abs(markup) <= 1), markup).alias("markup"),
         )
     )
-    lookups = (
-        Lookup(
-            known.groupBy(key).agg(F.sum("markup").alias(f"{key}_sum"), F.count("markup").alias(f"{key}_n")),
-            [key],
-        )
-        for key in ("sub_category", "product_id")
-    )
     usual = F.try_divide("sub_category_sum", "sub_category_n")
     # A learned line leaves itself out, or its own outcome would leak into its features.
     others = F.col("product_id_n") - F.isnotnull("markup").cast("int")
@@ -53,7 +53,7 @@ def predict_losses(lines: DataFrame, cutoff: date) -> DataFrame:
         "per_unit": 1 / F.greatest("quantity", F.lit(1)),
         "per_sales": 1 / (1 + F.greatest("sales", F.lit(0))),
     }
-    described = join_lookups(known, *lookups)
+    described = join_lookups(known, _markups(known, "sub_category"), _markups(known, "product_id"))
     scored = _fit_and_score(described, "is_loss_making", features, labels)
     return scored.selectExpr("row_id", "order_id", "is_loss_making", "risk AS loss_probability")
 
@@ -99,6 +99,12 @@ def predict_churn(lines: DataFrame, cutoff: date, horizon_months: int = 6) -> Da
     return scored.selectExpr("customer_id", "recency_days", "churned", "risk AS churn_probability")
 
 
+def _markups(lines: DataFrame, key: str) -> Lookup:
+    """The sum and the number of the known markups for each value of ``key``."""
+    figures = (F.sum("markup").alias(f"{key}_sum"), F.count("markup").alias(f"{key}_n"))
+    return Lookup(lines.groupBy(key).agg(*figures), [key])
+
+
 def _fit_and_score(
     rows: DataFrame, outcome: str, features: Mapping[str, Column], labels: Sequence[str] = ()
 ) -> DataFrame:
@@ -114,9 +120,15 @@ def _fit_and_score(
     if positives in (0, count):
         return unscored.withColumn("risk", F.lit((positives + 1) / (count + 2)))
 
-    hashers = [FeatureHasher(inputCols=labels, outputCol="hashed", numFeatures=_LABEL_SLOTS)] if labels else []
-    inputs = [*features, *(hasher.getOutputCol() for hasher in hashers)]
-    encoder = PipelineModel([*hashers, VectorAssembler(inputCols=inputs, outputCol="features")])
-    model = LogisticRegression(regParam=1 / count, maxIter=50).fit(encoder.transform(examples))
-    scored = model.transform(encoder.transform(unscored))
+    encoder = _encoder(list(features), labels)
+    regression = LogisticRegression(regParam=1 / count, maxIter=50)
+    scored = regression.fit(encoder.transform(examples)).transform(encoder.transform(unscored))
     return scored.select(*unscored.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+
+
+def _encoder(numbers: Sequence[str], labels: Sequence[str]) -> Transformer:
+    """Makes the ``features`` vector of some number columns and hashed text columns."""
+    if not labels:
+        return VectorAssembler(inputCols=numbers, outputCol="features")
+    hasher = FeatureHasher(inputCols=labels, outputCol="hashed", numFeatures=_LABEL_SLOTS)
+    return PipelineModel([hasher, _encoder([*numbers, "hashed"], ())])

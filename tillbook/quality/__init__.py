@@ -1 +1 @@
-"""Data quality: gates before a load, tests after a build, and audits that explain what they find."""
+"""Data quality: gates before a load, tests after a build, and audits that explain the findings."""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import from_cents, total_cents
 from tillbook.operators.dimensions import CUSTOMER_KEYS, PRODUCT_KEYS
-from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import names_where
+from tillbook.operators.joins import Lookup, join_lookups, measured
+from tillbook.operators.rows import names_where, repeated_values, union_all
 from tillbook.operators.running import exact_medians
 from tillbook.sources.scratch import materialize
 
@@ -19,12 +19,18 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line once, with its number of ``copies``.
 
     Different lines with one ``row_id`` all stay, marked as a ``row_id_conflict``, since nothing
-    says which is right.
+    says which is right. Most lines have a ``row_id`` of their own and are never compared in full.
     """
-    distinct = materialize(lines.groupBy(*lines.columns).agg(F.count("*").alias("copies")))
-    contested = distinct.groupBy("row_id").count().where(F.col("count") > 1)
-    marked = join_lookups(distinct, Lookup(contested, ["row_id"]))
-    return marked.select(*distinct.columns, F.isnotnull("count").alias("row_id_conflict"))
+    repeated = measured(repeated_values(lines, "row_id").select("row_id"))
+    alone, in_company = (
+        join_lookups(lines, Lookup(repeated, ["row_id"], how, match_nulls=True))
+        for how in ("left_anti", "left_semi")
+    )
+    distinct = materialize(in_company.groupBy(*lines.columns).agg(F.count("*").alias("copies")))
+    marked = join_lookups(distinct, Lookup(repeated_values(distinct, "row_id"), ["row_id"]))
+    return union_all([alone.withColumn("copies", F.lit(1)), marked]).select(
+        *distinct.columns, F.isnotnull("count").alias("row_id_conflict")
+    )
 
 
 def order_header_conflicts(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.dimensions import DIMENSION_KEYS
 from tillbook.operators.facts import PROFITABILITY_KEYS
-from tillbook.operators.rows import as_rows, union_all
+from tillbook.operators.rows import as_rows, repeated_values, union_all
 
 Models = Mapping[str, DataFrame]
 
@@ -65,7 +65,7 @@ def quality_report(models: Models, tests: Sequence[DataTest] = DATA_TESTS) -> Da
         for table, table_tests in _by_table(tests, _ROW_FAILS).items()
     ]
     parts += [
-        _report(_repeated_values(models, test), {test: F.count("*")})
+        _report(_not_unique(models, test), {test: F.count("*")})
         for test in tests
         if test.check_name == "unique"
     ]
@@ -73,17 +73,16 @@ def quality_report(models: Models, tests: Sequence[DataTest] = DATA_TESTS) -> Da
 
 
 def null_failures(models: Models, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
-    """The rows behind the ``not_null`` failures, each shown by its key columns joined with ``|``."""
+    """The rows behind the ``not_null`` failures, shown by their keys joined with ``|``."""
     parts = []
     for table, table_tests in _by_table(tests, ["not_null"]).items():
         failed = F.array(*(F.when(_fails(test), test.column_name) for test in table_tests))
-        key = (F.ifnull(F.col(c).cast("string"), F.lit("")) for c in _ROW_KEYS.get(table, ["row_id"]))
         failing = models[table].where(" OR ".join(f"{t.column_name} IS NULL" for t in table_tests))
         parts.append(
             failing.select(
                 F.lit(table).alias("table_name"),
                 F.explode(F.array_compact(failed)).alias("column_name"),
-                F.concat_ws("|", *key).alias("row_key"),
+                _row_key(table).alias("row_key"),
             )
         )
     return union_all(parts)
@@ -92,7 +91,7 @@ def null_failures(models: Models, tests: Sequence[DataTest] = DATA_TESTS) -> Dat
 def unique_failures(models: Models, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
     """The values behind the ``unique`` failures, with the number of rows that hold each."""
     return union_all(
-        _repeated_values(models, test).select(
+        _not_unique(models, test).select(
             F.lit(test.table_name).alias("table_name"),
             F.lit(test.column_name).alias("column_name"),
             F.col(test.column_name).cast("string").alias("id_value"),
@@ -112,14 +111,20 @@ def _fails(test: DataTest) -> Column:
     return _ROW_FAILS[test.check_name](test.column_name)
 
 
-def _repeated_values(models: Models, test: DataTest) -> DataFrame:
-    values = models[test.table_name].where(F.isnotnull(test.column_name))
-    return values.groupBy(test.column_name).count().where(F.col("count") > 1)
+def _row_key(table: str) -> Column:
+    values = (F.col(name).cast("string") for name in _ROW_KEYS.get(table, ["row_id"]))
+    return F.concat_ws("|", *(F.ifnull(value, F.lit("")) for value in values))
+
+
+def _not_unique(models: Models, test: DataTest) -> DataFrame:
+    return repeated_values(models[test.table_name], test.column_name).dropna()
 
 
 def _report(rows: DataFrame, failures: Mapping[DataTest, Column]) -> DataFrame:
     counts = rows.agg(F.array(*failures.values()).alias("counts"))
-    results = ({**test._asdict(), "failures": F.col("counts")[n]} for n, test in enumerate(failures))
+    results = (
+        {**test._asdict(), "failures": F.col("counts")[n]} for n, test in enumerate(failures)
+    )
     return counts.select(as_rows(results))
 
 

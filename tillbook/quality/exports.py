@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_fields
+from tillbook.operators.rows import evaluate_once
 from tillbook.schemas import BRONZE
 from tillbook.sources.csv_inference import body_lines, headers
 
@@ -41,7 +42,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     Each line is judged alone, so an unclosed quote costs one line and not the rest of the file.
     """
     count = F.expr(csv_fields.count_fields("line")).cast("bigint")
-    body = body_lines(lines, headers(lines)).withColumn("field_count", count)
+    body = evaluate_once(body_lines(lines, headers(lines)), "field_count", count)
     reason = F.expr(
         """CASE
             WHEN field_count = width OR line = '' THEN NULL
@@ -50,7 +51,5 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
             ELSE 'bad_quoting'
         END"""
     )
-    judged = body.select(
-        "file_id", "line_no", reason.alias("reason"), "field_count", F.col("line").alias("line_text")
-    )
-    return judged.where("reason IS NOT NULL")
+    malformed = body.withColumn("reason", reason).where("reason IS NOT NULL")
+    return malformed.selectExpr("file_id", "line_no", "reason", "field_count", "line AS line_text")

@@ -32,7 +32,8 @@ def _profile(rows: DataFrame, names: Sequence[str], sql_type: str) -> DataFrame:
     """Profile columns of one type, which can be stacked without a cast that might merge values."""
     cells = rows.unpivot([], list(names), "column_name", "value")
     counts = cells.groupBy("column_name", "value").count()
-    even_if_empty = small_table(rows.sparkSession, [(n, None, 0) for n in names], dict(counts.dtypes))
+    no_values = [(name, None, 0) for name in names]
+    even_if_empty = small_table(rows.sparkSession, no_values, dict(counts.dtypes))
 
     value, count = F.col("value"), F.col("count")
     padded = length = least = greatest = F.lit(None)

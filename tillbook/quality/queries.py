@@ -12,8 +12,7 @@ from tillbook.sources.export_archive import archived_lines
 
 def validate_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three checks of the raw gate on every delivered CSV file."""
-    lines = archived_lines(extracts.export_archive(spark, data_dir))
-    return gates.validate_raw(summarize_files(lines))
+    return gates.validate_raw(summarize_files(extracts.export_lines(spark, data_dir)))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, from_cents, total, total_cents
 from tillbook.operators.cleaning import clean_lines
-from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import union_all
 
 MONTH = "order_year_month"
@@ -45,12 +44,11 @@ def extract_diff(loaded: DataFrame, restated: DataFrame) -> DataFrame:
     Both sides are cleaned lines and are compared as multisets. They are stacked and grouped rather
     than joined, so repeated row ids never pair up with each other.
     """
-    old, new = (
-        side.drop("loaded_at").where("row_id IS NOT NULL AND order_date IS NOT NULL")
-        for side in (loaded, restated)
+    old, new = (side.drop("loaded_at").where("row_id IS NOT NULL") for side in (loaded, restated))
+    covered = F.col(MONTH).isin(new.agg(F.collect_set(MONTH)).first()[0])
+    stacked = union_all(
+        side.where(covered).withColumn("is_new", F.lit(side is new)) for side in (old, new)
     )
-    old = join_lookups(old, Lookup(new.select(MONTH).distinct(), [MONTH], "left_semi"))
-    stacked = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     versions = stacked.groupBy(*new.columns).agg(
         F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
     )

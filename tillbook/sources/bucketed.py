@@ -1,4 +1,4 @@
-"""A table kept in folders by key, so that a merge rewrites only the folders of the keys it touches."""
+"""A table kept in folders by key, so that a merge rewrites only the folders that it touches."""
 
 import json
 import math
@@ -24,7 +24,8 @@ class BucketedTable:
     """The table ``name`` of a warehouse, bucketed on ``key``.
 
     An integer key is bucketed by range. Row ids are issued in order and changes concern recent
-    lines, so a batch touches few buckets. Any other key is bucketed by hash.
+    lines, so a batch touches few buckets. There are twice as many as the first rows fill, so new
+    ids begin in empty ones. Any other key is bucketed by hash.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str):
@@ -75,9 +76,9 @@ class BucketedTable:
         return Table(self._spark, self._path, {**self._layout["columns"], BUCKET: "int"}, BUCKET)
 
     def _bucket(self) -> Column:
+        buckets = self._layout["buckets"]
         if self._layout["columns"][self.key] == "bigint":
-            position = F.expr(f"{self.key} div {self._layout['span']}")
+            bucket = F.pmod(F.expr(f"{self.key} div {self._layout['span']}"), 2 * buckets)
         else:
-            position = F.xxhash64(self.key)
-        bucket = F.pmod(position, self._layout["buckets"]).cast("int")
-        return F.coalesce(bucket, F.lit(_NULL_KEY_BUCKET))
+            bucket = F.pmod(F.xxhash64(self.key), buckets)
+        return F.coalesce(bucket.cast("int"), F.lit(_NULL_KEY_BUCKET))

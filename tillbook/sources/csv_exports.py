@@ -1,9 +1,10 @@
 """Latin-1 CSV exports whose headers differ from file to file.
 
 Files are read as splittable text, so one huge export is spread over many tasks. Loading takes two
-passes and shuffles no records: ``summarize_files`` finds each file's header and record count, and
+passes and shuffles no records: ``summarize_exports`` finds each file's header and record count, and
 ``read_records`` then picks the fields of the chosen files by name.
 
+An *export* is one file, or a folder ``file_id=<id>`` of shards that each begin with the header.
 A *record* is a line after the header that is well quoted and has as many fields as the header.
 """
 
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_fields, numbers
+from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import count_up_to, evaluate_once
 from tillbook.schemas import BRONZE, NUMBER_COLUMNS
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, spool
 
 ENCODING = "ISO-8859-1"
 
+_SHARD_PATH = r"^(.*/file_id=([^/]+))/[^/]+$"
 _NUMBER_READERS = {"bigint": numbers.read_integer, "double": numbers.read_double}
 
 
@@ -53,7 +56,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     shifts = blocks.select(
         "file_id", "block", (F.sum("size").over(earlier) - F.col("last")).alias("shift")
     )
-    return lines.join(shifts, ["file_id", "block"]).select(
+    return lines.join(spool(shifts), ["file_id", "block"]).select(
         "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line"
     )
 
@@ -89,13 +92,25 @@ def summarize_files(lines: DataFrame) -> DataFrame:
     return files.select("file_id", "summary.*", names.alias("names"))
 
 
+def summarize_exports(lines: DataFrame) -> DataFrame:
+    """One row per ``path`` in a folder, with the ``file_id`` and ``record_count`` of its export.
+
+    The ``file_id`` is the id in the name of a folder of shards, or else the path of the one file.
+    """
+    files = summarize_files(lines).withColumnRenamed("file_id", "path")
+    export, file_id = (F.regexp_replace("path", _SHARD_PATH, part) for part in ("$1", "$2"))
+    records = F.sum("record_count").over(Window.partitionBy(export))
+    return files.withColumns({"file_id": file_id, "record_count": records})
+
+
 def read_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``file_id`` and the bronze columns of each record in ``files``, rows of ``summarize_files``.
+    """``file_id`` and the bronze columns of the records in some rows of ``summarize_exports``.
 
     Columns are matched by normalized name, the first of two equal names winning. Absent columns,
     missing values and unreadable numbers are null; all other text is kept as it is.
     """
     layouts = files.selectExpr(
+        "path",
         "file_id",
         "header",
         "header_repeats",
@@ -103,7 +118,8 @@ def read_records(lines: DataFrame, files: DataFrame) -> DataFrame:
         *(f"int(array_position(names, '{name}')) - 1 AS {name}" for name in BRONZE),
     )
     # The header is told by its text, so later lines with the same text are put back as records.
-    body = lines.select("file_id", "line").join(layouts, "file_id").where("line != header")
+    located = lines.selectExpr("file_id AS path", "line")
+    body = join_lookups(located, Lookup(layouts, ["path"], "inner")).where("line != header")
     repeats = count_up_to(layouts, F.col("header_repeats"), "repeat").drop("repeat")
     later_lines = body.unionByName(repeats.withColumn("line", F.col("header")))
 

@@ -1,4 +1,4 @@
-"""Schema on read for CSV exports: the columns that files really have, and the types of their values.
+"""Schema on read for CSV exports: the columns that files really have, and their types.
 
 These functions take numbered lines (``file_id``, ``line_no``, ``line``), as ``number_lines`` gives
 for a folder and ``archived_lines`` for an archive. All files count, gated or not.
@@ -11,6 +11,7 @@ from tillbook.functions import csv_fields, numbers
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import evaluate_once
 from tillbook.sources.csv_exports import number_lines, read_lines
+from tillbook.sources.scratch import spool
 
 # Each type can hold the values of those before it.
 TYPES = ("bigint", "double", "string")
@@ -44,7 +45,36 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
     ``loses_zeros`` warns of a column, such as the postal code, that would be damaged by that type.
     """
-    file_headers = headers(lines)
+    return _column_types(lines, headers(lines))
+
+
+def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """All records under ``folder`` in every column that some file has, typed by their values.
+
+    This is for looking at unfamiliar exports. The bronze load declares its schema instead, which
+    saves a pass and keeps leading zeros.
+    """
+    lines = number_lines(read_lines(spark, folder))
+    file_headers = spool(headers(lines))
+    columns = _common_columns(_column_types(lines, file_headers))
+
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
+    values = (
+        F.expr(csv_fields.field_value(f"get(fields, places[{n}])")).cast(sql_type).alias(name)
+        for n, (name, sql_type) in enumerate(columns.items())
+    )
+    return _records(lines, file_headers.withColumn("places", places)).select(*values)
+
+
+def _common_columns(column_types: DataFrame) -> dict[str, str]:
+    """Each column name of any file, in header order, with the widest type that a file gives it."""
+    widest = F.max_by("inferred_type", F.array_position(F.lit(list(TYPES)), F.col("inferred_type")))
+    found = column_types.groupBy("column_name").agg(F.min("field_no"), widest).collect()
+    found.sort(key=lambda column: (column[1], column[0]))
+    return {name: sql_type or "string" for name, _, sql_type in found}
+
+
+def _column_types(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     cells = _records(lines, file_headers).select("file_id", F.posexplode("fields"))
     values = cells.withColumn("value", F.expr(csv_fields.field_value("col")))
     value = F.col("value")
@@ -67,26 +97,6 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """All records under ``folder`` in every column that some file has, typed by their values.
-
-    This is for looking at unfamiliar exports. The bronze load declares its schema instead, which
-    saves a pass and keeps leading zeros.
-    """
-    lines = number_lines(read_lines(spark, folder))
-    widest = F.max_by("inferred_type", F.array_position(F.lit(list(TYPES)), F.col("inferred_type")))
-    found = infer_schema(lines).groupBy("column_name").agg(F.min("field_no"), widest).collect()
-    found.sort(key=lambda column: (column[1], column[0]))
-    columns = {name: sql_type or "string" for name, _, sql_type in found}
-
-    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
-    records = _records(lines, headers(lines).withColumn("places", places))
-    values = (F.expr(csv_fields.field_value(f"get(fields, places[{n}])")) for n in range(len(found)))
-    return records.select(
-        *(value.cast(sql_type).alias(name) for value, (name, sql_type) in zip(values, columns.items()))
-    )
-
-
 def _records(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     body = body_lines(lines, file_headers)
     split = evaluate_once(body, "fields", F.expr(csv_fields.split_fields("line")))
@@ -94,7 +104,7 @@ def _records(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
 
 
 def _type_number(value: str) -> Column:
-    """The place in ``TYPES`` of the first type that holds ``value``. Numbers sort before a colon."""
+    """The place of the first of ``TYPES`` that holds ``value``. Numbers sort before a colon."""
     return F.expr(
         f"""CASE
             WHEN {value} >= ':' THEN 2

@@ -1,10 +1,14 @@
 """CSV exports that are archived in a table, as ``file_id``, ``line_no`` and ``line_bytes``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.session import shuffle_partitions
 from tillbook.sources.csv_exports import ENCODING
 
+# About 128 MB of text.
+LINES_PER_SHARD = 500_000
+
 
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The decoded lines, with the columns of both ``read_lines`` and ``number_lines``."""
@@ -17,16 +21,32 @@ def archived_lines(archive: DataFrame) -> DataFrame:
     )
 
 
-def restore_exports(archive: DataFrame, folder: str) -> None:
-    """Add the archived exports to ``folder`` byte for byte, each as one file in ``file_id=<id>``.
+def restore_exports(
+    archive: DataFrame, folder: str, lines_per_shard: int = LINES_PER_SHARD
+) -> None:
+    """Add the archived exports to ``folder`` as Latin-1 CSV files, each under ``file_id=<id>``.
 
-    A file is sequential, so one task streams it out of a sort that spills; files appear whole.
+    An export of ordinary length becomes one file, byte for byte. A longer one is dealt out over the
+    tasks as shards that each begin with the header, so no task writes all of it. The folder of an
+    export is moved into place when the job commits, and thus appears whole.
     """
-    ordered = archive.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    undecoded = ordered.select("file_id", F.col("line_bytes").cast("string"))
-    undecoded.write.mode("append").partitionBy("file_id").text(folder)
-
-
-def restored_file_id(path: Column) -> Column:
-    """The archive's id of the file that ``restore_exports`` wrote to ``path``."""
-    return F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]*$", 1).cast("bigint")
+    tasks = shuffle_partitions(archive.sparkSession)
+    task = F.expr(f"int(pmod(hash(file_id) + line_no div {lines_per_shard}, {tasks}))")
+    lines = archive.withColumn("task", task)
+
+    shards = lines.groupBy("file_id", "task").agg(F.min("line_no").alias("starts_at"))
+    later_shards = shards.withColumn(
+        "line_no", F.min("starts_at").over(Window.partitionBy("file_id"))
+    ).where("starts_at > line_no")
+    header_copies = archive.join(later_shards.drop("starts_at"), ["file_id", "line_no"])
+
+    (
+        lines.unionByName(header_copies)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("file_id", "line_no")
+        .select("file_id", F.col("line_bytes").cast("string"))
+        .write.partitionBy("file_id")
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .text(folder)
+    )

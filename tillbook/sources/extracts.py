@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_orders
+from tillbook.operators.sizes import spread
 from tillbook.schemas import BRONZE, CHANGES, EXPORT_ARCHIVE, HAND_KEPT, Columns, ddl
 from tillbook.session import tune
-from tillbook.sources.export_archive import restore_exports
-from tillbook.sources.files import Location
+from tillbook.sources.export_archive import archived_lines, restore_exports
 from tillbook.sources.scratch import new_folder
 
-# Spark does not split input more finely than this, though cleaning it keeps a core busy for seconds.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_A_TASK_BYTES = 400 << 10
+
+def read_extract(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """The Parquet file or folder at ``path``. Declaring its columns saves a job to infer them."""
+    return tune(spark).read.schema(ddl(columns)).parquet(path)
 
 
 def raw_lines_path(data_dir: str) -> str:
+    """Where a data folder keeps the bronze order lines."""
     return _path(data_dir, "raw_order_lines")
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze order lines, as loaded."""
-    return _read_lines(spark, raw_lines_path(data_dir), BRONZE)
+    return spread(read_extract(spark, raw_lines_path(data_dir), BRONZE), "row_id")
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,22 +32,27 @@ def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that branches keep by hand, all as text."""
-    return _read_lines(spark, _path(data_dir, "branch_order_lines"), HAND_KEPT)
+    return spread(read_extract(spark, _path(data_dir, "branch_order_lines"), HAND_KEPT), "row_id")
 
 
 def restated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A later, complete export of some order months."""
-    return _read_lines(spark, _path(data_dir, "restated_order_lines"), BRONZE)
+    return spread(read_extract(spark, _path(data_dir, "restated_order_lines"), BRONZE), "row_id")
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order system's feed of inserted, updated and deleted lines."""
-    return _read(spark, _path(data_dir, "order_line_updates"), CHANGES)
+    return read_extract(spark, _path(data_dir, "order_line_updates"), CHANGES)
 
 
 def export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV exports, one row of bytes for each line."""
-    return _read(spark, _path(data_dir, "order_csv_lines"), EXPORT_ARCHIVE)
+    return read_extract(spark, _path(data_dir, "order_csv_lines"), EXPORT_ARCHIVE)
+
+
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the delivered CSV exports, decoded and numbered."""
+    return archived_lines(spread(export_archive(spark, data_dir), "line_no"))
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:
@@ -55,18 +62,5 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _read_lines(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read order lines, spreading an extract that is too small to be split over the idle cores."""
-    lines = _read(spark, path, columns)
-    size = Location(spark, path).size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
-    return lines.repartition(tasks) if tasks > 2 * splits else lines
-
-
-def _read(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    return tune(spark).read.schema(ddl(columns)).parquet(path)
-
-
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

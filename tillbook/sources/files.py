@@ -17,10 +17,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in the file, or in all files under the folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def names(self) -> set[str]:
         """The names of the entries in the folder; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else ()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import BRONZE
 from tillbook.sources import csv_inference, extracts
-from tillbook.sources.export_archive import archived_lines
 from tillbook.sources.warehouse import BRONZE_TABLE, Warehouse
 
 
@@ -15,7 +14,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each export, and whether it would lose leading zeros."""
-    return csv_inference.infer_schema(archived_lines(extracts.export_archive(spark, data_dir)))
+    return csv_inference.infer_schema(extracts.export_lines(spark, data_dir))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ class Table:
         self._swap_in(self._clustered(self._conform(rows)), self.partition_by, folders)
 
     def write_partition(self, rows: DataFrame, value: object) -> None:
-        """Make ``rows`` the partition ``value``, without a shuffle: an append that can be redone."""
+        """Make ``rows`` the partition ``value``, without a shuffle: a repeatable append."""
         label = F.lit(value).cast(self._columns[self.partition_by])
         rows = self._conform(rows.withColumn(self.partition_by, label))
         self._swap_in(rows, self.partition_by, [self._folder(value)])

@@ -73,14 +73,19 @@ class Warehouse:
     def attach(
         self, name: str, location: str, columns: Columns, partition_by: str | None = None
     ) -> None:
-        """Show the Parquet data at ``location`` as the external table ``name``; nothing is copied."""
-        table, place = self._in_namespace(name), self._location_literal(location)
+        """Show the Parquet data at ``location`` as the external table ``name``, without a copy.
+
+        An earlier external table of that name gives way, which leaves its files alone. Anything
+        else of that name is somebody else's, and Spark refuses to create the table.
+        """
+        table, catalog = self._in_namespace(name), self.spark.catalog
+        if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {table}")
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(columns)}) "
-            f"USING parquet {partitioning} LOCATION {place}"
+            f"CREATE TABLE {table} ({ddl(columns)}) "
+            f"USING parquet {partitioning} LOCATION {self._location_literal(location)}"
         )
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {place}")
         if partition_by:
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
@@ -99,8 +104,8 @@ class Warehouse:
     def _in_namespace(self, name: str) -> str:
         """``catalog_name``, after making sure that the layer's namespace exists."""
         layer = name.split(".", 1)[0]
-        place = self._location_literal(self.folder(layer))
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.prefix + layer)} LOCATION {place}")
+        namespace, place = quoted(self.prefix + layer), self._location_literal(self.folder(layer))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {place}")
         return self.catalog_name(name)
 
     def _location_literal(self, path: str) -> str:

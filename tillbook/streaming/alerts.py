@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import cents, exact_mean
 from tillbook.functions.periods import SECONDS_PER_DAY, period_number
@@ -10,8 +9,10 @@ from tillbook.operators.cleaning import STANDARD_SHIPPING_DAYS, clean_lines
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import as_rows
 from tillbook.quality.data_tests import margin_out_of_range
+from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.feed import batch_table, once_each, start_job
+from tillbook.streaming.feed import once_each
+from tillbook.streaming.job import SeededJob, StreamJob
 
 # A margin this many points or more below the product's usual one raises an alert.
 MARGIN_SHORTFALL = 30
@@ -19,8 +20,13 @@ MARGIN_SHORTFALL = 30
 WAIT_SECONDS = STANDARD_SHIPPING_DAYS * SECONDS_PER_DAY
 
 
-class MarginAlerts:
-    """Appends an alert for each arriving line whose margin is out of range or far below the usual."""
+class MarginAlerts(SeededJob):
+    """Appends an alert for each arriving line whose margin is out of range or far below the usual.
+
+    A product's usual margin is the mean over its silver lines before the feed.
+    """
+
+    name = "margin_alerts"
 
     COLUMNS = {
         "update_id": "bigint",
@@ -32,38 +38,37 @@ class MarginAlerts:
     }
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        super().__init__(warehouse)
         usual = {name: self.COLUMNS[name] for name in ("product_id", "usual_margin")}
         self.usual_margins = warehouse.table("live.usual_margins", usual)
-        self.alerts = batch_table(warehouse, "audit.margin_alerts", self.COLUMNS)
+        self.alerts = self.batch_table("audit.margin_alerts", self.COLUMNS)
+
+    def seed(self, lines: DataFrame) -> None:
+        if not self.usual_margins.exists():
+            usual = exact_mean("profit_margin_pct").alias("usual_margin")
+            self.usual_margins.replace(lines.groupBy("product_id").agg(usual))
 
-    def create(self, lines: DataFrame) -> None:
-        """Store each product's usual margin, the mean over its silver ``lines``."""
-        usual = lines.groupBy("product_id").agg(exact_mean("profit_margin_pct").alias("usual_margin"))
-        self.usual_margins.replace(usual)
+    def plan(self, source: DataFrame) -> DataFrame:
+        arrived = source.where("change_type != 'delete' AND order_id IS NOT NULL")
+        lines = clean_lines(arrived, keep=["update_id"])
+        return once_each(lines.select("update_id", "row_id", "product_id", "profit_margin_pct"))
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Repeats are dropped last, so that only the ids of alerts are kept as state."""
-        arrived = feed.where("change_type != 'delete' AND order_id IS NOT NULL")
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """The lookup happens here, since a join inside the stream cannot split a best seller."""
         shortfall = cents("usual_margin") - cents("profit_margin_pct")
         reason = F.when(margin_out_of_range("profit_margin_pct"), "out_of_range").when(
             shortfall >= MARGIN_SHORTFALL * 100, "below_usual"
         )
-        alerts = (
-            clean_lines(arrived, keep=["update_id"])
-            .join(self.usual_margins.read(), "product_id", "left")
-            .withColumn("reason", reason)
-            .where("reason IS NOT NULL")
-            .select(*self.COLUMNS)
-        )
-        writer = once_each(alerts).writeStream.foreachBatch(self.alerts.write_partition)
-        return start_job(writer, self._warehouse, "margin_alerts", every)
+        with cached(batch) as lines:
+            compared = join_lookups(lines, Lookup(self.usual_margins.read(), ["product_id"]))
+            alerts = compared.withColumn("reason", reason).where("reason IS NOT NULL")
+            self.alerts.write_partition(alerts, batch_id)
 
     def report(self) -> DataFrame:
         return self.alerts.read_or_empty().select(*self.COLUMNS)
 
 
-class UnshippedLines:
+class UnshippedLines(StreamJob):
     """Keeps the table of new lines that were neither shipped nor deleted within five days.
 
     The change that settles a wait may arrive before the line does or long after its deadline, and
@@ -75,6 +80,8 @@ class UnshippedLines:
     equi-join with one row per key, and a batch reads only the slots that it touches.
     """
 
+    name = "unshipped_lines"
+
     COLUMNS = {
         "update_id": "bigint",
         "row_id": "bigint",
@@ -91,39 +98,38 @@ class UnshippedLines:
     }
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        super().__init__(warehouse)
         self.activity = warehouse.table("live.line_activity", self._ACTIVITY_COLUMNS, "slot")
         self.waits = warehouse.table("live.waiting_lines", self.COLUMNS)
         self.overdue = warehouse.table("live.overdue_lines", self.COLUMNS)
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        changes = feed.select(
-            *("update_id", "row_id", "order_id", "changed_at"),
+    def plan(self, source: DataFrame) -> DataFrame:
+        return source.select(
+            "update_id",
+            "row_id",
+            "order_id",
+            "changed_at",
             F.expr("change_type = 'insert' AND ship_date IS NULL AS opens"),
             F.expr("change_type = 'delete' OR ship_date IS NOT NULL AS settles"),
             period_number("changed_at", WAIT_SECONDS).alias("slot"),
         )
-        writer = changes.writeStream.foreachBatch(self.store_batch)
-        return start_job(writer, self._warehouse, "unshipped_lines", every)
 
-    def store_batch(self, changes: DataFrame, _batch_id: int) -> None:
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Only least and greatest times are read back, so appending a batch twice is harmless."""
-        slots = changes.agg(F.collect_set("slot")).first()[0]
+        slots = batch.agg(F.collect_set("slot")).first()[0]
         if not slots:
             return
         settled_at = F.when(F.col("settles"), F.col("changed_at"))
         self.activity.append(
-            changes.groupBy("row_id", "slot").agg(
+            batch.groupBy("row_id", "slot").agg(
                 F.min(settled_at).alias("first_settled"),
                 F.max(settled_at).alias("last_settled"),
                 F.max("changed_at").alias("last_changed"),
             )
         )
-        opened = changes.where("opens").selectExpr(
-            *("update_id", "row_id", "order_id", "changed_at AS placed_at"),
-            f"timestamp_micros(unix_micros(changed_at) + {WAIT_SECONDS * 10**6}) AS deadline",
-        )
-        waits = opened.unionByName(self.waits.read_or_empty())
+        deadline = F.timestamp_micros(F.unix_micros("changed_at") + WAIT_SECONDS * 10**6)
+        timed = batch.withColumns({"placed_at": F.col("changed_at"), "deadline": deadline})
+        waits = timed.where("opens").select(*self.COLUMNS).unionByName(self.waits.read_or_empty())
         nearby = self.activity.read_partitions({slot + n for slot in slots for n in (0, 1)})
         self.waits.replace(_unsettled(waits, nearby).distinct())
 

@@ -1,37 +1,28 @@
-"""Reading the change feed as a stream, and starting the jobs on it."""
-
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+"""The change feed as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.operators.changes import split_by_arrival
-from tillbook.schemas import CHANGES, Columns, ddl
-from tillbook.session import shuffle_partitions
+from tillbook.schemas import CHANGES, ddl
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.tables import Table
-from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.job import StreamJob
 
 # A backlog is worked off in batches of about this much input.
 BYTES_PER_BATCH = 64 << 30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
-def file_stream(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
-    """A reader of arriving files that, unlike Spark's default, does not skip those dated long ago."""
-    return spark.readStream.options(
-        maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d", recursiveFileLookup=True
-    )
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, also takes those dated long ago."""
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
 
 
 def read_feed(
     spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The changes in the Parquet files that appear in ``folder``, under the declared schema."""
-    return file_stream(spark, bytes_per_batch).schema(ddl(CHANGES)).parquet(folder)
+    reader = file_stream(spark).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.schema(ddl(CHANGES)).parquet(folder)
 
 
 def once_each(changes: DataFrame) -> DataFrame:
@@ -43,33 +34,8 @@ def once_each(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["update_id"])
 
 
-def batch_table(warehouse: Warehouse, name: str, columns: Columns) -> Table:
-    """A table that grows by one partition per batch. A repeated batch overwrites only its own."""
-    return warehouse.table(name, {**columns, "batch_id": "bigint"}, partition_by="batch_id")
-
-
-def start_job(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
-) -> StreamingQuery:
-    """Start the job ``name`` where its checkpoint left off."""
-    spark = warehouse.spark
-    # Adaptive execution cannot merge state partitions, and every batch commits each of them.
-    partitions = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
-    settings = {
-        _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _configured(spark, settings):
-        return writer.start(checkpointLocation=warehouse.folder(f"checkpoints.{name}"))
-
-
-def replay(
-    changes: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
-) -> None:
-    """Put recorded ``changes`` through a job as a stream, in the order in which they were received.
+def replay(changes: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
+    """Put recorded ``changes`` through ``job`` in the order of their arrival; return its report.
 
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
@@ -77,20 +43,5 @@ def replay(
     inbox = new_folder(spark)
     for delivery in split_by_arrival(changes, deliveries):
         delivery.write.parquet(inbox, "append")
-        start(read_feed(spark, inbox)).awaitTermination()
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` just long enough for a starting query to take its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        job.start(read_feed(spark, inbox)).awaitTermination()
+    return job.report()

@@ -1,10 +1,7 @@
 """Streams that land data: CSV exports into bronze, and changed lines into silver."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import total
 from tillbook.operators.cleaning import clean_lines
@@ -12,104 +9,107 @@ from tillbook.plans.incremental import LiveGold, LiveLines
 from tillbook.quality import gates
 from tillbook.schemas import BRONZE, SILVER
 from tillbook.session import run_together
-from tillbook.sources.csv_exports import decode_lines, read_records, summarize_files, with_positions
+from tillbook.sources import csv_exports
 from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.feed import batch_table, file_stream, once_each, start_job
+from tillbook.streaming.feed import file_stream, once_each
+from tillbook.streaming.job import SeededJob, StreamJob
 
 
-class ExportIngest:
-    """Watches a folder and appends each CSV export that passes the raw gate to bronze, once.
+def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the CSV exports that appear in ``folder``.
 
-    A file is never split between batches, so it is gated and stored as a whole. ``file_id`` is its
-    path, or the text that ``identify`` makes of the path.
+    A batch takes all new files, so that the shards of an export are gated together.
     """
+    return csv_exports.decode_lines(file_stream(spark).text(folder))
+
+
+class ExportIngest(StreamJob):
+    """Appends each export of ``watch_exports`` that passes the raw gate to bronze, once."""
+
+    name = "export_ingest"
+
+    _VERDICT_COLUMNS = {"file_id": "string", "accepted": "boolean", "failed_checks": "string"}
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        identify: Callable[[Column], Column] = lambda path: path,
-        minimum_rows: int = gates.MINIMUM_ROWS,
-    ):
-        self._warehouse = warehouse
-        self._identify = identify
+    def __init__(self, warehouse: Warehouse, minimum_rows: int = gates.MINIMUM_ROWS):
+        super().__init__(warehouse)
         self._minimum_rows = minimum_rows
-        verdict = {"file_id": "string", "accepted": "boolean", "failed_checks": "string"}
-        self.files = batch_table(warehouse, "audit.ingested_files", verdict)
-        self.bronze = batch_table(warehouse, "bronze.ingested_lines", {"file_id": "string", **BRONZE})
-
-    def start(self, folder: str, every: str | None = None) -> StreamingQuery:
-        lines = decode_lines(file_stream(self._warehouse.spark).text(folder))
-        writer = lines.writeStream.foreachBatch(self.store_batch)
-        return start_job(writer, self._warehouse, "export_ingest", every)
-
-    def store_batch(self, lines: DataFrame, batch_id: int) -> None:
-        lines = with_positions(lines)
-        named = {"file_id": self._identify(F.col("file_id")).cast("string")}
-        with cached(gates.judge_files(summarize_files(lines), self._minimum_rows)) as files:
-            records = read_records(lines, files.where("accepted"))
-            self.bronze.write_partition(records.withColumns(named), batch_id)
-            verdicts = files.select("file_id", "accepted", "failed_checks")
-            self.files.write_partition(verdicts.withColumns(named), batch_id)
+        self.verdicts = self.batch_table("audit.ingested_files", self._VERDICT_COLUMNS)
+        self.bronze = self.batch_table("bronze.ingested_lines", {"file_id": "string", **BRONZE})
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        summaries = csv_exports.summarize_exports(csv_exports.with_positions(batch))
+        with cached(gates.judge_files(summaries, self._minimum_rows)) as files:
+            records = csv_exports.read_records(batch, files.where("accepted"))
+            self.bronze.write_partition(records, batch_id)
+            self.verdicts.write_partition(files.select(*self._VERDICT_COLUMNS).distinct(), batch_id)
 
     def report(self) -> DataFrame:
-        """One row per file seen, with the rows, orders and units that bronze holds from it."""
-        loaded = self.bronze.read_or_empty().groupBy("file_id").agg(
+        """One row per export seen, with the rows, orders and units that bronze holds from it."""
+        records = self.bronze.read_or_empty()
+        loaded = records.groupBy("file_id").agg(
             F.count("*").alias("rows_loaded"),
             F.count_distinct("order_id").alias("order_count"),
             total("quantity").alias("units"),
         )
-        files = self.files.read_or_empty().select("file_id", "accepted")
-        return files.join(loaded, "file_id", "left").fillna(0)
+        exports = self.verdicts.read_or_empty().select("file_id", "accepted")
+        return exports.join(loaded, "file_id", "left").fillna(0)
 
 
-class LineCleaner:
+class LineCleaner(StreamJob):
     """Cleans each inserted or updated line once and appends it to silver or to the quarantine."""
 
+    name = "line_cleaner"
+
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        super().__init__(warehouse)
         columns = {"update_id": "bigint", **SILVER}
-        self.silver = batch_table(warehouse, "silver.arrived_lines", columns)
-        self.quarantine = batch_table(
-            warehouse, "quarantine.arrived_lines", {**columns, "failed_checks": "string"}
+        self.silver = self.batch_table("silver.arrived_lines", columns)
+        self.quarantine = self.batch_table(
+            "quarantine.arrived_lines", {**columns, "failed_checks": "string"}
         )
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        lines = clean_lines(once_each(feed.where("change_type != 'delete'")), keep=["update_id"])
-        writer = gates.route_lines(lines).writeStream.foreachBatch(self.store_batch)
-        return start_job(writer, self._warehouse, "line_cleaner", every)
+    def plan(self, source: DataFrame) -> DataFrame:
+        arrived = once_each(source.where("change_type != 'delete'"))
+        return gates.route_lines(clean_lines(arrived, keep=["update_id"])).drop("destination")
 
-    def store_batch(self, routed: DataFrame, batch_id: int) -> None:
-        with cached(routed.drop("destination")) as lines:
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as lines:
             sound = lines.where("failed_checks = ''").drop("failed_checks")
+            faulty = lines.where("failed_checks != ''")
             jobs = [
                 lambda: self.silver.write_partition(sound, batch_id),
-                lambda: self.quarantine.write_partition(lines.where("failed_checks != ''"), batch_id),
+                lambda: self.quarantine.write_partition(faulty, batch_id),
             ]
-            run_together(self._warehouse.spark, jobs)
+            run_together(self.warehouse.spark, jobs)
 
     def report(self) -> DataFrame:
         """The lines of both tables, with their ``destination`` and ``failed_checks``."""
         return gates.both_destinations(self.silver.read_or_empty(), self.quarantine.read_or_empty())
 
 
-class SilverUpsert:
-    """Merges each batch of the feed into live silver, or into live gold with its silver.
+class SilverUpsert(SeededJob):
+    """Merges each batch of the feed into live silver and, ``with_gold``, into live gold too.
 
     The versions in the table decide what is new, so the stream itself keeps no state.
     """
 
-    def __init__(self, warehouse: Warehouse, target: LiveLines | LiveGold):
-        self._warehouse = warehouse
-        self._target = target
+    name = "silver_upsert"
+
+    def __init__(self, warehouse: Warehouse, with_gold: bool = True):
+        super().__init__(warehouse)
+        self._target = LiveGold(warehouse) if with_gold else LiveLines(warehouse)
+
+    def seed(self, lines: DataFrame) -> None:
+        if not self._target.exists():
+            self._target.create(lines)
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = feed.writeStream.foreachBatch(lambda changes, _: self._target.merge(changes))
-        return start_job(writer, self._warehouse, "silver_upsert", every)
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._target.merge(batch)
 
     def report(self) -> DataFrame:
         """Each ``row_id`` of the feed with its winning change and, if it is live, its line."""
         shown = ("order_id", "order_date", "ship_date", "quantity", "sales", "profit")
         if_live = (F.when(F.col("is_live"), F.col(name)).alias(name) for name in shown)
-        changed = LiveLines(self._warehouse).changed_rows()
+        changed = LiveLines(self.warehouse).changed_rows()
         return changed.select("row_id", "update_id", "changed_at", "is_live", *if_live)

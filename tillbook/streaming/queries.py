@@ -7,14 +7,13 @@ restart between deliveries, and returns what the job stored.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.incremental import LiveLines
 from tillbook.sources import extracts
-from tillbook.sources.export_archive import restore_exports, restored_file_id
+from tillbook.sources.export_archive import restore_exports
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.alerts import MarginAlerts, UnshippedLines
 from tillbook.streaming.feed import replay
-from tillbook.streaming.ingest import ExportIngest, LineCleaner, SilverUpsert
+from tillbook.streaming.ingest import ExportIngest, LineCleaner, SilverUpsert, watch_exports
 from tillbook.streaming.totals import CustomerTotals, HourlyRevenue, QualityMonitor
 
 EXPORT_DELIVERIES = 3
@@ -22,67 +21,55 @@ EXPORT_DELIVERIES = 3
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV export as it was found in a watched folder, and what bronze took from it."""
-    job = ExportIngest(Warehouse.temporary(spark), restored_file_id)
+    job = ExportIngest(Warehouse.temporary(spark))
     archive, watched = extracts.export_archive(spark, data_dir), new_folder(spark)
-    delivery_of_file = F.pmod(F.hash("file_id"), EXPORT_DELIVERIES)
+    delivery_of_file = F.pmod(F.xxhash64("file_id"), EXPORT_DELIVERIES)
     for delivery in range(EXPORT_DELIVERIES):
         restore_exports(archive.where(delivery_of_file == delivery), watched)
-        job.start(watched).awaitTermination()
+        job.start(watch_exports(spark, watched)).awaitTermination()
     return job.report().withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving line once, cleaned and routed to silver or to the quarantine."""
-    job = LineCleaner(Warehouse.temporary(spark))
-    replay(extracts.changes(spark, data_dir), job.start)
+    routed = replay(extracts.changes(spark, data_dir), LineCleaner(Warehouse.temporary(spark)))
     verdict = ("update_id", "destination", "failed_checks")
     line = ("row_id", "order_id", "order_date", "customer_name", "region", "sales")
     derived = ("profit_margin_pct", "discounted_sales", "is_loss_making", "shipping_speed")
-    return job.report().select(*verdict, *line, *derived)
+    return routed.select(*verdict, *line, *derived)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line that the feed changed, as it stands in the silver table that the stream keeps."""
-    warehouse = Warehouse.temporary(spark)
-    silver = LiveLines(warehouse)
-    silver.create(extracts.cleaned_lines(spark, data_dir))
-    job = SilverUpsert(warehouse, silver)
-    replay(extracts.changes(spark, data_dir), job.start)
-    return job.report()
+    job = SilverUpsert(Warehouse.temporary(spark), with_gold=False)
+    job.seed(extracts.cleaned_lines(spark, data_dir))
+    return replay(extracts.changes(spark, data_dir), job)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of newly entered lines per hour and region, late arrivals included."""
-    job = HourlyRevenue(Warehouse.temporary(spark))
-    replay(extracts.changes(spark, data_dir), job.start)
-    return job.report()
+    return replay(extracts.changes(spark, data_dir), HourlyRevenue(Warehouse.temporary(spark)))
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime totals after all changes."""
     job = CustomerTotals(Warehouse.temporary(spark))
-    job.create(extracts.cleaned_lines(spark, data_dir))
-    replay(extracts.changes(spark, data_dir), job.start)
-    return job.report()
+    job.seed(extracts.cleaned_lines(spark, data_dir))
+    return replay(extracts.changes(spark, data_dir), job)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of arriving lines that break each rule of the cleaned gate, over a sliding day."""
-    job = QualityMonitor(Warehouse.temporary(spark))
-    replay(extracts.changes(spark, data_dir), job.start)
-    return job.report()
+    return replay(extracts.changes(spark, data_dir), QualityMonitor(Warehouse.temporary(spark)))
 
 
 def stream_margin_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving lines whose margin is out of range or far below their product's usual one."""
     job = MarginAlerts(Warehouse.temporary(spark))
-    job.create(extracts.cleaned_lines(spark, data_dir))
-    replay(extracts.changes(spark, data_dir), job.start)
-    return job.report()
+    job.seed(extracts.cleaned_lines(spark, data_dir))
+    return replay(extracts.changes(spark, data_dir), job)
 
 
 def stream_unshipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new lines that were neither shipped nor cancelled within five days."""
-    job = UnshippedLines(Warehouse.temporary(spark))
-    replay(extracts.changes(spark, data_dir), job.start)
-    return job.report()
+    return replay(extracts.changes(spark, data_dir), UnshippedLines(Warehouse.temporary(spark)))

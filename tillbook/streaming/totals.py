@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import exact_total, total
 from tillbook.operators.cleaning import clean_lines
@@ -15,14 +14,18 @@ from tillbook.sources.bucketed import BucketedTable
 from tillbook.sources.scratch import cached
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.feed import once_each, start_job
+from tillbook.streaming.feed import once_each
+from tillbook.streaming.job import SeededJob, StreamJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
-class HourlyRevenue:
+class HourlyRevenue(StreamJob):
     """Totals of newly entered lines per region and UTC hour of entry, however late they arrive."""
 
+    name = "hourly_revenue"
+    output_mode = "update"
+
     COLUMNS = {
         "window_start": "timestamp",
         "region": "string",
@@ -34,17 +37,17 @@ class HourlyRevenue:
     }
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        super().__init__(warehouse)
         self.table = warehouse.table("live.hourly_revenue", self.COLUMNS)
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def plan(self, source: DataFrame) -> DataFrame:
         """A stream cannot count distinct orders, so each line is counted under two identities.
 
         One is its change and carries the amounts; the other is its order within the hour and
         region. Dropping repeats of either takes a single state store, keyed finely enough that a
         busy hour is spread over all tasks.
         """
-        entered = feed.where("change_type = 'insert' AND order_id IS NOT NULL")
+        entered = source.where("change_type = 'insert' AND order_id IS NOT NULL")
         lines = clean_lines(entered, keep=["update_id", "changed_at", "received_at"])
         lines = lines.withColumn("is_late", F.expr(f"received_at > changed_at + {LATE_AFTER}"))
         of_change = ("update_id", "sales", "profit", "is_late")
@@ -53,7 +56,7 @@ class HourlyRevenue:
             {"order_id": F.col("order_id"), **dict.fromkeys(of_change)},
         )
         hour = F.window("changed_at", "1 hour")["start"]
-        hours = (
+        return (
             lines.withColumn("window_start", hour)
             .select("window_start", "region", as_rows(identities))
             .dropDuplicates(["window_start", "region", "order_id", "update_id"])
@@ -66,19 +69,20 @@ class HourlyRevenue:
                 F.count_if("is_late").alias("late_lines"),
             )
         )
-        writer = hours.writeStream.outputMode("update").foreachBatch(self.store_batch)
-        return start_job(writer, self._warehouse, "hourly_revenue", every)
 
-    def store_batch(self, hours: DataFrame, _batch_id: int) -> None:
-        _upsert_windows(self.table, hours, ["window_start", "region"])
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        _upsert_windows(self.table, batch, ["window_start", "region"])
 
     def report(self) -> DataFrame:
         return self.table.read_or_empty()
 
 
-class QualityMonitor:
+class QualityMonitor(StreamJob):
     """The share of arriving lines that fail each row check, over 24 hours that slide by six."""
 
+    name = "quality_monitor"
+    output_mode = "update"
+
     COLUMNS = {
         "window_start": "timestamp",
         "check_name": "string",
@@ -88,25 +92,24 @@ class QualityMonitor:
     }
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        super().__init__(warehouse)
         self.table = warehouse.table("audit.feed_quality", self.COLUMNS)
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def plan(self, source: DataFrame) -> DataFrame:
         keep = ["update_id", "received_at"]
-        lines = clean_lines(feed.where("change_type != 'delete'"), keep=keep)
+        lines = clean_lines(source.where("change_type != 'delete'"), keep=keep)
         judged = lines.select(*keep, *(fails.alias(name) for name, fails in row_failures().items()))
-        windows = (
+        return (
             once_each(judged)
             .groupBy(F.window("received_at", "24 hours", "6 hours"))
             .agg(F.count("*").alias("line_count"), *(F.count_if(c).alias(c) for c in ROW_CHECKS))
         )
-        writer = windows.writeStream.outputMode("update").foreachBatch(self.store_batch)
-        return start_job(writer, self._warehouse, "quality_monitor", every)
 
-    def store_batch(self, windows: DataFrame, _batch_id: int) -> None:
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        window = ["window_start", "line_count"]
         checks = (
-            windows.withColumn("window_start", F.col("window.start"))
-            .unpivot(["window_start", "line_count"], list(ROW_CHECKS), "check_name", "failing_lines")
+            batch.withColumn("window_start", F.col("window.start"))
+            .unpivot(window, list(ROW_CHECKS), "check_name", "failing_lines")
             .withColumn("failing_share", F.col("failing_lines") / F.col("line_count"))
         )
         _upsert_windows(self.table, checks, ["window_start", "check_name"])
@@ -115,35 +118,34 @@ class QualityMonitor:
         return self.table.read_or_empty()
 
 
-class CustomerTotals:
-    """Lifetime totals per customer that follow lines as they are added, corrected, moved and deleted.
+class CustomerTotals(SeededJob):
+    """Lifetime totals per customer, kept current as lines are added, corrected, moved and deleted.
 
     A narrow ledger of lines tells what a change replaces. Totals move by the difference, so a batch
     never reads a customer's other lines. Each total notes the last batch applied to it, and a batch
     that is repeated after a stop passes over the totals that it has already moved.
     """
 
+    name = "customer_totals"
+
     _LEDGER_COLUMNS = ("row_id", "customer_id", "sales", "profit", "is_loss_making")
     _BEFORE_ANY_BATCH = -1
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        super().__init__(warehouse)
         self.ledger = LiveLines(warehouse, "live.customer_ledger")
         self.totals = BucketedTable(warehouse, "live.customer_totals", "customer_id")
 
-    def create(self, lines: DataFrame) -> None:
-        """Store the starting ledger and totals from silver ``lines``."""
+    def seed(self, lines: DataFrame) -> None:
+        if self.totals.exists():
+            return
         self.ledger.create(lines.select(*self._LEDGER_COLUMNS))
         stored = self.ledger.read()
         customers = stored.agg(F.approx_count_distinct("customer_id")).first()[0]
         self.totals.create(_add_up(_entries(stored, 1, self._BEFORE_ANY_BATCH)), customers)
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = feed.writeStream.foreachBatch(self.store_batch)
-        return start_job(writer, self._warehouse, "customer_totals", every)
-
-    def store_batch(self, changes: DataFrame, batch_id: int) -> None:
-        merge = self.ledger.prepare(changes)
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        merge = self.ledger.prepare(batch)
         sides = ((merge.rows, 1), (merge.replaced(), -1))
         entries = union_all(_entries(live(lines), sign, batch_id) for lines, sign in sides)
         with cached(_add_up(entries)) as differences:

@@ -86,8 +86,9 @@ def _odd_exports() -> list[dict]:
         901: ['"Order ID', record()],
         902: [HEADER, HEADER, *damaged, record(postal_code="05401")],
         903: ['ORDER-ID,"order id",,Größe', "1,9223372036854775808,1e999,007", '"NA",-1,.5,+1'],
-        904: [HEADER, *sound[:1000], "1,2"],
-        905: [HEADER, *sound],
+        904: ["Order ID,Padded,Comma", '1, 5,"5,"', "2,2.5\xa0,6"],
+        905: [HEADER, *sound[:1000], "1,2"],
+        906: [HEADER, *sound],
     }
     return [
         {"file_id": file_id, "line_no": 5 + 2 * place, "line_bytes": text.encode("latin-1")}

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
@@ -9,7 +10,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.check_sql import check_sql
@@ -177,8 +177,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         wanted_column = wanted[name].cast(got[name].type)
         if not got[name].equals(wanted_column):
             for place, (a, b) in enumerate(zip(got[name].to_pylist(), wanted_column.to_pylist())):
-                close = name in UNROUNDED_COLUMNS and a == pytest.approx(b, rel=1e-9, abs=1e-7)
-                assert a == b or close, f"{name} is {a!r} in {wanted.slice(place, 1).to_pylist()}"
+                assert _agree(name, a, b), f"{name} is {a!r} in {wanted.take([place]).to_pylist()}"
+
+
+def _agree(name: str, a: object, b: object) -> bool:
+    if not (isinstance(a, float) and isinstance(b, float)):
+        return a == b
+    if name in UNROUNDED_COLUMNS:
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7)
+    return a == b or (math.isnan(a) and math.isnan(b))
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:

@@ -48,14 +48,14 @@ def field_value(field: str, missing_values: Sequence[str] = MISSING_VALUES) -> s
     return f"if({field} IN ({spellings}), NULL, {unquote(field)})"
 
 
-def column_name(header_name: str) -> str:
-    """A header name in lower case, each space and hyphen as ``_``; nothing is trimmed."""
-    return f"translate(lower({header_name}), ' -', '__')"
+def header_names(header: str) -> str:
+    """The names in a header line as they are written; none if it is empty or badly quoted."""
+    return f"transform(coalesce({split_fields(header)}, array()), field -> {unquote('field')})"
 
 
-def column_names(header: str) -> str:
-    """The normalized names in a header line; null if it is empty or badly quoted."""
-    return f"transform({split_fields(header)}, field -> {column_name(unquote('field'))})"
+def normalized(names: str) -> str:
+    """Header ``names`` in lower case, each space and hyphen as ``_``; nothing is trimmed."""
+    return f"transform({names}, name -> translate(lower(name), ' -', '__'))"
 
 
 def _by_quoting(line: str, plain: str, with_quotes: str) -> str:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-# Spark does not split input more finely than this, though cleaning it takes a core several seconds.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# A Parquet row group is never split, though cleaning one of this size takes a core several seconds.
+_ROW_GROUP_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 400 << 10
 
 
@@ -26,5 +26,5 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a file that is too small to be split out over the idle cores; leave any other alone."""
     size = estimated_bytes(scan)
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    splits = size // _ROW_GROUP_BYTES + 1
     return scan.repartition(tasks, key) if tasks > 2 * splits else scan

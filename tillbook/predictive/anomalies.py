@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import spool
 
 # The signals, each with the least departure that counts as one unit of deviation. Without such a
 # floor, a signal that is nearly constant would make every small difference look extreme.
@@ -27,7 +27,7 @@ def score_orders(lines: DataFrame) -> DataFrame:
     deviations. The score is the length of the vector of the five, so that several mild oddities add
     up. Ordinary orders score about 2. A missing value deviates by 0, being the gates' concern.
     """
-    signals = materialize(
+    signals = spool(
         lines.selectExpr(
             "order_id",
             *PEERS,
@@ -65,7 +65,7 @@ def score_orders(lines: DataFrame) -> DataFrame:
 
 def _usual_signals(signals: DataFrame, key: str) -> Lookup:
     medians = (_quantiles(name, 0.5).alias(f"usual_{name}") for name in PEERS[key])
-    return Lookup(signals.groupBy(key).agg(*medians), [key])
+    return Lookup(spool(signals.groupBy(key).agg(*medians)), [key])
 
 
 def _quantiles(signal: str, shares: float | list[float]) -> Column:

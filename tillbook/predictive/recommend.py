@@ -10,10 +10,10 @@ from tillbook.operators.rows import count_up_to, filter_cleaned, union_all
 from tillbook.operators.running import running_totals
 from tillbook.sources.scratch import spool
 
-# Two of a customer's first purchases are related if at most this many steps apart.
+# The context of a purchase is this many of the customer's purchases before it, and as many after.
 CONTEXT_STEPS = 8
 
-# A rule needs this many cases, and this share of all that its product is related to.
+# A rule needs this many cases, and this share of all the contexts of its product.
 MINIMUM_CASES = 2
 MINIMUM_CONFIDENCE = 0.01
 
@@ -30,29 +30,31 @@ def recommend_products(lines: DataFrame, cutoff: date, top: int = 10) -> DataFra
     purchases, plus a little of its share of all purchases. The ranking is exact over the whole
     catalogue without scoring all of it: where no rule applies only popularity counts, so a
     customer with n purchases can be offered nothing beyond the ``top + n`` most popular products.
+    Products go by their ``place`` in popularity throughout.
     """
     pair = ["customer_id", "product_id"]
     history = filter_cleaned(lines.dropna(subset=pair), F.col("order_date") < F.lit(cutoff))
-    purchases = spool(history.groupBy(pair).agg(F.min("order_date").alias("since")))
-    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    by_customer = join_lookups(purchases, Lookup(customers, ["customer_id"]))
-    popular = spool(_popularity(purchases))
-
-    ruled = join_lookups(by_customer, Lookup(_rules(by_customer), ["product_id"], "inner"))
-    places = count_up_to(customers, F.col("owned") + top, "place")
+    bought = spool(history.groupBy(pair).agg(F.min("order_date").alias("since")))
+    customers = spool(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    products = spool(_popularity(bought))
+    purchases = join_lookups(
+        bought, Lookup(customers, ["customer_id"]), Lookup(products, ["product_id"])
+    ).select("customer_id", "owned", "place", "since")
+
+    ruled = join_lookups(purchases, Lookup(_rules(purchases, products), ["place"], "inner"))
     evidence = union_all(
         [
-            ruled.selectExpr("customer_id", "related AS product_id", "confidence / owned AS vote"),
-            join_lookups(places, Lookup(popular, ["place"], "inner")).select(pair),
+            ruled.selectExpr("customer_id", "related AS place", "confidence / owned AS vote"),
+            count_up_to(customers, F.col("owned") + top, "place"),
             purchases,
         ]
     )
     unbought = (
-        evidence.groupBy(pair)
+        evidence.groupBy("customer_id", "place")
         .agg(F.zeroifnull(F.sum("vote")).alias("votes"), F.min("since").alias("since"))
         .where("since IS NULL")
     )
-    scored = join_lookups(unbought, Lookup(popular, ["product_id"])).withColumn(
+    scored = join_lookups(unbought, Lookup(products, ["place"], "inner")).withColumn(
         "score", F.col("votes") + F.col("share") * POPULARITY_WEIGHT
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
@@ -62,35 +64,38 @@ def recommend_products(lines: DataFrame, cutoff: date, top: int = 10) -> DataFra
     )
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's ``place`` by number of buyers, and its ``share`` of all purchases."""
-    buyers = purchases.groupBy("product_id").count()
-    amounts = {"products": F.lit(1), "buyers": F.col("count")}
-    return running_totals(buyers, [F.desc("count"), "product_id"], amounts).selectExpr(
-        "product_id", "running_products AS place", "count / total_buyers AS share"
+def _popularity(bought: DataFrame) -> DataFrame:
+    """Each product's number of ``buyers``, its ``place`` by that, and its ``share`` of all."""
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    amounts = {"products": F.lit(1), "buyers": F.col("buyers")}
+    return running_totals(buyers, [F.desc("buyers"), "product_id"], amounts).selectExpr(
+        "product_id", "buyers", "running_products AS place", "buyers / total_buyers AS share"
     )
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
-    """``product_id``, a ``related`` product and the rule's ``confidence``.
+def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """A product's ``place``, that of a ``related`` product and the rule's ``confidence``.
 
     Relating a purchase to its neighbours in time, rather than to all of the customer's, keeps the
     work linear. A huge account is dealt into several sequences, so that no window grows with it.
     """
     sequences = F.ceil(F.col("owned") / _LONGEST_SEQUENCE)
-    lot = F.xxhash64("customer_id", "product_id")
-    sequence = Window.partitionBy("customer_id", F.pmod(lot, sequences)).orderBy("since", lot)
-    context = F.collect_list("product_id").over(sequence.rowsBetween(-CONTEXT_STEPS, CONTEXT_STEPS))
-    cases = spool(
-        purchases.withColumn("context", context)
-        .select("product_id", F.explode("context").alias("related"))
-        .where("related != product_id")
-        .groupBy("product_id", "related")
+    lot = F.xxhash64("customer_id", "place")
+    sequence = Window.partitionBy("customer_id", "part").orderBy("since", "lot")
+    following = (F.lead("place", step + 1).over(sequence) for step in range(CONTEXT_STEPS))
+    pairs = spool(
+        purchases.withColumns({"lot": lot, "part": F.pmod(lot, sequences)})
+        .select("place", F.array(*following).alias("following"))
+        .select("place", F.explode("following").alias("related"))
+        .dropna()
+        .groupBy(F.least("place", "related").alias("a"), F.greatest("place", "related").alias("b"))
         .count()
+        .where(F.col("count") >= MINIMUM_CASES)
     )
-    totals = cases.groupBy("product_id").agg(F.sum("count").alias("all_cases"))
+    both_ways = pairs.selectExpr("count", "stack(2, a, b, b, a) AS (place, related)")
+    confidence = F.col("count") / (F.col("buyers") * 2 * CONTEXT_STEPS)
     return (
-        join_lookups(cases.where(F.col("count") >= MINIMUM_CASES), Lookup(totals, ["product_id"]))
-        .selectExpr("product_id", "related", "count / all_cases AS confidence")
+        join_lookups(both_ways, Lookup(products, ["place"]))
+        .select("place", "related", confidence.alias("confidence"))
         .where(F.col("confidence") >= MINIMUM_CONFIDENCE)
     )

@@ -1,61 +1,54 @@
 """Two risks, each by logistic regression: that a line loses money, and that a customer leaves."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.customers import dated_customer_lines
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import dated
-from tillbook.sources.scratch import materialize
+from tillbook.session import run_together
+from tillbook.sources.scratch import materialize, spool
 
-# A product's markup is drawn toward that of its sub-category as if by this many more lines.
+# A usual markup is drawn toward the more general one as if by this many more lines.
 _PRIOR_LINES = 3
-_LABEL_SLOTS = 1024
 
 
 def predict_losses(lines: DataFrame, cutoff: date) -> DataFrame:
     """The ``loss_probability`` of each line from ``cutoff`` on, learned from the lines before it.
 
-    A line loses money when its discount and handling eat up the product's markup. The markup is
-    estimated from earlier lines; everything else that the model sees is known at the time of order.
+    A line loses money when its discount and handling eat up the markup. The usual markups of its
+    product, sub-category, ship mode and segment are taken from earlier lines; everything else that
+    the model sees is known at the time of order.
     """
-    labels = ("sub_category", "ship_mode", "segment")
+    shown = ("row_id", "order_id", "is_loss_making")
+    traits = ("product_id", "sub_category", "ship_mode", "segment")
     learned = F.col("order_date") < F.lit(cutoff)
     markup = F.col("profit_margin_pct") / 100 + F.col("discount")
-    known = materialize(
-        dated(lines.where("profit IS NOT NULL")).select(
-            "row_id",
-            "order_id",
-            "is_loss_making",
-            "product_id",
-            "sales",
-            "quantity",
-            "discount",
-            *labels,
-            learned.alias("learned"),
-            F.when(learned & (F.abs(markup) <= 1), markup).alias("markup"),
-        )
+    known = spool(
+        dated(lines.where("profit IS NOT NULL"))
+        .withColumns({"learned": learned, "markup": F.when(learned & (F.abs(markup) <= 1), markup)})
+        .select(*shown, *traits, "sales", "quantity", "discount", "learned", "markup")
     )
-    usual = F.try_divide("sub_category_sum", "sub_category_n")
-    # A learned line leaves itself out, or its own outcome would leak into its features.
-    others = F.col("product_id_n") - F.isnotnull("markup").cast("int")
-    excess = F.col("product_id_sum") - F.zeroifnull("markup") - others * usual
+    overall = known.agg(F.zeroifnull(F.avg("markup"))).first()[0]
+    markups = run_together(lines.sparkSession, (partial(_markups, known, key) for key in traits))
+    described = join_lookups(known, *markups)
+
+    usual = {key: _usual_markup(key, F.lit(overall)) for key in traits}
     features = {
+        **usual,
+        "product_id": _usual_markup("product_id", usual["sub_category"]) - usual["sub_category"],
         "rate": F.expr("least(greatest(discount, 0D), 1D)"),
-        "product_markup": F.zeroifnull(excess / (others + _PRIOR_LINES)),
         "per_unit": 1 / F.greatest("quantity", F.lit(1)),
         "per_sales": 1 / (1 + F.greatest("sales", F.lit(0))),
     }
-    described = join_lookups(known, _markups(known, "sub_category"), _markups(known, "product_id"))
-    scored = _fit_and_score(described, "is_loss_making", features, labels)
-    return scored.selectExpr("row_id", "order_id", "is_loss_making", "risk AS loss_probability")
+    risk = _fit_risk(described.where("learned"), "is_loss_making", features)
+    return described.where("NOT learned").select(*shown, risk.alias("loss_probability"))
 
 
 def predict_churn(lines: DataFrame, cutoff: date, horizon_months: int = 6) -> DataFrame:
@@ -70,7 +63,7 @@ def predict_churn(lines: DataFrame, cutoff: date, horizon_months: int = 6) -> Da
     as_of = F.add_months(F.lit(cutoff), -F.col("months_back"))
     age = F.datediff(as_of, "order_date")
     in_horizon = (age <= 0) & (F.col("order_date") < F.add_months(as_of, horizon_months))
-    standings = (
+    standings = materialize(
         dated_customer_lines(lines)
         .select("customer_id", "order_date")
         .distinct()
@@ -84,7 +77,6 @@ def predict_churn(lines: DataFrame, cutoff: date, horizon_months: int = 6) -> Da
             (~F.bool_or(in_horizon)).alias("churned"),
         )
         .where("visits > 0")
-        .withColumn("learned", F.col("months_back") > 0)
     )
     features = {
         "recency": F.log1p("recency_days"),
@@ -95,40 +87,41 @@ def predict_churn(lines: DataFrame, cutoff: date, horizon_months: int = 6) -> Da
         "missed_visits": F.expr("log1p(recency_days * visits / (tenure_days - recency_days + 90))"),
         "other_season": (F.col("months_back") % 12 != 0).cast("double"),
     }
-    scored = _fit_and_score(standings, "churned", features)
-    return scored.selectExpr("customer_id", "recency_days", "churned", "risk AS churn_probability")
+    risk = _fit_risk(standings.where("months_back > 0"), "churned", features)
+    return standings.where("months_back = 0").select(
+        "customer_id", "recency_days", "churned", risk.alias("churn_probability")
+    )
 
 
 def _markups(lines: DataFrame, key: str) -> Lookup:
     """The sum and the number of the known markups for each value of ``key``."""
     figures = (F.sum("markup").alias(f"{key}_sum"), F.count("markup").alias(f"{key}_n"))
-    return Lookup(lines.groupBy(key).agg(*figures), [key])
+    return Lookup(spool(lines.groupBy(key).agg(*figures)), [key])
 
 
-def _fit_and_score(
-    rows: DataFrame, outcome: str, features: Mapping[str, Column], labels: Sequence[str] = ()
-) -> DataFrame:
-    """Learn ``outcome`` from the rows marked ``learned``; return the others with their ``risk``.
+def _usual_markup(key: str, general: Column) -> Column:
+    """The mean of the ``_markups`` of a line's ``key``; ``general`` for a null or unseen one.
 
-    ``labels`` are text columns. They are hashed, so null and unseen values need no care. Without
-    examples of both outcomes there is nothing to fit, and all rows get the smoothed rate.
+    A learned line leaves itself out, or its own outcome would leak into its features.
     """
-    rows = materialize(rows.withColumns(dict(features)))
-    examples = rows.where("learned").withColumn("label", F.col(outcome).cast("double"))
-    unscored = rows.where("NOT learned")
-    positives, count = examples.agg(F.count_if(outcome), F.count("*")).first()
-    if positives in (0, count):
-        return unscored.withColumn("risk", F.lit((positives + 1) / (count + 2)))
+    others = F.col(f"{key}_n") - F.isnotnull("markup").cast("int")
+    their_sum = F.col(f"{key}_sum") - F.zeroifnull("markup")
+    return F.coalesce((their_sum + general * _PRIOR_LINES) / (others + _PRIOR_LINES), general)
 
-    encoder = _encoder(list(features), labels)
-    regression = LogisticRegression(regParam=1 / count, maxIter=50)
-    scored = regression.fit(encoder.transform(examples)).transform(encoder.transform(unscored))
-    return scored.select(*unscored.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
+def _fit_risk(examples: DataFrame, outcome: str, features: Mapping[str, Column]) -> Column:
+    """Learn ``outcome`` from ``examples`` and return its probability as a column expression.
+
+    Without examples of both outcomes there is nothing to fit, and the result is the smoothed rate.
+    """
+    values = F.array(*features.values()).alias("values")
+    examples = materialize(examples.select(F.col(outcome).cast("double").alias("label"), values))
+    positives, count = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    if positives in (0, count):
+        return F.lit((positives + 1) / (count + 2))
 
-def _encoder(numbers: Sequence[str], labels: Sequence[str]) -> Transformer:
-    """Makes the ``features`` vector of some number columns and hashed text columns."""
-    if not labels:
-        return VectorAssembler(inputCols=numbers, outputCol="features")
-    hasher = FeatureHasher(inputCols=labels, outputCol="hashed", numFeatures=_LABEL_SLOTS)
-    return PipelineModel([hasher, _encoder([*numbers, "hashed"], ())])
+    vectors = examples.withColumn("features", array_to_vector(F.col("values")))
+    model = LogisticRegression(regParam=1 / count, maxIter=50).fit(vectors)
+    terms = zip(features.values(), model.coefficients.toArray().tolist())
+    log_odds = model.intercept + sum(feature * weight for feature, weight in terms)
+    return 1 / (1 + F.exp(-log_odds))

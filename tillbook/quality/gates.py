@@ -37,7 +37,7 @@ def file_checks(minimum_rows: int = MINIMUM_ROWS) -> dict[str, Column]:
     """The raw gate: what each row of ``summarize_files`` must satisfy."""
     return {
         "file_has_rows": F.col("record_count") > 0,
-        "order_id_column_exists": F.array_contains("names", "order_id").eqNullSafe(True),
+        "order_id_column_exists": F.array_contains("names", "order_id"),
         "minimum_row_count": F.col("record_count") > minimum_rows,
     }
 

@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even where a following aggregation then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing costs far more than opening a file. The default packs the largest exports in one task.
+    "spark.sql.files.openCostInBytes": "256k",
     # A task that writes into a single partition folder need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
 }

@@ -88,7 +88,7 @@ def summarize_files(lines: DataFrame) -> DataFrame:
         (F.col("first.copies") - 1).alias("header_repeats"),
     )
     files = widths.groupBy("file_id").agg(F.min_by(summary, "position").alias("summary"))
-    names = F.expr(csv_fields.column_names("summary.header"))
+    names = F.expr(csv_fields.normalized(csv_fields.header_names("summary.header")))
     return files.select("file_id", "summary.*", names.alias("names"))
 
 

@@ -23,14 +23,10 @@ def headers(lines: DataFrame) -> DataFrame:
     An empty or badly quoted header has no names.
     """
     first = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    fields = f"coalesce({csv_fields.split_fields('line')}, array())"
     raw = lines.join(first, ["file_id", "line_no"], "left_semi").selectExpr(
-        "file_id",
-        "line_no AS header_line_no",
-        f"transform({fields}, field -> {csv_fields.unquote('field')}) AS raw_names",
+        "file_id", "line_no AS header_line_no", f"{csv_fields.header_names('line')} AS raw_names"
     )
-    names = f"transform(raw_names, name -> {csv_fields.column_name('name')})"
-    return raw.withColumn("names", F.expr(names))
+    return raw.withColumn("names", F.expr(csv_fields.normalized("raw_names")))
 
 
 def body_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
@@ -45,7 +41,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
     ``loses_zeros`` warns of a column, such as the postal code, that would be damaged by that type.
     """
-    return _column_types(lines, headers(lines))
+    return _column_types(lines, spool(headers(lines)))
 
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,13 +100,17 @@ def _records(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
 
 
 def _type_number(value: str) -> Column:
-    """The place of the first of ``TYPES`` that holds ``value``. Numbers sort before a colon."""
+    """The place of the first of ``TYPES`` that holds ``value`` as it stands, untrimmed.
+
+    Numbers sort before a colon and have no slash, which settles most text without a pattern.
+    """
+    as_double = numbers.finite(f"try_cast({value} AS double)")
     return F.expr(
         f"""CASE
-            WHEN {value} >= ':' THEN 2
+            WHEN {value} >= ':' OR contains({value}, '/') THEN 2
             WHEN {value} RLIKE r'{numbers.INTEGER_PATTERN}'
                 AND try_cast({value} AS bigint) IS NOT NULL THEN 0
-            WHEN {numbers.read_double(value)} IS NOT NULL THEN 1
+            WHEN {value} RLIKE r'{numbers.NUMBER_PATTERN}' AND {as_double} IS NOT NULL THEN 1
             WHEN {value} IS NOT NULL THEN 2
         END"""
     )

@@ -9,13 +9,15 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_text, tuples
+from tests.support import assert_same_rows, data_dir, plan_text, tuples
 from tillbook.operators import running
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import Lookup, join_lookups
+from tillbook.operators.joins import Lookup, join_lookups, measured
 from tillbook.operators.pairs import frequent_pairs, similar_sets
 from tillbook.operators.rows import count_up_to
+from tillbook.operators.sizes import spread
 from tillbook.session import configured
+from tillbook.sources.extracts import raw_lines_path
 from tillbook.sources.tables import small_table
 
 
@@ -61,6 +63,24 @@ def test_a_small_lookup_is_broadcast(skewed, labels):
     assert "BroadcastHashJoin" in plan_text(join_lookups(skewed, Lookup(labels, ["key"])))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_lookup_is_written_out_only_once(skewed):
+    stored = measured(skewed.groupBy("key").count()).select("key")
+    assert stored.inputFiles()
+    assert measured(stored) is stored
+
+
+def test_a_small_file_is_spread_evenly_and_still_pruned(spark):
+    scan = spark.read.parquet(raw_lines_path(data_dir("sf0.1")))
+    lines = spread(scan).where("order_id IS NOT NULL").select("order_id")
+    assert spread(scan).columns == scan.columns
+    assert "PushedFilters: [IsNotNull(order_id)]" in plan_text(lines)
+    assert "product_name" not in plan_text(lines)
+    sizes = [size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == scan.where("order_id IS NOT NULL").count()
+    assert spark.sparkContext.defaultParallelism <= 2 or max(sizes) < 1.1 * min(sizes)
+
+
 @pytest.fixture
 def many_slices(spark):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import reopened, tuples
+from tillbook.session import run_together
 from tillbook.sources import scratch
 from tillbook.sources.bucketed import BucketedTable
 from tillbook.sources.tables import SchemaError
@@ -80,6 +81,15 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert all(shared in path for path in scratch.spool(spark.range(3)).inputFiles())
 
 
+def test_only_the_folders_of_a_short_lived_block_go_at_its_end(spark):
+    lasting = scratch.new_folder(spark)
+    with scratch.short_lived():
+        (passing,) = run_together(spark, [lambda: scratch.new_folder(spark)])
+        assert Path(passing).exists()
+    assert Path(lasting).exists()
+    assert not Path(passing).exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

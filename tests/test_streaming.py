@@ -155,3 +155,9 @@ def test_a_late_shipment_withdraws_an_overdue_line(run):
         change(17, "insert", 80, row_id=7, ship_date=None),
     ]
     assert tuples(run(UnshippedLines, first, second), "update_id") == [(2,), (3,), (4,)]
+
+
+def test_a_wait_runs_out_when_much_later_changes_arrive(run):
+    first = [change(1, "insert", 0, ship_date=None)]
+    second = [change(2, "delete", A_YEAR, row_id=9)]
+    assert tuples(run(UnshippedLines, first, second), "update_id") == [(1,)]

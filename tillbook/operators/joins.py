@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import fits_broadcast
+from tillbook.operators.sizes import fits_broadcast, is_stored
 from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import spool
 
@@ -47,7 +47,7 @@ def measured(table: DataFrame) -> DataFrame:
     Spark estimates an aggregate at about the size of its input. It would shuffle all lines before
     noticing that the other side is tiny, so a table that seems large is written out first.
     """
-    return table if fits_broadcast(table) else spool(table)
+    return table if fits_broadcast(table) or is_stored(table) else spool(table)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -1,10 +1,12 @@
 """Spark's estimate of the size of a plan, and the decisions that are based on it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A Parquet row group is never split, though cleaning one of this size takes a core several seconds.
 _ROW_GROUP_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 400 << 10
+_ROWS_DEALT_TOGETHER = 512
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -12,6 +14,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` are just columns of stored files, so that their estimate can be trusted."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return source.nodeName() == "LogicalRelation"
+
+
 def broadcast_threshold(rows: DataFrame) -> int:
     """The most bytes that the session of ``rows`` broadcasts; negative if it never does."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -22,9 +31,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_threshold(rows)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a file that is too small to be split out over the idle cores; leave any other alone."""
-    size = estimated_bytes(scan)
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    splits = size // _ROW_GROUP_BYTES + 1
-    return scan.repartition(tasks, key) if tasks > 2 * splits else scan
+def spread(parquet_scan: DataFrame) -> DataFrame:
+    """Deal a file that is too small to be split out over the idle cores; leave any other alone.
+
+    Rows are dealt by their position in the file, which no hot key can unbalance and which, unlike
+    a plain ``repartition``, takes no sort to be repeatable.
+    """
+    size = estimated_bytes(parquet_scan)
+    cores = parquet_scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    if tasks <= 2 * (size // _ROW_GROUP_BYTES + 1):
+        return parquet_scan
+    hand = F.expr(f"int(_metadata.row_index div {_ROWS_DEALT_TOGETHER} % {tasks})")
+    return parquet_scan.withColumn("_hand", hand).repartitionById(tasks, "_hand").drop("_hand")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -73,5 +74,5 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     """Run independent actions side by side, so that one job's tail overlaps another's work."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inherit(job)) for job in jobs]
+        started = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
     return [job.result() for job in started]

@@ -22,7 +22,7 @@ def raw_lines_path(data_dir: str) -> str:
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze order lines, as loaded."""
-    return spread(read_extract(spark, raw_lines_path(data_dir), BRONZE), "row_id")
+    return spread(read_extract(spark, raw_lines_path(data_dir), BRONZE))
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +32,17 @@ def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that branches keep by hand, all as text."""
-    return spread(read_extract(spark, _path(data_dir, "branch_order_lines"), HAND_KEPT), "row_id")
+    return spread(read_extract(spark, _path(data_dir, "branch_order_lines"), HAND_KEPT))
 
 
 def restated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A later, complete export of some order months."""
-    return spread(read_extract(spark, _path(data_dir, "restated_order_lines"), BRONZE), "row_id")
+    return spread(read_extract(spark, _path(data_dir, "restated_order_lines"), BRONZE))
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order system's feed of inserted, updated and deleted lines."""
-    return read_extract(spark, _path(data_dir, "order_line_updates"), CHANGES)
+    return spread(read_extract(spark, _path(data_dir, "order_line_updates"), CHANGES))
 
 
 def export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the delivered CSV exports, decoded and numbered."""
-    return archived_lines(spread(export_archive(spark, data_dir), "line_no"))
+    return archived_lines(spread(export_archive(spark, data_dir)))
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:

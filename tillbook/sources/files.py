@@ -36,9 +36,17 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Location):
+    """A folder that is created here, must be new, and goes when the application ends at latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -4,13 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.files import Location
+from tillbook.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders_of_block: ContextVar[list[TemporaryFolder]] = ContextVar("folders_of_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; only a local session gets a default."""
@@ -26,12 +29,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts as long as the application."""
+    """A new, empty folder that lasts as long as the application or its ``short_lived`` block."""
     path = f"{shared_folder(spark).rstrip('/')}/tillbook-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
+    _folders_of_block.get([]).append(TemporaryFolder(spark, path))
     return path
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the folders made within a block at its end, so that a stream does not pile them up."""
+    folders = []
+    token = _folders_of_block.set(folders)
+    try:
+        yield
+    finally:
+        _folders_of_block.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for reuse or to pin arbitrary numbering."""
     shared_folder(rows.sparkSession)

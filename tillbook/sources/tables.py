@@ -70,7 +70,7 @@ class Table:
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions, without listing the others; absent ones are empty."""
-        folders = [f for f in map(self._folder, values) if Location(self.spark, f).exists()]
+        folders = self._existing_folders(values)
         return self._scan(*folders) if folders else small_table(self.spark, [], self._columns)
 
     def replace(self, rows: DataFrame) -> None:
@@ -84,7 +84,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and those in ``values`` even if not."""
-        folders = [self._folder(value) for value in values]
+        folders = self._existing_folders(values)
         self._swap_in(self._clustered(self._conform(rows)), self.partition_by, folders)
 
     def write_partition(self, rows: DataFrame, value: object) -> None:
@@ -123,6 +123,9 @@ class Table:
         reader = self.spark.read.schema(ddl(self._columns)).option("basePath", self.location)
         return reader.parquet(*folders).selectExpr(*map(quoted, self._columns))
 
+    def _existing_folders(self, values: Iterable[object]) -> list[str]:
+        return [path for path in map(self._folder, values) if Location(self.spark, path).exists()]
+
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition_by}={value}"
 

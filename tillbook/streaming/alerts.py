@@ -77,7 +77,7 @@ class UnshippedLines(StreamJob):
 
     Time is cut into slots as long as a wait. A wait then spans the end of one slot and the start of
     the next, and only a line's last and first settlement in those two matter. That makes it an
-    equi-join with one row per key, and a batch reads only the slots that it touches.
+    equi-join with one row per key, and a batch rewrites only the slots that it touches.
     """
 
     name = "unshipped_lines"
@@ -88,6 +88,7 @@ class UnshippedLines(StreamJob):
         "order_id": "string",
         "placed_at": "timestamp",
         "deadline": "timestamp",
+        "slot": "bigint",
     }
     _ACTIVITY_COLUMNS = {
         "row_id": "bigint",
@@ -100,8 +101,8 @@ class UnshippedLines(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.activity = warehouse.table("live.line_activity", self._ACTIVITY_COLUMNS, "slot")
-        self.waits = warehouse.table("live.waiting_lines", self.COLUMNS)
-        self.overdue = warehouse.table("live.overdue_lines", self.COLUMNS)
+        self.waits = warehouse.table("live.waiting_lines", self.COLUMNS, "slot")
+        self.overdue = warehouse.table("live.overdue_lines", self.COLUMNS, "slot")
 
     def plan(self, source: DataFrame) -> DataFrame:
         return source.select(
@@ -115,10 +116,31 @@ class UnshippedLines(StreamJob):
         )
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Only least and greatest times are read back, so appending a batch twice is harmless."""
-        slots = batch.agg(F.collect_set("slot")).first()[0]
+        slots = set(batch.agg(F.collect_set("slot")).first()[0])
         if not slots:
             return
+        self._record_activity(batch)
+        known = set(map(int, self.activity.partitions()))
+        # The waits of what was the newest slot may run out by the mere passing of time.
+        slots.update(sorted(known - slots)[-1:])
+        touched = {slot - back for slot in slots for back in (0, 1)}
+
+        deadline = F.timestamp_micros(F.unix_micros("changed_at") + WAIT_SECONDS * 10**6)
+        timed = batch.withColumns({"placed_at": F.col("changed_at"), "deadline": deadline})
+        opened = timed.where("opens").select(*self.COLUMNS)
+        waits = opened.unionByName(self.waits.read_partitions(touched))
+        nearby = self.activity.read_partitions(touched | {slot + 1 for slot in slots})
+        self.waits.replace_partitions(_unsettled(waits, nearby).distinct(), touched)
+
+        now = self.activity.read_partitions([max(known)]).agg(F.max("last_changed")).scalar()
+        overdue = self.waits.read_partitions(touched).where(F.col("deadline") < now)
+        self.overdue.replace_partitions(overdue, touched)
+
+    def report(self) -> DataFrame:
+        return self.overdue.read_or_empty().drop("slot")
+
+    def _record_activity(self, batch: DataFrame) -> None:
+        """Only least and greatest times are read back, so appending a batch twice is harmless."""
         settled_at = F.when(F.col("settles"), F.col("changed_at"))
         self.activity.append(
             batch.groupBy("row_id", "slot").agg(
@@ -127,18 +149,6 @@ class UnshippedLines(StreamJob):
                 F.max("changed_at").alias("last_changed"),
             )
         )
-        deadline = F.timestamp_micros(F.unix_micros("changed_at") + WAIT_SECONDS * 10**6)
-        timed = batch.withColumns({"placed_at": F.col("changed_at"), "deadline": deadline})
-        waits = timed.where("opens").select(*self.COLUMNS).unionByName(self.waits.read_or_empty())
-        nearby = self.activity.read_partitions({slot + n for slot in slots for n in (0, 1)})
-        self.waits.replace(_unsettled(waits, nearby).distinct())
-
-        newest = self.activity.read_partitions([max(map(int, self.activity.partitions()))])
-        now = newest.agg(F.max("last_changed")).scalar()
-        self.overdue.replace(self.waits.read().where(F.col("deadline") < now))
-
-    def report(self) -> DataFrame:
-        return self.overdue.read_or_empty()
 
 
 def _unsettled(waits: DataFrame, activity: DataFrame) -> DataFrame:
@@ -152,9 +162,8 @@ def _unsettled(waits: DataFrame, activity: DataFrame) -> DataFrame:
         .groupBy("row_id", "slot")
         .agg(F.max("in_slot").alias("in_slot"), F.min("in_next").alias("in_next"))
     )
-    slotted = waits.withColumn("slot", period_number("placed_at", WAIT_SECONDS))
     return (
-        join_lookups(slotted, Lookup(settlements, ["row_id", "slot"]))
+        join_lookups(waits, Lookup(settlements, ["row_id", "slot"]))
         .where("(in_slot >= placed_at OR in_next <= deadline) IS NOT TRUE")
         .select(*waits.columns)
     )

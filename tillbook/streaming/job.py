@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.schemas import Columns
 from tillbook.session import configured, shuffle_partitions
+from tillbook.sources.scratch import short_lived
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
@@ -45,7 +46,7 @@ class StreamJob(ABC):
         writer = (
             self.plan(source)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store_batch)
+            .foreachBatch(self._store_and_tidy_up)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         spark = self.warehouse.spark
@@ -62,6 +63,10 @@ class StreamJob(ABC):
         """A table that grows by one partition per batch; a repeated batch overwrites its own."""
         return self.warehouse.table(name, {**columns, "batch_id": "bigint"}, "batch_id")
 
+    def _store_and_tidy_up(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived():
+            self.store_batch(batch, batch_id)
+
 
 class SeededJob(StreamJob):
     """A stream that continues from tables made of the silver lines before its first change."""

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import HEADER, as_text, change, data_dir, line, record
+from tests.support import EXTRACTS, HEADER, as_text, change, data_dir, line, record
 from tillbook.schemas import BRONZE
 
 _NO_VALUES = dict.fromkeys(BRONZE)
@@ -58,6 +58,13 @@ def write_odd_extracts(folder: Path) -> str:
     return str(folder)
 
 
+def write_empty_extracts(folder: Path) -> str:
+    """Write all five extracts into ``folder`` without any rows."""
+    for name in EXTRACTS:
+        pq.write_table(_sample(name).slice(0, 0), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def _sample(name: str) -> pa.Table:
     return pq.read_table(f"{data_dir('sf0.001')}/{name}.parquet")
 

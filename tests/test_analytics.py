@@ -14,11 +14,6 @@ from tillbook.analytics import baskets, network, orders, queries, sketches
 from tillbook.sources.tables import small_table
 
 
-@pytest.fixture(scope="module")
-def sample_lines():
-    return by_sql("silver_lines", data_dir("sf0.01")).to_pandas()
-
-
 def basket_lines(spark, contents):
     rows = [(f"O{n}", item) for n, items in enumerate(contents) for item in [*items, *items, None]]
     return small_table(spark, rows, {"order_id": "string", "product_id": "string"})
@@ -83,8 +78,8 @@ def test_the_audit_sample_is_stratified_and_repeatable(spark):
     assert tuples(orders.audit_sample(summary, seed=1)) != sample
 
 
-def test_distinct_counts_roll_up_from_stored_sketches(spark, sample_lines):
-    lines = sample_lines.fillna({"region": "none"})
+def test_distinct_counts_roll_up_from_stored_sketches(spark):
+    lines = by_sql("silver_lines", data_dir("sf0.01")).to_pandas().fillna({"region": "none"})
     estimates = queries.approx_distinct_rollup(spark, data_dir("sf0.01")).fillna("none").collect()
     months = lines.order_year_month
     exact = {
@@ -113,13 +108,19 @@ def test_sketches_stay_small_and_accurate_for_many_ids(spark):
     assert overall.approx_orders == pytest.approx(150_000, rel=0.03)
 
 
-def test_margin_quantiles_are_within_a_percent_in_rank(spark, sample_lines):
-    lines = sample_lines.dropna(subset="profit_margin_pct").fillna({"sub_category": "none"})
-    groups = lines.groupby(["order_year", "sub_category"]).profit_margin_pct
-    found = queries.approx_margin_quantiles(spark, data_dir("sf0.01")).fillna("none").collect()
-    assert len(found) == groups.ngroups * len(sketches.PERCENTILES)
+def test_margin_quantiles_are_within_a_percent_in_rank(spark):
+    chance = np.random.default_rng(12)
+    groups = {
+        (2024, "Lamps"): (30 - chance.lognormal(2, 2, 60_000)).round(2),
+        (2024, None): np.array([5.0] * 99 + [-4000.0]),
+        (None, None): np.array([1.5]),
+    }
+    rows = [(*key, margin) for key, margins in groups.items() for margin in [*margins, None]]
+    columns = {"order_year": "bigint", "sub_category": "string", "profit_margin_pct": "double"}
+    found = sketches.margin_quantiles(small_table(spark, rows, columns)).collect()
+    assert len(found) == len(groups) * len(sketches.PERCENTILES)
     for year, sub_category, percentile, line_count, margin in found:
-        margins = groups.get_group((year, sub_category)).to_numpy()
+        margins = groups[year, sub_category]
         assert line_count == len(margins)
         assert margin in margins
         assert (margins < margin).sum() <= (percentile + 1) / 100 * line_count + 1

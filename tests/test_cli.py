@@ -1,6 +1,17 @@
 import pytest
 
-from tests.support import HEADER, bronze, change, data_dir, feed, line, record, tuples, write_export
+from tests.support import (
+    HEADER,
+    bronze,
+    change,
+    data_dir,
+    feed,
+    line,
+    record,
+    silver,
+    tuples,
+    write_export,
+)
 from tillbook import cli
 from tillbook.plans.incremental import LiveGold
 from tillbook.plans.star import FACT_TABLE
@@ -63,6 +74,14 @@ def test_watching_a_folder(command, warehouse, tmp_path):
     assert ExportIngest(warehouse).bronze.read().count() == 1
 
 
+def test_reports_and_predictions_are_stored_as_tables(spark, command, warehouse):
+    warehouse.store(SILVER_TABLE, silver(spark, [line(), line()]))
+    assert command("report", "order_summary") == 0
+    assert tuples(warehouse.published("reports.order_summary"), "revenue") == [(200,)]
+    assert command("report", "revenue_forecast", "--cutoff", "2016-02-01") == 0
+    assert tuples(warehouse.read("reports.revenue_forecast"), "forecast_revenue") == [(200,)] * 6
+
+
 def test_a_query_writes_its_whole_result(spark, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "validate_cleaned", data_dir("sf0.001"), "--output", output]) == 0

@@ -34,8 +34,8 @@ def archive(spark, files):
 
 @pytest.mark.usefixtures("small_splits", "no_broadcast")
 def test_lines_survive_a_round_trip_through_a_split_file(spark, warehouse, tmp_path):
-    odd = {"product_name": 'café 12" x, y\x85', "postal_code": "05401", "city": " \xa0", "state": None}
-    values = [{"row_id": n, **odd} for n in range(100)]
+    odd = {"product_name": 'café 12" x, y\x85', "postal_code": "05401", "city": " \xa0"}
+    values = [{"row_id": n, "state": None, **odd} for n in range(100)]
     text = [HEADER, '"cut off', "", *(record(**v) for v in values), "TOTAL,100"]
     load = load_bronze(warehouse, write_export(tmp_path / "in/a b.csv", text, "\r\n"), 99)
     assert (load.rows_loaded, load.columns) == (100, list(BRONZE))

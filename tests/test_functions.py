@@ -165,7 +165,8 @@ def test_sums_are_exact_however_the_rows_are_split(spark):
 
 
 def test_means_round_ties_away_from_zero_and_skip_nulls(spark):
-    rows = [("up", 1.00), ("up", 1.01), ("up", None), ("down", -1.00), ("down", -1.01), ("no", None)]
+    groups = {"up": [1.00, 1.01, None], "down": [-1.00, -1.01], "no": [None]}
+    rows = [(key, amount) for key, amounts in groups.items() for amount in amounts]
     amounts = small_table(spark, rows, {"key": "string", "amount": "double"})
     means = amounts.groupBy("key").agg(money.exact_mean("amount", weight=F.lit(3)))
     assert dict(means.collect()) == {"up": 1.01, "down": -1.01, "no": None}

@@ -6,7 +6,6 @@ from datetime import date
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,14 +74,22 @@ def test_churn_is_predicted_as_well_as_by_recency_and_is_calibrated(spark):
 
 
 def test_later_orders_decide_who_churned_but_not_the_prediction(spark):
-    lines = cleaned_lines(spark, data_dir("sf0.001"))
+    """Each customer orders monthly from January 2022 until they leave, and then never again."""
+    orders = [
+        line(customer_id=f"C{stay:02}", order_date=f"{month % 12 + 1}/15/{2022 + month // 12}")
+        for stay in range(1, 37)
+        for month in range(stay)
+    ]
+    lines = silver(spark, [*orders, *orders[:50], BLANK, line(order_date=None)])
     earlier = lines.where(F.col("order_date") < F.lit(queries.LAST_HALF_YEAR))
     seen, blind = (
-        pd.DataFrame(tuples(risk.predict_churn(known, queries.LAST_HALF_YEAR)))
+        risk.predict_churn(known, queries.LAST_HALF_YEAR).sort("customer_id").toArrow().to_pandas()
         for known in (lines, earlier)
     )
-    assert blind[2].all() and not seen[2].all()
-    assert list(seen[3]) == pytest.approx(list(blind[3]), abs=1e-6)
+    assert list(seen.churned) == [True] * 30 + [False] * 6
+    assert roc_area(seen.churned, seen.churn_probability) > 0.95
+    assert blind.churned.all()
+    assert list(seen.churn_probability) == pytest.approx(list(blind.churn_probability), abs=1e-6)
 
 
 def converged_cost(points, chance):

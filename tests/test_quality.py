@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import bronze, line, silver, tuples
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.models import unstored_models
-from tillbook.quality import audits, data_tests, gates, reconciliation
+from tillbook.quality import audits, data_tests, gates, profiling, reconciliation
 
 
 @pytest.mark.parametrize(
@@ -74,3 +74,21 @@ def test_an_extract_is_compared_only_within_its_months(spark):
         (5, "added", 0, 1, 100, 0),
     ]
     assert reconciliation.extract_diff(silver(spark, loaded), silver(spark, [])).isEmpty()
+
+
+def test_postal_codes_are_repaired_where_that_is_safe(spark):
+    codes = ["05401", "5401", "5401", "5401.0", "05401-1234", "05401\xa0", "K1A 0B1", None]
+    variants = audits.postal_code_variants(silver(spark, [line(postal_code=c) for c in codes]))
+    assert tuples(variants, "postal_code", "standard_code", "line_count") == [
+        ("05401-1234", "05401", 1),
+        ("05401\xa0", "05401", 1),
+        ("5401", "05401", 2),
+        ("5401.0", "05401", 1),
+        ("K1A 0B1", None, 1),
+    ]
+
+
+def test_profiles_list_every_column_of_an_empty_table(spark):
+    nothing = bronze(spark, [])
+    assert tuples(profiling.column_profile(nothing), "row_count", "top_count") == [(0, 0)] * 21
+    assert tuples(profiling.cleaning_profile_diff(nothing), "differing_rows") == [(0,)] * 29

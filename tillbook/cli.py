@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from tillbook.analytics import queries as analytics_queries
 from tillbook.operators import queries as model_queries
 from tillbook.operators import rule_queries
 from tillbook.operators.cleaning import PROFILES
-from tillbook.plans import bronze, gold, refresh, silver, star
+from tillbook.plans import bronze, gold, refresh, reports, silver, star
 from tillbook.plans import queries as plan_queries
 from tillbook.plans.incremental import LiveGold
 from tillbook.predictive import queries as predictive_queries
@@ -65,6 +66,28 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_ARGUMENTS = {
+    "exports": {"help": "folder of CSV exports"},
+    "restated": {"help": "Parquet export of whole order months"},
+    "changes": {"help": "folder of Parquet files of the change feed"},
+    "job": {"choices": FEED_JOBS},
+    "report": {"choices": [*reports.REPORTS, *reports.PREDICTIONS]},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "see the list command"},
+    "data": {"help": "folder of Parquet extracts"},
+    "--warehouse": {"required": True, "help": "root folder of the tables"},
+    "--prefix": {"default": "", "help": "put before the namespaces in the catalog"},
+    "--minimum-rows": {"type": int, "default": MINIMUM_ROWS, "help": "a load must have more rows"},
+    "--from-view": {"action": "store_true", "help": "read silver as an ungated view over bronze"},
+    "--run-id": {"help": "give the id of a stopped run to resume it"},
+    "--retry-wait": {"type": float, "default": refresh.RETRY_WAIT_SECONDS, "help": "in seconds"},
+    "--profile": {"choices": PROFILES, "default": "frame", "help": "the cleaning rules"},
+    "--source": {"help": "Parquet order lines to load instead of bronze"},
+    "--quarantine": {"action": "store_true", "help": "set faulty lines aside and load the rest"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--cutoff": {"type": date.fromisoformat, "help": "predict from this day on instead of today"},
+    "--output": {"help": "new folder for the whole result; without it some rows are shown"},
+}
+
 _ROWS_SHOWN = 50
 
 log = logging.getLogger(__name__)
@@ -163,7 +186,14 @@ def _stream(args: Arguments) -> None:
     job = FEED_JOBS[args.job](warehouse)
     if isinstance(job, SeededJob):
         job.seed(_silver_lines(warehouse, args))
-    job.start(read_feed(warehouse.spark, args.feed), args.every).awaitTermination()
+    job.start(read_feed(warehouse.spark, args.changes), args.every).awaitTermination()
+
+
+def _report(args: Arguments) -> None:
+    """Store a report or a prediction on silver as a table of the reports layer."""
+    warehouse = _warehouse(args)
+    lines, cutoff = _silver_lines(warehouse, args), args.cutoff or date.today()
+    reports.store_report(warehouse, args.report, lines, cutoff).show(_ROWS_SHOWN)
 
 
 def _query(args: Arguments) -> None:
@@ -190,65 +220,28 @@ def _silver_lines(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, gated, on_silver, continuous = (
-        argparse.ArgumentParser(add_help=False) for _ in range(4)
-    )
-    stored.add_argument("--warehouse", required=True, help="root folder of the tables")
-    stored.add_argument("--prefix", default="", help="put before the catalog's namespaces")
-    gated.add_argument(
-        "--minimum-rows", type=int, default=MINIMUM_ROWS, help="a load must have more rows"
-    )
-    on_silver.add_argument(
-        "--from-view", action="store_true", help="read silver as an ungated view over bronze"
-    )
-    continuous.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-
+    gated = ("--warehouse", "--prefix", "--minimum-rows")
+    on_silver = ("--warehouse", "--prefix", "--from-view")
+    commands = {
+        "refresh": (_refresh, "exports", *gated, "--run-id", "--retry-wait"),
+        "bronze": (_bronze, "exports", *gated),
+        "silver": (_silver, *gated, "--profile", "--source", "--quarantine"),
+        "gold": (_gold, *on_silver),
+        "test": (_test, *on_silver),
+        "star": (_star, *on_silver),
+        "backfill": (_backfill, "restated", *on_silver),
+        "merge": (_merge, "changes", *on_silver),
+        "watch": (_watch, "exports", *gated, "--every"),
+        "stream": (_stream, "job", "changes", *on_silver, "--every"),
+        "report": (_report, "report", *on_silver, "--cutoff"),
+        "query": (_query, "name", "data", "--output"),
+        "list": (_list,),
+    }
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(command=run)
-        return added
-
-    command = add("refresh", _refresh, stored, gated)
-    command.add_argument("exports", help="folder of CSV exports")
-    command.add_argument("--run-id", help="give the id of a stopped run to resume it")
-    command.add_argument(
-        "--retry-wait", type=float, default=refresh.RETRY_WAIT_SECONDS, help="in seconds"
-    )
-
-    command = add("bronze", _bronze, stored, gated)
-    command.add_argument("exports", help="folder of CSV exports")
-
-    command = add("silver", _silver, stored, gated)
-    command.add_argument("--profile", choices=PROFILES, default="frame", help="cleaning rules")
-    command.add_argument("--source", help="Parquet order lines to load instead of bronze")
-    command.add_argument(
-        "--quarantine", action="store_true", help="set faulty lines aside and load the rest"
-    )
-
-    add("gold", _gold, stored, on_silver)
-    add("test", _test, stored, on_silver)
-    add("star", _star, stored, on_silver)
-
-    command = add("backfill", _backfill, stored, on_silver)
-    command.add_argument("restated", help="Parquet export of whole order months")
-
-    command = add("merge", _merge, stored, on_silver)
-    command.add_argument("changes", help="Parquet batch of the change feed")
-
-    command = add("watch", _watch, stored, gated, continuous)
-    command.add_argument("exports", help="folder in which CSV exports appear")
-
-    command = add("stream", _stream, stored, on_silver, continuous)
-    command.add_argument("job", choices=FEED_JOBS)
-    command.add_argument("feed", help="folder in which Parquet files of changes appear")
-
-    command = add("query", _query)
-    command.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
-    command.add_argument("data", help="folder of Parquet extracts")
-    command.add_argument("--output", help="new folder for the whole result; else some rows show")
-
-    add("list", _list)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, *arguments) in commands.items():
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(command=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import as_rows
 from tillbook.sources.scratch import spool
 
 

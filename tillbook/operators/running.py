@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import join_null_safe, measured
 from tillbook.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -41,7 +41,7 @@ def running_totals(
         f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(within)
         for name, amount in amounts.items()
     }
-    return join_null_safe(sliced, starts, keys).withColumns(running).drop(_SLICE)
+    return join_null_safe(sliced, measured(starts), keys).withColumns(running).drop(_SLICE)
 
 
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import facts
 from tillbook.operators.changes import VERSION_COLUMNS, version, winning_changes
 from tillbook.operators.dimensions import DIMENSIONS
-from tillbook.operators.joins import Lookup, join_lookups, join_null_safe
+from tillbook.operators.joins import Lookup, join_lookups, join_null_safe, measured
 from tillbook.operators.rows import union_all
 from tillbook.schemas import CHANGES
 from tillbook.session import run_together
@@ -60,8 +60,7 @@ class Merge:
         return self._stored("left_anti").unionByName(self.rows)
 
     def _stored(self, how: str) -> DataFrame:
-        key = self.table.key
-        touched = Lookup(self.keys.select(key), [key], how, match_nulls=True)
+        touched = Lookup(self.keys, [self.table.key], how, match_nulls=True)
         return join_lookups(self.table.read(self.buckets), touched)
 
 
@@ -104,7 +103,7 @@ class LiveLines:
         outdated = (F.col("row_id") == F.col("known_id")) & (version() <= F.col("known_version"))
         newer = winning_changes(changes).join(known, outdated, "left_anti")
         rows = materialize(newer.select(*self.table.columns))
-        return Merge(self.table, rows, rows, buckets)
+        return Merge(self.table, rows, measured(rows.select("row_id")), buckets)
 
     def merge(self, changes: DataFrame) -> None:
         self.prepare(changes).commit()
@@ -176,7 +175,7 @@ class LiveGold:
 
     def _prepare_dimension(self, name: str, moved: DataFrame, after: DataFrame) -> Merge:
         table = self.dimensions[name]
-        touched = moved.select(table.key).distinct()
+        touched = measured(moved.select(table.key).distinct())
         rows = materialize(DIMENSIONS[name](_lines_of(after, touched)))
         return Merge(table, rows, touched, table.buckets_of(moved))
 

@@ -1,4 +1,4 @@
-"""Audits of order lines: repeats, contradictions, slips, and what the joins make of them."""
+"""Audits of lines and changes: repeats, contradictions, slips, delays and multiplying joins."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import from_cents, total_cents
+from tillbook.functions.periods import SECONDS_PER_HOUR, utc_date
+from tillbook.functions.text import PADDING
 from tillbook.operators.dimensions import CUSTOMER_KEYS, PRODUCT_KEYS
 from tillbook.operators.joins import Lookup, join_lookups, measured
 from tillbook.operators.rows import names_where, repeated_values, union_all
@@ -14,6 +16,8 @@ from tillbook.sources.scratch import materialize
 
 ORDER_HEADER_COLUMNS = ("customer_id", "order_date", "ship_mode", "postal_code")
 
+POSTAL_CODE_DIGITS = 5
+
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line once, with its number of ``copies``.
@@ -73,6 +77,35 @@ def unit_price_outliers(lines: DataFrame, factor: float = 4, minimum_lines: int
     )
 
 
+def postal_code_variants(lines: DataFrame) -> DataFrame:
+    """The spellings of postal codes that split a place in the geography dimension.
+
+    ``standard_code`` is the code with its leading zeros and without padding, a suffix or the ``.0``
+    of a spreadsheet. It is null for a spelling that cannot be repaired that way.
+    """
+    spellings = lines.groupBy("country", "state", "city", "postal_code").agg(
+        F.count("*").alias("line_count")
+    )
+    repairable = rf"\A{PADDING}(\d{{3,{POSTAL_CODE_DIGITS}}})(?:-\d+|\.0)?{PADDING}\z"
+    digits = F.nullif(F.regexp_extract("postal_code", repairable, 1), F.lit(""))
+    repaired = spellings.withColumn("standard_code", F.lpad(digits, POSTAL_CODE_DIGITS, "0"))
+    return repaired.where(~F.col("postal_code").rlike(rf"\A\d{{{POSTAL_CODE_DIGITS}}}\z"))
+
+
+def feed_lateness(changes: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: how many changes came, how many came again, and how late."""
+    delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
+    hours = delay / (SECONDS_PER_HOUR * 10**6)
+    deliveries = changes.groupBy("update_id", "changed_at", "received_at").count()
+    return deliveries.groupBy(utc_date("received_at").alias("received_date")).agg(
+        F.count("*").alias("changes"),
+        F.sum(F.col("count") - 1).alias("redeliveries"),
+        F.count_if(hours > 1).alias("over_an_hour_late"),
+        F.count_if(hours > 24).alias("over_a_day_late"),
+        F.max(hours).alias("max_delay_hours"),
+    )
+
+
 def join_fanout(lines: DataFrame) -> DataFrame:
     """The ids with several dimension rows: why, and what each adds to the sales fact."""
     customers = _fanout(lines, "customer", CUSTOMER_KEYS)

@@ -65,6 +65,16 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unit_price_outliers(extracts.cleaned_lines(spark, data_dir))
 
 
+def postal_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled postal codes that split a place in two, each with its standard form."""
+    return audits.postal_code_variants(extracts.cleaned_lines(spark, data_dir))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often the change feed delivered on each day."""
+    return audits.feed_lateness(extracts.changes(spark, data_dir))
+
+
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that multiply lines in the sales fact, and the revenue that each adds."""
     return audits.join_fanout(extracts.cleaned_lines(spark, data_dir))

@@ -23,7 +23,7 @@ def headers(lines: DataFrame) -> DataFrame:
     An empty or badly quoted header has no names.
     """
     first = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    raw = lines.join(first, ["file_id", "line_no"], "left_semi").selectExpr(
+    raw = join_lookups(lines, Lookup(first, ["file_id", "line_no"], "left_semi")).selectExpr(
         "file_id", "line_no AS header_line_no", f"{csv_fields.header_names('line')} AS raw_names"
     )
     return raw.withColumn("names", F.expr(csv_fields.normalized("raw_names")))

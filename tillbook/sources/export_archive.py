@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.session import shuffle_partitions
 from tillbook.sources.csv_exports import ENCODING
 
@@ -38,10 +39,10 @@ def restore_exports(
     later_shards = shards.withColumn(
         "line_no", F.min("starts_at").over(Window.partitionBy("file_id"))
     ).where("starts_at > line_no")
-    header_copies = archive.join(later_shards.drop("starts_at"), ["file_id", "line_no"])
+    headless = Lookup(later_shards.drop("starts_at"), ["file_id", "line_no"], "inner")
 
     (
-        lines.unionByName(header_copies)
+        lines.unionByName(join_lookups(archive, headless))
         .repartitionById(tasks, "task")
         .sortWithinPartitions("file_id", "line_no")
         .select("file_id", F.col("line_bytes").cast("string"))

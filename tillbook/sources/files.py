@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that they work on any file system Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -38,12 +40,11 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A folder that is created here, must be new, and goes when the application ends at latest."""
+    """A new folder under ``parent``, which goes when the application ends if not before."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/tillbook-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 

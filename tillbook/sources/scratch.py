@@ -1,7 +1,6 @@
 """Working storage in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillbook-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -30,9 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the application or its ``short_lived`` block."""
-    path = f"{shared_folder(spark).rstrip('/')}/tillbook-{uuid.uuid4().hex}"
-    _folders_of_block.get([]).append(TemporaryFolder(spark, path))
-    return path
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _folders_of_block.get([]).append(folder)
+    return folder.path
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from tillbook.operators import running
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import Lookup, join_lookups, measured
 from tillbook.operators.pairs import frequent_pairs, similar_sets
-from tillbook.operators.rows import count_up_to
+from tillbook.operators.rows import count_up_to, split_by_range
 from tillbook.operators.sizes import spread
 from tillbook.session import configured
 from tillbook.sources.extracts import raw_lines_path
@@ -118,6 +118,12 @@ def test_gaps_are_filled_with_marked_repeats(spark):
     ]
 
 
+@pytest.mark.parametrize("values", [[], [7, 7], [-(2**63), -1, 0, 0, 2**63 - 1]])
+def test_ranges_hold_every_row_once_and_in_order(spark, values):
+    parts = split_by_range(numbers(spark, ([value] for value in values), "id"), "id", 3)
+    assert [value for part in parts for (value,) in tuples(part)] == values
+
+
 def test_counting_up_crosses_chunks(spark):
     counted = count_up_to(numbers(spark, [(0,), (None,), (25_001,)], "last"), F.col("last"), "n")
     figures = counted.selectExpr("count(*)", "count(DISTINCT n)", "min(n)", "max(n)").first()

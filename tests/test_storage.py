@@ -18,8 +18,9 @@ def data_files(folder):
 
 
 def test_storing_replaces_rows_and_columns_in_storage_and_catalog(spark, warehouse):
-    warehouse.store("gold.things", spark.range(5))
-    assert warehouse.published("gold.things").count() == 5
+    for row_count in (5, 3):
+        warehouse.store("gold.things", spark.range(row_count))
+        assert warehouse.published("gold.things").count() == row_count
     warehouse.store("gold.things", spark.range(1).selectExpr("'a' AS name"))
     assert tuples(warehouse.published("gold.things")) == [("a",)]
     assert tuples(reopened(warehouse).read("gold.things")) == [("a",)]

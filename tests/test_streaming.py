@@ -88,6 +88,18 @@ def test_each_change_is_routed_once(run):
     ]
 
 
+def test_a_running_job_works_off_a_backlog_in_bounded_batches(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for update_id in (1, 2):
+        feed(spark, [change(update_id, "insert", 0)]).write.parquet(inbox, "append")
+    job = LineCleaner(warehouse)
+    query = job.start(read_feed(spark, inbox, bytes_per_batch=1), every="1 second")
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert tuples(job.silver.read(), "update_id", "batch_id") == [(1, 0), (2, 1)]
+
+
 def test_a_late_change_does_not_revive_a_line(spark, warehouse, run):
     def make_job(warehouse):
         job = SilverUpsert(warehouse, with_gold=False)

@@ -1,6 +1,7 @@
 """Trimming and casing of text, as Spark SQL expressions."""
 
 from collections.abc import Callable
+from string import ascii_letters
 
 # The characters with the Unicode White_Space property. Spark's trim removes only the space.
 WHITE_SPACE = (
@@ -16,6 +17,8 @@ PADDING = r"\p{IsWhite_Space}*+"
 # Punctuation that starts a new word in word case. Apostrophes and digits do not.
 WORD_DELIMITERS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
+_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+
 
 def strip(text: str) -> str:
     """``text`` without outer Unicode white space.
@@ -34,13 +37,13 @@ def upper_case(text: str) -> str:
 
 def word_case(text: str, delimiters: str = WORD_DELIMITERS) -> str:
     """``text`` stripped, with a capital after white space or a delimiter: ``O'brien-Smith``."""
-    boundary = rf"[^a-zA-Z ](?<=[{_escaped(delimiters)}\p{{IsWhite_Space}}])"
+    boundary = rf"[^{ascii_letters} ](?<=[{_escaped(delimiters)}\p{{IsWhite_Space}}])"
     return _capitalize(text, boundary, lambda character: character in delimiters + " ")
 
 
 def title_case(text: str) -> str:
     """``text`` stripped, with a capital after every uncased character: ``O'Brien``, ``3M Usb``."""
-    boundary = r"[^a-zA-Z \p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+    boundary = f"[^{ascii_letters} ](?<!{_CASED})"
     return _capitalize(text, boundary, lambda character: not character.isalpha())
 
 
@@ -70,7 +73,7 @@ def _tidy_pattern(separates_words: Callable[[str], bool]) -> str:
     first = _escaped("".join(character for character in in_words if not character.islower()))
     later = _escaped("".join(character for character in in_words if not character.isupper()))
     word = f"[{first}][{later}]*"
-    return rf"\A{word}(?:\z|(?:[{between}]+{word})*+(?:\z|[{between}]+\z(?<! )))"
+    return rf"\A(?>{word}(?:[{between}]+(?:{word}|\z(?<! )))*+)\z"
 
 
 def _escaped(characters: str) -> str:

@@ -5,7 +5,6 @@ with the greatest version wins, whenever it arrives and however often.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,15 +30,3 @@ def winning_changes(changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     is_live = F.expr("change_type != 'delete' AND order_id IS NOT NULL")
     keep = [*per, *VERSION_COLUMNS, "is_live"]
     return clean_lines(winners.withColumn("is_live", is_live), keep=keep)
-
-
-def split_by_arrival(changes: DataFrame, batches: int) -> list[DataFrame]:
-    """The changes as ``batches`` equal spans of ``received_at``, oldest first."""
-    received = F.col("received_at")
-    micros = F.unix_micros(received)
-    first, last = changes.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return [changes]
-    cuts = (first + (last + 1 - first) * n // batches for n in range(batches + 1))
-    spans = pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts)
-    return [changes.where((received >= start) & (received < end)) for start, end in spans]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import cents, exact_mean, exact_sum, from_cents, total
 from tillbook.operators.cleaning import PLACES
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import repeated_values
+from tillbook.operators.rows import count_up_to, repeated_values
 
 SALES_COLUMNS = (
     "order_id",
@@ -77,8 +77,13 @@ def product_lookup(products: DataFrame) -> Lookup:
 
 
 def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Each line with its customer's order count, once per pairing of its dimension rows."""
-    product_rows = Lookup(products.select("product_id"), ["product_id"])
+    """Each line with its customer's order count, once per pairing of its dimension rows.
+
+    The fact takes no column from a product, so only the few ids with several rows are joined. They
+    fit a broadcast long after the catalogue has outgrown one, which saves a shuffle of all lines.
+    """
+    repeated = count_up_to(repeated_values(products, "product_id"), F.col("count"), "copy")
+    product_rows = Lookup(repeated.select("product_id"), ["product_id"])
     return join_lookups(lines, customer_lookup(customers), product_rows).select(*SALES_COLUMNS)
 
 

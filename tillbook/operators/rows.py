@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def split_by_range(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """All ``rows`` as equal spans of an integer or timestamp ``column`` without nulls, in order."""
+    value, value_type = F.col(column), rows.schema[column].dataType
+    first, last = rows.agg(F.min(value).cast("bigint"), F.max(value).cast("bigint")).first()
+    if first is None or parts == 1:
+        return [rows]
+    starts = (first + (last + 1 - first) * part // parts for part in range(1, parts))
+    cuts = [F.lit(start).cast(value_type) for start in starts]
+    inner = ((value >= start) & (value < end) for start, end in pairwise(cuts))
+    return [rows.where(span) for span in (value < cuts[0], *inner, value >= cuts[-1])]
+
+
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The values of ``column``, null included, that stand in several rows, with their ``count``."""
     return rows.groupBy(column).count().where(F.col("count") > 1)

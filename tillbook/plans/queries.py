@@ -7,9 +7,9 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.changes import split_by_arrival
 from tillbook.operators.cleaning import clean_orders
 from tillbook.operators.dimensions import CUSTOMER_KEYS, dim_geography
+from tillbook.operators.rows import split_by_range
 from tillbook.plans import bronze, gold, silver
 from tillbook.plans.drill import rehearse_restart
 from tillbook.plans.incremental import LiveGold, LiveLines
@@ -140,7 +140,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after the change feed has been merged into it in two batches."""
     lines = LiveLines(Warehouse.temporary(spark))
     lines.create(extracts.cleaned_lines(spark, data_dir))
-    for batch in split_by_arrival(extracts.changes(spark, data_dir), 2):
+    for batch in split_by_range(extracts.changes(spark, data_dir), "received_at", 2):
         lines.merge(batch)
     return lines.read().drop("loaded_at")
 

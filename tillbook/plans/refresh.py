@@ -189,4 +189,5 @@ def _run_step(
         else:
             journal.record(step, attempt, "finished")
             return True
+    log.error("The %s step has used up its attempts; a new run id starts afresh", step)
     return False

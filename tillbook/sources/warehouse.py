@@ -53,9 +53,11 @@ class Warehouse:
         return self._tables[name]
 
     def folder(self, name: str) -> str:
+        """Where the layer or table ``name`` is stored."""
         return f"{self.root}/{name.replace('.', '/', 1)}"
 
     def read(self, name: str) -> DataFrame:
+        """The stored rows of the table ``name``, whether or not the catalog knows it."""
         return self.table(name).read()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -75,17 +77,20 @@ class Warehouse:
     ) -> None:
         """Show the Parquet data at ``location`` as the external table ``name``, without a copy.
 
-        An earlier external table of that name gives way, which leaves its files alone. Anything
-        else of that name is somebody else's, and Spark refuses to create the table.
+        An external table of that name is kept, or declared anew if its columns differ; its files
+        are not touched. Anything else of that name is not ours, and Spark refuses to replace it.
         """
-        table, catalog = self._in_namespace(name), self.spark.catalog
-        if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE {table}")
-        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {table} ({ddl(columns)}) "
-            f"USING parquet {partitioning} LOCATION {self._location_literal(location)}"
-        )
+        table, place = self._in_namespace(name), self._location_literal(location)
+        known_columns = self._external_columns(table)
+        if known_columns == columns:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {place}")
+        else:
+            if known_columns:
+                self.spark.sql(f"DROP TABLE {table}")
+            layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {table} ({ddl(columns)}) USING parquet {layout} LOCATION {place}"
+            )
         if partition_by:
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
@@ -98,9 +103,16 @@ class Warehouse:
         return self.spark.table(self.catalog_name(name))
 
     def catalog_name(self, name: str) -> str:
+        """``name`` as it is written in SQL."""
         layer, table = name.split(".", 1)
         return f"{quoted(self.prefix + layer)}.{quoted(table)}"
 
+    def _external_columns(self, table: str) -> Columns | None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
+            return dict(self.spark.table(table).dtypes)
+        return None
+
     def _in_namespace(self, name: str) -> str:
         """``catalog_name``, after making sure that the layer's namespace exists."""
         layer = name.split(".", 1)[0]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tillbook.operators.changes import split_by_arrival
+from tillbook.operators.rows import split_by_range
 from tillbook.schemas import CHANGES, ddl
 from tillbook.sources.scratch import new_folder
 from tillbook.streaming.job import StreamJob
@@ -41,7 +41,7 @@ def replay(changes: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame
     """
     spark = changes.sparkSession
     inbox = new_folder(spark)
-    for delivery in split_by_arrival(changes, deliveries):
+    for delivery in split_by_range(changes, "received_at", deliveries):
         delivery.write.parquet(inbox, "append")
         job.start(read_feed(spark, inbox)).awaitTermination()
     return job.report()

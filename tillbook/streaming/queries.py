@@ -7,6 +7,7 @@ restart between deliveries, and returns what the job stored.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.rows import split_by_range
 from tillbook.sources import extracts
 from tillbook.sources.export_archive import restore_exports
 from tillbook.sources.scratch import new_folder
@@ -23,9 +24,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV export as it was found in a watched folder, and what bronze took from it."""
     job = ExportIngest(Warehouse.temporary(spark))
     archive, watched = extracts.export_archive(spark, data_dir), new_folder(spark)
-    delivery_of_file = F.pmod(F.xxhash64("file_id"), EXPORT_DELIVERIES)
-    for delivery in range(EXPORT_DELIVERIES):
-        restore_exports(archive.where(delivery_of_file == delivery), watched)
+    for delivery in split_by_range(archive, "file_id", EXPORT_DELIVERIES):
+        restore_exports(delivery, watched)
         job.start(watch_exports(spark, watched)).awaitTermination()
     return job.report().withColumn("file_id", F.col("file_id").cast("bigint"))
 

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import cleaning, dimensions, facts
+from tillbook.operators.sizes import spread
 from tillbook.sources import extracts
 
 
 def orders_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver lines that feed gold."""
-    return extracts.cleaned_lines(spark, data_dir)
+    return extracts.whole_cleaned_lines(spark, data_dir)
 
 
 def orders_cleaned_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches' hand-kept lines, cleaned under the ``frame`` rules."""
-    return cleaning.clean_orders(extracts.branch_lines(spark, data_dir), "frame")
+    return cleaning.clean_orders(spread(extracts.branch_lines(spark, data_dir)), "frame")
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +44,19 @@ def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver lines joined to the customer and product dimensions."""
-    return facts.fact_sales(*_lines_and_dimensions(spark, data_dir))
+    return facts.fact_sales(orders_cleaned(spark, data_dir), *_joined_dimensions(spark, data_dir))
 
 
 def fact_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly profitability by region, product class, segment and shipping speed."""
-    return facts.fact_profitability(facts.with_copies(*_lines_and_dimensions(spark, data_dir)))
+    sales = facts.with_copies(orders_cleaned(spark, data_dir), *_joined_dimensions(spark, data_dir))
+    return facts.fact_profitability(sales)
 
 
 def running_revenue_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's cumulative revenue at every month end."""
-    return facts.month_end_revenue(facts.with_copies(*_lines_and_dimensions(spark, data_dir)))
+    lines = extracts.cleaned_lines(spark, data_dir)
+    return facts.month_end_revenue(facts.with_copies(lines, *_joined_dimensions(spark, data_dir)))
 
 
 def line_margin_vs_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,5 @@ def line_margin_vs_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.line_margin_vs_product(lines, dimensions.dim_products(lines))
 
 
-def _lines_and_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    lines = extracts.cleaned_lines(spark, data_dir)
-    return lines, dimensions.dim_customers(lines), dimensions.dim_products(lines)
+def _joined_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return dim_customers(spark, data_dir), dim_products(spark, data_dir)

@@ -153,7 +153,7 @@ def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return queries.orders_cleaned(spark, data_dir).select("row_id", "order_id", *columns)
+    return extracts.cleaned_lines(spark, data_dir).select("row_id", "order_id", *columns)
 
 
 def _hand_kept(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.cleaning import clean_orders
 from tillbook.operators.dimensions import CUSTOMER_KEYS, dim_geography
 from tillbook.operators.rows import split_by_range
+from tillbook.operators.sizes import spread
 from tillbook.plans import bronze, gold, silver
 from tillbook.plans.drill import rehearse_restart
 from tillbook.plans.incremental import LiveGold, LiveLines
@@ -55,7 +56,7 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table loaded under the ``frame`` rules; empty if the gate rejects the lines."""
     warehouse = Warehouse.temporary(spark)
-    silver.attempt_load(warehouse, extracts.raw_lines(spark, data_dir), "frame")
+    silver.attempt_load(warehouse, spread(extracts.raw_lines(spark, data_dir)), "frame")
     return warehouse.table(SILVER_TABLE).read_or_empty()
 
 
@@ -63,25 +64,27 @@ def silver_typed_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after the restated months and then all lines were written: no leftovers."""
     warehouse = Warehouse.temporary(spark)
     silver.store_silver(warehouse, clean_orders(extracts.restated_lines(spark, data_dir)))
-    return silver.store_silver(warehouse, extracts.cleaned_lines(spark, data_dir)).drop("loaded_at")
+    stored = silver.store_silver(warehouse, extracts.whole_cleaned_lines(spark, data_dir))
+    return stored.drop("loaded_at")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that one silver load read, removed and loaded."""
-    loads = [(extracts.raw_lines(spark, data_dir), "sql")]
+    loads = [(spread(extracts.raw_lines(spark, data_dir)), "sql")]
     return silver.audit_loads(Warehouse.temporary(spark), loads)
 
 
 def silver_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze and then the branches' lines offered to one silver table, and what it then holds."""
     sources = (extracts.raw_lines(spark, data_dir), extracts.branch_lines(spark, data_dir))
-    return silver.audit_loads(Warehouse.temporary(spark), [(lines, "frame") for lines in sources])
+    loads = [(spread(lines), "frame") for lines in sources]
+    return silver.audit_loads(Warehouse.temporary(spark), loads)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches' lines, sorted into silver and quarantine, with the checks that they fail."""
     warehouse = Warehouse.temporary(spark)
-    silver.load_with_quarantine(warehouse, extracts.branch_lines(spark, data_dir))
+    silver.load_with_quarantine(warehouse, spread(extracts.branch_lines(spark, data_dir)))
     stored = both_destinations(*map(warehouse.read, (SILVER_TABLE, silver.QUARANTINE_TABLE)))
     identity = ("row_id", "order_id", "order_date", "ship_date", "customer_id", "product_id")
     measures = ("quantity", "sales", "discount", "profit")
@@ -125,13 +128,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of the star: each line once, with a surrogate key into each dimension."""
-    return build_star(Warehouse.temporary(spark), extracts.cleaned_lines(spark, data_dir))
+    return build_star(Warehouse.temporary(spark), extracts.whole_cleaned_lines(spark, data_dir))
 
 
 def month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, stored by month, after the restated months have replaced their folders."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.table(SILVER_BY_MONTH_TABLE).replace(extracts.cleaned_lines(spark, data_dir))
+    warehouse.table(SILVER_BY_MONTH_TABLE).replace(extracts.whole_cleaned_lines(spark, data_dir))
     silver.backfill_months(warehouse, extracts.restated_lines(spark, data_dir))
     return warehouse.read(SILVER_BY_MONTH_TABLE).drop("loaded_at")
 
@@ -139,7 +142,7 @@ def month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after the change feed has been merged into it in two batches."""
     lines = LiveLines(Warehouse.temporary(spark))
-    lines.create(extracts.cleaned_lines(spark, data_dir))
+    lines.create(extracts.whole_cleaned_lines(spark, data_dir))
     for batch in split_by_range(extracts.changes(spark, data_dir), "received_at", 2):
         lines.merge(batch)
     return lines.read().drop("loaded_at")
@@ -158,6 +161,6 @@ def dim_customers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def profitability_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profitability fact after the groups affected by the feed have been redone."""
     tables = LiveGold(Warehouse.temporary(spark), ["dim_customers", "dim_products"])
-    tables.create(extracts.cleaned_lines(spark, data_dir))
+    tables.create(extracts.whole_cleaned_lines(spark, data_dir))
     tables.merge(extracts.changes(spark, data_dir))
     return tables.profitability.read()

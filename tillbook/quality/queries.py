@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_orders
 from tillbook.operators.models import unstored_models
+from tillbook.operators.sizes import spread
 from tillbook.quality import audits, data_tests, exports, gates, profiling, reconciliation
 from tillbook.sources import extracts
 from tillbook.sources.csv_exports import summarize_files
@@ -47,7 +48,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_profile_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two sets of cleaning rules disagree on the same bronze rows."""
-    return profiling.cleaning_profile_diff(extracts.raw_lines(spark, data_dir))
+    return profiling.cleaning_profile_diff(spread(extracts.raw_lines(spark, data_dir)))
 
 
 def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:

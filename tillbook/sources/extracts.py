@@ -22,7 +22,7 @@ def raw_lines_path(data_dir: str) -> str:
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze order lines, as loaded."""
-    return spread(read_extract(spark, raw_lines_path(data_dir), BRONZE))
+    return read_extract(spark, raw_lines_path(data_dir), BRONZE)
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,19 +30,24 @@ def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_orders(raw_lines(spark, data_dir))
 
 
+def whole_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``cleaned_lines`` for a job that uses most columns, where a small file is worth spreading."""
+    return clean_orders(spread(raw_lines(spark, data_dir)))
+
+
 def branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that branches keep by hand, all as text."""
-    return spread(read_extract(spark, _path(data_dir, "branch_order_lines"), HAND_KEPT))
+    return read_extract(spark, _path(data_dir, "branch_order_lines"), HAND_KEPT)
 
 
 def restated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A later, complete export of some order months."""
-    return spread(read_extract(spark, _path(data_dir, "restated_order_lines"), BRONZE))
+    return read_extract(spark, _path(data_dir, "restated_order_lines"), BRONZE)
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order system's feed of inserted, updated and deleted lines."""
-    return spread(read_extract(spark, _path(data_dir, "order_line_updates"), CHANGES))
+    return read_extract(spark, _path(data_dir, "order_line_updates"), CHANGES)
 
 
 def export_archive(spark: SparkSession, data_dir: str) -> DataFrame:

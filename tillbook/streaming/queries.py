@@ -42,7 +42,7 @@ def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line that the feed changed, as it stands in the silver table that the stream keeps."""
     job = SilverUpsert(Warehouse.temporary(spark), with_gold=False)
-    job.seed(extracts.cleaned_lines(spark, data_dir))
+    job.seed(extracts.whole_cleaned_lines(spark, data_dir))
     return replay(extracts.changes(spark, data_dir), job)
 
 

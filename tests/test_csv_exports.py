@@ -82,6 +82,17 @@ def test_archived_exports_are_restored_byte_for_byte(spark, tmp_path):
         assert path.read_text("latin-1").splitlines() == lines
 
 
+def test_restored_lines_keep_their_order_when_sorting_spills(spark, tmp_path):
+    lines = spark.range(600_000).selectExpr(
+        "id % 3 AS file_id", "id div 3 AS line_no", "binary(string(id div 3)) AS line_bytes"
+    )
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        restore_exports(lines, str(tmp_path))
+    in_order = [str(n) for n in range(200_000)]
+    files = tmp_path.glob("*/part-*")
+    assert [path.read_text().split() == in_order for path in files] == [True] * 3
+
+
 def test_a_long_export_is_sharded_and_gated_as_a_whole(spark, warehouse, tmp_path):
     records = [record(row_id=n) for n in range(200)]
     files = {1: [HEADER, *records], 2: [HEADER, *records[:150]]}

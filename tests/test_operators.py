@@ -43,6 +43,7 @@ def test_a_salted_join_equals_a_plain_one(skewed, labels, how):
     joined = join_lookups(skewed, Lookup(labels, ["key"], how))
     assert "Broadcast" not in plan_text(joined)
     assert_same_rows(joined, skewed.join(labels, "key", how))
+    assert join_lookups(skewed.where("id < 0"), Lookup(labels, ["key"], how)).isEmpty()
 
 
 @pytest.mark.usefixtures("no_broadcast")

@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These settings affect speed only. No result depends on a setting or on the session's time zone.
+# These settings affect speed only.
 TUNING = {
     # HotSpot never compiles a longer method, and cleaning all 21 columns generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",

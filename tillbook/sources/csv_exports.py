@@ -1,8 +1,9 @@
 """Latin-1 CSV exports whose headers differ from file to file.
 
 Files are read as splittable text, so one huge export is spread over many tasks. Loading takes two
-passes and shuffles no records: ``summarize_exports`` finds each file's header and record count, and
-``read_records`` then picks the fields of the chosen files by name.
+passes: ``summarize_exports`` finds each file's header and record count, and ``read_records`` then
+picks the fields of the chosen files by name. No record is shuffled while the summary of the files
+fits a broadcast.
 
 An *export* is one file, or a folder ``file_id=<id>`` of shards that each begin with the header.
 A *record* is a line after the header that is well quoted and has as many fields as the header.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.session import shuffle_partitions
+from tillbook.session import configured, shuffle_partitions
 from tillbook.sources.csv_exports import ENCODING
 
 # About 128 MB of text.
@@ -41,13 +41,13 @@ def restore_exports(
     ).where("starts_at > line_no")
     headless = Lookup(later_shards.drop("starts_at"), ["file_id", "line_no"], "inner")
 
-    (
+    ordered = (
         lines.unionByName(join_lookups(archive, headless))
         .repartitionById(tasks, "task")
         .sortWithinPartitions("file_id", "line_no")
         .select("file_id", F.col("line_bytes").cast("string"))
-        .write.partitionBy("file_id")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .text(folder)
     )
+    writer = ordered.write.partitionBy("file_id").option("partitionOverwriteMode", "dynamic")
+    # Concurrent writers sort again, by file alone, and that loses the order of lines if it spills.
+    with configured(archive.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        writer.mode("overwrite").text(folder)

@@ -77,7 +77,8 @@ class Table:
         """Make ``rows`` the whole table. A partitioned table is cleared first, not staged."""
         rows = self._conform(rows)
         if self.partition_by:
-            self._clustered(rows).write.parquet(self.path, "overwrite", self.partition_by)
+            writer = self._clustered(rows).write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, "overwrite", self.partition_by)
         else:
             marked = rows.withColumn(_WHOLE_TABLE_COLUMN, F.lit(_WHOLE_TABLE_VALUE))
             self._swap_in(marked, _WHOLE_TABLE_COLUMN, [self.location])

@@ -44,8 +44,8 @@ class HourlyRevenue(StreamJob):
         """A stream cannot count distinct orders, so each line is counted under two identities.
 
         One is its change and carries the amounts; the other is its order within the hour and
-        region. Dropping repeats of either takes a single state store, keyed finely enough that a
-        busy hour is spread over all tasks.
+        region. Repeats of either are dropped in one go, by keys fine enough that a busy hour is
+        spread over all tasks.
         """
         entered = source.where("change_type = 'insert' AND order_id IS NOT NULL")
         lines = clean_lines(entered, keep=["update_id", "changed_at", "received_at"])
@@ -56,10 +56,11 @@ class HourlyRevenue(StreamJob):
             {"order_id": F.col("order_id"), **dict.fromkeys(of_change)},
         )
         hour = F.window("changed_at", "1 hour")["start"]
+        counted = lines.withColumn("window_start", hour).select(
+            "window_start", "region", as_rows(identities)
+        )
         return (
-            lines.withColumn("window_start", hour)
-            .select("window_start", "region", as_rows(identities))
-            .dropDuplicates(["window_start", "region", "order_id", "update_id"])
+            once_each(counted, ["window_start", "region", "order_id", "update_id"])
             .groupBy("window_start", "region")
             .agg(
                 F.count("update_id").alias("line_count"),

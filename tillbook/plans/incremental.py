@@ -152,7 +152,7 @@ class LiveGold:
         """Merge a batch of changes and redo only the gold rows that it affects.
 
         Distinct counts and first and last dates cannot be undone by subtraction, so an affected row
-        is aggregated again from its own lines. Other lines are scanned but never shuffled.
+        is aggregated again from its own lines. Other lines are scanned, but not aggregated.
         """
         lines = self.lines.prepare(changes)
         moved = materialize(live(lines.replaced().unionByName(lines.rows)))

@@ -1,6 +1,7 @@
 """Orders that pass the gates but look wrong: a slipped price, a slipped quantity, a lost parcel."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def score_orders(lines: DataFrame) -> DataFrame:
             for name, quantiles in zip(LEAST_SPREADS, tails)
         ),
     )
-    score = F.sqrt(sum(F.col(column) ** 2 for column in columns.values()))
+    score = reduce(F.hypot, columns.values())
     reasons = (F.expr(f"struct({c} AS size, '{name}' AS name)") for name, c in columns.items())
     return orders.select(
         "order_id",

@@ -6,7 +6,7 @@ import pyarrow as pa
 
 SYLLABLES = "ka lo mi ren tu sa vo ne pi dal fu gor".split()
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-ODD_TEXTS = [None, "", " \t\r\n", "one", "two words", "Ünï códe 梦 😀 \x00 end", "a" * 5000]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "two words", "Ünï códe 梦 😀 \x00 end", "z" * 5000]
 
 
 def prose(seed: int, words: int) -> str:

@@ -1,20 +1,42 @@
 """Each corpus operator with its production settings, on the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.embedding_dedup import embedding_groups
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.mixing import Mix, mix_sources
+from tillbook.llm.piece_lattice import Vocabulary
+from tillbook.llm.pieces import encode_texts
+from tillbook.llm.repeats import remove_repeats
+from tillbook.llm.secrets import PATTERNS, find_secrets, fit_tagger
 from tillbook.llm.simhash import simhash_groups
 from tillbook.llm.top_k import top_k
+from tillbook.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from tillbook.llm.vectors import quantized
 
+PIECE_MODEL = "piece_bpe_32k.model"
+SIMHASH = {"shingle_words": 3, "radius": 2}
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 = 2"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from; a quarter is held out to measure with."""
+    return table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+
+
+def piece_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The SentencePiece model in ``tokenizer_dir``, or in the folder that TOKENIZER_DIR names."""
+    return Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def training_mix(documents: DataFrame) -> Mix:
     """One and a half times the corpus, by weights 5, 2 and 1 in turn, in at most two passes."""
     return mix_sources(documents, weights=(5, 2, 1), budget=1.5, max_epochs=2)
@@ -41,5 +63,54 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and its group of documents within two bits of each other."""
-    groups = simhash_groups(table(spark, data_dir, "documents"), shingle_words=3, radius=2)
+    groups = simhash_groups(table(spark, data_dir, "documents"), **SIMHASH)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
+    documents = table(spark, data_dir, "documents")
+    return find_secrets(documents, fit_tagger(documents)).select(
+        "doc_id",
+        *(F.size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(_listed(_spans_of(*PATTERNS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(texts, ",")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what remains."""
+    return remove_repeats(table(spark, data_dir, "documents"), length=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
+    return embedding_groups(table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best segmentations of each document, and whether the best decodes to its text."""
+    return encode_texts(table(spark, data_dir, "documents"), piece_vocabulary())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score, judged by the common threshold and by that of its language."""
+    judged = judge_toxicity(table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    held_out = F.expr(HELD_OUT).alias("held_out")
+    return judged.select("doc_id", held_out, "score", predicted, "lang", "threshold", "rejected")

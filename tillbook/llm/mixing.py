@@ -120,7 +120,8 @@ def mix_sources(
 
     quotas = [min(round(t), int(max_epochs * total)) for t, total in zip(targets, totals)]
     draw = _Draw(np.array(totals, int), np.array(quotas, int), block_words, shard_blocks, seed)
-    slots = spark.range(draw.shards).mapInArrow(draw.slots, _SLOTS)
+    # Spark takes the slots to be as few as the shards, and would broadcast them.
+    slots = spark.range(draw.shards).mapInArrow(draw.slots, _SLOTS).hint("merge")
     pieces = (
         _packed(sizes, block_words, seed)
         .join(slots, ["source_no", "block"])

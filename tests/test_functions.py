@@ -105,6 +105,10 @@ def test_integers_are_cut_toward_zero_without_losing_digits(spark):
         "-2.9": -2,
         "1.2E+3": 1200,
         "1e-400": 0,
+        "2.99999999999999999999": 2,
+        "-.99999999999999999999": 0,
+        "+299999999999999999999999e-23": 2,
+        "0.00125e5": 125,
         "9007199254740993.0": 9007199254740993,
         "-9223372036854775808": -(2**63),
         "9223372036854775808": None,
@@ -170,3 +174,16 @@ def test_means_round_ties_away_from_zero_and_skip_nulls(spark):
     amounts = small_table(spark, rows, {"key": "string", "amount": "double"})
     means = amounts.groupBy("key").agg(money.exact_mean("amount", weight=F.lit(3)))
     assert dict(means.collect()) == {"up": 1.01, "down": -1.01, "no": None}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_sums_past_the_precision_of_a_double_equal_decimal_sums(spark, seed):
+    chance = random.Random(seed)
+    amounts = [Decimal(chance.randrange(10**14)) / 100 for _ in range(2000)]
+    groups = {"large": amounts, "cancelling": list(map(Decimal, ["1e15", "0.01", "-1e15"]))}
+    rows = [(key, float(amount)) for key, listed in groups.items() for amount in listed]
+    chance.shuffle(rows)
+    table = small_table(spark, rows, {"key": "string", "amount": "double"})
+    totals = table.repartition(1 + 3 * seed).groupBy("key").agg(money.exact_sum("amount"))
+    assert dict(totals.collect()) == {key: float(sum(listed)) for key, listed in groups.items()}
+    assert sum(amounts) * 100 > 2**53

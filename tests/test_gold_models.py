@@ -1,6 +1,8 @@
 """The gold models on five made-up lines whose figures were worked out by hand."""
 
 from datetime import date
+from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 
@@ -98,3 +100,17 @@ def test_the_product_master_votes_on_each_attribute(spark):
     ]
     master = dimensions.product_master(silver(spark, variants))
     assert tuples(master) == [("P1", "A", "Tools", "General", 3, 2)]
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_running_revenue_keeps_its_cents_past_the_precision_of_a_double(spark, partitions):
+    months = [["1e15", "0.01"], ["0.02", "3e13"], ["-1e15"], ["-3e13", "0.04"]]
+    lines = [
+        line(order_date=f"{month}/1/2016", sales=float(amount))
+        for month, amounts in enumerate(months, 1)
+        for amount in amounts
+    ]
+    sales = silver(spark, lines).repartition(partitions)
+    expected = [float(so_far) for so_far in accumulate(sum(map(Decimal, m)) for m in months)]
+    for table in (facts.fact_profitability(sales), facts.month_end_revenue(sales)):
+        assert [row[1] for row in tuples(table, "order_year_month", table.columns[-1])] == expected

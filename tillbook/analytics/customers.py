@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import text
-from tillbook.functions.money import exact_total, from_cents, total_cents
+from tillbook.functions.money import exact_total, from_cents, sum_of_cents, total_cents
 from tillbook.functions.periods import month_label, month_number
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import Lookup, join_lookups
@@ -77,7 +77,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
         .agg(total_cents("sales").alias("cents"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", "month")
-        .agg(F.count("*").alias("customers"), F.sum("cents").alias("cents"))
+        .agg(F.count("*").alias("customers"), total_cents(from_cents("cents")).alias("cents"))
     )
     active = _with_greatest(active, "month", "last_month")
     customers, spent = (F.expr(f"if(is_gap, 0, {name})") for name in ("customers", "cents"))
@@ -90,7 +90,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
         customers.alias("active_customers"),
         (customers / cohort_size).alias("retention"),
         from_cents(spent).alias("revenue"),
-        from_cents(F.sum(spent).over(so_far)).alias("cumulative_revenue"),
+        sum_of_cents(spent, so_far).alias("cumulative_revenue"),
     )
 
 

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import cents, exact_total, from_cents, percent, total, total_cents
+from tillbook.functions.money import (
+    cents,
+    exact_total,
+    from_cents,
+    percent,
+    sum_of_cents,
+    total_cents,
+)
 from tillbook.functions.periods import month_label, month_number, utc_date
 from tillbook.operators.changes import version, winning_changes
 from tillbook.operators.joins import Lookup, join_lookups
@@ -49,7 +56,7 @@ def profitability_cube(lines: DataFrame) -> DataFrame:
         .groupBy("id", "is_order", "rolled_up", *CUBE_BITS)
         .agg(*sums)
     )
-    revenue, profit = from_cents(F.sum("revenue")), from_cents(F.sum("profit"))
+    revenue, profit = sum_of_cents("revenue"), sum_of_cents("profit")
     return levels.groupBy("rolled_up", *CUBE_BITS).agg(
         F.count(F.when(F.col("is_order"), F.col("id"))).alias("total_orders"),
         F.count(F.when(~F.col("is_order"), F.col("id"))).alias("unique_customers"),
@@ -84,7 +91,7 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
         year_ago.alias("prior_year_revenue"),
         percent(revenue - month_ago, month_ago).alias("mom_pct"),
         percent(revenue - year_ago, year_ago).alias("yoy_pct"),
-        from_cents(F.sum(cents(revenue)).over(this_year)).alias("ytd_revenue"),
+        sum_of_cents(cents(revenue), this_year).alias("ytd_revenue"),
     )
 
 
@@ -118,7 +125,7 @@ def discount_band_profit(lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
         F.count_if("is_loss_making").alias("loss_lines"),
         revenue.alias("revenue"),
-        from_cents(total(cents("sales") - cents("discounted_sales"))).alias("discount_amount"),
+        sum_of_cents(cents("sales") - cents("discounted_sales")).alias("discount_amount"),
         profit.alias("profit"),
         percent(profit, revenue).alias("margin_pct"),
     )
@@ -134,8 +141,8 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
         sold.select("sub_category", "product_id", "sales", "quantity", as_rows(roles))
         .groupBy("sub_category", F.col("year").alias("order_year"), "product_id")
         .agg(
-            F.sum(F.when(earlier, cents("sales"))).alias("r0"),
-            F.sum(F.when(later, cents("sales"))).alias("r1"),
+            F.when(F.bool_or(earlier), total_cents(F.when(earlier, F.col("sales")))).alias("r0"),
+            F.when(F.bool_or(later), total_cents(F.when(later, F.col("sales")))).alias("r1"),
             F.sum(F.when(earlier, F.col("quantity"))).alias("q0"),
             F.sum(F.when(later, F.col("quantity"))).alias("q1"),
         )
@@ -150,7 +157,7 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
         "lost_effect": F.when(r1.isNull(), -r0),
     }
     bridges = products.groupBy("sub_category", "order_year").agg(
-        *(from_cents(total(amount)).alias(name) for name, amount in amounts.items()),
+        *(sum_of_cents(amount).alias(name) for name, amount in amounts.items()),
         F.count(r0).alias("sold_earlier"),
         F.count(r1).alias("sold_later"),
     )
@@ -212,7 +219,9 @@ def revenue_restatements(lines: DataFrame, changes: DataFrame) -> DataFrame:
         booked.select("order_year_month", "sales", as_rows(postings))
         .where("sign = 1 OR received_date IS NOT NULL")
         .groupBy("order_year_month", "received_date")
-        .agg(F.sum(sign).alias("line_delta"), total(sign * cents("sales")).alias("cents_delta"))
+        .agg(
+            F.sum(sign).alias("line_delta"), total_cents(sign * F.col("sales")).alias("cents_delta")
+        )
     )
     # The opening balance has no date, and so comes first.
     so_far = Window.partitionBy("order_year_month").orderBy("received_date")
@@ -220,7 +229,7 @@ def revenue_restatements(lines: DataFrame, changes: DataFrame) -> DataFrame:
         "received_date",
         "order_year_month",
         F.sum("line_delta").over(so_far).alias("line_count"),
-        from_cents(F.sum("cents_delta").over(so_far)).alias("revenue"),
+        sum_of_cents("cents_delta", so_far).alias("revenue"),
         "line_delta",
         from_cents("cents_delta").alias("revenue_delta"),
     ).where("received_date IS NOT NULL AND (line_delta != 0 OR revenue_delta != 0)")

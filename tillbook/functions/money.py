@@ -1,20 +1,24 @@
 """Exact sums and means of amounts.
 
-Adding doubles such as 0.1 gives totals that depend on how the rows are partitioned. Silver
-amounts have a fixed number of decimal places, so they are added as whole cents instead.
-
-The cents are held in doubles. Whole numbers add exactly and in any order up to 2^53, some 90
-trillion in currency, which is also where the double that reports a total stops being able to show
-cents. Past that point a total loses its last digit, where a bigint or a decimal would stop the
-nightly run over one absurd amount. They also stay primitive in aggregation buffers, unlike wide
-decimals.
+Adding doubles such as 0.1 gives totals that depend on how the rows are partitioned, and so does
+adding whole cents once they pass 2^53. An amount is therefore split into two whole-number *limbs*:
+a count of steps of 16 in currency, and the cents that are left over. Each limb is summed on its own
+and they are joined last, so a total is rounded once, to the double that reports it.
+
+Sums are exact in any order for ten trillion rows and 10^17 in currency. The limbs are held in
+doubles, which stay primitive in aggregation buffers and, unlike a bigint or a decimal, cannot stop
+the nightly run over one absurd amount: past that point a total merely loses its last digits.
 """
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_MOST_UNITS_IN_A_STEP = 1600
+
 
 def cents(amount: ColumnOrName) -> Column:
     """An amount with two decimal places, in whole cents."""
@@ -31,19 +35,59 @@ def from_cents(whole_cents: ColumnOrName) -> Column:
     return _column(whole_cents) / 100
 
 
-def total(whole_numbers: ColumnOrName) -> Column:
-    """Aggregate: the sum of counts or cents, 0 without values."""
-    return F.coalesce(F.sum(whole_numbers), F.lit(0))
+def limbs(amount: ColumnOrName, places: int = 2, weight: Column | None = None) -> Column:
+    """An amount with ``places`` decimal places, taken ``weight`` times, as a struct of limbs."""
+    high = F.rint(_column(amount) / _step(places))
+    low = whole_units(_column(amount) - high * _step(places), places)
+    return _pair(_weighted(high, weight), _weighted(low, weight))
+
+
+def add_limbs(parts: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function ``over`` a window: the sum of ``limbs``, again as limbs."""
+    sums = (F.sum(_column(parts)[limb]) for limb in ("high", "low"))
+    return _pair(*(limb.over(over) if over else limb for limb in sums))
+
+
+def from_limbs(parts: ColumnOrName, places: int = 2) -> Column:
+    """The amount that ``limbs`` stand for, rounded to cents."""
+    units = _units(parts, places)
+    if places != 2:
+        return from_cents(F.round(units * 100 / 10**places))
+    high, low = _column(parts)["high"], _column(parts)["low"]
+    whole = high * _step(2) + (low - low % 100) / 100
+    return F.when(F.abs(units) < 2**53, units / 100).otherwise(whole + low % 100 / 100)
+
+
+def mean_of_limbs(parts: ColumnOrName, rows: Column, places: int = 2, round_to: int = 2) -> Column:
+    """A sum over its number of ``rows``, rounded half away from zero; null without rows.
+
+    A tie is a quotient of whole numbers that ends in .5. A double holds that exactly, so the
+    single division neither makes nor misses one.
+    """
+    mean = F.try_divide(_units(parts, places), rows * 10 ** (places - round_to))
+    return F.round(mean) / 10**round_to
+
+
+def total(counts: ColumnOrName) -> Column:
+    """Aggregate: the plain sum, 0 without values."""
+    return F.coalesce(F.sum(counts), F.lit(0))
 
 
 def total_cents(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of ``amount`` in whole cents, 0 without values."""
-    return total(cents(amount))
+    """Aggregate: the exact sum of ``amount`` in whole cents, 0 without values."""
+    return F.coalesce(_units(add_limbs(limbs(amount)), 2), F.lit(0))
+
+
+def sum_of_cents(whole_cents: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window function: the exact sum of subtotals in cents, as an amount or 0."""
+    high = F.rint(_column(whole_cents) / (100 * _step(2)))
+    parts = _pair(high, _column(whole_cents) - high * (100 * _step(2)))
+    return F.coalesce(from_limbs(add_limbs(parts, over)), F.lit(0))
 
 
 def exact_total(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of ``amount``, 0 without values."""
-    return from_cents(total_cents(amount))
+    return F.coalesce(exact_sum(amount), F.lit(0))
 
 
 def exact_sum(amount: ColumnOrName, *, places: int = 2, weight: Column | None = None) -> Column:
@@ -51,21 +95,16 @@ def exact_sum(amount: ColumnOrName, *, places: int = 2, weight: Column | None =
 
     ``amount`` has ``places`` decimal places, and each row counts ``weight`` times.
     """
-    units = F.sum(_weighted(whole_units(amount, places), weight))
-    return from_cents(units if places == 2 else F.round(units * 100 / 10**places))
+    return from_limbs(add_limbs(limbs(amount, places, weight)), places)
 
 
 def exact_mean(
     amount: ColumnOrName, *, places: int = 2, round_to: int = 2, weight: Column | None = None
 ) -> Column:
-    """Aggregate: the exact mean, rounded half away from zero; null without values.
-
-    A tie is a quotient of whole numbers that ends in .5. A double holds that exactly, so the
-    single division neither makes nor misses one.
-    """
-    units = F.sum(_weighted(whole_units(amount, max(places, round_to)), weight))
+    """Aggregate: the exact mean, rounded half away from zero; null without values."""
+    places = max(places, round_to)
     rows = F.sum(_weighted(F.when(_column(amount).isNotNull(), 1), weight))
-    return F.round(units / (rows * 10 ** max(places - round_to, 0))) / 10**round_to
+    return mean_of_limbs(add_limbs(limbs(amount, places, weight)), rows, places, round_to)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -73,6 +112,19 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def _step(places: int) -> float:
+    """A power of two, so that dividing an amount by it is exact."""
+    return 2.0 ** math.floor(math.log2(_MOST_UNITS_IN_A_STEP / 10**places))
+
+
+def _units(parts: ColumnOrName, places: int) -> Column:
+    return _column(parts)["high"] * (_step(places) * 10**places) + _column(parts)["low"]
+
+
+def _pair(high: Column, low: Column) -> Column:
+    return F.named_struct(F.lit("high"), high, F.lit("low"), low)
+
+
 def _weighted(value: Column, weight: Column | None) -> Column:
     return value if weight is None else value * weight
 

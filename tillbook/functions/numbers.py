@@ -26,14 +26,19 @@ def read_double(text: str) -> str:
 def read_integer(text: str) -> str:
     """The number in ``text`` cut toward zero; null if it is unreadable or exceeds 64 bits.
 
-    The digits never pass through a double, which would alter ids above 2^53.
+    The digits are cut as text. A double would alter ids above 2^53, and a decimal would round up
+    a long row of nines.
     """
     number = _bare_number(text)
     magnitude = f"abs(try_cast({number} AS double))"
+    digits = rf"regexp_replace({number}, r'\A([+-]?)(\d*)\.?(\d*).*', r'$1\0$2$3')"
+    before_point = rf"length(regexp_extract({number}, r'\A[+-]?\d*', 0)) + 1"
+    exponent = f"zeroifnull(try_cast(regexp_extract({number}, '[eE](.*)') AS int))"
     return f"""CASE
         WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN try_cast({text} AS bigint)
         WHEN {magnitude} < 1 THEN 0
-        WHEN {magnitude} < 1e19D THEN try_cast(try_cast({number} AS decimal(38, 19)) AS bigint)
+        WHEN {magnitude} < 1e19D
+            THEN try_cast(rpad({digits}, {before_point} + {exponent}, '0') AS bigint)
     END"""
 
 

@@ -8,7 +8,16 @@ multiplies its lines, in both facts. Reports built on these tables rely on that,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import cents, exact_mean, exact_sum, from_cents, total
+from tillbook.functions.money import (
+    add_limbs,
+    cents,
+    exact_mean,
+    exact_sum,
+    from_cents,
+    from_limbs,
+    limbs,
+    total,
+)
 from tillbook.operators.cleaning import PLACES
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import count_up_to, repeated_values
@@ -103,7 +112,7 @@ def fact_profitability(sales: DataFrame, frame: str = "rows") -> DataFrame:
 
 
 def profitability_groups(sales: DataFrame) -> DataFrame:
-    """The measures of each profitability group.
+    """The measures of each profitability group, and its ``sales_limbs`` to accumulate.
 
     ``total_discount_given`` adds up rates, not money, and ``loss_making_orders`` counts lines.
     """
@@ -119,6 +128,7 @@ def profitability_groups(sales: DataFrame) -> DataFrame:
         discounts.alias("total_discount_given"),
         exact_mean("days_to_ship", places=0, round_to=1, weight=copies).alias("avg_days_to_ship"),
         total(F.when(F.col("is_loss_making"), copies)).alias("loss_making_orders"),
+        add_limbs(limbs("sales", weight=copies)).alias("sales_limbs"),
     )
 
 
@@ -133,18 +143,19 @@ def with_running_revenue(groups: DataFrame, frame: str = "rows") -> DataFrame:
         "rows": region.orderBy(*RUNNING_ORDER).rowsBetween(Window.unboundedPreceding, 0),
         "range": region.orderBy("order_year_month"),
     }[frame]
-    running = from_cents(F.sum(cents("total_revenue")).over(so_far))
-    return groups.withColumn("running_revenue_by_region", running)
+    running = from_limbs(add_limbs("sales_limbs", so_far))
+    return groups.withColumn("running_revenue_by_region", running).drop("sales_limbs")
 
 
 def month_end_revenue(sales: DataFrame) -> DataFrame:
     """Each region's revenue in and up to each month, from ``fact_sales`` or ``with_copies``."""
     months = sales.groupBy("region", "order_year_month").agg(
-        exact_sum("sales", weight=_copies(sales)).alias("month_revenue")
+        add_limbs(limbs("sales", weight=_copies(sales))).alias("sales_limbs")
     )
     so_far = Window.partitionBy("region").orderBy("order_year_month")
-    running = from_cents(F.sum(cents("month_revenue")).over(so_far))
-    return months.withColumn("running_revenue", running)
+    revenues = {"month_revenue": "sales_limbs", "running_revenue": add_limbs("sales_limbs", so_far)}
+    amounts = {name: from_limbs(parts) for name, parts in revenues.items()}
+    return months.withColumns(amounts).drop("sales_limbs")
 
 
 def line_margin_vs_product(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import cents, from_cents, total, total_cents
+from tillbook.functions.money import cents, from_cents, sum_of_cents, total, total_cents
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.rows import union_all
 
@@ -59,8 +59,8 @@ def extract_diff(loaded: DataFrame, restated: DataFrame) -> DataFrame:
             F.bool_or(gained != 0).alias("differs"),
             F.sum("old_rows").alias("old_rows"),
             F.sum("new_rows").alias("new_rows"),
-            from_cents(total(cents("sales") * gained)).alias("sales_delta"),
-            from_cents(total(cents("profit") * gained)).alias("profit_delta"),
+            sum_of_cents(cents("sales") * gained).alias("sales_delta"),
+            sum_of_cents(cents("profit") * gained).alias("profit_delta"),
         )
         .where("differs")
     )

@@ -168,3 +168,11 @@ def test_components_join_long_chains_and_large_stars(spark):
     for node, component in connected_components(numbers(spark, edges * 2, "a", "b")).collect():
         found[component].add(node)
     assert found == {0: set(range(1, 100)), 100: set(range(101, 400))}
+
+
+def test_a_folder_of_many_small_files_is_spread_too(spark, tmp_path):
+    digests = (f"sha2(string(id + {n}), 512) AS digest_{n}" for n in (0, 1))
+    wide = spark.range(0, 12_000, 1, 40).selectExpr(*digests)
+    wide.write.parquet(str(tmp_path), "overwrite", compression="none")
+    tasks = spread(spark.read.parquet(str(tmp_path))).select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 2

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.analytics.baskets import basket_members
-from tillbook.operators.joins import Lookup, hot_keys, join_lookups, salted_join
+from tillbook.operators.joins import Lookup, hot_keys, join_lookups, measured, salted_join
 from tillbook.operators.running import running_totals
 from tillbook.operators.sizes import broadcast_threshold
 from tillbook.sources.scratch import materialize, spool
@@ -140,15 +140,16 @@ def _count_neighbours(members: DataFrame, linked: DataFrame) -> DataFrame:
     bitmaps = members.groupBy("basket", F.expr(f"node div {_WORD_BITS}").alias("word")).agg(
         F.expr(f"bit_or(shiftleft(1L, int(node % {_WORD_BITS}))) AS bits")
     )
+    bitmaps = measured(bitmaps)
     anchored = join_lookups(members, Lookup(linked.select("node", "anchor"), ["node"]))
     reached = (
         join_lookups(anchored.where("basket != anchor"), Lookup(bitmaps, ["basket"], "inner"))
         .groupBy("node", "anchor", "word")
         .agg(F.bit_or("bits").alias("bits"))
     )
-    beyond_anchor = (
-        reached.join(bitmaps.toDF("anchor", "word", "anchor_bits"), ["anchor", "word"], "left")
-        .selectExpr("node", "bit_count(bits & ~coalesce(anchor_bits, 0L)) AS neighbours")
+    anchors = Lookup(bitmaps.toDF("anchor", "word", "anchor_bits"), ["anchor", "word"])
+    beyond_anchor = join_lookups(reached, anchors).selectExpr(
+        "node", "bit_count(bits & ~coalesce(anchor_bits, 0L)) AS neighbours"
     )
     in_anchor = linked.selectExpr("node", "anchor_size - 1 AS neighbours")
     counts = in_anchor.unionByName(beyond_anchor)

@@ -1,12 +1,12 @@
 """Joins of order lines to lookup tables that stay balanced when one key holds most of the lines."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import fits_broadcast, is_stored
+from tillbook.operators.sizes import combines_rows, fits_broadcast, is_stored
 from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import spool
 
@@ -32,13 +32,19 @@ def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     Lookups grow with the data, so none is forced into a broadcast. One that is within Spark's
     broadcast threshold is joined plainly. For a larger one, the hot keys of ``rows`` are found,
     their rows are dealt out over all tasks, and only their lookup rows are copied to each task.
+
+    Finding the hot keys of all lookups takes one pass over their columns. Rows that come from a
+    join or an aggregation are stored first, so that they are computed only once.
     """
-    joined = rows
-    for lookup in lookups:
-        lookup = replace(lookup, table=measured(lookup.table))
-        hot = [] if fits_broadcast(lookup.table) else hot_keys(rows, lookup.keys)
-        joined = salted_join(joined, lookup, hot)
-    return joined
+    lookups = [replace(lookup, table=measured(lookup.table)) for lookup in lookups]
+    large = {n: lookup.keys for n, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)}
+    hot = {}
+    if large:
+        rows = spool(rows) if combines_rows(rows) else rows
+        hot = dict(zip(large, hot_keys_of_each(rows, large.values())))
+    for number, lookup in enumerate(lookups):
+        rows = salted_join(rows, lookup, hot.get(number, []))
+    return rows
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -52,13 +58,16 @@ def measured(table: DataFrame) -> DataFrame:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that fill over half a shuffle task, from a sketch of bounded size."""
-    heaviest, row_count = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .agg(F.expr(f"approx_top_k(key, {MAX_HOT_KEYS})"), F.count("*"))
-        .first()
-    )
+    return hot_keys_of_each(rows, [keys])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, key_lists: Iterable[Sequence[str]]) -> list[list[int]]:
+    """The ``hot_keys`` for several lists of key columns, from a single pass."""
+    hashed = rows.select(*(F.xxhash64(*keys).alias(f"key_{n}") for n, keys in enumerate(key_lists)))
+    sketches = (F.expr(f"approx_top_k({key}, {MAX_HOT_KEYS})") for key in hashed.columns)
+    row_count, *heaviest = hashed.agg(F.count("*"), *sketches).first()
     half_a_task = row_count / shuffle_partitions(rows.sparkSession) / 2
-    return [key for key, count in heaviest if count > half_a_task]
+    return [[key for key, count in counts if count > half_a_task] for counts in heaviest]
 
 
 def salted_join(rows: DataFrame, lookup: Lookup, hot: Sequence[int]) -> DataFrame:

@@ -7,10 +7,15 @@ from tillbook.operators.cleaning import clean_orders
 from tillbook.operators.dimensions import DIMENSIONS
 
 
+def unstored_dimensions(bronze: DataFrame) -> dict[str, DataFrame]:
+    """The three dimensions by name. Unlike the facts, planning them starts no job."""
+    lines = clean_orders(bronze)
+    return {name: build(lines) for name, build in DIMENSIONS.items()}
+
+
 def unstored_models(bronze: DataFrame) -> dict[str, DataFrame]:
     """Staging, silver and the five gold models by name. Spark computes only the columns used."""
-    lines = clean_orders(bronze)
-    dimensions = {name: build(lines) for name, build in DIMENSIONS.items()}
+    lines, dimensions = clean_orders(bronze), unstored_dimensions(bronze)
     sales = facts.fact_sales(lines, dimensions["dim_customers"], dimensions["dim_products"])
     return {
         "stg_orders": bronze,

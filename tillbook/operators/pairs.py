@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import as_rows
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, spool
 
 # A group with more members is oversized. No item meets more than about this many under one key.
 TILE = 256
@@ -49,9 +49,25 @@ def similar_sets(sets: DataFrame, threshold: Fraction, tile: int = TILE) -> Data
 
     ``sets`` has one row per ``item`` with its distinct ``tokens``. The result counts the tokens
     that a pair has ``shared`` and in ``either``. Only items with a common signature are compared,
-    and the signatures are chosen so that no qualifying pair can lack one.
+    and the signatures are chosen so that no qualifying pair can lack one. Equal sets are compared
+    as one.
     """
-    sets = materialize(sets.where(F.size("tokens") > 0))
+    sets = spool(sets.where("size(tokens) > 0").withColumn("tokens", F.sort_array("tokens")))
+    different = spool(sets.groupBy("tokens").agg(F.min("item").alias("group")))
+    members = join_lookups(sets, Lookup(different, ["tokens"], "inner"))
+    members = spool(members.selectExpr("`group`", "item", "bigint(size(tokens)) AS shared"))
+    equal = _meetings(_with_group_sizes(members), tile, "shared")
+
+    firsts = different.selectExpr("`group` AS item", "tokens")
+    similar = _similar_different_sets(firsts, threshold, tile)
+    of_a, of_b = (members.select("group", "item").toDF(side, f"item_{side}") for side in "ab")
+    # The copies of one side are dealt out before those of the other multiply them.
+    similar = join_lookups(similar.join(of_a, "a").repartition("item_a"), Lookup(of_b, ["b"]))
+    ordered = ("least(item_a, item_b) AS a", "greatest(item_a, item_b) AS b", "shared", "either")
+    return similar.selectExpr(*ordered).unionByName(equal.withColumn("either", F.col("shared")))
+
+
+def _similar_different_sets(sets: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
     tokens = sets.select("item", F.explode("tokens").alias("token"))
     by_rarity = (
         join_lookups(tokens, Lookup(tokens.groupBy("token").count(), ["token"], "inner"))
@@ -105,14 +121,14 @@ def _with_group_sizes(members: DataFrame) -> DataFrame:
     return materialize(join_lookups(members, Lookup(sizes, ["group"], "inner")))
 
 
-def _meetings(sized: DataFrame, tile: int) -> DataFrame:
+def _meetings(sized: DataFrame, tile: int, *keep: str) -> DataFrame:
     """A row of ``a`` < ``b`` for each group with both; a large group is split over many keys."""
     parts = F.ceil(F.col("size") / tile)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    left = sized.select("group", every_part.alias("part"), F.col("item").alias("a"))
+    left = sized.select("group", every_part.alias("part"), F.col("item").alias("a"), *keep)
     own_part = F.pmod(F.xxhash64("item"), parts)
     right = sized.select("group", own_part.alias("part"), F.col("item").alias("b"))
-    return left.join(right.hint("merge"), ["group", "part"]).where("a < b").select("a", "b")
+    return left.join(right.hint("merge"), ["group", "part"]).where("a < b").select("a", "b", *keep)
 
 
 def _count_meetings(sized: DataFrame, tile: int) -> DataFrame:

@@ -21,6 +21,14 @@ def is_stored(rows: DataFrame) -> bool:
     return source.nodeName() == "LogicalRelation"
 
 
+def combines_rows(rows: DataFrame) -> bool:
+    """Whether reading ``rows`` runs a join, an aggregation or a window."""
+    patterns = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    plan = rows._jdf.queryExecution().withCachedData()
+    costly = (patterns.JOIN(), patterns.AGGREGATE(), patterns.WINDOW(), patterns.DISTINCT_LIKE())
+    return any(map(plan.containsPattern, costly))
+
+
 def broadcast_threshold(rows: DataFrame) -> int:
     """The most bytes that the session of ``rows`` broadcasts; negative if it never does."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -34,7 +42,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def spread(parquet_scan: DataFrame) -> DataFrame:
     """Deal a file that is too small to be split out over the idle cores; leave any other alone.
 
-    Rows are dealt by their position in the file, which no hot key can unbalance and which, unlike
+    Rows are dealt by their file and position, which no hot key can unbalance and which, unlike
     a plain ``repartition``, takes no sort to be repeatable.
     """
     size = estimated_bytes(parquet_scan)
@@ -42,5 +50,6 @@ def spread(parquet_scan: DataFrame) -> DataFrame:
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     if tasks <= 2 * (size // _ROW_GROUP_BYTES + 1):
         return parquet_scan
-    hand = F.expr(f"int(_metadata.row_index div {_ROWS_DEALT_TOGETHER} % {tasks})")
+    turn = f"hash(_metadata.file_path) + _metadata.row_index div {_ROWS_DEALT_TOGETHER}"
+    hand = F.expr(f"int(pmod({turn}, {tasks}))")
     return parquet_scan.withColumn("_hand", hand).repartitionById(tasks, "_hand").drop("_hand")

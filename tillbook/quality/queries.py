@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_orders
-from tillbook.operators.models import unstored_models
+from tillbook.operators.models import unstored_dimensions, unstored_models
 from tillbook.operators.sizes import spread
 from tillbook.quality import audits, data_tests, exports, gates, profiling, reconciliation
 from tillbook.sources import extracts
@@ -33,7 +33,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids that have more than one dimension row."""
-    return data_tests.unique_failures(unstored_models(extracts.raw_lines(spark, data_dir)))
+    return data_tests.unique_failures(unstored_dimensions(extracts.raw_lines(spark, data_dir)))
 
 
 def check_margin_range(spark: SparkSession, data_dir: str) -> DataFrame:

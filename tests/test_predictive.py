@@ -153,6 +153,23 @@ def test_a_customer_is_offered_all_that_is_left_of_a_small_catalogue(spark):
     assert tuples(offers.drop("score")) == [("most", 1, "c"), ("one", 1, "b"), ("one", 2, "c")]
 
 
+def test_an_account_of_over_ten_thousand_products_is_treated_like_any_other(spark):
+    def purchases(customer, order, product, count):
+        return spark.range(count).selectExpr(
+            f"'{customer}' AS customer_id",
+            f"string({order}) AS order_id",
+            f"string({product}) AS product_id",
+            "DATE '2016-01-08' AS order_date",
+        )
+
+    catalogue = purchases("guest", "'all'", "id", 12_000)
+    kit = purchases("guest", "id div 2", "11998 + id % 2", 40)
+    lines = catalogue.union(kit).union(purchases("small", "'own'", "11999 + id", 3))
+    offers = tuples(recommend.recommend_products(lines, queries.LAST_YEAR, passes=2).drop("score"))
+    assert offers[:3] == [("guest", 1, "12000"), ("guest", 2, "12001"), ("small", 1, "11998")]
+    assert [rank_no for _, rank_no, _ in offers[2:]] == list(range(1, 11))
+
+
 def test_the_forecast_beats_last_years_mean(spark, large_sample):
     last_year = large_sample[large_sample.order_year_month.between("2023-07", "2024-06")]
     means = (last_year.groupby(["region", "category"]).sales.sum() / 12).rename("mean")

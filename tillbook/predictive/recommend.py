@@ -1,101 +1,119 @@
-"""Product recommendations from rules of the form "who buys this buys that around the same time"."""
+"""Product recommendations from communities of products that are ordered together.
+
+Communities are found by passing labels between products and the orders that hold them. Every
+purchase takes part in every pass, and no pair of products is ever listed, so the work is linear
+however large an order or an account is.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.analytics.baskets import basket_members
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import count_up_to, filter_cleaned, union_all
+from tillbook.operators.rows import as_rows, filter_cleaned
 from tillbook.operators.running import running_totals
 from tillbook.sources.scratch import spool
 
-# The context of a purchase is this many of the customer's purchases before it, and as many after.
-CONTEXT_STEPS = 8
-
-# A rule needs this many cases, and this share of all the contexts of its product.
-MINIMUM_CASES = 2
-MINIMUM_CONFIDENCE = 0.01
+# How strongly any purchase speaks for what is popular; a product's tie to its community is 0 to 1.
+POPULARITY_WEIGHT = 0.3
 
-# How much general popularity counts beside the rules.
-POPULARITY_WEIGHT = 0.1
+_CATALOGUE = 0
 
-_LONGEST_SEQUENCE = 10_000
 
-
-def recommend_products(lines: DataFrame, cutoff: date, top: int = 10) -> DataFrame:
+def recommend_products(lines: DataFrame, cutoff: date, top: int = 10, passes: int = 4) -> DataFrame:
     """For each customer, the ``top`` products that they had not bought before ``cutoff``.
 
-    A product's ``score`` is the mean confidence of the rules that lead to it from the customer's
-    purchases, plus a little of its share of all purchases. The ranking is exact over the whole
-    catalogue without scoring all of it: where no rule applies only popularity counts, so a
-    customer with n purchases can be offered nothing beyond the ``top + n`` most popular products.
-    Products go by their ``place`` in popularity throughout.
+    Every product belongs to its community and to the whole catalogue. A customer's ``pull`` towards
+    either is the summed tie of their purchases to it, and a product's ``score`` is that pull times
+    its share, in whichever of the two gives more.
+
+    The ranking is exact without scoring the catalogue. All customers rank the products of one
+    community alike, so the best unbought ones lie just after its start or after a bought one.
     """
     pair = ["customer_id", "product_id"]
     history = filter_cleaned(lines.dropna(subset=pair), F.col("order_date") < F.lit(cutoff))
-    bought = spool(history.groupBy(pair).agg(F.min("order_date").alias("since")))
-    customers = spool(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
-    products = spool(_popularity(bought))
-    purchases = join_lookups(
-        bought, Lookup(customers, ["customer_id"]), Lookup(products, ["product_id"])
-    ).select("customer_id", "owned", "place", "since")
-
-    ruled = join_lookups(purchases, Lookup(_rules(purchases, products), ["place"], "inner"))
-    evidence = union_all(
-        [
-            ruled.selectExpr("customer_id", "related AS place", "confidence / owned AS vote"),
-            count_up_to(customers, F.col("owned") + top, "place"),
-            purchases,
-        ]
-    )
+    history = spool(history.select("order_id", *pair))
+    bought = spool(history.selectExpr("customer_id", "product_id AS item").distinct())
+    shelves = spool(_shelves(bought, basket_members(history), passes))
+
+    owned = spool(join_lookups(bought, Lookup(shelves.drop("share"), ["item"])).drop("item"))
+    taste = ["customer_id", "community"]
+    reach = (F.count("*") + top).alias("reach")
+    tastes = spool(owned.groupBy(taste).agg(F.sum("tie").cast("double").alias("pull"), reach))
+    taken = join_lookups(owned.drop("tie"), Lookup(tastes, taste)).where("place <= reach")
     unbought = (
-        evidence.groupBy("customer_id", "place")
-        .agg(F.zeroifnull(F.sum("vote")).alias("votes"), F.min("since").alias("since"))
-        .where("since IS NULL")
+        taken.unionByName(tastes.withColumn("place", F.lit(0)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(top))))
+        .groupBy(*taste, "pull", "reach", F.expr("place + step AS place"))
+        .agg(F.min("step").alias("step"))
+        .where("step > 0 AND place <= reach")
     )
-    scored = join_lookups(unbought, Lookup(products, ["place"], "inner")).withColumn(
-        "score", F.col("votes") + F.col("share") * POPULARITY_WEIGHT
+    scored = (
+        join_lookups(unbought, Lookup(shelves, ["community", "place"], "inner"))
+        .groupBy("customer_id", F.col("item").alias("product_id"))
+        .agg(F.max(F.col("pull") * F.col("share")).alias("score"))
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = scored.withColumn("rank_no", F.row_number().over(best_first))
     return ranked.where(F.col("rank_no") <= top).select(
         "customer_id", F.col("rank_no").cast("bigint"), "product_id", "score"
     )
 
 
-def _popularity(bought: DataFrame) -> DataFrame:
-    """Each product's number of ``buyers``, its ``place`` by that, and its ``share`` of all."""
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    amounts = {"products": F.lit(1), "buyers": F.col("buyers")}
-    return running_totals(buyers, [F.desc("buyers"), "product_id"], amounts).selectExpr(
-        "product_id", "buyers", "running_products AS place", "buyers / total_buyers AS share"
+def _shelves(bought: DataFrame, members: DataFrame, passes: int) -> DataFrame:
+    """Each ``item``'s ``tie``, ``place`` and ``share`` in the catalogue and its community."""
+    buyers = bought.groupBy("item").agg(F.count("*").alias("buyers"))
+    products = buyers.join(_communities(members, passes), "item", "left")
+    tie = F.least(F.col("evidence") / F.col("buyers"), F.lit(1))
+    shelves = (
+        {"community": _CATALOGUE, "weight": F.col("buyers"), "tie": POPULARITY_WEIGHT},
+        {"community": F.col("label"), "weight": F.col("evidence"), "tie": tie},
+    )
+    # Decimals add up alike in any order, so reruns give the same scores.
+    exact = {name: F.col(name).cast("decimal(24, 6)") for name in ("weight", "tie")}
+    shelved = products.select("item", as_rows(shelves)).withColumns(exact).where("weight > 0")
+    amounts = {"items": F.lit(1), "weight": F.col("weight")}
+    return running_totals(shelved, [F.desc("weight"), "item"], amounts, ["community"]).selectExpr(
+        "item", "community", "tie", "running_items AS place", "double(weight) / total_weight share"
     )
 
 
-def _rules(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """A product's ``place``, that of a ``related`` product and the rule's ``confidence``.
+def _communities(members: DataFrame, passes: int) -> DataFrame:
+    """Each ``item`` with a ``label``, and the ``evidence`` that it belongs there.
 
-    Relating a purchase to its neighbours in time, rather than to all of the customer's, keeps the
-    work linear. A huge account is dealt into several sequences, so that no window grows with it.
+    In a pass every order lets one random member tell its label to the others, and a second one
+    answer it. Evidence is how much more often a product heard a label than chance would have it,
+    less one standard deviation. A product takes its best supported label if that is the smaller
+    one, so that two partners settle instead of swapping.
     """
-    sequences = F.ceil(F.col("owned") / _LONGEST_SEQUENCE)
-    lot = F.xxhash64("customer_id", "place")
-    sequence = Window.partitionBy("customer_id", "part").orderBy("since", "lot")
-    following = (F.lead("place", step + 1).over(sequence) for step in range(CONTEXT_STEPS))
-    pairs = spool(
-        purchases.withColumns({"lot": lot, "part": F.pmod(lot, sequences)})
-        .select("place", F.array(*following).alias("following"))
-        .select("place", F.explode("following").alias("related"))
-        .dropna()
-        .groupBy(F.least("place", "related").alias("a"), F.greatest("place", "related").alias("b"))
-        .count()
-        .where(F.col("count") >= MINIMUM_CASES)
-    )
-    both_ways = pairs.selectExpr("count", "stack(2, a, b, b, a) AS (place, related)")
-    confidence = F.col("count") / (F.col("buyers") * 2 * CONTEXT_STEPS)
-    return (
-        join_lookups(both_ways, Lookup(products, ["place"]))
-        .select("place", "related", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MINIMUM_CONFIDENCE)
+    labels = spool(members.select("item", F.xxhash64("item").alias("label")).distinct())
+    for number in range(passes):
+        lot = F.xxhash64("group", "item", F.lit(number))
+        labelled = join_lookups(members, Lookup(labels.select("item", "label"), ["item"]))
+        speakers = labelled.groupBy("group").agg(
+            F.max(lot).alias("first"),
+            F.min(lot).alias("second"),
+            F.max_by("label", lot).alias("told"),
+            F.min_by("label", lot).alias("answered"),
+        )
+        in_company = Lookup(speakers.where("first != second"), ["group"], "inner")
+        listeners = join_lookups(members, in_company)
+        label = F.when(lot == F.col("first"), F.col("answered")).otherwise(F.col("told"))
+        heard = spool(listeners.groupBy("item", label.alias("heard")).count())
+        best = _best_supported(heard)
+        adopted = ("item", "least(label, best.heard) AS label", "best.evidence")
+        labels = spool(labels.join(best, "item", "left").selectExpr(*adopted))
+    return labels
+
+
+def _best_supported(heard: DataFrame) -> DataFrame:
+    margins = (
+        Lookup(heard.groupBy(key).agg(F.sum("count").alias(f"{key}_count")), [key])
+        for key in ("item", "heard")
     )
+    by_chance = F.col("item_count") / heard.agg(F.sum("count")).scalar() * F.col("heard_count")
+    evidence = F.col("count") - F.sqrt("count") - by_chance
+    supported = join_lookups(heard, *margins).withColumn("evidence", evidence).where("evidence > 0")
+    return supported.groupBy("item").agg(F.max(F.struct("evidence", "heard")).alias("best"))

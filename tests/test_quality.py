@@ -76,15 +76,19 @@ def test_an_extract_is_compared_only_within_its_months(spark):
     assert reconciliation.extract_diff(silver(spark, loaded), silver(spark, [])).isEmpty()
 
 
-def test_postal_codes_are_repaired_where_that_is_safe(spark):
-    codes = ["05401", "5401", "5401", "5401.0", "05401-1234", "05401\xa0", "K1A 0B1", None]
-    variants = audits.postal_code_variants(silver(spark, [line(postal_code=c) for c in codes]))
+def test_only_spellings_that_split_a_place_are_listed(spark):
+    codes = ["05401", "5401", "5401", "5401.0", "05401-1234", "05401\xa0", "H2X 1Y4", "h2x1y4"]
+    lines = [line(postal_code=code) for code in [*codes, "K1A 0B1", "601", None]]
+    lines.append(line(city="elsewhere", postal_code="5401"))
+    variants = audits.postal_code_variants(silver(spark, lines))
     assert tuples(variants, "postal_code", "standard_code", "line_count") == [
+        ("05401", "05401", 1),
         ("05401-1234", "05401", 1),
         ("05401\xa0", "05401", 1),
         ("5401", "05401", 2),
         ("5401.0", "05401", 1),
-        ("K1A 0B1", None, 1),
+        ("H2X 1Y4", "H2X1Y4", 1),
+        ("h2x1y4", "H2X1Y4", 1),
     ]
 
 

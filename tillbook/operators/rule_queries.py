@@ -1,13 +1,16 @@
 """One rule of a model at a time, as queries over a data folder: each takes ``(spark, data_dir)``.
 
-Each shows a rule's result beside its inputs, for checking a figure or a change to the rule. They
-select from the models themselves, and Spark computes only the selected columns.
+A cleaning rule shows its result beside its inputs, for checking a figure or a change to the rule;
+``raw_`` marks a value as it was loaded. An aggregate shows its result by group. They select from
+the models themselves, and Spark computes only the selected columns.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import cleaning, dimensions, facts, queries
-from tillbook.operators.cleaning import DATE_COLUMNS, LABEL_COLUMNS
+from tillbook.operators.cleaning import DATE_COLUMNS, LABEL_COLUMNS, PLACES, UPPER_CASE_COLUMNS
 from tillbook.operators.dimensions import CUSTOMER_KEYS, GEOGRAPHY_KEYS, PRODUCT_KEYS
 from tillbook.operators.facts import PROFITABILITY_KEYS
 from tillbook.operators.joins import join_lookups
@@ -21,7 +24,7 @@ def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both dates, read as month/day/year."""
-    return _silver(spark, data_dir, *DATE_COLUMNS)
+    return _silver(spark, data_dir, *DATE_COLUMNS, raw=DATE_COLUMNS)
 
 
 def parse_dates_flexible(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +33,14 @@ def parse_dates_flexible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product name without outer Unicode white space."""
-    return _silver(spark, data_dir, "product_name")
+    """The ten text columns that lose their outer Unicode white space."""
+    trimmed = tuple(cleaning.PROFILES["sql"].tidy)
+    return _silver(spark, data_dir, *trimmed, raw=trimmed)
 
 
 def initcap_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and labels with a capital after white space and punctuation."""
-    return _silver(spark, data_dir, *LABEL_COLUMNS)
+    return _silver(spark, data_dir, *LABEL_COLUMNS, raw=LABEL_COLUMNS)
 
 
 def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +50,12 @@ def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upper_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region and country in capitals."""
-    return _silver(spark, data_dir, *cleaning.UPPER_CASE_COLUMNS)
+    return _silver(spark, data_dir, *UPPER_CASE_COLUMNS, raw=UPPER_CASE_COLUMNS)
 
 
 def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit to two places and the discount to four."""
-    return _silver(spark, data_dir, *cleaning.PLACES)
+    return _silver(spark, data_dir, *PLACES, raw=PLACES)
 
 
 def days_to_ship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +70,17 @@ def shipping_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_margin_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit as a percentage of sales."""
-    return _silver(spark, data_dir, "sales", "profit", "profit_margin_pct")
+    return _silver(spark, data_dir, "profit_margin_pct", raw=["sales", "profit"])
 
 
 def discounted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales after the discount."""
-    return _silver(spark, data_dir, "sales", "discount", "discounted_sales")
+    return _silver(spark, data_dir, "discounted_sales", raw=["sales", "discount"])
 
 
 def is_loss_making(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the line lost money, even less than a cent."""
-    return _silver(spark, data_dir, "profit", "is_loss_making")
+    return _silver(spark, data_dir, "is_loss_making", raw=["profit"])
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,15 +123,15 @@ def agg_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact lifetime sales and profit of each customer."""
-    customers = queries.dim_customers(spark, data_dir)
-    return customers.select(*CUSTOMER_KEYS, "lifetime_sales", "lifetime_profit")
+    """Exact sums of units, revenue, profit and discount rates in each profitability group."""
+    sums = ("total_units_sold", "total_revenue", "total_profit", "total_discount_given")
+    return queries.fact_profitability(spark, data_dir).select(*PROFITABILITY_KEYS, *sums)
 
 
 def agg_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact, then rounded, mean price, discount and margin of each product."""
-    means = ("avg_selling_price", "avg_discount_given", "avg_profit_margin")
-    return queries.dim_products(spark, data_dir).select(*PRODUCT_KEYS, *means)
+    """Each profitability group's exact mean margin to two places, and days to ship to one."""
+    means = ("avg_profit_margin", "avg_days_to_ship")
+    return queries.fact_profitability(spark, data_dir).select(*PROFITABILITY_KEYS, *means)
 
 
 def agg_conditional_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +156,20 @@ def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(*PROFITABILITY_KEYS, "total_revenue", "running_revenue_by_region")
 
 
-def _silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return extracts.cleaned_lines(spark, data_dir).select("row_id", "order_id", *columns)
+def _silver(
+    spark: SparkSession, data_dir: str, *columns: str, raw: Iterable[str] = ()
+) -> DataFrame:
+    return _beside_raw(extracts.raw_lines(spark, data_dir), "sql", columns, raw)
 
 
 def _hand_kept(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return queries.orders_cleaned_frame(spark, data_dir).select("row_id", "order_id", *columns)
+    return _beside_raw(extracts.branch_lines(spark, data_dir), "frame", columns, raw=columns)
+
+
+def _beside_raw(
+    bronze: DataFrame, profile: str, columns: Iterable[str], raw: Iterable[str]
+) -> DataFrame:
+    copies = {f"raw_{name}": bronze[name] for name in raw}
+    lines = cleaning.drop_null_keys(bronze.withColumns(copies))
+    cleaned = cleaning.clean_lines(lines, profile, keep=list(copies))
+    return cleaned.select("row_id", "order_id", *copies, *columns)

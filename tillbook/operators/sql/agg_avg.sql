@@ -1,4 +1,4 @@
 SELECT
-    product_id, product_name, category, sub_category,
-    avg_selling_price, avg_discount_given, avg_profit_margin
-FROM ${dim_products}
+    order_year, order_year_month, region, category, sub_category, segment, shipping_speed,
+    avg_profit_margin, avg_days_to_ship
+FROM ${fact_profitability}

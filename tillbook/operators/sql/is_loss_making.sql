@@ -1 +1,5 @@
-SELECT row_id, order_id, profit, is_loss_making FROM ${silver_lines}
+SELECT
+    row_id, order_id,
+    loaded.profit AS raw_profit,
+    is_loss_making
+FROM ${traced_silver_lines}

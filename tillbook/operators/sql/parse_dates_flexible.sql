@@ -1 +1,6 @@
-SELECT row_id, order_id, order_date, ship_date FROM ${hand_kept_silver_lines}
+SELECT
+    row_id, order_id,
+    loaded.order_date AS raw_order_date,
+    loaded.ship_date AS raw_ship_date,
+    order_date, ship_date
+FROM ${traced_hand_kept_lines}

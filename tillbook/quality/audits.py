@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import from_cents, total_cents
@@ -81,15 +81,21 @@ def postal_code_variants(lines: DataFrame) -> DataFrame:
     """The spellings of postal codes that split a place in the geography dimension.
 
     ``standard_code`` is the code with its leading zeros and without padding, a suffix or the ``.0``
-    of a spreadsheet. It is null for a spelling that cannot be repaired that way.
+    of a spreadsheet; any other code is put in capitals without white space. A spelling is listed
+    if its city has another with the same standard code.
     """
     spellings = lines.groupBy("country", "state", "city", "postal_code").agg(
         F.count("*").alias("line_count")
     )
     repairable = rf"\A{PADDING}(\d{{3,{POSTAL_CODE_DIGITS}}})(?:-\d+|\.0)?{PADDING}\z"
     digits = F.nullif(F.regexp_extract("postal_code", repairable, 1), F.lit(""))
-    repaired = spellings.withColumn("standard_code", F.lpad(digits, POSTAL_CODE_DIGITS, "0"))
-    return repaired.where(~F.col("postal_code").rlike(rf"\A\d{{{POSTAL_CODE_DIGITS}}}\z"))
+    foreign = F.upper(F.regexp_replace("postal_code", PADDING, ""))
+    standard = F.coalesce(F.lpad(digits, POSTAL_CODE_DIGITS, "0"), foreign)
+    place = Window.partitionBy("country", "state", "city", "standard_code")
+    counted = spellings.withColumn("standard_code", standard).withColumn(
+        "spellings", F.count("*").over(place)
+    )
+    return counted.where("spellings > 1")
 
 
 def feed_lateness(changes: DataFrame) -> DataFrame:

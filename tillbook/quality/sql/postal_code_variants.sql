@@ -6,6 +6,11 @@ WITH spellings AS (
     FROM ${silver_lines}
     GROUP BY ALL
 )
-SELECT * EXCLUDE (digits), lpad(nullif(digits, ''), 5, '0') AS standard_code
+SELECT
+    * EXCLUDE (digits),
+    coalesce(
+        lpad(nullif(digits, ''), 5, '0'), upper(regexp_replace(postal_code, '[\t-\r\x85\pZ]', '', 'g'))
+    ) AS standard_code,
+    count(*) OVER (PARTITION BY country, state, city, standard_code) AS spellings
 FROM spellings
-WHERE NOT regexp_full_match(postal_code, '\d{5}')
+QUALIFY count(*) OVER (PARTITION BY country, state, city, standard_code) > 1

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.debug.maxToStringFields": "100",
             # Lets a test make a sort spill, as it would on real volumes.
             "spark.shuffle.spill.numElementsForceSpillThreshold": "50000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

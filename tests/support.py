@@ -4,13 +4,17 @@ import csv
 import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from tillbook.check_sql import check_sql
 from tillbook.operators.cleaning import clean_orders
@@ -72,6 +76,8 @@ UNROUNDED_COLUMNS = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -154,6 +160,26 @@ def plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[dict[SparkSession, list[str]]]:
+    """By session, the plans of all that is written, checkpointed or collected in the block."""
+    plans = defaultdict(list)
+
+    def recording(action):
+        def run(owner, *arguments, **options):
+            rows = owner._df if isinstance(owner, DataFrameWriter) else owner
+            plans[rows.sparkSession].append(plan_text(rows))
+            return action(owner, *arguments, **options)
+
+        return run
+
+    actions = {"parquet": DataFrameWriter, "checkpoint": ClassicFrame, "collect": ClassicFrame}
+    with pytest.MonkeyPatch.context() as patch:
+        for name, owner in actions.items():
+            patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
+
+
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view for each extract in ``folder``."""
     connection = duckdb.connect()

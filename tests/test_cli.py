@@ -1,3 +1,6 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -13,10 +16,9 @@ from tests.support import (
     write_export,
 )
 from tillbook import cli
-from tillbook.plans.incremental import LiveGold
+from tillbook.plans.releases import Releases
 from tillbook.plans.star import FACT_TABLE
-from tillbook.sources.warehouse import BRONZE_TABLE, SILVER_BY_MONTH_TABLE, SILVER_TABLE
-from tillbook.streaming.ingest import ExportIngest
+from tillbook.sources.warehouse import BRONZE_TABLE, SILVER_TABLE, SILVER_VIEW, STAGING_VIEW
 from tillbook.streaming.totals import CustomerTotals
 
 ANY_SIZE = "--minimum-rows=0"
@@ -59,19 +61,76 @@ def test_corrections_start_their_tables_from_silver(spark, command, warehouse, t
     warehouse.store(BRONZE_TABLE, bronze(spark, [line(), line(row_id=2, order_date="2/1/2016")]))
     restated, changes = str(tmp_path / "restated"), str(tmp_path / "changes")
     bronze(spark, [line(row_id=3)]).write.parquet(restated)
-    feed(spark, [change(1, "delete", 0, row_id=1)]).write.parquet(changes)
+    feed(spark, [change(1, "delete", 0, row_id=2)]).write.parquet(changes)
 
     assert command("backfill", restated, "--from-view") == 0
-    assert tuples(warehouse.read(SILVER_BY_MONTH_TABLE), "row_id") == [(2,), (3,)]
+    assert tuples(warehouse.read(SILVER_TABLE), "row_id") == [(2,), (3,)]
     assert command("merge", changes, "--from-view") == 0
-    assert tuples(LiveGold(warehouse).profitability.read(), "order_year_month") == [("2016-02",)]
+    months = tuples(warehouse.published("live.fact_profitability"), "order_year_month")
+    assert months == [("2016-01",)]
     assert command("stream", "customer_totals", changes, "--from-view") == 0
     assert tuples(CustomerTotals(warehouse).report(), "line_count") == [(1,)]
 
 
-def test_watching_a_folder(command, warehouse, tmp_path):
+def test_corrections_reach_gold_until_the_next_refresh(spark, command, warehouse, tmp_path):
+    february = (record(row_id=n, order_date="2/1/2016", ship_date="2/2/2016") for n in (2, 3))
+    exports = write_export(tmp_path / "in/a.csv", [HEADER, record(), *february])
+    restated, changes = str(tmp_path / "restated"), str(tmp_path / "changes")
+    bronze(spark, [line(row_id=4, sales=7.0)]).write.parquet(restated)
+    feed(spark, [change(1, "delete", 0, row_id=2)]).write.parquet(changes)
+
+    def assert_everywhere(*row_ids):
+        for name in (SILVER_VIEW, "gold.fact_sales", "live.fact_sales"):
+            assert tuples(warehouse.published(name), "row_id") == list(zip(row_ids))
+
+    assert command("refresh", exports, ANY_SIZE) == command("backfill", restated) == 0
+    assert command("merge", changes) == command("gold") == command("report", "order_summary") == 0
+    assert_everywhere(3, 4)
+    assert tuples(warehouse.published("reports.order_summary"), "revenue") == [(107,)]
+    assert command("test") == 1, "the restated line has a margin of over 100 percent"
+
+    assert command("refresh", exports, ANY_SIZE) == 0
+    assert_everywhere(1, 2, 3)
+    assert command("merge", changes) == command("gold") == 0
+    assert_everywhere(1, 3)
+
+
+def test_watched_exports_reach_gold_and_survive_a_silver_load(command, warehouse, tmp_path):
     assert command("watch", write_export(tmp_path / "in/a.csv", [HEADER, record()]), ANY_SIZE) == 0
-    assert ExportIngest(warehouse).bronze.read().count() == 1
+    assert command("silver", ANY_SIZE) == 0
+    for name in (STAGING_VIEW, SILVER_VIEW, "gold.fact_sales"):
+        assert warehouse.published(name).count() == 1
+
+
+def test_a_release_is_rolled_back_without_silver(spark, command, warehouse):
+    for row_id in (1, 2):
+        warehouse.store(SILVER_TABLE, silver(spark, [line(row_id=row_id)]))
+        assert command("release") == 0
+        assert tuples(warehouse.published("published.fact_sales"), "row_id") == [(row_id,)]
+    warehouse.table(SILVER_TABLE).clear()
+    assert command("rollback") == 0
+
+    releases = Releases(reopened(warehouse))
+    releases.attach()
+    assert tuples(releases.warehouse.published("published.fact_sales"), "row_id") == [(1,)]
+    with pytest.raises(ValueError, match="no earlier release"):
+        releases.roll_back()
+
+
+def test_no_stored_file_keeps_an_erased_customer(spark, command, warehouse, tmp_path):
+    gone = {"customer_id": "gone", "customer_name": "gone", "city": "gone", "postal_code": "gone"}
+    undated = line(**gone | {"customer_id": "gone "}, row_id=2, order_date=None, order_id=None)
+    warehouse.store(BRONZE_TABLE, bronze(spark, [line(**gone), undated, line(row_id=3)]))
+    comes_back = change(2, "insert", 0, row_id=4, order_date="1/1/2020")
+    changes = [change(1, "update", 0, **gone), comes_back]
+    feed(spark, changes).write.parquet(str(tmp_path / "changes"))
+    assert command("merge", str(tmp_path / "changes"), "--from-view") == command("gold") == 0
+    assert command("erase", "2020-01-01") == 0
+
+    for path in Path(warehouse.root).rglob("*.parquet"):
+        assert "gone" not in str(pq.ParquetFile(path).read().to_pylist()).lower(), path
+    kept = tuples(warehouse.read(BRONZE_TABLE), "row_id", "customer_id", "sales")
+    assert kept == [(1, None, 100), (2, None, 100), (3, "C1", 100)]
 
 
 def test_reports_and_predictions_are_stored_as_tables(spark, command, warehouse):

@@ -5,13 +5,14 @@ import random
 import pytest
 
 from tests.support import HEADER, assert_same_rows, bronze, line, record, tuples, write_export
-from tillbook.plans.bronze import load_bronze
-from tillbook.quality.gates import GateError
+from tillbook.plans.bronze import FILE_REPORT_TABLE, load_bronze
+from tillbook.plans.ledger import LEDGER_TABLE, MALFORMED_LINES_TABLE
+from tillbook.quality.gates import GateError, judge_files
 from tillbook.schemas import BRONZE, EXPORT_ARCHIVE
 from tillbook.session import configured
-from tillbook.sources.csv_exports import number_lines, read_lines
+from tillbook.sources.csv_exports import number_lines, read_lines, summarize_files
 from tillbook.sources.csv_inference import scan_csv
-from tillbook.sources.export_archive import restore_exports
+from tillbook.sources.export_archive import archived_lines, restore_exports
 from tillbook.sources.tables import small_table
 from tillbook.sources.warehouse import BRONZE_TABLE, STAGING_VIEW
 
@@ -120,3 +121,67 @@ def test_a_scan_finds_columns_and_types_in_the_files(spark, tmp_path):
     types = {"postal_code": "bigint", "unit.price": "double", "name": "string", "other": "string"}
     assert scanned.dtypes == list(types.items())
     assert tuples(scanned) == [(None, 2.5, None, None), (5401, 1.0, 'café, 12"', None)]
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_a_byte_order_mark_gets_the_verdict_of_the_archived_bytes(spark, warehouse, tmp_path):
+    starts = ["Order ID,Sales", "Sales,Order ID", '"Sales",Order ID', '"a","b"', ""]
+    marked = [mark + start for start in starts for mark in ("\xef\xbb\xbf", "")]
+    files = {n: [header, *["1,2"] * 900, "3"] for n, header in enumerate(marked)}
+    for n, lines in files.items():
+        write_export(tmp_path / f"in/file_id={n}/a.csv", ["\r\n".join(lines)], "\n" * (n % 4 // 2))
+    load_bronze(warehouse, str(tmp_path / "in"), minimum_rows=1)
+    expected = judge_files(summarize_files(archived_lines(archive(spark, files))), 1)
+    shown = ("bigint(file_id)", "record_count", "failed_checks")
+    stored = warehouse.read(FILE_REPORT_TABLE)
+    assert tuples(stored.selectExpr(*shown)) == tuples(expected.selectExpr(*shown))
+    assert tuples(stored.where("accepted"), "file_id") == [("1",), ("2",), ("3",), ("5",)]
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_the_ledger_accounts_for_every_line_and_for_empty_files(warehouse, tmp_path):
+    lines = [HEADER, *[record()] * 40, "", record(order_id="NA"), '"open', record() + ",x"]
+    write_export(tmp_path / "in/file_id=1/a.csv", lines)
+    write_export(tmp_path / "in/file_id=2/a b.csv", [])
+    write_export(tmp_path / "in/file_id=3/a.csv", ["\xef\xbb\xbf"], line_end="")
+    load = load_bronze(warehouse, str(tmp_path / "in"), 1, with_ledger=True)
+    nothing = (*[0] * 7, "file_has_rows,order_id_column_exists,minimum_row_count", "")
+    assert tuples(warehouse.read(LEDGER_TABLE)) == [
+        ("1", 44, 1, 2, 0, 41, 1, 0, "", ",".join(BRONZE)),
+        ("2", *nothing),
+        ("3", *nothing),
+    ]
+    assert tuples(load.rejected_files, "file_id") == [("2",), ("3",)]
+    faults = tuples(warehouse.read(MALFORMED_LINES_TABLE), "line_no", "reason")
+    assert faults == [(44, "bad_quoting"), (45, "too_many_fields")]
+
+    with pytest.raises(GateError):
+        load_bronze(warehouse, str(tmp_path / "in"), with_ledger=True)
+    assert tuples(warehouse.read(LEDGER_TABLE), "rejected_rows") == [(0,), (0,), (41,)]
+
+
+def test_extra_columns_come_and_go_with_the_exports(warehouse, tmp_path):
+    write_export(tmp_path / "in/a.csv", ["Order ID,File ID,a.`b,,File ID", "A,1,NA,x,2"])
+    folder = write_export(tmp_path / "in/b.csv", ["Rejected", "1"])
+    load_bronze(warehouse, folder, 0, extra_columns=True)
+    (row,) = warehouse.published(STAGING_VIEW).collect()
+    assert list(row.asDict().items())[21:] == [("a.`b", None), ("file_id", "1")]
+    load_bronze(warehouse, folder, 0)
+    assert warehouse.published(STAGING_VIEW).columns == list(BRONZE)
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_quoted_line_breaks_stay_in_their_values_across_splits(spark, warehouse, tmp_path):
+    names = ["plain", "a\nb", 'a\r\n\r\n"b"\n', "long\n" * 900]
+    values = [{"row_id": n, "product_name": names[n % 4]} for n in range(12)]
+    fields = ([str(field).replace('"', '""') for field in line(**v).values()] for v in values)
+    quoted = (",".join(f'"{field}"' for field in row) for row in fields)
+    folder = write_export(tmp_path / "in/a.csv", [HEADER, *quoted, '"too\nshort"'], "\r\n")
+    assert load_bronze(warehouse, folder, 11, multiline=True).rows_loaded == 12
+    assert_same_rows(warehouse.read(BRONZE_TABLE), bronze(spark, [line(**v) for v in values]))
+
+
+def test_a_scan_refuses_a_flood_of_column_names(spark, tmp_path):
+    folder = write_export(tmp_path / "a.csv", [",".join(map(str, range(1001)))])
+    with pytest.raises(ValueError, match="over 1000 columns"):
+        scan_csv(spark, folder)

@@ -1,11 +1,15 @@
 """Merging changes: any order of batches, repeats and stops must end like a full rebuild."""
 
+import random
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, change, feed, line, reopened, silver, tuples
 from tillbook.operators import facts
 from tillbook.operators.dimensions import DIMENSIONS
-from tillbook.plans.incremental import LiveGold, LiveLines
+from tillbook.plans.incremental import LiveGold
+from tillbook.plans.lines import LineTable
 
 STORED = [
     line(row_id=1),
@@ -38,39 +42,114 @@ FINAL = [STORED[-1], CORRECTED, RENAMED]
     "batches", [[OLDER, NEWER], [NEWER * 2, OLDER, [], NEWER]], ids=["in order", "late and twice"]
 )
 def test_the_newest_change_wins_whenever_it_arrives(spark, warehouse, batches):
-    LiveLines(warehouse).create(silver(spark, STORED))
-    lines = LiveLines(reopened(warehouse))
+    LineTable(warehouse).replace(silver(spark, STORED))
+    lines = LineTable(reopened(warehouse))
     for batch in batches:
         lines.merge(feed(spark, batch))
     assert_same_rows(lines.read().drop("loaded_at"), silver(spark, FINAL).drop("loaded_at"))
 
 
 def test_changes_can_start_an_empty_table(spark, warehouse):
-    lines = LiveLines(warehouse)
-    lines.create(silver(spark, []))
+    lines = LineTable(warehouse)
+    lines.replace(silver(spark, []))
     lines.merge(feed(spark, NEWER))
     assert tuples(lines.read(), "row_id") == [(1,), (4,)]
 
 
-def test_gold_equals_a_rebuild_after_a_merge_that_was_cut_short(spark, warehouse, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
+def stop(*_):
+    raise KeyboardInterrupt
+
+
+def assert_equals_a_rebuild(live, lines):
+    rebuilt = {name: build(lines) for name, build in DIMENSIONS.items()}
+    sales = facts.fact_sales(lines, rebuilt["dim_customers"], rebuilt["dim_products"])
+    rebuilt |= {"fact_sales": sales, "fact_profitability": facts.fact_profitability(sales)}
+    for name, table in rebuilt.items():
+        assert_same_rows(live.read(name), table)
+        assert live.read(name).dtypes == table.dtypes
+
+
+def test_a_merge_that_was_cut_short_is_completed_by_the_next(spark, warehouse, monkeypatch):
+    stopped = LineTable(warehouse)
+    stopped.replace(silver(spark, STORED))
+    untouched = set(Path(warehouse.root).rglob("*=2015-12/*.parquet"))
+    monkeypatch.setattr(stopped.table, "append", stop)
+    with pytest.raises(KeyboardInterrupt):
+        stopped.merge(feed(spark, NEWER))
+
+    lines = LineTable(reopened(warehouse))
+    lines.merge(feed(spark, OLDER))
+    assert_same_rows(lines.read().drop("loaded_at"), silver(spark, FINAL).drop("loaded_at"))
+    assert untouched and all(path.exists() for path in untouched)
+
+
+def test_an_append_that_was_cut_short_does_not_double_its_lines(spark, warehouse, monkeypatch):
+    stopped = LineTable(warehouse)
+    stopped.replace(silver(spark, [line()]))
+    append = stopped.table.append
+    monkeypatch.setattr(stopped.table, "append", lambda rows: stop(append(rows)))
+    with pytest.raises(KeyboardInterrupt):
+        stopped.append_once(silver(spark, [line()]), "monday")
 
+    lines = LineTable(reopened(warehouse))
+    for _ in range(2):
+        lines.append_once(silver(spark, [line()]), "monday")
+    assert lines.read().count() == 2
+
+
+def test_gold_equals_a_rebuild_after_a_step_that_was_cut_short(spark, warehouse, monkeypatch):
     stopped = LiveGold(warehouse)
     assert not stopped.exists()
-    stopped.create(silver(spark, STORED))
-    monkeypatch.setattr(stopped.lines.table, "replace_buckets", stop)
+    stopped.lines.replace(silver(spark, STORED))
+    stopped.catch_up()
+    monkeypatch.setattr(stopped.tables["dim_geography"], "write", stop)
     with pytest.raises(KeyboardInterrupt):
         stopped.merge(feed(spark, NEWER + OLDER))
 
-    tables = LiveGold(reopened(warehouse))
-    assert tables.exists()
-    tables.merge(feed(spark, NEWER + OLDER))
-
-    final = silver(spark, FINAL)
-    rebuilt = {name: build(final) for name, build in DIMENSIONS.items()}
-    for name, dimension in rebuilt.items():
-        assert_same_rows(tables.dimensions[name].read(), dimension)
-    sales = facts.fact_sales(final, rebuilt["dim_customers"], rebuilt["dim_products"])
-    assert_same_rows(tables.fact_sales(), sales)
-    assert_same_rows(tables.profitability.read(), facts.fact_profitability(sales))
+    live = LiveGold(reopened(warehouse))
+    assert live.exists()
+    live.merge(feed(spark, NEWER + OLDER))
+    assert_equals_a_rebuild(live, silver(spark, FINAL))
+
+
+def test_gold_follows_random_batches(spark, warehouse):
+    draw = random.Random(3)
+    options = {
+        "order_id": ["O1", "O2", "O3", "O4"],
+        "order_date": ["1/8/2016", "1/9/2016", "2/1/2016", None],
+        "customer_id": ["C1", "C2", "C3", None],
+        "customer_name": ["a", "a", "a", "b"],
+        "product_id": ["P1", "P2", "P3", None],
+        "product_name": ["a", "a", "a", "b"],
+        "postal_code": ["1", "2"],
+        "sales": [None, 0.0, 12.345, 100.0],
+        "quantity": [None, 3],
+        "profit": [None, -1.005, 7.0],
+    }
+
+    def any_line(row_id):
+        return line(row_id=row_id, **{name: draw.choice(some) for name, some in options.items()})
+
+    live = LiveGold(warehouse)
+    live.lines.replace(silver(spark, map(any_line, range(12))))
+    live.catch_up()
+    for batch in range(2):
+        kinds = enumerate(draw.choices(["update", "delete"], k=8), 8 * batch)
+        live.merge(feed(spark, [change(n, k, n, **any_line(draw.randrange(14))) for n, k in kinds]))
+    assert_equals_a_rebuild(live, live.lines.read())
+
+
+def test_one_guest_order_does_not_aggregate_the_guests_history(spark, warehouse, monkeypatch):
+    live = LiveGold(warehouse)
+    live.lines.replace(silver(spark, [line(row_id=n, order_id=f"O{n}") for n in range(200)]))
+    live.catch_up()
+    aggregated, update = [], live._update
+
+    def counting_update(name, entries, *rest):
+        aggregated.append(entries.count())
+        update(name, entries, *rest)
+
+    monkeypatch.setattr(live, "_update", counting_update)
+    live.merge(feed(spark, [change(1, "insert", 0, row_id=200, order_id="new")]))
+    assert aggregated == [2] * 4
+    assert tuples(live.read("dim_customers"), "total_orders", "lifetime_sales") == [(201, 20100)]

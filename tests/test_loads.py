@@ -17,7 +17,7 @@ from tillbook.plans.silver import (
 )
 from tillbook.quality.gates import GateError
 from tillbook.schemas import SILVER
-from tillbook.sources.warehouse import SILVER_BY_MONTH_TABLE, SILVER_TABLE, SILVER_VIEW
+from tillbook.sources.warehouse import SILVER_TABLE, SILVER_VIEW
 
 
 def test_a_load_reports_its_rows_and_replaces_the_table(spark, warehouse):
@@ -48,13 +48,13 @@ def test_the_quarantine_keeps_raw_text_and_is_replaced_by_a_rerun(spark, warehou
 
 def test_a_backfill_rewrites_only_the_restated_months(spark, warehouse):
     stored = [line(row_id=n, order_date=d) for n, d in enumerate(["1/8/2016", "2/8/2016", None])]
-    warehouse.store(SILVER_BY_MONTH_TABLE, silver(spark, stored))
+    warehouse.store(SILVER_TABLE, silver(spark, stored))
     before = set(Path(warehouse.root).rglob("*.parquet"))
 
     restated = bronze(spark, [line(row_id=9), line(row_id=9), line(order_date="?")])
     for _ in range(2):
         assert backfill_months(warehouse, restated) == Backfill(["2016-01"], 2, 1)
-    assert tuples(warehouse.published(SILVER_BY_MONTH_TABLE), "row_id") == [(1,), (2,), (9,), (9,)]
+    assert tuples(warehouse.published(SILVER_TABLE), "row_id") == [(1,), (2,), (9,), (9,)]
     gone = {path.parent.name for path in before if not path.exists()}
     assert gone == {"order_year_month=2016-01"}
 

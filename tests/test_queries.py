@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.odd_extracts import write_empty_extracts, write_odd_extracts
-from tests.support import assert_same_rows, by_sql, data_dir, plan_text
+from tests.support import assert_same_rows, by_sql, data_dir, plan_text, recorded_plans
 from tillbook.check_sql import check_sql_names
 from tillbook.cli import QUERIES
 
@@ -37,13 +37,14 @@ NEVER_NULL = {
     "sub_category_prediction": "predicted_sub_category",
 }
 
-UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit")
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def run(spark, name, folder):
+def run(spark, name, folder, earlier_plans=()):
     result = QUERIES[name](spark, folder).drop("loaded_at")
-    plan = plan_text(result)
-    assert [node for node in UNSCALABLE_NODES if node in plan] == []
+    plans = [*earlier_plans, plan_text(result)]
+    assert [node for node in UNSCALABLE_NODES if node in "".join(plans)] == []
+    assert "CollectLimit" not in plans[-1]
     return result.toArrow()
 
 
@@ -52,14 +53,21 @@ def odd_dir(tmp_path_factory):
     return write_odd_extracts(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="module", params=["10MB", "-1"], ids=["broadcasts", "no broadcasts"])
 def on_odd_rows(request, spark, odd_dir):
-    """The selected queries, started side by side, since one this small leaves most cores idle."""
+    """The selected queries, run side by side, since one this small leaves most cores idle.
+
+    Without broadcasts they take the paths that they take on a cluster.
+    """
     tests = [test for test in request.session.items if "on_odd_rows" in test.fixturenames]
-    names = [test.callspec.params["name"] for test in tests]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, spark.newSession(), name, odd_dir) for name in names}
-    pool.shutdown(cancel_futures=True)
+    chosen = [test.callspec.params for test in tests]
+    results = {}
+    with recorded_plans() as plans, ThreadPoolExecutor(6) as pool:
+        for name in (params["name"] for params in chosen if params["on_odd_rows"] == request.param):
+            session = spark.newSession()
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+            results[name] = pool.submit(run, session, name, odd_dir, plans[session])
+    return results
 
 
 def test_no_query_is_left_out():

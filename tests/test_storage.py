@@ -3,12 +3,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import reopened, tuples
 from tillbook.session import run_together
-from tillbook.sources import scratch
-from tillbook.sources.bucketed import BucketedTable
+from tillbook.sources import scratch, upsert_log
+from tillbook.sources.files import StateFile
 from tillbook.sources.tables import SchemaError
 from tillbook.sources.warehouse import Warehouse
 
@@ -66,14 +65,37 @@ def test_writing_a_partition_again_does_not_double_it(spark, warehouse):
     assert tuples(table.read()) == [(0, 0), (0, 1)]
 
 
-def test_replacing_buckets_leaves_the_files_of_the_others(spark, warehouse):
-    BucketedTable(warehouse, "live.things", "id").create(spark.range(40_000), 40_000)
-    table = BucketedTable(reopened(warehouse), "live.things", "id")
-    before = data_files(warehouse.root)
-    touched = table.buckets_of(spark.range(39_990, 40_010))
-    table.replace_buckets(spark.range(40_000, 40_010), touched)
-    assert len(before - data_files(warehouse.root)) == 1
-    assert tuple(table.read().agg(F.count("*"), F.max("id")).first()) == (30_010, 40_009)
+def test_a_partitioned_table_survives_a_failure_in_the_write_stage(spark, warehouse, monkeypatch):
+    table = warehouse.table("silver.things", {"id": "bigint", "part": "bigint"}, "part")
+    table.replace(spark.range(3).selectExpr("id", "nullif(id, 0) AS part"))
+    table.replace(table.read().where("id = 2"))
+    failing = spark.range(9).selectExpr("id", "if(id = 5, raise_error('halfway'), id) AS part")
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="halfway"):
+        patch.setattr(table, "_clustered", lambda rows: rows)
+        table.replace(failing)
+    assert tuples(table.read()) == [(2, 2)]
+
+
+def test_a_batch_adds_only_its_own_rows_until_the_log_is_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upsert_log, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    log = upsert_log.UpsertLog(warehouse, "live.things", ["id"])
+    log.write(spark.range(5).selectExpr("id", "0 AS value"), 0)
+    first_files = data_files(warehouse.root)
+    for batch_no in (1, 1, 2, 3):
+        log.write(spark.range(batch_no, 4).selectExpr("id", f"{batch_no} AS value"), batch_no)
+        log.compact_if_due()
+        assert (first_files <= data_files(warehouse.root)) == (batch_no == 1)
+    log.publish(["id", "value"], "true")
+    current = [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0)]
+    assert tuples(log.read()) == tuples(warehouse.published("live.things")) == current
+    assert tuples(log.read(through=2, keys=spark.range(3, 4))) == [(3, 2)]
+
+
+def test_a_state_file_outlives_a_write_that_was_cut_off(spark, tmp_path):
+    state = StateFile(spark, str(tmp_path))
+    state.update(merges=7)
+    (tmp_path / "0.json").write_text('{"merges": 8, "ser')
+    assert state.read()["merges"] == 7
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):

@@ -1,6 +1,7 @@
 """The streaming jobs under late, repeated and reordered changes, and a crash after a write."""
 
 from datetime import UTC, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +21,7 @@ from tests.support import (
 from tillbook.session import configured
 from tillbook.streaming.alerts import MarginAlerts, UnshippedLines
 from tillbook.streaming.feed import read_feed
-from tillbook.streaming.ingest import ExportIngest, LineCleaner, SilverUpsert, watch_exports
+from tillbook.streaming.ingest import ExportsToGold, LineCleaner, SilverUpsert, watch_exports
 from tillbook.streaming.totals import CustomerTotals, HourlyRevenue, QualityMonitor
 
 A_YEAR = 365 * 24
@@ -53,6 +54,7 @@ def run(spark, warehouse, tmp_path):
         crash_after_writing(make_job(warehouse), deliver(second))
         restarted = make_job(reopened(warehouse))
         restarted.start(read_feed(spark, inbox)).awaitTermination()
+        assert not (Path(restarted.checkpoint_folder) / "state").exists()
         return restarted.report()
 
     return run_job
@@ -61,22 +63,34 @@ def run(spark, warehouse, tmp_path):
 def test_exports_are_ingested_once(spark, warehouse, tmp_path):
     folder = str(tmp_path / "in")
     write_export(tmp_path / "in/file_id=1/a.csv", [HEADER, record(), record(order_id="O2")])
-    ExportIngest(warehouse, minimum_rows=1).start(watch_exports(spark, folder)).awaitTermination()
+    write_export(tmp_path / "in/file_id=4/a.csv", [])
+    ExportsToGold(warehouse, folder, 1).start(watch_exports(spark, folder)).awaitTermination()
 
     write_export(tmp_path / "in/file_id=2/a.csv", [HEADER, record()])
     for shard in "ab":
         write_export(tmp_path / f"in/file_id=3/{shard}.csv", [HEADER, record(quantity=None)])
-    crash_after_writing(ExportIngest(warehouse, minimum_rows=1), watch_exports(spark, folder))
+    write_export(tmp_path / "in/file_id=5/a.csv", ["\xef\xbb\xbfOrder ID", "A", "B"])
+    write_export(tmp_path / "in/file_id=6/a.csv", [HEADER, record(), record()])
+    crash_after_writing(ExportsToGold(warehouse, folder, 1), watch_exports(spark, folder))
 
-    job = ExportIngest(reopened(warehouse), minimum_rows=1)
+    job = ExportsToGold(reopened(warehouse), folder, 1)
     job.start(watch_exports(spark, folder)).awaitTermination()
     assert tuples(job.report()) == [
         ("1", True, 2, 2, 4),
         ("2", False, 0, 0, 0),
         ("3", True, 2, 1, 0),
+        ("4", False, 0, 0, 0),
+        ("5", False, 0, 0, 0),
+        ("6", True, 2, 1, 4),
     ]
-    rejected = job.verdicts.read().where("NOT accepted")
-    assert tuples(rejected, "file_id", "failed_checks") == [("2", "minimum_row_count")]
+    rejected = job.verdicts.read().union(job.cleaned_verdicts.read()).where("NOT accepted")
+    assert tuples(rejected, "file_id", "failed_checks") == [
+        ("2", "minimum_row_count"),
+        ("3", "no_negative_quantity"),
+        ("4", "file_has_rows,order_id_column_exists,minimum_row_count"),
+        ("5", "order_id_column_exists"),
+    ]
+    assert tuples(job.warehouse.read("gold.fact_profitability"), "total_revenue") == [(400,)]
 
 
 def test_each_change_is_routed_once(run):
@@ -144,6 +158,14 @@ def test_customer_totals_follow_a_moved_line(spark, warehouse, run):
     ]
 
 
+def test_a_small_batch_writes_only_the_totals_that_it_changes(spark, warehouse):
+    job = CustomerTotals(warehouse)
+    job.seed(silver(spark, [line(row_id=n, customer_id=f"C{n}") for n in range(50)]))
+    job.store_batch(feed(spark, [change(1, "insert", 0, row_id=50)]), 0)
+    written = warehouse.published("live.customer_totals_log").groupBy("batch_no").count()
+    assert tuples(written) == [(0, 50), (1, 1)]
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_margin_alerts_are_raised_once(spark, warehouse, run):
     MarginAlerts(warehouse).seed(silver(spark, [line(profit=30.1)]))

@@ -17,7 +17,9 @@ from tillbook.operators import rule_queries
 from tillbook.operators.cleaning import PROFILES
 from tillbook.plans import bronze, gold, refresh, reports, silver, star
 from tillbook.plans import queries as plan_queries
-from tillbook.plans.incremental import LiveGold
+from tillbook.plans.erasure import erase_inactive_customers
+from tillbook.plans.incremental import LiveGold, follow_silver
+from tillbook.plans.releases import Releases
 from tillbook.predictive import queries as predictive_queries
 from tillbook.quality import queries as quality_queries
 from tillbook.quality.gates import MINIMUM_ROWS, GateError
@@ -25,11 +27,11 @@ from tillbook.schemas import BRONZE, CHANGES
 from tillbook.session import build_session
 from tillbook.sources import queries as source_queries
 from tillbook.sources.extracts import read_extract
-from tillbook.sources.warehouse import BRONZE_TABLE, SILVER_BY_MONTH_TABLE, SILVER_TABLE, Warehouse
+from tillbook.sources.warehouse import SILVER_TABLE, Warehouse
 from tillbook.streaming import queries as streaming_queries
 from tillbook.streaming.alerts import MarginAlerts, UnshippedLines
 from tillbook.streaming.feed import read_feed
-from tillbook.streaming.ingest import ExportIngest, LineCleaner, SilverUpsert, watch_exports
+from tillbook.streaming.ingest import ExportsToGold, LineCleaner, SilverUpsert
 from tillbook.streaming.job import SeededJob
 from tillbook.streaming.totals import CustomerTotals, HourlyRevenue, QualityMonitor
 
@@ -70,6 +72,7 @@ _ARGUMENTS = {
     "exports": {"help": "folder of CSV exports"},
     "restated": {"help": "Parquet export of whole order months"},
     "changes": {"help": "folder of Parquet files of the change feed"},
+    "before": {"type": date.fromisoformat, "help": "erase buyers without an order since this day"},
     "job": {"choices": FEED_JOBS},
     "report": {"choices": [*reports.REPORTS, *reports.PREDICTIONS]},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the list command"},
@@ -78,6 +81,9 @@ _ARGUMENTS = {
     "--prefix": {"default": "", "help": "put before the namespaces in the catalog"},
     "--minimum-rows": {"type": int, "default": MINIMUM_ROWS, "help": "a load must have more rows"},
     "--from-view": {"action": "store_true", "help": "read silver as an ungated view over bronze"},
+    "--extra-columns": {"action": "store_true", "help": "keep the columns that some exports add"},
+    "--multiline": {"action": "store_true", "help": "quoted values may hold line breaks"},
+    "--no-gold": {"action": "store_true", "help": "stop at silver"},
     "--run-id": {"help": "give the id of a stopped run to resume it"},
     "--retry-wait": {"type": float, "default": refresh.RETRY_WAIT_SECONDS, "help": "in seconds"},
     "--profile": {"choices": PROFILES, "default": "frame", "help": "the cleaning rules"},
@@ -121,18 +127,26 @@ def _refresh(args: Arguments) -> int:
 
 def _bronze(args: Arguments) -> None:
     """Replace bronze with the CSV exports that pass the raw gate."""
-    load = bronze.load_bronze(_warehouse(args), args.exports, args.minimum_rows)
+    load = bronze.load_bronze(
+        _warehouse(args),
+        args.exports,
+        args.minimum_rows,
+        extra_columns=args.extra_columns,
+        multiline=args.multiline,
+    )
     load.rejected_files.show(_ROWS_SHOWN, truncate=False)
 
 
 def _silver(args: Arguments) -> None:
     """Clean bronze and, if it passes the cleaned gate, replace silver."""
     warehouse = _warehouse(args)
-    lines = warehouse.spark.read.parquet(args.source or warehouse.table(BRONZE_TABLE).location)
+    source = args.source
+    lines = warehouse.spark.read.parquet(source) if source else bronze.bronze_lines(warehouse)
     if args.quarantine:
         silver.load_with_quarantine(warehouse, lines, args.profile)
     else:
         silver.load_silver(warehouse, lines, args.profile, args.minimum_rows)
+    follow_silver(warehouse)
 
 
 def _gold(args: Arguments) -> None:
@@ -146,7 +160,7 @@ def _test(args: Arguments) -> int:
     """Run the 15 data tests on the stored tables."""
     warehouse = _warehouse(args)
     lines = _silver_lines(warehouse, args)
-    gold.run_data_tests(warehouse, warehouse.read(BRONZE_TABLE), lines).show(truncate=False)
+    gold.run_data_tests(warehouse, bronze.bronze_lines(warehouse), lines).show(truncate=False)
     return SUCCESS if gold.all_tests_passed(warehouse) else DATA_AT_FAULT
 
 
@@ -156,28 +170,39 @@ def _star(args: Arguments) -> None:
     star.build_star(warehouse, _silver_lines(warehouse, args))
 
 
-def _backfill(args: Arguments) -> None:
-    """Replace the re-exported months in the silver table that is kept by month."""
+def _release(args: Arguments) -> None:
+    """Build the five gold tables as a new release, and publish it once it is whole."""
     warehouse = _warehouse(args)
-    if not warehouse.table(SILVER_BY_MONTH_TABLE).partitions():
-        warehouse.store(SILVER_BY_MONTH_TABLE, _silver_lines(warehouse, args))
+    log.info("Published release %d", Releases(warehouse).publish(_silver_lines(warehouse, args)))
+
+
+def _rollback(args: Arguments) -> None:
+    """Publish the release before the current one again."""
+    log.info("Back at release %d", Releases(_warehouse(args)).roll_back())
+
+
+def _erase(args: Arguments) -> None:
+    """Erase the personal details of long-inactive buyers from bronze, silver and gold."""
+    log.info("Erased %d buyers", erase_inactive_customers(_warehouse(args), args.before))
+
+
+def _backfill(args: Arguments) -> None:
+    """Replace the re-exported months in silver."""
+    warehouse = _correctable(args)
     silver.backfill_months(warehouse, read_extract(warehouse.spark, args.restated, BRONZE))
+    follow_silver(warehouse)
 
 
 def _merge(args: Arguments) -> None:
-    """Merge a batch of changes into the live silver and gold tables."""
-    warehouse = _warehouse(args)
-    tables = LiveGold(warehouse)
-    if not tables.exists():
-        tables.create(_silver_lines(warehouse, args))
-    tables.merge(read_extract(warehouse.spark, args.changes, CHANGES))
+    """Merge a batch of changes into silver, and let the live gold tables follow."""
+    warehouse = _correctable(args)
+    LiveGold(warehouse).merge(read_extract(warehouse.spark, args.changes, CHANGES))
 
 
 def _watch(args: Arguments) -> None:
-    """Append each new CSV export that passes the raw gate to bronze, once."""
-    warehouse = _warehouse(args)
-    job = ExportIngest(warehouse, args.minimum_rows)
-    job.start(watch_exports(warehouse.spark, args.exports), args.every).awaitTermination()
+    """Carry each new CSV export through both gates into bronze, silver and gold, once."""
+    job = ExportsToGold(_warehouse(args), args.exports, args.minimum_rows, not args.no_gold)
+    job.start(job.source, args.every).awaitTermination()
 
 
 def _stream(args: Arguments) -> None:
@@ -216,7 +241,18 @@ def _warehouse(args: Arguments) -> Warehouse:
 
 
 def _silver_lines(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    return gold.publish_views(warehouse) if args.from_view else warehouse.read(SILVER_TABLE)
+    if not args.from_view:
+        return warehouse.read(SILVER_TABLE)
+    gold.publish_views(warehouse)
+    return gold.cleaned_once(warehouse)
+
+
+def _correctable(args: Arguments) -> Warehouse:
+    """The warehouse, with a silver table; one that has none yet may start it from the view."""
+    warehouse = _warehouse(args)
+    if not warehouse.table(SILVER_TABLE).exists():
+        silver.store_silver(warehouse, _silver_lines(warehouse, args))
+    return warehouse
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -224,14 +260,17 @@ def _parser() -> argparse.ArgumentParser:
     on_silver = ("--warehouse", "--prefix", "--from-view")
     commands = {
         "refresh": (_refresh, "exports", *gated, "--run-id", "--retry-wait"),
-        "bronze": (_bronze, "exports", *gated),
+        "bronze": (_bronze, "exports", *gated, "--extra-columns", "--multiline"),
         "silver": (_silver, *gated, "--profile", "--source", "--quarantine"),
         "gold": (_gold, *on_silver),
         "test": (_test, *on_silver),
         "star": (_star, *on_silver),
+        "release": (_release, *on_silver),
+        "rollback": (_rollback, "--warehouse", "--prefix"),
+        "erase": (_erase, "before", "--warehouse", "--prefix"),
         "backfill": (_backfill, "restated", *on_silver),
         "merge": (_merge, "changes", *on_silver),
-        "watch": (_watch, "exports", *gated, "--every"),
+        "watch": (_watch, "exports", *gated, "--every", "--no-gold"),
         "stream": (_stream, "job", "changes", *on_silver, "--every"),
         "report": (_report, "report", *on_silver, "--cutoff"),
         "query": (_query, "name", "data", "--output"),

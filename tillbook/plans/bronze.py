@@ -4,14 +4,18 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillbook.operators.rows import union_all
+from tillbook.plans.ledger import MALFORMED_LINES_TABLE, open_ledger
 from tillbook.quality import gates
 from tillbook.quality.exports import malformed_lines
-from tillbook.sources.csv_exports import read_lines, read_records, summarize_exports
-from tillbook.sources.warehouse import BRONZE_TABLE, STAGING_VIEW, Warehouse
+from tillbook.schemas import BRONZE, quoted
+from tillbook.session import run_together
+from tillbook.sources import csv_exports
+from tillbook.sources.warehouse import BRONZE_TABLE, INGESTED_TABLE, STAGING_VIEW, Warehouse
 
 FILE_REPORT_TABLE = "audit.export_files"
-MALFORMED_LINES_TABLE = "quarantine.csv_lines"
 
 log = logging.getLogger(__name__)
 
@@ -26,30 +30,91 @@ class BronzeLoad:
 
 
 def load_bronze(
-    warehouse: Warehouse, export_folder: str, minimum_rows: int = gates.MINIMUM_ROWS
+    warehouse: Warehouse,
+    export_folder: str,
+    minimum_rows: int = gates.MINIMUM_ROWS,
+    *,
+    extra_columns: bool = False,
+    multiline: bool = False,
+    with_ledger: bool = False,
 ) -> BronzeLoad:
-    """Replace bronze with the records of every file that passes the raw gate.
+    """Replace bronze, watched exports included, with the records of the files that pass the gate.
 
     The verdict on each file is kept in ``audit.export_files``. If no file passes, bronze stays as
     it was and a ``GateError`` names the checks that failed.
+
+    With ``extra_columns``, every other column of an accepted file becomes a text column of bronze.
+    With ``multiline``, a line break inside quotes belongs to its value. ``with_ledger`` also stores
+    the skipped lines and the ledger of the files, whatever the gate decides.
     """
-    lines = read_lines(warehouse.spark, export_folder)
-    verdicts = gates.judge_files(summarize_exports(lines), minimum_rows)
+    lines = csv_exports.read_lines(warehouse.spark, export_folder)
+    if multiline:
+        lines = csv_exports.join_quoted_lines(lines)
+    empty = csv_exports.empty_files(warehouse.spark, export_folder)
+    verdicts = gates.judge_files(csv_exports.summarize_exports(lines, empty), minimum_rows)
     files = warehouse.store(FILE_REPORT_TABLE, verdicts)
-    _require_an_accepted_file(files)
 
-    records = read_records(lines, files.where("accepted"))
-    stored = warehouse.store(BRONZE_TABLE, records.drop("file_id"))
+    jobs = [lambda: _store_records(warehouse, lines, files, extra_columns)]
+    if with_ledger:
+        jobs.append(lambda: open_ledger(warehouse, lines, files))
+    stored = run_together(warehouse.spark, jobs)[0]
     rejected = files.where("NOT accepted").select("file_id", "failed_checks").distinct()
-    publish_staging_view(warehouse)
     load = BronzeLoad(stored.count(), stored.columns, rejected)
     log.info("Loaded %d rows into %s with %s", load.rows_loaded, BRONZE_TABLE, load.columns)
     return load
 
 
-def publish_staging_view(warehouse: Warehouse) -> None:
+def _store_records(
+    warehouse: Warehouse, lines: DataFrame, files: DataFrame, extra_columns: bool
+) -> DataFrame:
+    _require_an_accepted_file(files)
+    accepted, extra = files.where("accepted"), []
+    if extra_columns:
+        names = accepted.select(F.explode("names").alias("name")).distinct()
+        extra = sorted({name for (name,) in csv_exports.few_columns(names)} - {"", *BRONZE})
+    records = csv_exports.read_records(lines, accepted, extra)
+    values = (F.col("extras")[place].alias(name) for place, name in enumerate(extra))
+    warehouse.redeclare(BRONZE_TABLE, {**BRONZE, **dict.fromkeys(extra, "string")})
+    stored = warehouse.store(BRONZE_TABLE, records.select(*BRONZE, *values))
+    warehouse.table(INGESTED_TABLE).clear()
+    publish_staging_view(warehouse)
+    return stored
+
+
+def bronze_tables(warehouse: Warehouse) -> list[str]:
+    """The stored parts of bronze: the last full load, and the exports watched since."""
+    loaded = warehouse.table(BRONZE_TABLE)
+    if loaded.exists():
+        stored = warehouse.spark.read.parquet(loaded.location)
+        warehouse.redeclare(BRONZE_TABLE, dict(stored.dtypes))
+    return [name for name in (BRONZE_TABLE, INGESTED_TABLE) if warehouse.table(name).exists()]
+
+
+def bronze_lines(warehouse: Warehouse) -> DataFrame:
+    """The 21 line columns of all stored bronze."""
+    names = bronze_tables(warehouse) or [BRONZE_TABLE]
+    return union_all(warehouse.read(name).select(*BRONZE) for name in names)
+
+
+def staged_tables(warehouse: Warehouse) -> list[str]:
+    """The parts of bronze that the catalog knows, which may include data attached from outside."""
+    known = warehouse.spark.catalog.tableExists
+    return [name for name in (BRONZE_TABLE, INGESTED_TABLE) if known(warehouse.catalog_name(name))]
+
+
+def publish_staging_view(warehouse: Warehouse, attached: bool = False) -> None:
     """Show bronze, unchanged, under the name that the models read it by."""
-    warehouse.publish_view(STAGING_VIEW, f"SELECT * FROM {warehouse.catalog_name(BRONZE_TABLE)}")
+    for name in [] if attached else bronze_tables(warehouse):
+        warehouse.publish_table(name)
+    parts = {name: warehouse.published(name).columns for name in staged_tables(warehouse)}
+    extra = [quoted(name) for name in parts.get(BRONZE_TABLE, ()) if name not in BRONZE]
+    absent = [f"string(NULL) AS {name}" for name in extra]
+    selects = (
+        f"SELECT {', '.join([*BRONZE, *(extra if name == BRONZE_TABLE else absent)])} "
+        f"FROM {warehouse.catalog_name(name)}"
+        for name in parts
+    )
+    warehouse.publish_view(STAGING_VIEW, " UNION ALL ".join(selects))
 
 
 def quarantine_malformed_lines(warehouse: Warehouse, numbered_lines: DataFrame) -> DataFrame:

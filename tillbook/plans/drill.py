@@ -1,4 +1,4 @@
-"""A recovery drill: stop the refresh at its most awkward moment and show that it resumes."""
+"""Recovery drills: stop a job at its most awkward moment and show what readers get afterwards."""
 
 import uuid
 from contextlib import suppress
@@ -6,7 +6,9 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 
 from tillbook.plans.refresh import Refresh, run_refresh
+from tillbook.plans.releases import Releases
 from tillbook.quality.gates import MINIMUM_ROWS
+from tillbook.sources.tables import small_table
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -21,6 +23,13 @@ class _KilledBeforeTheFacts(Warehouse):
         return super().store(name, rows)
 
 
+class _ReleaseKilledBeforeTheFacts(Releases):
+    def store(self, name: str, rows: DataFrame, release_no: int) -> DataFrame:
+        if name == "fact_sales":
+            raise _Killed
+        return super().store(name, rows, release_no)
+
+
 def rehearse_restart(
     warehouse: Warehouse, export_folder: str, minimum_rows: int = MINIMUM_ROWS
 ) -> Refresh:
@@ -33,3 +42,24 @@ def rehearse_restart(
     with suppress(_Killed):
         run_refresh(doomed, export_folder, run_id, retry_wait=0, minimum_rows=minimum_rows)
     return run_refresh(warehouse, export_folder, run_id, retry_wait=0, minimum_rows=minimum_rows)
+
+
+def rehearse_rollback(warehouse: Warehouse, first: DataFrame, second: DataFrame) -> DataFrame:
+    """Release the gold of two sets of lines, killing the second build once, and then roll back.
+
+    The result is what a reader of the five tables finds at each of those four moments.
+    """
+    releases = Releases(warehouse)
+    moments = {
+        "published": lambda: releases.publish(first),
+        "interrupted": lambda: _ReleaseKilledBeforeTheFacts(warehouse).publish(second),
+        "replaced": lambda: releases.publish(second),
+        "rolled_back": releases.roll_back,
+    }
+    rows = []
+    for moment, action in moments.items():
+        with suppress(_Killed):
+            action()
+        found = releases.summary()
+        rows += [(moment, *table) for table in found.collect()]
+    return small_table(warehouse.spark, rows, {"moment": "string", **dict(found.dtypes)})

@@ -1,5 +1,6 @@
 """The gold build and the tests that follow it."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact_sum
 from tillbook.operators import facts
-from tillbook.operators.cleaning import cleaning_view_sql
+from tillbook.operators.cleaning import clean_orders, cleaning_view_sql
 from tillbook.operators.dimensions import DIMENSIONS
 from tillbook.operators.rows import union_all
-from tillbook.plans.bronze import publish_staging_view
+from tillbook.operators.sizes import spread
+from tillbook.plans.bronze import publish_staging_view, staged_tables
 from tillbook.quality.data_tests import quality_report
 from tillbook.schemas import BRONZE
 from tillbook.session import run_together
+from tillbook.sources.scratch import spool
 from tillbook.sources.warehouse import BRONZE_TABLE, SILVER_VIEW, STAGING_VIEW, Warehouse
 
 TEST_REPORT_TABLE = "audit.test_results"
@@ -33,24 +36,33 @@ def publish_views(warehouse: Warehouse, bronze_path: str | None = None) -> DataF
 
     Bronze is the warehouse's own table, or the Parquet data at ``bronze_path``. No gate applies.
     """
-    warehouse.attach(BRONZE_TABLE, bronze_path or warehouse.table(BRONZE_TABLE).location, BRONZE)
-    publish_staging_view(warehouse)
+    if bronze_path:
+        warehouse.attach(BRONZE_TABLE, bronze_path, BRONZE)
+    publish_staging_view(warehouse, attached=bool(bronze_path))
     warehouse.publish_view(SILVER_VIEW, cleaning_view_sql(warehouse.catalog_name(STAGING_VIEW)))
     return warehouse.published(SILVER_VIEW)
 
 
+def cleaned_once(warehouse: Warehouse) -> DataFrame:
+    """What the view of ``publish_views`` shows now, kept for the several readers of one build."""
+    parts = (spread(warehouse.published(name)).select(*BRONZE) for name in staged_tables(warehouse))
+    return spool(clean_orders(union_all(parts)))
+
+
 def build_gold(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Replace the three dimensions, side by side, and then the two facts, from silver ``lines``.
+    """Replace the five gold tables with those of silver ``lines``."""
+    build_models(lines, lambda name, rows: warehouse.store(f"gold.{name}", rows))
+
+
+def build_models(lines: DataFrame, store: Callable[[str, DataFrame], DataFrame]) -> None:
+    """``store`` the three dimensions, side by side, and then the two facts.
 
     Each fact reads the stored tables before it, so Spark plans its joins on their true sizes.
     """
-    jobs = (
-        partial(warehouse.store, f"gold.{name}", build(lines)) for name, build in DIMENSIONS.items()
-    )
-    stored = dict(zip(DIMENSIONS, run_together(warehouse.spark, jobs)))
+    jobs = (partial(store, name, build(lines)) for name, build in DIMENSIONS.items())
+    stored = dict(zip(DIMENSIONS, run_together(lines.sparkSession, jobs)))
     sales = facts.fact_sales(lines, stored["dim_customers"], stored["dim_products"])
-    stored_sales = warehouse.store("gold.fact_sales", sales)
-    warehouse.store("gold.fact_profitability", facts.fact_profitability(stored_sales))
+    store("fact_profitability", facts.fact_profitability(store("fact_sales", sales)))
 
 
 def gold_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -60,6 +72,11 @@ def gold_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def gold_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, columns and total profit of each stored gold table."""
+    return summarize(gold_tables(warehouse))
+
+
+def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, columns and total profit of gold tables that are given by name."""
     return union_all(
         table.agg(
             F.lit(name).alias("table_name"),
@@ -67,7 +84,7 @@ def gold_summary(warehouse: Warehouse) -> DataFrame:
             F.lit(len(table.columns)).cast("bigint").alias("column_count"),
             exact_sum(PROFIT_COLUMNS[name]).alias("total_profit"),
         )
-        for name, table in gold_tables(warehouse).items()
+        for name, table in tables.items()
     )
 
 

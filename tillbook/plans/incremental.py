@@ -1,210 +1,312 @@
-"""Silver and gold kept current from the change feed, without rebuilding them.
+"""Gold that follows the merges into silver by their differences, in the ``live`` layer.
 
-These tables live in the ``live`` layer, apart from those that the daily refresh replaces. Batches
-may come in any order and more than once. Tables that depend on the lines are written first and the
-lines last, so a batch that was cut short is completed by running it again.
+A row keeps sums and counts beside its finished figures, and a merge moves them by its signed lines.
+Distinct counts and first and last dates cannot be subtracted, so they rest on line counts: per
+order, recounted from the lines of the touched orders, and per date or customer, which are stored.
+No customer's or product's history is aggregated again.
 """
 
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import add_limbs, from_limbs, limbs, mean_of_limbs, total
 from tillbook.operators import facts
-from tillbook.operators.changes import VERSION_COLUMNS, version, winning_changes
-from tillbook.operators.dimensions import DIMENSIONS
-from tillbook.operators.joins import Lookup, join_lookups, join_null_safe, measured
+from tillbook.operators.dimensions import CUSTOMER_KEYS, DIMENSION_KEYS, GEOGRAPHY_KEYS
+from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import union_all
-from tillbook.schemas import CHANGES
+from tillbook.plans.lines import LineTable
 from tillbook.session import run_together
-from tillbook.sources.bucketed import BucketedTable
-from tillbook.sources.scratch import materialize
+from tillbook.sources.files import StateFile
+from tillbook.sources.scratch import spool
+from tillbook.sources.upsert_log import UpsertLog
 from tillbook.sources.warehouse import Warehouse
 
-LINES_TABLE = "live.order_lines"
-PROFITABILITY_TABLE = "live.fact_profitability"
+PROFITABILITY = "fact_profitability"
+KEYS = {**DIMENSION_KEYS, PROFITABILITY: facts.PROFITABILITY_KEYS}
 
-# The column by which the rows of a dimension are redone.
-MERGE_KEYS = {
-    "dim_customers": "customer_id",
-    "dim_products": "product_id",
-    "dim_geography": "postal_code",
+# The amounts that each model adds up, and their decimal places where those are not two.
+_COMMON = ("sales", "profit", "profit_margin_pct")
+_AMOUNTS = {
+    "dim_customers": _COMMON,
+    "dim_products": (*_COMMON, "discount"),
+    "dim_geography": _COMMON,
+    PROFITABILITY: (*_COMMON, "discount", "discounted_sales", "days_to_ship"),
 }
-
-_BOOKKEEPING = (*VERSION_COLUMNS, "is_live")
+_PLACES = {"discount": 4, "days_to_ship": 1}
+# The ids whose number of dimension rows decides how often a line counts in the facts.
+_DIMENSION_OF = {"customer_id": "dim_customers", "product_id": "dim_products"}
 
 
 @dataclass(frozen=True)
-class Merge:
-    """A merge that is worked out but not stored yet: ``rows`` will replace those with ``keys``."""
-
-    table: BucketedTable
-    rows: DataFrame
-    keys: DataFrame
-    buckets: Sequence[int]
-
-    def replaced(self) -> DataFrame:
-        """The stored rows that will go."""
-        return self._stored("left_semi")
-
-    def result(self) -> DataFrame:
-        """The whole table as it will be."""
-        return self.table.read_outside(self.buckets).unionByName(self._merged_buckets())
-
-    def commit(self) -> None:
-        self.table.replace_buckets(self._merged_buckets(), self.buckets)
+class Step:
+    """The move from merge ``done`` to merge ``target``; without ``done`` it starts from nothing."""
 
-    def _merged_buckets(self) -> DataFrame:
-        return self._stored("left_anti").unionByName(self.rows)
+    done: int | None
+    target: int
 
-    def _stored(self, how: str) -> DataFrame:
-        touched = Lookup(self.keys, [self.table.key], how, match_nulls=True)
-        return join_lookups(self.table.read(self.buckets), touched)
+    def stored(self, log: UpsertLog, keys: DataFrame) -> list[DataFrame]:
+        """The rows that ``log`` had for ``keys`` before the step, as a list to add to a union."""
+        return [] if self.done is None else [log.read(self.done, keys.distinct())]
 
 
-def live(versioned_lines: DataFrame) -> DataFrame:
-    """The rows of a ``LiveLines`` table that are lines, without the bookkeeping."""
-    return versioned_lines.where("is_live").drop(*_BOOKKEEPING)
+class Follower(ABC):
+    """Tables that are derived from a ``LineTable`` and catch up with it on demand.
 
-
-class LiveLines:
-    """Cleaned lines that changes are merged into.
-
-    A changed row records the version of its change, and a deleted line stays as a row that is not
-    live. That is how a late, older change is recognized and cannot revive or overwrite anything.
+    A step reads its tables as they were before it, so one that was cut short can simply run again.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = LINES_TABLE):
-        self.table = BucketedTable(warehouse, name, "row_id")
+    def __init__(self, lines: LineTable, name: str):
+        self.lines, self.warehouse = lines, lines.warehouse
+        self._progress = StateFile(self.warehouse.spark, self.warehouse.folder(f"state.{name}"))
+        self._logs = []
 
     def exists(self) -> bool:
-        """Whether ``create`` has run to its end."""
-        return self.table.exists()
-
-    def create(self, lines: DataFrame) -> None:
-        """Start from silver ``lines``, or from some of their columns that include ``row_id``."""
-        unchanged = {name: F.lit(None).cast(CHANGES[name]) for name in VERSION_COLUMNS}
-        self.table.create(lines.withColumns({**unchanged, "is_live": F.lit(True)}), lines.count())
-
-    def read(self) -> DataFrame:
-        return live(self.table.read())
-
-    def changed_rows(self) -> DataFrame:
-        """One row for each ``row_id`` that was ever changed, with its version and ``is_live``."""
-        return self.table.read().where("update_id IS NOT NULL")
-
-    def prepare(self, changes: DataFrame) -> Merge:
-        """Find the changes that are newer than what is stored, reading only their buckets."""
-        buckets = self.table.buckets_of(changes)
-        known = self.table.read(buckets).where("update_id IS NOT NULL")
-        known = known.select(F.col("row_id").alias("known_id"), version().alias("known_version"))
-        outdated = (F.col("row_id") == F.col("known_id")) & (version() <= F.col("known_version"))
-        newer = winning_changes(changes).join(known, outdated, "left_anti")
-        rows = materialize(newer.select(*self.table.columns))
-        return Merge(self.table, rows, measured(rows.select("row_id")), buckets)
+        """Whether the tables have been built at some time."""
+        return bool(self._progress.read())
 
     def merge(self, changes: DataFrame) -> None:
-        self.prepare(changes).commit()
-
-
-class LiveGold:
-    """Live lines with the gold tables that follow them.
-
-    ``dimensions`` names the dimensions to keep. The profitability fact needs those of customers and
-    products, since their numbers of rows per id decide how often a line counts.
+        """Merge a batch of changes into the lines, and follow it."""
+        self.lines.merge(changes)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Follow the merges since the last call, or start afresh after any other kind of write."""
+        (generation, merges), progress = self.lines.position(), self._progress.read()
+        if progress.get("generation") != generation:
+            run_together(self.warehouse.spark, (log.reset for log in self._logs))
+            self._move(self.lines.read().withColumn("sign", F.lit(1)), Step(None, merges))
+        elif progress["merges"] < merges:
+            moved = self.lines.logged(progress["merges"]).where("sign != 0")
+            self._move(moved, Step(progress["merges"], merges))
+        self._progress.update(generation=generation, merges=merges)
+        for log in self._logs:
+            log.compact_if_due()
+        self._publish()
+
+    def _log(self, name: str, keys: Sequence[str]) -> UpsertLog:
+        self._logs.append(UpsertLog(self.warehouse, f"live.{name}", keys))
+        return self._logs[-1]
+
+    @abstractmethod
+    def _move(self, moved: DataFrame, step: Step) -> None:
+        """Store the rows that change when lines are added or taken away, by their ``sign``."""
+
+    @abstractmethod
+    def _publish(self) -> None:
+        """Bring the catalog up to date."""
+
+
+class LiveGold(Follower):
+    """The dimensions and the profitability fact of silver, or those of them in ``models``.
+
+    The fact needs the dimensions of customers and products, since their numbers of rows per id
+    decide how often a line counts. Only when such a number changes are an id's old lines read.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        dimensions: Sequence[str] = tuple(MERGE_KEYS),
-        with_profitability: bool = True,
-    ):
-        self._spark = warehouse.spark
-        self.lines = LiveLines(warehouse)
-        self.dimensions = {
-            name: BucketedTable(warehouse, f"live.{name}", MERGE_KEYS[name]) for name in dimensions
-        }
-        self.profitability = warehouse.table(PROFITABILITY_TABLE) if with_profitability else None
-
-    def exists(self) -> bool:
-        """Whether ``create`` has run to its end."""
-        tables = [self.lines, *self.dimensions.values(), self.profitability]
-        return all(table.exists() for table in tables if table)
-
-    def create(self, lines: DataFrame) -> None:
-        """Store silver ``lines`` and build the gold tables from them."""
-        self.lines.create(lines)
-        stored = self.lines.read()
-        jobs = (partial(self._create_dimension, name, stored) for name in self.dimensions)
-        run_together(self._spark, jobs)
-        if self.profitability:
-            sales = facts.with_copies(stored, *self._joined_dimensions())
-            self.profitability.replace(facts.fact_profitability(sales))
-
-    def fact_sales(self) -> DataFrame:
-        """The sales fact, joined on read: one new order would alter all of its customer's rows."""
-        return facts.fact_sales(self.lines.read(), *self._joined_dimensions())
-
-    def merge(self, changes: DataFrame) -> None:
-        """Merge a batch of changes and redo only the gold rows that it affects.
-
-        Distinct counts and first and last dates cannot be undone by subtraction, so an affected row
-        is aggregated again from its own lines. Other lines are scanned, but not aggregated.
+    def __init__(self, warehouse: Warehouse, models: Sequence[str] = tuple(KEYS)):
+        super().__init__(LineTable(warehouse), "live_gold")
+        dimensions = [name for name in models if name in DIMENSION_KEYS]
+        self.tables = {name: self._log(name, KEYS[name]) for name in dimensions}
+        self._dates = self._log("customer_dates", [*CUSTOMER_KEYS, "order_date"])
+        self._buyers = self._log("place_customers", [*GEOGRAPHY_KEYS, "customer_id"])
+        self._copies = {}
+        if PROFITABILITY in models:
+            self.tables[PROFITABILITY] = self._log("profitability_groups", KEYS[PROFITABILITY])
+            self._copies = {key: self._log(f"{key}_rows", [key]) for key in _DIMENSION_OF}
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a gold table. ``fact_sales`` is joined on read."""
+        return self.warehouse.published(f"live.{name}")
+
+    def _move(self, moved: DataFrame, step: Step) -> None:
+        counts = (partial(self._count_copies, key, moved, step) for key in self._copies)
+        entries = self._entries(moved, run_together(self.warehouse.spark, counts), step)
+        updates = (partial(self._update, name, entries, moved, step) for name in self.tables)
+        run_together(self.warehouse.spark, updates)
+
+    def _count_copies(self, key: str, moved: DataFrame, step: Step) -> Lookup:
+        """Store the ids whose lines now count a different number of times, as ``new_<key>``."""
+        log = self.tables[_DIMENSION_OF[key]]
+        counts = [rows.select(*log.keys, "lines") for rows in step.stored(log, moved.select(key))]
+        counts.append(moved.select(*log.keys, "sign", F.lit(0).alias("lines")))
+        variants = union_all(counts).groupBy(*log.keys).agg(*_totals("lines", "sign"))
+        ids = variants.groupBy(key).agg(
+            F.expr("greatest(count_if(lines > 0), 1) AS before"),
+            F.expr("greatest(count_if(lines + sign > 0), 1) AS copies"),
+        )
+        changed = ids.where(f"{key} IS NOT NULL AND before != copies").drop("before")
+        return Lookup(self._copies[key].write(changed, step.target).toDF(key, f"new_{key}"), [key])
+
+    def _entries(self, moved: DataFrame, recounted: list[Lookup], step: Step) -> DataFrame:
+        """The lines that matter to a step, from at most one pass over silver.
+
+        ``sign`` is the change in their number, ``weight`` that in the facts, and ``present`` marks
+        the current lines of the touched orders.
         """
-        lines = self.lines.prepare(changes)
-        moved = materialize(live(lines.replaced().unionByName(lines.rows)))
-        after = live(lines.result())
-        jobs = (partial(self._prepare_dimension, name, moved, after) for name in self.dimensions)
-        dimensions = dict(zip(self.dimensions, run_together(self._spark, jobs)))
-        if self.profitability:
-            joined = [dimensions["dim_customers"], dimensions["dim_products"]]
-            self._update_profitability(moved, after, joined)
-        run_together(self._spark, (merge.commit for merge in dimensions.values()))
-        lines.commit()
-
-    def _joined_dimensions(self) -> tuple[DataFrame, DataFrame]:
-        return self.dimensions["dim_customers"].read(), self.dimensions["dim_products"].read()
-
-    def _create_dimension(self, name: str, lines: DataFrame) -> None:
-        table = self.dimensions[name]
-        key_count = lines.agg(F.approx_count_distinct(table.key)).first()[0]
-        table.create(DIMENSIONS[name](lines), key_count)
-
-    def _prepare_dimension(self, name: str, moved: DataFrame, after: DataFrame) -> Merge:
-        table = self.dimensions[name]
-        touched = measured(moved.select(table.key).distinct())
-        rows = materialize(DIMENSIONS[name](_lines_of(after, touched)))
-        return Merge(table, rows, touched, table.buckets_of(moved))
-
-    def _update_profitability(
-        self, moved: DataFrame, after: DataFrame, dimensions: Sequence[Merge]
-    ) -> None:
-        """Redo the groups that gain or lose a line, or hold one whose copies changed."""
-        keys = facts.PROFITABILITY_KEYS
-        recounted = [_lines_of(after, _ids_with_new_row_count(merge)) for merge in dimensions]
-        affected = union_all(lines.select(*keys) for lines in [moved, *recounted]).distinct()
-        affected = materialize(affected)
-
-        sales = facts.with_copies(_lines_of(after, affected), *(m.result() for m in dimensions))
-        redone = facts.profitability_groups(sales)
-        kept = join_null_safe(self.profitability.read(), affected, keys, "left_anti")
-        groups = kept.select(*redone.columns).unionByName(redone)
-        self.profitability.replace(facts.with_running_revenue(groups))
-
-
-def _lines_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """The lines that agree with some row of ``keys`` in all of its columns."""
-    return join_lookups(lines, Lookup(keys, keys.columns, "left_semi", match_nulls=True))
-
-
-def _ids_with_new_row_count(dimension: Merge) -> DataFrame:
-    key = dimension.table.key
-    rows = union_all(
-        side.select(key, F.lit(sign).alias("sign"))
-        for side, sign in ((dimension.rows, 1), (dimension.replaced(), -1))
-    )
-    gained = rows.where(F.isnotnull(key)).groupBy(key).agg(F.sum("sign").alias("gained"))
-    return gained.where("gained != 0").select(key)
+        if step.done is None:
+            counted = {"present": F.lit(1), "weight": self._times_counted("new")}
+            return join_lookups(moved, *recounted).withColumns(counted)
+
+        orders = Lookup(moved.selectExpr("order_id", "1 AS present").distinct(), ["order_id"])
+        marks = ["present", *(f"new_{key}" for key in self._copies)]
+        current = join_lookups(self.lines.read(), orders, *recounted).dropna("all", subset=marks)
+        entries = union_all([current.withColumn("sign", F.lit(0)), moved])
+        old = (
+            Lookup(log.read(step.done).toDF(key, f"old_{key}"), [key])
+            for key, log in self._copies.items()
+        )
+        before, after = self._times_counted("old"), self._times_counted("new", "old")
+        weight = F.when(F.col("sign") == 0, after - before).otherwise(F.col("sign") * before)
+        used = sorted({column for name in self.tables for column in KEYS[name] + _AMOUNTS[name]})
+        counted = ("order_id", "quantity", "is_loss_making", "sign", "present")
+        return spool(join_lookups(entries, *old).select(*used, *counted, weight.alias("weight")))
+
+    def _times_counted(self, *ages: str) -> Column:
+        """How often a line stands in the facts, by the first of ``ages`` that knows each id."""
+        rows = (F.coalesce(*(f"{age}_{key}" for age in ages), F.lit(1)) for key in self._copies)
+        return math.prod(rows, start=F.lit(1))
+
+    def _update(self, name: str, entries: DataFrame, moved: DataFrame, step: Step) -> None:
+        keys, log = KEYS[name], self.tables[name]
+        weight = F.col("weight" if name == PROFITABILITY else "sign")
+        sums = {f"{a}_limbs": limbs(a, _PLACES.get(a, 2), weight) for a in _AMOUNTS[name]}
+        counts = {f"{a}_rows": F.when(F.isnotnull(a), weight) for a in _AMOUNTS[name]}
+        counts |= {"lines": F.col("sign"), "losses": F.when(F.col("is_loss_making"), weight)}
+        if name == PROFITABILITY:
+            counts |= {"units": F.col("quantity") * weight}
+            counts |= {"units_rows": F.when(F.isnotnull("quantity"), weight)}
+        by_order = entries.groupBy(*keys, "order_id").agg(
+            *(add_limbs(parts).alias(column) for column, parts in sums.items()),
+            *(total(count).alias(column) for column, count in counts.items()),
+            _appeared(total("present"), total("sign")).alias("orders"),
+        )
+
+        state = [*keys, *sums, *counts, "orders"]
+        measures = [add_limbs(column).alias(column) for column in sums] + _totals(*counts, "orders")
+        parts = [by_order.select(*state)]
+        if name == "dim_customers":
+            parts.append(self._order_dates(entries, moved, step))
+            measures += [F.min("order_date").alias("first"), F.max("order_date").alias("last")]
+        elif name == "dim_geography":
+            parts.append(self._new_buyers(moved, step))
+            measures += _totals("customers")
+            state.append("customers")
+        parts += [rows.select(*state) for rows in step.stored(log, entries.select(*keys))]
+        groups = union_all(parts).groupBy(*keys).agg(*measures)
+        log.write(groups.withColumns(_figures(name)), step.target)
+
+        if name == PROFITABILITY:
+            sales = F.when(F.col("sales_rows") > 0, F.col("sales_limbs")).alias("sales_limbs")
+            groups = log.read().where("lines > 0").select(*keys, *_figures(name), sales)
+            self.warehouse.table(f"live.{name}").replace(facts.with_running_revenue(groups))
+
+    def _order_dates(self, entries: DataFrame, moved: DataFrame, step: Step) -> DataFrame:
+        """The days on which the touched customers have lines; the calendar bounds them."""
+        dates = _recount(self._dates, moved, step)
+        if step.done is not None:
+            dates = self._dates.read(keys=entries.select(*CUSTOMER_KEYS).distinct())
+        return dates.where("lines > 0").select(*self._dates.keys)
+
+    def _new_buyers(self, moved: DataFrame, step: Step) -> DataFrame:
+        """1 for each customer that a place gains, and -1 for each that it loses."""
+        buyers = _recount(self._buyers, moved.where("customer_id IS NOT NULL"), step)
+        gained = _appeared(F.col("lines"), F.col("sign")).alias("customers")
+        return buyers.select(*GEOGRAPHY_KEYS, gained)
+
+    def _publish(self) -> None:
+        for name in self.tables.keys() & DIMENSION_KEYS:
+            self.tables[name].publish([*KEYS[name], *_figures(name)], "lines > 0")
+        if PROFITABILITY in self.tables:
+            self.warehouse.publish_table(f"live.{PROFITABILITY}")
+            self.warehouse.publish_table(self.lines.name)
+            names = (self.lines.name, "live.dim_customers", "live.dim_products")
+            lines, customers, products = map(self.warehouse.catalog_name, names)
+            self.warehouse.publish_view(
+                "live.fact_sales",
+                f"""SELECT {", ".join(facts.SALES_COLUMNS)} FROM {lines}
+                LEFT JOIN (SELECT customer_id, total_orders customer_total_orders FROM {customers})
+                    USING (customer_id)
+                LEFT JOIN (SELECT product_id FROM {products}) USING (product_id)""",
+            )
+
+
+def follow_silver(warehouse: Warehouse) -> None:
+    """Bring the live gold tables up to date with silver, if the warehouse keeps any."""
+    if (live := LiveGold(warehouse)).exists():
+        live.catch_up()
+
+
+def _recount(log: UpsertLog, moved: DataFrame, step: Step) -> DataFrame:
+    """Store and return the ``lines`` of each touched key of ``log``, with ``sign``, the change."""
+    counts = [rows.drop("sign") for rows in step.stored(log, moved.select(*log.keys))]
+    counts.append(moved.select(*log.keys, "sign", F.col("sign").alias("lines")))
+    added = union_all(counts).groupBy(*log.keys).agg(*_totals("lines", "sign"))
+    return log.write(added, step.target)
+
+
+def _appeared(count: Column, change: Column) -> Column:
+    """1 if ``change`` took a count above zero, -1 if it took it to zero, and otherwise 0."""
+    return (count > 0).cast("int") - (count - change > 0).cast("int")
+
+
+def _totals(*columns: str) -> list[Column]:
+    return [total(column).alias(column) for column in columns]
+
+
+def _sum(amount: str) -> Column:
+    places = _PLACES.get(amount, 2)
+    return F.when(F.col(f"{amount}_rows") > 0, from_limbs(f"{amount}_limbs", places))
+
+
+def _mean(amount: str, round_to: int = 2) -> Column:
+    places = _PLACES.get(amount, 2)
+    return mean_of_limbs(f"{amount}_limbs", F.col(f"{amount}_rows"), places, round_to)
+
+
+def _figures(name: str) -> dict[str, Column]:
+    """The measures of a model, from its sums and counts."""
+    if name == "dim_customers":
+        return {
+            "total_orders": F.col("orders"),
+            "lifetime_sales": _sum("sales"),
+            "lifetime_profit": _sum("profit"),
+            "avg_profit_margin": _mean("profit_margin_pct"),
+            "loss_making_orders": F.col("losses"),
+            "first_order_date": F.col("first"),
+            "last_order_date": F.col("last"),
+            "customer_lifespan_days": F.datediff("last", "first").cast("bigint"),
+        }
+    if name == "dim_products":
+        return {
+            "times_ordered": F.col("orders"),
+            "avg_selling_price": _mean("sales"),
+            "avg_discount_given": _mean("discount"),
+            "avg_profit_margin": _mean("profit_margin_pct"),
+            "total_profit_generated": _sum("profit"),
+            "times_sold_at_loss": F.col("losses"),
+        }
+    if name == "dim_geography":
+        return {
+            "total_orders": F.col("orders"),
+            "unique_customers": F.col("customers"),
+            "total_sales": _sum("sales"),
+            "total_profit": _sum("profit"),
+            "avg_profit_margin": _mean("profit_margin_pct"),
+        }
+    return {
+        "total_orders": F.col("orders"),
+        "total_units_sold": F.when(F.col("units_rows") > 0, F.col("units")),
+        "total_revenue": _sum("sales"),
+        "total_discounted_revenue": _sum("discounted_sales"),
+        "total_profit": _sum("profit"),
+        "avg_profit_margin": _mean("profit_margin_pct"),
+        "total_discount_given": _sum("discount"),
+        "avg_days_to_ship": _mean("days_to_ship", round_to=1),
+        "loss_making_orders": F.col("losses"),
+    }

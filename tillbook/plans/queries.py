@@ -4,27 +4,29 @@ Each runs its job in a new temporary warehouse and returns what the job stored.
 """
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_orders
-from tillbook.operators.dimensions import CUSTOMER_KEYS, dim_geography
-from tillbook.operators.rows import split_by_range
+from tillbook.operators.dimensions import dim_geography
+from tillbook.operators.rows import split_by_range, union_all
 from tillbook.operators.sizes import spread
-from tillbook.plans import bronze, gold, silver
-from tillbook.plans.drill import rehearse_restart
-from tillbook.plans.incremental import LiveGold, LiveLines
+from tillbook.plans import bronze, gold, ledger, silver
+from tillbook.plans.drill import rehearse_restart, rehearse_rollback
+from tillbook.plans.erasure import PERSONAL_COLUMNS, erase_inactive_customers
+from tillbook.plans.incremental import LiveGold
+from tillbook.plans.lines import LineTable
 from tillbook.plans.refresh import run_refresh
 from tillbook.plans.star import build_star
 from tillbook.quality.gates import GateError, both_destinations
+from tillbook.schemas import BRONZE, quoted
 from tillbook.sources import extracts
-from tillbook.sources.warehouse import (
-    BRONZE_TABLE,
-    SILVER_BY_MONTH_TABLE,
-    SILVER_TABLE,
-    STAGING_VIEW,
-    Warehouse,
-)
+from tillbook.sources.scratch import spool
+from tillbook.sources.warehouse import BRONZE_TABLE, SILVER_TABLE, STAGING_VIEW, Warehouse
+
+ERASURE_CUTOFF = date(2023, 1, 1)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,17 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(BRONZE_TABLE).read_or_empty()
 
 
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze loaded with the columns that some exports add, which are shown as ``name=value``."""
+    warehouse = Warehouse.temporary(spark)
+    with suppress(GateError):
+        bronze.load_bronze(warehouse, extracts.export_folder(spark, data_dir), extra_columns=True)
+    stored = warehouse.table(BRONZE_TABLE).read_or_empty()
+    extra = sorted(set(stored.columns) - set(BRONZE))
+    pairs = (F.concat_ws("", F.lit(f"{name}="), F.col(quoted(name))) for name in extra)
+    return stored.select(*BRONZE, F.concat_ws("|", *pairs).alias("extras"))
+
+
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the CSV lines that cannot be read as records."""
     lines = extracts.export_lines(spark, data_dir)
@@ -69,9 +82,14 @@ def silver_typed_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that one silver load read, removed and loaded."""
-    loads = [(spread(extracts.raw_lines(spark, data_dir)), "sql")]
-    return silver.audit_loads(Warehouse.temporary(spark), loads)
+    """The rows that the bronze and the silver load read, removed and loaded, and their columns."""
+    return ledger.load_totals(_loaded_from_exports(spark, data_dir))
+
+
+def refresh_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export, the lines that the daily run skipped, rejected, removed and loaded."""
+    files = _loaded_from_exports(spark, data_dir).read(ledger.LEDGER_TABLE)
+    return files.withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
 def silver_reload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +132,16 @@ def table_materialization(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and total profit of the five gold tables, built from the views over bronze."""
     warehouse = Warehouse.temporary(spark)
-    gold.build_gold(warehouse, gold.publish_views(warehouse, extracts.raw_lines_path(data_dir)))
+    gold.publish_views(warehouse, extracts.raw_lines_path(data_dir))
+    gold.build_gold(warehouse, gold.cleaned_once(warehouse))
     return gold.gold_summary(warehouse)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 data tests, run on the views and on gold after it is built."""
     warehouse = Warehouse.temporary(spark)
-    lines = gold.publish_views(warehouse, extracts.raw_lines_path(data_dir))
+    gold.publish_views(warehouse, extracts.raw_lines_path(data_dir))
+    lines = gold.cleaned_once(warehouse)
     gold.build_gold(warehouse, lines)
     return gold.run_data_tests(warehouse, warehouse.published(STAGING_VIEW), lines)
 
@@ -133,34 +153,81 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, stored by month, after the restated months have replaced their folders."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.table(SILVER_BY_MONTH_TABLE).replace(extracts.whole_cleaned_lines(spark, data_dir))
-    silver.backfill_months(warehouse, extracts.restated_lines(spark, data_dir))
-    return warehouse.read(SILVER_BY_MONTH_TABLE).drop("loaded_at")
+    lines = _stored_silver(spark, data_dir)
+    silver.backfill_months(lines.warehouse, extracts.restated_lines(spark, data_dir))
+    return lines.read().drop("loaded_at")
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after the change feed has been merged into it in two batches."""
-    lines = LiveLines(Warehouse.temporary(spark))
-    lines.create(extracts.whole_cleaned_lines(spark, data_dir))
+    lines = _stored_silver(spark, data_dir)
     for batch in split_by_range(extracts.changes(spark, data_dir), "received_at", 2):
         lines.merge(batch)
     return lines.read().drop("loaded_at")
 
 
 def dim_customers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customer dimension after the customers touched by the feed have been redone."""
-    tables = LiveGold(Warehouse.temporary(spark), ["dim_customers"], with_profitability=False)
-    identity = ("row_id", "order_id", "order_date", *CUSTOMER_KEYS)
-    measures = ("sales", "profit", "profit_margin_pct", "is_loss_making")
-    tables.create(extracts.cleaned_lines(spark, data_dir).select(*identity, *measures))
-    tables.merge(extracts.changes(spark, data_dir))
-    return tables.dimensions["dim_customers"].read()
+    """The stored customer dimension after the feed has moved the customers that it touches."""
+    return _followed(spark, data_dir, "dim_customers")
 
 
 def profitability_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored profitability fact after the groups affected by the feed have been redone."""
-    tables = LiveGold(Warehouse.temporary(spark), ["dim_customers", "dim_products"])
-    tables.create(extracts.whole_cleaned_lines(spark, data_dir))
-    tables.merge(extracts.changes(spark, data_dir))
-    return tables.profitability.read()
+    """The stored profitability fact after the feed has moved the groups that it affects."""
+    return _followed(spark, data_dir, "dim_customers", "dim_products", "fact_profitability")
+
+
+def corrections_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact after a backfill and the change feed have gone through silver into gold."""
+    lines = _stored_silver(spark, data_dir)
+    warehouse = lines.warehouse
+    gold.build_gold(warehouse, lines.read())
+    silver.backfill_months(warehouse, extracts.restated_lines(spark, data_dir))
+    lines.merge(extracts.changes(spark, data_dir))
+    gold.build_gold(warehouse, lines.read())
+    gold.run_data_tests(warehouse, extracts.raw_lines(spark, data_dir), lines.read())
+    return warehouse.published("gold.fact_sales")
+
+
+def gold_release_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers of gold find after a release, a broken build, a new release and a rollback."""
+    lines = _stored_silver(spark, data_dir)
+    loaded = spool(lines.read())
+    silver.backfill_months(lines.warehouse, extracts.restated_lines(spark, data_dir))
+    return rehearse_rollback(lines.warehouse, loaded, lines.read())
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of bronze, silver and the sales fact after long-inactive buyers were erased."""
+    lines = _stored_silver(spark, data_dir)
+    warehouse = lines.warehouse
+    warehouse.store(BRONZE_TABLE, extracts.raw_lines(spark, data_dir))
+    gold.build_gold(warehouse, lines.read())
+    erase_inactive_customers(warehouse, ERASURE_CUTOFF)
+    tables = {
+        "stg_orders": BRONZE_TABLE,
+        "orders_cleaned": SILVER_TABLE,
+        "fact_sales": "gold.fact_sales",
+    }
+    shown = ("row_id", "order_id", *PERSONAL_COLUMNS, "state", "sales")
+    return union_all(
+        warehouse.read(table).select(F.lit(name).alias("table_name"), *shown)
+        for name, table in tables.items()
+    )
+
+
+def _stored_silver(spark: SparkSession, data_dir: str) -> LineTable:
+    lines = LineTable(Warehouse.temporary(spark))
+    lines.replace(extracts.whole_cleaned_lines(spark, data_dir))
+    return lines
+
+
+def _followed(spark: SparkSession, data_dir: str, *models: str) -> DataFrame:
+    live = LiveGold(_stored_silver(spark, data_dir).warehouse, models)
+    live.catch_up()
+    live.merge(extracts.changes(spark, data_dir))
+    return live.read(models[-1])
+
+
+def _loaded_from_exports(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, exports = Warehouse.temporary(spark), extracts.export_folder(spark, data_dir)
+    return run_refresh(warehouse, exports, retries=0, last_step="silver").warehouse

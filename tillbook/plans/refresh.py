@@ -17,6 +17,8 @@ from tillbook.functions.money import exact_sum
 from tillbook.operators.rows import union_all
 from tillbook.plans import gold
 from tillbook.plans.bronze import load_bronze
+from tillbook.plans.incremental import follow_silver
+from tillbook.plans.ledger import close_ledger
 from tillbook.plans.silver import load_silver
 from tillbook.quality.data_tests import DATA_TESTS, DataTest
 from tillbook.quality.gates import MINIMUM_ROWS, GateError
@@ -138,12 +140,14 @@ def run_refresh(
     retries: int = RETRIES,
     retry_wait: float = RETRY_WAIT_SECONDS,
     minimum_rows: int = MINIMUM_ROWS,
+    last_step: str = "test",
 ) -> Refresh:
-    """Run the four steps, or those that the run ``run_id`` has not finished yet.
+    """Run the steps up to ``last_step``, or those that the run ``run_id`` has not finished yet.
 
     A step that fails is retried after ``retry_wait`` seconds. If a gate still rejects the data,
     that table and all later ones stay as they were; any other lasting error is raised. Failing
-    tests are reported but do not fail their step.
+    tests are reported but do not fail their step. The skipped lines and the ledger of the files
+    are stored in any case, and live gold, if the warehouse keeps it, starts afresh.
     """
 
     def bronze() -> DataFrame:
@@ -152,10 +156,18 @@ def run_refresh(
     def silver() -> DataFrame:
         return warehouse.read(SILVER_TABLE)
 
+    def silver_step() -> None:
+        load_silver(warehouse, bronze(), "sql", minimum_rows)
+        close_ledger(warehouse)
+
+    def gold_step() -> None:
+        gold.build_gold(warehouse, silver())
+        follow_silver(warehouse)
+
     actions = {
-        "bronze": lambda: load_bronze(warehouse, export_folder, minimum_rows),
-        "silver": lambda: load_silver(warehouse, bronze(), "sql", minimum_rows),
-        "gold": lambda: gold.build_gold(warehouse, silver()),
+        "bronze": lambda: load_bronze(warehouse, export_folder, minimum_rows, with_ledger=True),
+        "silver": silver_step,
+        "gold": gold_step,
         "test": lambda: gold.run_data_tests(warehouse, bronze(), silver()),
     }
     run_id = run_id or uuid.uuid4().hex
@@ -165,7 +177,7 @@ def run_refresh(
     for step, action in actions.items():
         finished = journal.finished(step) or _run_step(journal, step, action, retries, retry_wait)
         statuses[step] = "ok" if finished else "failed"
-        if not finished:
+        if not finished or step == last_step:
             break
     return Refresh(warehouse, journal, statuses)
 

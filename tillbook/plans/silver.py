@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact_total
 from tillbook.operators.cleaning import clean_lines, clean_orders
+from tillbook.plans.lines import LineTable
 from tillbook.quality import gates
 from tillbook.schemas import SILVER
 from tillbook.session import run_together
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import small_table
-from tillbook.sources.warehouse import SILVER_BY_MONTH_TABLE, SILVER_TABLE, SILVER_VIEW, Warehouse
+from tillbook.sources.warehouse import SILVER_TABLE, Warehouse
 
 QUARANTINE_TABLE = "quarantine.order_lines"
 
@@ -55,10 +56,9 @@ def load_silver(
     bronze: DataFrame,
     profile: str = "sql",
     minimum_rows: int = gates.MINIMUM_ROWS,
-    table: str = SILVER_TABLE,
 ) -> SilverLoad:
     """Like ``attempt_load``, but a rejection raises a ``GateError``."""
-    load = attempt_load(warehouse, bronze, profile, minimum_rows, table)
+    load = attempt_load(warehouse, bronze, profile, minimum_rows)
     if load.failed_checks:
         raise gates.GateError("cleaned", load.failed_checks)
     return load
@@ -69,7 +69,6 @@ def attempt_load(
     bronze: DataFrame,
     profile: str = "sql",
     minimum_rows: int = gates.MINIMUM_ROWS,
-    table: str = SILVER_TABLE,
 ) -> SilverLoad:
     """Clean ``bronze`` and, only if it passes the cleaned gate, make it the silver table.
 
@@ -80,18 +79,15 @@ def attempt_load(
     gate = gates.validate_cleaned(lines, minimum_rows)
     rows_read, checks = run_together(warehouse.spark, [bronze.count, gate.collect])
     failed = tuple(check.check_name for check in checks if not check.passed)
-    rows_loaded = 0 if failed else store_silver(warehouse, lines, table).count()
+    rows_loaded = 0 if failed else store_silver(warehouse, lines).count()
     load = SilverLoad(rows_read, rows_read - checks[0].checked_rows, rows_loaded, failed)
-    log.log(logging.WARNING if failed else logging.INFO, "%s: %s", table, load)
+    log.log(logging.WARNING if failed else logging.INFO, "%s: %s", SILVER_TABLE, load)
     return load
 
 
-def store_silver(warehouse: Warehouse, lines: DataFrame, table: str = SILVER_TABLE) -> DataFrame:
+def store_silver(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the silver table, which takes exactly its 30 columns, and point the view at it."""
-    stored = warehouse.store(table, lines)
-    columns = ", ".join(SILVER)
-    warehouse.publish_view(SILVER_VIEW, f"SELECT {columns} FROM {warehouse.catalog_name(table)}")
-    return stored
+    return LineTable(warehouse).replace(lines)
 
 
 def audit_loads(
@@ -127,7 +123,7 @@ def load_with_quarantine(warehouse: Warehouse, bronze: DataFrame, profile: str =
 
 
 def backfill_months(warehouse: Warehouse, restated: DataFrame) -> Backfill:
-    """In the silver table kept by month, replace the months that ``restated`` covers.
+    """Replace the months of silver that ``restated`` covers.
 
     The folders of all other months are neither read nor written.
     """
@@ -135,7 +131,6 @@ def backfill_months(warehouse: Warehouse, restated: DataFrame) -> Backfill:
     usable = F.expr("order_id IS NOT NULL AND order_date IS NOT NULL")
     months = F.sort_array(F.collect_set(F.when(usable, F.col("order_year_month"))))
     backfill = Backfill(*lines.agg(months, F.count_if(usable), F.count_if(~usable)).first())
-    warehouse.table(SILVER_BY_MONTH_TABLE).replace_partitions(lines.where(usable))
-    warehouse.publish_table(SILVER_BY_MONTH_TABLE)
-    log.info("%s: %s", SILVER_BY_MONTH_TABLE, backfill)
+    LineTable(warehouse).replace_months(lines.where(usable))
+    log.info("%s: %s", SILVER_TABLE, backfill)
     return backfill

@@ -13,6 +13,14 @@ from tillbook.operators.rows import evaluate_once
 from tillbook.schemas import BRONZE
 from tillbook.sources.csv_inference import body_lines, headers
 
+# Why a ``line`` with ``field_count`` fields is no record under a header of ``width``.
+FAULT = """CASE
+    WHEN field_count = width OR line = '' THEN NULL
+    WHEN field_count < width THEN 'too_few_fields'
+    WHEN field_count > width THEN 'too_many_fields'
+    ELSE 'bad_quoting'
+END"""
+
 
 def header_drift(lines: DataFrame, expected: Iterable[str] = BRONZE) -> DataFrame:
     """Each header field as ``expected``, ``extra`` or ``repeated``, and each ``missing`` column."""
@@ -43,13 +51,5 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """
     count = F.expr(csv_fields.count_fields("line")).cast("bigint")
     body = evaluate_once(body_lines(lines, headers(lines)), "field_count", count)
-    reason = F.expr(
-        """CASE
-            WHEN field_count = width OR line = '' THEN NULL
-            WHEN field_count < width THEN 'too_few_fields'
-            WHEN field_count > width THEN 'too_many_fields'
-            ELSE 'bad_quoting'
-        END"""
-    )
-    malformed = body.withColumn("reason", reason).where("reason IS NOT NULL")
+    malformed = body.withColumn("reason", F.expr(FAULT)).where("reason IS NOT NULL")
     return malformed.selectExpr("file_id", "line_no", "reason", "field_count", "line AS line_text")

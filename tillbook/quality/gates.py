@@ -79,6 +79,15 @@ def validate_cleaned(lines: DataFrame, minimum_rows: int = MINIMUM_ROWS) -> Data
     return counts.select(as_rows(results))
 
 
+def judge_cleaned_files(lines: DataFrame, minimum_rows: int = MINIMUM_ROWS) -> DataFrame:
+    """The cleaned gate on each ``file_id`` alone. Lines without an order id are not counted."""
+    counted = F.col("order_id").isNotNull()
+    failed = {name: F.bool_or(counted & fails) for name, fails in row_failures().items()}
+    failed[ROW_COUNT_CHECK] = F.count_if(counted) <= minimum_rows
+    judged = lines.groupBy("file_id").agg(names_where(failed).alias("failed_checks"))
+    return judged.withColumn("accepted", F.col("failed_checks") == "")
+
+
 def route_lines(lines: DataFrame) -> DataFrame:
     """Judge cleaned lines one by one: add ``failed_checks`` and the ``destination`` it implies."""
     judged = lines.withColumn("failed_checks", names_where(row_failures()))

@@ -9,17 +9,26 @@ An *export* is one file, or a folder ``file_id=<id>`` of shards that each begin
 A *record* is a line after the header that is well quoted and has as many fields as the header.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_fields, numbers
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import count_up_to, evaluate_once
+from tillbook.operators.rows import count_up_to, evaluate_once, union_all
+from tillbook.operators.running import running_totals
 from tillbook.schemas import BRONZE, NUMBER_COLUMNS
 from tillbook.sources.scratch import materialize, spool
+from tillbook.sources.tables import small_table
 
 ENCODING = "ISO-8859-1"
+# Given to the text reader, so that it leaves carriage returns to be counted.
+LINE_FEED = "\n"
+MAX_COLUMNS = 1000
 
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_EMPTY, _BADLY_QUOTED = 0, -1
 _SHARD_PATH = r"^(.*/file_id=([^/]+))/[^/]+$"
 _NUMBER_READERS = {"bigint": numbers.read_integer, "double": numbers.read_double}
 
@@ -28,20 +37,73 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under ``folder``: ``file_id`` (the path), ``block`` and ``line``.
 
     ``block`` is the offset of the file split that holds the line. ``position`` orders the lines of
-    a split, but its values are valid only within one action.
+    a split, but its values are valid only within one action. A line's ``ending`` is LF or CR LF.
     """
-    return with_positions(decode_lines(spark.read.text(folder, recursiveFileLookup=True)))
+    text = spark.read.text(folder, lineSep=LINE_FEED, recursiveFileLookup=True)
+    return with_positions(decode_lines(text))
 
 
 def decode_lines(text_source: DataFrame) -> DataFrame:
     """Decode a batch or streaming text source, which passes bytes through as they are."""
+    raw = F.col("value").cast("binary")
+    returns = F.endswith(raw, F.lit(b"\r"))
+    content = F.when(returns, F.substring(raw, 1, F.length(raw) - 1)).otherwise(raw)
     return text_source.select(
         F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
+        F.decode(content, ENCODING).alias("line"),
+        F.when(returns, "\r\n").otherwise("\n").alias("ending"),
+        (F.octet_length("value") + 1).cast("bigint").alias("bytes"),
     )
 
 
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` (the path) of the files that have no line. Spark's readers pass them over."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    listed = small_table(spark, zip(files.inputFiles()), {"path": "string"})
+    path = F.col("_metadata.file_path").alias("path")
+    only_a_mark = files.where("length = 3").where(F.col("content") == F.lit(_BYTE_ORDER_MARK))
+    listed, filled, only_a_mark = (
+        paths.select(F.regexp_replace("path", "^file:/+", "file:/").alias("file_id"))
+        for paths in (listed, files.where("length > 0").select(path), only_a_mark.select(path))
+    )
+    return listed.subtract(filled).union(only_a_mark)
+
+
+def few_columns(columns: DataFrame) -> list[Row]:
+    """Collect one row for each column of a table to be, refusing more than ``MAX_COLUMNS``."""
+    found = columns.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers name over {MAX_COLUMNS} columns; do some files lack one?")
+    return found
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of ``read_lines`` that end inside quotes to those that follow.
+
+    A line ends inside quotes if an odd number of them has been seen in its file. That is a running
+    total, so a file is still read by many tasks. An unclosed quote swallows the rest of its file,
+    which is why exports are read line by line unless they are known to be well quoted.
+    """
+    order, quotes = ["block", "position"], F.expr("""length(line) - length(replace(line, '"'))""")
+    counted = running_totals(lines, order, {"quotes": quotes}, ["file_id"])
+    goes_on = F.col("running_quotes") % 2 == 1
+    begins = (F.col("running_quotes") - quotes) % 2 == 0
+    parts = counted.where(goes_on | ~begins)
+    text = F.concat("line", F.when(goes_on, F.col("ending")).otherwise("")).alias("text")
+    joined = (
+        running_totals(parts, order, {"records": begins.cast("int")}, ["file_id"])
+        .groupBy("file_id", "file_bytes", "running_records")
+        .agg(F.sort_array(F.collect_list(F.struct(*order, text))).alias("parts"), F.sum("bytes"))
+        .withColumn("line", F.array_join("parts.text", ""))
+        .withColumns({name: F.col("parts")[0][name] for name in order})
+        .withColumnRenamed("sum(bytes)", "bytes")
+    )
+    columns = lines.drop("ending").columns
+    return spool(counted.where(begins & ~goes_on).select(columns).union(joined.select(columns)))
+
+
 def with_positions(lines: DataFrame) -> DataFrame:
     """Add ``position`` to lines that are still in the order in which they were read."""
     return lines.withColumn("position", F.monotonically_increasing_id())
@@ -63,59 +125,87 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def summarize_files(lines: DataFrame) -> DataFrame:
-    """One row per file: ``record_count``, ``header``, ``header_repeats`` and the column ``names``.
+    """One row per file with its ``header``, that header's ``width`` and ``names``, and its counts.
+
+    Of the ``data_lines`` after the header, ``record_count`` are records, ``empty_lines`` are empty
+    and ``header_repeats`` equal the header.
 
     A task cannot know a file's header, so it counts lines by their number of fields and keeps the
     text of those that mention an order id. ``header`` is therefore null where it mentions none,
     and such a file is never loaded.
+
+    The text reader drops a UTF-8 byte order mark, which in Latin-1 is part of the first name. The
+    lines of such a file fall three bytes short of its size, and the mark is put back.
     """
+    width = F.when(F.col("line") == "", _EMPTY).otherwise(F.expr(csv_fields.count_fields("line")))
+    early = F.when(F.col("block") == 0, F.col("position"))
+    sizes = (F.sum("bytes").alias("bytes"), F.max("file_bytes").alias("file_bytes"))
     shapes = lines.groupBy(
         "file_id",
-        F.expr(csv_fields.count_fields("line")).alias("width"),
+        F.coalesce(width, F.lit(_BADLY_QUOTED)).alias("width"),
         F.when(F.col("line").rlike("(?i)order[ _-]id"), F.col("line")).alias("header"),
-    ).agg(
-        F.count("*").alias("copies"),
-        F.min(F.when(F.col("block") == 0, F.col("position"))).alias("position"),
-    )
+        F.col("line").startswith('"').alias("quoted"),
+    ).agg(F.count("*").alias("copies"), F.min(early).alias("position"), *sizes)
     widths = shapes.groupBy("file_id", "width").agg(
         F.sum("copies").alias("line_count"),
-        F.min_by(F.struct("header", "copies"), "position").alias("first"),
+        F.min_by(F.struct("header", "copies", "width", "quoted"), "position").alias("first"),
         F.min("position").alias("position"),
+        *sizes,
+    )
+    files = widths.groupBy("file_id").agg(
+        F.min_by("first", "position").alias("first"),
+        F.map_from_entries(F.collect_list(F.struct("width", "line_count"))).alias("by_width"),
+        (F.sum("line_count") - 1).alias("data_lines"),
+        # The last line may lack its line feed.
+        F.expr("(max(file_bytes) - sum(bytes) IN (2, 3)) IS TRUE AS marked"),
     )
-    records = F.when(F.col("width").isNotNull(), F.col("line_count") - 1).otherwise(0)
-    summary = F.struct(
-        records.alias("record_count"),
-        F.col("first.header").alias("header"),
-        (F.col("first.copies") - 1).alias("header_repeats"),
+    header_width = f"""CASE
+        WHEN marked AND first.quoted THEN NULL
+        WHEN marked AND first.width = {_EMPTY} THEN 1
+        WHEN first.width > 0 THEN first.width
+    END"""
+    header = f"if(marked, '{_BYTE_ORDER_MARK.decode(ENCODING)}', '') || first.header"
+    return files.withColumn("width", F.expr(header_width)).selectExpr(
+        "file_id",
+        "first.header",
+        "width",
+        f"{csv_fields.normalized(csv_fields.header_names(f'({header})'))} AS names",
+        "data_lines",
+        "zeroifnull(by_width[width] - int(first.width = width)) AS record_count",
+        f"zeroifnull(by_width[{_EMPTY}] - int(first.width = {_EMPTY})) AS empty_lines",
+        "first.copies - 1 AS header_repeats",
     )
-    files = widths.groupBy("file_id").agg(F.min_by(summary, "position").alias("summary"))
-    names = F.expr(csv_fields.normalized(csv_fields.header_names("summary.header")))
-    return files.select("file_id", "summary.*", names.alias("names"))
 
 
-def summarize_exports(lines: DataFrame) -> DataFrame:
+def summarize_exports(lines: DataFrame, empty: DataFrame) -> DataFrame:
     """One row per ``path`` in a folder, with the ``file_id`` and ``record_count`` of its export.
 
     The ``file_id`` is the id in the name of a folder of shards, or else the path of the one file.
+    ``own_records`` are those of the path alone. ``empty`` are the folder's ``empty_files``.
     """
-    files = summarize_files(lines).withColumnRenamed("file_id", "path")
+    files = union_all([summarize_files(lines), empty.withColumn("names", F.array())]).fillna(0)
+    files = files.withColumnsRenamed({"file_id": "path", "record_count": "own_records"})
     export, file_id = (F.regexp_replace("path", _SHARD_PATH, part) for part in ("$1", "$2"))
-    records = F.sum("record_count").over(Window.partitionBy(export))
+    records = F.sum("own_records").over(Window.partitionBy(export))
     return files.withColumns({"file_id": file_id, "record_count": records})
 
 
-def read_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+def read_records(lines: DataFrame, files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """``file_id`` and the bronze columns of the records in some rows of ``summarize_exports``.
 
     Columns are matched by normalized name, the first of two equal names winning. Absent columns,
-    missing values and unreadable numbers are null; all other text is kept as it is.
+    missing values and unreadable numbers are null; all other text is kept as it is. The values of
+    any ``extra`` columns come as the array ``extras``.
     """
+    places = (F.array_position("names", name).cast("int") - 1 for name in extra)
+    files = files.withColumn("extras", F.array(*places).cast("array<int>"))
     layouts = files.selectExpr(
         "path",
         "file_id",
         "header",
         "header_repeats",
-        "size(names) AS width",
+        "width",
+        "extras",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}" for name in BRONZE),
     )
     # The header is told by its text, so later lines with the same text are put back as records.
@@ -125,9 +215,10 @@ def read_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     later_lines = body.unionByName(repeats.withColumn("line", F.col("header")))
 
     split = evaluate_once(later_lines, "fields", F.expr(csv_fields.split_fields("line")))
-    picked = split.where("size(fields) = width").selectExpr(
-        "file_id", *(f"get(fields, {name}) AS {name}" for name in BRONZE)
-    )
+    fields = [f"get(fields, {name}) AS {name}" for name in BRONZE]
+    if extra:
+        fields.append(f"transform(extras, n -> {csv_fields.field_value('get(fields, n)')}) extras")
+    picked = split.where("size(fields) = width").selectExpr("file_id", *fields)
     values = picked.withColumns({name: F.expr(csv_fields.field_value(name)) for name in BRONZE})
     return values.withColumns(
         {name: F.expr(_NUMBER_READERS[BRONZE[name]](name)) for name in NUMBER_COLUMNS}

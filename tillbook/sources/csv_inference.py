@@ -4,13 +4,13 @@ These functions take numbered lines (``file_id``, ``line_no``, ``line``), as ``n
 for a folder and ``archived_lines`` for an archive. All files count, gated or not.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_fields, numbers
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import evaluate_once
-from tillbook.sources.csv_exports import number_lines, read_lines
+from tillbook.operators.rows import count_up_to, evaluate_once
+from tillbook.sources.csv_exports import few_columns, read_lines
 from tillbook.sources.scratch import spool
 
 # Each type can hold the values of those before it.
@@ -48,10 +48,9 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     """All records under ``folder`` in every column that some file has, typed by their values.
 
     This is for looking at unfamiliar exports. The bronze load declares its schema instead, which
-    saves a pass and keeps leading zeros.
+    saves a pass and keeps leading zeros. Over ``MAX_COLUMNS`` different names are an error.
     """
-    lines = number_lines(read_lines(spark, folder))
-    file_headers = spool(headers(lines))
+    lines, file_headers = _after_headers(read_lines(spark, folder))
     columns = _common_columns(_column_types(lines, file_headers))
 
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
@@ -62,10 +61,27 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _records(lines, file_headers.withColumn("places", places)).select(*values)
 
 
+def _after_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines after the headers, all numbered 2, and the ``headers``; no text is stored.
+
+    A header is the first line of its file's first split. It is then told by its text, so later
+    lines with the same text are put back.
+    """
+    place = F.row_number().over(Window.partitionBy("file_id").orderBy("position"))
+    firsts = lines.where("block = 0").withColumn("place", place).where("place = 1")
+    firsts = spool(firsts.select("file_id", "line"))
+    lines, same = lines.select("file_id", "line"), firsts.columns
+    copies = spool(join_lookups(lines, Lookup(firsts, same, "left_semi")).groupBy(same).count())
+    repeats = count_up_to(copies, F.col("count") - 1, "repeat").select(same)
+    body = join_lookups(lines, Lookup(firsts, same, "left_anti")).union(repeats)
+    numbered = firsts.withColumn("line_no", F.lit(1))
+    return body.withColumn("line_no", F.lit(2)), spool(headers(numbered))
+
+
 def _common_columns(column_types: DataFrame) -> dict[str, str]:
     """Each column name of any file, in header order, with the widest type that a file gives it."""
     widest = F.max_by("inferred_type", F.array_position(F.lit(list(TYPES)), F.col("inferred_type")))
-    found = column_types.groupBy("column_name").agg(F.min("field_no"), widest).collect()
+    found = few_columns(column_types.groupBy("column_name").agg(F.min("field_no"), widest))
     found.sort(key=lambda column: (column[1], column[0]))
     return {name: sql_type or "string" for name, _, sql_type in found}
 

@@ -19,6 +19,7 @@ def archived_lines(archive: DataFrame) -> DataFrame:
         F.lit(0).alias("block"),
         F.col("line_no").alias("position"),
         F.decode("line_bytes", ENCODING).alias("line"),
+        *(F.lit(None).cast("bigint").alias(size) for size in ("bytes", "file_bytes")),
     )
 
 

@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that they work on any file system Spark can read."""
 
+import json
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,22 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+class StateFile:
+    """A few values in ``folder``. Two files take turns, so a broken write loses nothing."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._copies = [Location(spark, f"{folder}/{turn}.json") for turn in (0, 1)]
+
+    def read(self) -> dict:
+        states = [{}]
+        for copy in filter(Location.exists, self._copies):
+            with suppress(json.JSONDecodeError):
+                states.append(json.loads(copy.read_text()))
+        return max(states, key=lambda state: state.get("serial", 0))
+
+    def update(self, **values: object) -> None:
+        state = self.read()
+        serial = state.get("serial", 0) + 1
+        self._copies[serial % 2].write_text(json.dumps({**state, **values, "serial": serial}))

@@ -1,6 +1,7 @@
 -- Every record of every file, with missing values as null.
 SELECT
     file_id,
+    line_no,
     names,
     list_transform(
         fields, lambda field: if(field IN ('', 'NA', 'N/A', 'NULL', 'null', 'None', 'NaN'), NULL, field)

@@ -16,6 +16,7 @@ from tillbook.sources.files import Location
 
 # An unpartitioned table is kept as this one partition, to get the staged overwrite too.
 _WHOLE_TABLE_COLUMN, _WHOLE_TABLE_VALUE = "table_version", "current"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaError(ValueError):
@@ -40,7 +41,7 @@ class Table:
         self.path = path
         self.partition_by = partition_by
         self._declared = columns
-        self._columns = columns
+        self.columns = columns
 
     @property
     def location(self) -> str:
@@ -60,29 +61,34 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write, since the files will have changed."""
-        if self._columns is None:
+        if self.columns is None:
             return self.spark.read.parquet(self.location)
         return self._scan(self.location)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows of a declared table; none if it was never written."""
-        return self.read() if self.exists() else small_table(self.spark, [], self._columns)
+        return self.read() if self.exists() else small_table(self.spark, [], self.columns)
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions, without listing the others; absent ones are empty."""
         folders = self._existing_folders(values)
-        return self._scan(*folders) if folders else small_table(self.spark, [], self._columns)
+        return self._scan(*folders) if folders else small_table(self.spark, [], self.columns)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. A partitioned table is cleared first, not staged."""
-        rows = self._conform(rows)
+        """Make ``rows`` the whole table."""
         if self.partition_by:
-            writer = self._clustered(rows).write.option("partitionOverwriteMode", "static")
-            writer.parquet(self.path, "overwrite", self.partition_by)
+            self.replace_partitions(rows, self.partitions())
         else:
-            marked = rows.withColumn(_WHOLE_TABLE_COLUMN, F.lit(_WHOLE_TABLE_VALUE))
+            marked = self._conform(rows).withColumn(_WHOLE_TABLE_COLUMN, F.lit(_WHOLE_TABLE_VALUE))
             self._swap_in(marked, _WHOLE_TABLE_COLUMN, [self.location])
 
+    def clear(self) -> None:
+        """Leave a declared, partitioned table without any rows or partitions."""
+        if self.partitions():
+            nothing = small_table(self.spark, [], self.columns)
+            writer = nothing.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, "overwrite", self.partition_by)
+
     def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and those in ``values`` even if not."""
         folders = self._existing_folders(values)
@@ -90,7 +96,7 @@ class Table:
 
     def write_partition(self, rows: DataFrame, value: object) -> None:
         """Make ``rows`` the partition ``value``, without a shuffle: a repeatable append."""
-        label = F.lit(value).cast(self._columns[self.partition_by])
+        label = F.lit(value).cast(self.columns[self.partition_by])
         rows = self._conform(rows.withColumn(self.partition_by, label))
         self._swap_in(rows, self.partition_by, [self._folder(value)])
 
@@ -113,22 +119,23 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._declared is None:
-            self._columns = dict(rows.dtypes)
+            self.columns = dict(rows.dtypes)
         elif sorted(rows.dtypes) != sorted(self._declared.items()):
             missing = sorted(self._declared.items() - set(rows.dtypes))
             surplus = sorted(set(rows.dtypes) - self._declared.items())
             raise SchemaError(f"Rows for {self.path} lack {missing} and should not have {surplus}")
-        return rows.selectExpr(*map(quoted, self._columns))
+        return rows.selectExpr(*map(quoted, self.columns))
 
     def _scan(self, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self._columns)).option("basePath", self.location)
-        return reader.parquet(*folders).selectExpr(*map(quoted, self._columns))
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.location)
+        return reader.parquet(*folders).selectExpr(*map(quoted, self.columns))
 
     def _existing_folders(self, values: Iterable[object]) -> list[str]:
-        return [path for path in map(self._folder, values) if Location(self.spark, path).exists()]
+        existing = set(map(self._folder, self.partitions()))
+        return [path for path in map(self._folder, values) if path in existing]
 
     def _folder(self, value: object) -> str:
-        return f"{self.path}/{self.partition_by}={value}"
+        return f"{self.path}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:

@@ -12,15 +12,17 @@ from tillbook.sources.files import Location
 from tillbook.sources.tables import Table
 
 BRONZE_TABLE = "bronze.staging_raw_data"
+INGESTED_TABLE = "bronze.ingested_lines"
 STAGING_VIEW = "bronze.stg_orders"
 SILVER_TABLE = "silver.order_lines"
-SILVER_BY_MONTH_TABLE = "silver.order_lines_by_month"
 SILVER_VIEW = "silver.orders_cleaned"
 
+MONTH = "order_year_month"
+
 _DECLARED = {
     BRONZE_TABLE: (BRONZE, None),
-    SILVER_TABLE: (SILVER, None),
-    SILVER_BY_MONTH_TABLE: (SILVER, "order_year_month"),
+    INGESTED_TABLE: ({"file_id": "string", **BRONZE, "batch_id": "bigint"}, "batch_id"),
+    SILVER_TABLE: (SILVER, MONTH),
 }
 
 
@@ -52,6 +54,10 @@ class Warehouse:
             self._tables[name] = Table(self.spark, self.folder(name), columns, partition_by)
         return self._tables[name]
 
+    def redeclare(self, name: str, columns: Columns) -> None:
+        """Give the table ``name`` other columns, for the reads and writes that follow."""
+        self.table(name, columns, self._tables.pop(name).partition_by)
+
     def folder(self, name: str) -> str:
         """Where the layer or table ``name`` is stored."""
         return f"{self.root}/{name.replace('.', '/', 1)}"

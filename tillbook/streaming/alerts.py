@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, exact_mean
-from tillbook.functions.periods import SECONDS_PER_DAY, period_number
+from tillbook.functions.periods import SECONDS_PER_DAY, period_number, utc_date
 from tillbook.operators.cleaning import STANDARD_SHIPPING_DAYS, clean_lines
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import as_rows
 from tillbook.quality.data_tests import margin_out_of_range
-from tillbook.sources.scratch import cached
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.feed import once_each
-from tillbook.streaming.job import SeededJob, StreamJob
+from tillbook.streaming.job import OnceEach, SeededJob, StreamJob
 
 # A margin this many points or more below the product's usual one raises an alert.
 MARGIN_SHORTFALL = 30
@@ -20,7 +18,7 @@ MARGIN_SHORTFALL = 30
 WAIT_SECONDS = STANDARD_SHIPPING_DAYS * SECONDS_PER_DAY
 
 
-class MarginAlerts(SeededJob):
+class MarginAlerts(OnceEach, SeededJob):
     """Appends an alert for each arriving line whose margin is out of range or far below the usual.
 
     A product's usual margin is the mean over its silver lines before the feed.
@@ -50,19 +48,19 @@ class MarginAlerts(SeededJob):
 
     def plan(self, source: DataFrame) -> DataFrame:
         arrived = source.where("change_type != 'delete' AND order_id IS NOT NULL")
-        lines = clean_lines(arrived, keep=["update_id"])
-        return once_each(lines.select("update_id", "row_id", "product_id", "profit_margin_pct"))
+        lines = clean_lines(arrived, keep=["update_id", "received_at"])
+        day = utc_date("received_at").alias("day")
+        return lines.select("update_id", "row_id", "product_id", "profit_margin_pct", day)
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def store_new(self, rows: DataFrame, batch_id: int) -> None:
         """The lookup happens here, since a join inside the stream cannot split a best seller."""
         shortfall = cents("usual_margin") - cents("profit_margin_pct")
         reason = F.when(margin_out_of_range("profit_margin_pct"), "out_of_range").when(
             shortfall >= MARGIN_SHORTFALL * 100, "below_usual"
         )
-        with cached(batch) as lines:
-            compared = join_lookups(lines, Lookup(self.usual_margins.read(), ["product_id"]))
-            alerts = compared.withColumn("reason", reason).where("reason IS NOT NULL")
-            self.alerts.write_partition(alerts, batch_id)
+        compared = join_lookups(rows, Lookup(self.usual_margins.read(), ["product_id"]))
+        alerts = compared.withColumn("reason", reason).where("reason IS NOT NULL")
+        self.alerts.write_partition(alerts, batch_id)
 
     def report(self) -> DataFrame:
         return self.alerts.read_or_empty().select(*self.COLUMNS)

@@ -1,9 +1,6 @@
 """The change feed as a stream."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.operators.rows import split_by_range
@@ -28,19 +25,6 @@ def read_feed(
     return reader.schema(ddl(CHANGES)).parquet(folder)
 
 
-def once_each(changes: DataFrame, keys: Sequence[str] = ("update_id",)) -> DataFrame:
-    """Keep the first row for each value of ``keys``; by default that drops redelivered changes.
-
-    The feed sets no limit on how late a change or its copy may come, so there is no watermark,
-    which would drop late ones. The state holds only the keys and lies on disk, in RocksDB.
-
-    Unlike a batch, a stream does not combine repeats before its shuffle. They are thinned to one
-    per input split first, so that a flood of copies is not all sent to one task.
-    """
-    salted = changes.withColumn("_split", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "_split"]).drop("_split").dropDuplicates(list(keys))
-
-
 def replay(changes: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     """Put recorded ``changes`` through ``job`` in the order of their arrival; return its report.
 

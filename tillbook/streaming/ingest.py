@@ -1,19 +1,27 @@
-"""Streams that land data: CSV exports into bronze, and changed lines into silver."""
+"""Streams that land data: CSV exports into bronze and on to gold, and changes into silver."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.operators.cleaning import clean_lines
-from tillbook.plans.incremental import LiveGold, LiveLines
+from tillbook.functions.periods import utc_date
+from tillbook.operators.changes import version
+from tillbook.operators.cleaning import clean_lines, drop_null_keys
+from tillbook.operators.joins import Lookup, join_lookups
+from tillbook.plans.bronze import publish_staging_view
+from tillbook.plans.gold import build_gold
+from tillbook.plans.incremental import LiveGold, follow_silver
+from tillbook.plans.lines import LineTable
 from tillbook.quality import gates
-from tillbook.schemas import BRONZE, SILVER
+from tillbook.schemas import SILVER
 from tillbook.session import run_together
 from tillbook.sources import csv_exports
-from tillbook.sources.scratch import cached
-from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.feed import file_stream, once_each
-from tillbook.streaming.job import SeededJob, StreamJob
+from tillbook.sources.scratch import spool
+from tillbook.sources.warehouse import INGESTED_TABLE, Warehouse
+from tillbook.streaming.feed import file_stream
+from tillbook.streaming.job import OnceEach, SeededJob, StreamJob
+
+_VERDICT_COLUMNS = {"file_id": "string", "accepted": "boolean", "failed_checks": "string"}
 
 
 def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,28 +29,32 @@ def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     A batch takes all new files, so that the shards of an export are gated together.
     """
-    return csv_exports.decode_lines(file_stream(spark).text(folder))
+    return csv_exports.decode_lines(file_stream(spark).text(folder, lineSep=csv_exports.LINE_FEED))
 
 
 class ExportIngest(StreamJob):
-    """Appends each export of ``watch_exports`` that passes the raw gate to bronze, once."""
+    """Appends each export that appears in ``folder`` and passes the raw gate to bronze, once."""
 
     name = "export_ingest"
 
-    _VERDICT_COLUMNS = {"file_id": "string", "accepted": "boolean", "failed_checks": "string"}
-
-    def __init__(self, warehouse: Warehouse, minimum_rows: int = gates.MINIMUM_ROWS):
+    def __init__(self, warehouse: Warehouse, folder: str, minimum_rows: int = gates.MINIMUM_ROWS):
         super().__init__(warehouse)
-        self._minimum_rows = minimum_rows
-        self.verdicts = self.batch_table("audit.ingested_files", self._VERDICT_COLUMNS)
-        self.bronze = self.batch_table("bronze.ingested_lines", {"file_id": "string", **BRONZE})
+        self._folder, self._minimum_rows = folder, minimum_rows
+        self.source = watch_exports(warehouse.spark, folder)
+        self.verdicts = self.batch_table("audit.ingested_files", _VERDICT_COLUMNS)
+        self.bronze = warehouse.table(INGESTED_TABLE)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        summaries = csv_exports.summarize_exports(csv_exports.with_positions(batch))
-        with cached(gates.judge_files(summaries, self._minimum_rows)) as files:
-            records = csv_exports.read_records(batch, files.where("accepted"))
-            self.bronze.write_partition(records, batch_id)
-            self.verdicts.write_partition(files.select(*self._VERDICT_COLUMNS).distinct(), batch_id)
+        empty = csv_exports.empty_files(self.warehouse.spark, self._folder)
+        summaries = csv_exports.summarize_exports(csv_exports.with_positions(batch), empty)
+        earlier = self.verdicts.read_or_empty().where(F.col("batch_id") < batch_id)
+        reported = F.expr("file_id = earlier_id AND record_count = 0")
+        new = summaries.join(earlier.selectExpr("file_id AS earlier_id"), reported, "left_anti")
+        files = spool(gates.judge_files(new, self._minimum_rows))
+        records = csv_exports.read_records(batch, files.where("accepted"))
+        self.bronze.write_partition(records, batch_id)
+        self.verdicts.write_partition(files.select(*_VERDICT_COLUMNS).distinct(), batch_id)
+        publish_staging_view(self.warehouse)
 
     def report(self) -> DataFrame:
         """One row per export seen, with the rows, orders and units that bronze holds from it."""
@@ -56,8 +68,46 @@ class ExportIngest(StreamJob):
         return exports.join(loaded, "file_id", "left").fillna(0)
 
 
-class LineCleaner(StreamJob):
-    """Cleans each inserted or updated line once and appends it to silver or to the quarantine."""
+class ExportsToGold(ExportIngest):
+    """Also appends each export that passes the cleaned gate to silver, and rebuilds gold.
+
+    A new order alters all earlier fact rows of its customer, so stored gold cannot be appended to.
+    Where that rebuild is too dear for every delivery, ``with_gold`` leaves it to a schedule.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        folder: str,
+        minimum_rows: int = gates.MINIMUM_ROWS,
+        with_gold: bool = True,
+    ):
+        super().__init__(warehouse, folder, minimum_rows)
+        self._with_gold = with_gold
+        self.silver = LineTable(warehouse)
+        self.cleaned_verdicts = self.batch_table("audit.cleaned_files", _VERDICT_COLUMNS)
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().store_batch(batch, batch_id)
+        lines = clean_lines(self.bronze.read_partitions([batch_id]), keep=["file_id"])
+        verdicts = gates.judge_cleaned_files(lines, self._minimum_rows)
+        self.cleaned_verdicts.write_partition(verdicts, batch_id)
+        passed = self.cleaned_verdicts.read_partitions([batch_id]).where("accepted")
+        if passed.isEmpty() and self.warehouse.table("gold.fact_profitability").exists():
+            return
+        sound = join_lookups(drop_null_keys(lines), Lookup(passed, ["file_id"], "left_semi"))
+        self.silver.append_once(sound.select(*SILVER), f"{self.name} {batch_id}")
+        if self._with_gold:
+            build_gold(self.warehouse, self.silver.read())
+            follow_silver(self.warehouse)
+
+
+class LineCleaner(OnceEach):
+    """Cleans each inserted or updated line once and appends it to one of two journals.
+
+    ``silver.arrived_lines`` keeps every sound version of a line. It is a history, and unlike the
+    silver table of record, which ``SilverUpsert`` keeps current, it feeds no model.
+    """
 
     name = "line_cleaner"
 
@@ -70,18 +120,17 @@ class LineCleaner(StreamJob):
         )
 
     def plan(self, source: DataFrame) -> DataFrame:
-        arrived = once_each(source.where("change_type != 'delete'"))
-        return gates.route_lines(clean_lines(arrived, keep=["update_id"])).drop("destination")
-
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as lines:
-            sound = lines.where("failed_checks = ''").drop("failed_checks")
-            faulty = lines.where("failed_checks != ''")
-            jobs = [
-                lambda: self.silver.write_partition(sound, batch_id),
-                lambda: self.quarantine.write_partition(faulty, batch_id),
-            ]
-            run_together(self.warehouse.spark, jobs)
+        arrived = source.where("change_type != 'delete'").withColumn("day", utc_date("received_at"))
+        lines = clean_lines(arrived, keep=["update_id", "day"])
+        return gates.route_lines(lines).drop("destination")
+
+    def store_new(self, rows: DataFrame, batch_id: int) -> None:
+        sound = rows.where("failed_checks = ''").drop("failed_checks")
+        jobs = [
+            lambda: self.silver.write_partition(sound, batch_id),
+            lambda: self.quarantine.write_partition(rows.where("failed_checks != ''"), batch_id),
+        ]
+        run_together(self.warehouse.spark, jobs)
 
     def report(self) -> DataFrame:
         """The lines of both tables, with their ``destination`` and ``failed_checks``."""
@@ -89,27 +138,29 @@ class LineCleaner(StreamJob):
 
 
 class SilverUpsert(SeededJob):
-    """Merges each batch of the feed into live silver and, ``with_gold``, into live gold too.
+    """Merges each batch of the feed into silver and, ``with_gold``, lets live gold follow.
 
-    The versions in the table decide what is new, so the stream itself keeps no state.
+    The versions in silver's log decide what is new, so the stream itself keeps no state.
     """
 
     name = "silver_upsert"
 
     def __init__(self, warehouse: Warehouse, with_gold: bool = True):
         super().__init__(warehouse)
-        self._target = LiveGold(warehouse) if with_gold else LiveLines(warehouse)
+        self.lines = LineTable(warehouse)
+        self._target = LiveGold(warehouse) if with_gold else self.lines
 
     def seed(self, lines: DataFrame) -> None:
-        if not self._target.exists():
-            self._target.create(lines)
+        if not self.lines.table.exists():
+            self.lines.replace(lines)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._target.merge(batch)
 
     def report(self) -> DataFrame:
         """Each ``row_id`` of the feed with its winning change and, if it is live, its line."""
+        applied = self.lines.logged().where("sign >= 0")
+        winners = applied.groupBy("row_id").agg(F.max(version()).alias("winner"))
         shown = ("order_id", "order_date", "ship_date", "quantity", "sales", "profit")
-        if_live = (F.when(F.col("is_live"), F.col(name)).alias(name) for name in shown)
-        changed = LiveLines(self.warehouse).changed_rows()
-        return changed.select("row_id", "update_id", "changed_at", "is_live", *if_live)
+        change = ("row_id", "winner.update_id", "winner.changed_at", "order_id IS NOT NULL is_live")
+        return winners.join(self.lines.read(), "row_id", "left").selectExpr(*change, *shown)

@@ -3,18 +3,17 @@
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.joins import join_null_safe
 from tillbook.schemas import Columns
-from tillbook.session import configured, shuffle_partitions
-from tillbook.sources.scratch import short_lived
+from tillbook.session import run_together
+from tillbook.sources.scratch import short_lived, spool
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class StreamJob(ABC):
     """A stream that keeps tables of a warehouse current.
@@ -49,10 +48,7 @@ class StreamJob(ABC):
             .foreachBatch(self._store_and_tidy_up)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        spark = self.warehouse.spark
-        # A starting query takes its own copy of the session's settings.
-        with configured(spark, _state_settings(spark)):
-            return writer.start(checkpointLocation=self.checkpoint_folder)
+        return writer.start(checkpointLocation=self.checkpoint_folder)
 
     @property
     def checkpoint_folder(self) -> str:
@@ -76,13 +72,31 @@ class SeededJob(StreamJob):
         """Store the starting tables from silver ``lines``, unless an earlier run has."""
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {
-        _STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        # Every batch commits each state partition, and one machine will never get more cores.
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    return settings
+class OnceEach(StreamJob):
+    """A stream that acts on each value of its ``keys`` once, however late a copy comes.
+
+    The feed sets no limit on lateness, so there can be no watermark, and a state store would grow
+    for ever. The keys are kept in a table instead, by the ``day`` that the plan gives each row.
+    Copies are equal in all columns and so have the same day: a batch reads only its own days.
+    """
+
+    keys: ClassVar[Columns] = {"update_id": "bigint"}
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        columns = {**self.keys, "batch_id": "bigint", "day": "date"}
+        self.seen = warehouse.table(f"state.{self.name}_seen", columns, "day")
+
+    @abstractmethod
+    def store_new(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the rows of a batch that no earlier batch had."""
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        days = batch.agg(F.collect_set("day")).first()[0]
+        earlier = self.seen.read_partitions(days).where(F.col("batch_id") < batch_id)
+        keys = list(self.keys)
+        different = batch.dropDuplicates(keys)
+        new = spool(join_null_safe(different, earlier.select(keys), keys, "left_anti"))
+        noted = new.select(*keys, F.lit(batch_id).cast("bigint").alias("batch_id"), "day")
+        jobs = [lambda: self.store_new(new.drop("day"), batch_id), lambda: self.seen.append(noted)]
+        run_together(self.warehouse.spark, jobs)

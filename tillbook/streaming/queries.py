@@ -7,14 +7,16 @@ restart between deliveries, and returns what the job stored.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.facts import fact_profitability
 from tillbook.operators.rows import split_by_range
+from tillbook.plans.lines import LineTable
 from tillbook.sources import extracts
 from tillbook.sources.export_archive import restore_exports
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.alerts import MarginAlerts, UnshippedLines
 from tillbook.streaming.feed import replay
-from tillbook.streaming.ingest import ExportIngest, LineCleaner, SilverUpsert, watch_exports
+from tillbook.streaming.ingest import ExportIngest, ExportsToGold, LineCleaner, SilverUpsert
 from tillbook.streaming.totals import CustomerTotals, HourlyRevenue, QualityMonitor
 
 EXPORT_DELIVERIES = 3
@@ -22,14 +24,17 @@ EXPORT_DELIVERIES = 3
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV export as it was found in a watched folder, and what bronze took from it."""
-    job = ExportIngest(Warehouse.temporary(spark))
-    archive, watched = extracts.export_archive(spark, data_dir), new_folder(spark)
-    for delivery in split_by_range(archive, "file_id", EXPORT_DELIVERIES):
-        restore_exports(delivery, watched)
-        job.start(watch_exports(spark, watched)).awaitTermination()
+    job = _watched(spark, data_dir, ExportIngest)
     return job.report().withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
+def stream_exports_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profitability fact after the watched exports have passed both gates into gold."""
+    warehouse = _watched(spark, data_dir, ExportsToGold).warehouse
+    stored = warehouse.table("gold.fact_profitability")
+    return stored.read() if stored.exists() else fact_profitability(LineTable(warehouse).read())
+
+
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving line once, cleaned and routed to silver or to the quarantine."""
     routed = replay(extracts.changes(spark, data_dir), LineCleaner(Warehouse.temporary(spark)))
@@ -73,3 +78,12 @@ def stream_margin_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unshipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new lines that were neither shipped nor cancelled within five days."""
     return replay(extracts.changes(spark, data_dir), UnshippedLines(Warehouse.temporary(spark)))
+
+
+def _watched(spark: SparkSession, data_dir: str, kind: type[ExportIngest]) -> ExportIngest:
+    archive, watched = extracts.export_archive(spark, data_dir), new_folder(spark)
+    job = kind(Warehouse.temporary(spark), watched)
+    for delivery in split_by_range(archive, "file_id", EXPORT_DELIVERIES):
+        restore_exports(delivery, watched)
+        job.start(job.source).awaitTermination()
+    return job

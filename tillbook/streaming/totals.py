@@ -1,30 +1,28 @@
 """Streams that keep totals current: by the hour, by the sliding day and by the customer."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import exact_total, total
+from tillbook.functions.money import add_limbs, exact_total, from_limbs, limbs, total
+from tillbook.functions.periods import utc_date
 from tillbook.operators.cleaning import clean_lines
 from tillbook.operators.rows import as_rows, union_all
-from tillbook.plans.incremental import LiveLines, live
+from tillbook.plans.incremental import Follower, Step
+from tillbook.plans.lines import LineTable
 from tillbook.quality.gates import ROW_CHECKS, row_failures
-from tillbook.sources.bucketed import BucketedTable
-from tillbook.sources.scratch import cached
+from tillbook.schemas import SILVER
 from tillbook.sources.tables import Table
-from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.feed import once_each
-from tillbook.streaming.job import SeededJob, StreamJob
+from tillbook.sources.warehouse import MONTH, Warehouse
+from tillbook.streaming.job import OnceEach, SeededJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
-class HourlyRevenue(StreamJob):
+class HourlyRevenue(OnceEach):
     """Totals of newly entered lines per region and UTC hour of entry, however late they arrive."""
 
     name = "hourly_revenue"
-    output_mode = "update"
+    keys = dict(window_start="timestamp", region="string", order_id="string", update_id="bigint")
 
     COLUMNS = {
         "window_start": "timestamp",
@@ -34,6 +32,7 @@ class HourlyRevenue(StreamJob):
         "revenue": "double",
         "profit": "double",
         "late_lines": "bigint",
+        "batch_id": "bigint",
     }
 
     def __init__(self, warehouse: Warehouse):
@@ -41,7 +40,7 @@ class HourlyRevenue(StreamJob):
         self.table = warehouse.table("live.hourly_revenue", self.COLUMNS)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        """A stream cannot count distinct orders, so each line is counted under two identities.
+        """Distinct orders cannot be added up, so each line is counted under two identities.
 
         One is its change and carries the amounts; the other is its order within the hour and
         region. Repeats of either are dropped in one go, by keys fine enough that a busy hour is
@@ -50,39 +49,37 @@ class HourlyRevenue(StreamJob):
         entered = source.where("change_type = 'insert' AND order_id IS NOT NULL")
         lines = clean_lines(entered, keep=["update_id", "changed_at", "received_at"])
         lines = lines.withColumn("is_late", F.expr(f"received_at > changed_at + {LATE_AFTER}"))
-        of_change = ("update_id", "sales", "profit", "is_late")
+        of_change = {name: F.col(name) for name in ("update_id", "sales", "profit", "is_late")}
         identities = (
-            {"order_id": None, **{name: F.col(name) for name in of_change}},
-            {"order_id": F.col("order_id"), **dict.fromkeys(of_change)},
-        )
-        hour = F.window("changed_at", "1 hour")["start"]
-        counted = lines.withColumn("window_start", hour).select(
-            "window_start", "region", as_rows(identities)
+            {"day": utc_date("received_at"), "order_id": None, **of_change},
+            {"day": utc_date("changed_at"), "order_id": lines.order_id, **dict.fromkeys(of_change)},
         )
-        return (
-            once_each(counted, ["window_start", "region", "order_id", "update_id"])
-            .groupBy("window_start", "region")
-            .agg(
-                F.count("update_id").alias("line_count"),
-                F.count("order_id").alias("order_count"),
-                exact_total("sales").alias("revenue"),
-                exact_total("profit").alias("profit"),
-                F.count_if("is_late").alias("late_lines"),
-            )
+        hours = lines.withColumn("window_start", F.window("changed_at", "1 hour")["start"])
+        return hours.select("window_start", "region", as_rows(identities))
+
+    def store_new(self, rows: DataFrame, batch_id: int) -> None:
+        counted = rows.selectExpr(
+            "window_start",
+            "region",
+            "int(update_id IS NOT NULL) AS line_count",
+            "int(order_id IS NOT NULL) AS order_count",
+            "sales AS revenue",
+            "profit",
+            "int(is_late) AS late_lines",
         )
-
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _upsert_windows(self.table, batch, ["window_start", "region"])
+        hours = _with_stored(self.table, counted, batch_id).groupBy("window_start", "region")
+        counts = (total(name).alias(name) for name in ("line_count", "order_count", "late_lines"))
+        amounts = (exact_total(name).alias(name) for name in ("revenue", "profit"))
+        self.table.replace(hours.agg(*counts, *amounts, F.max("batch_id").alias("batch_id")))
 
     def report(self) -> DataFrame:
-        return self.table.read_or_empty()
+        return self.table.read_or_empty().drop("batch_id")
 
 
-class QualityMonitor(StreamJob):
+class QualityMonitor(OnceEach):
     """The share of arriving lines that fail each row check, over 24 hours that slide by six."""
 
     name = "quality_monitor"
-    output_mode = "update"
 
     COLUMNS = {
         "window_start": "timestamp",
@@ -90,6 +87,7 @@ class QualityMonitor(StreamJob):
         "line_count": "bigint",
         "failing_lines": "bigint",
         "failing_share": "double",
+        "batch_id": "bigint",
     }
 
     def __init__(self, warehouse: Warehouse):
@@ -99,96 +97,81 @@ class QualityMonitor(StreamJob):
     def plan(self, source: DataFrame) -> DataFrame:
         keep = ["update_id", "received_at"]
         lines = clean_lines(source.where("change_type != 'delete'"), keep=keep)
-        judged = lines.select(*keep, *(fails.alias(name) for name, fails in row_failures().items()))
-        return (
-            once_each(judged)
-            .groupBy(F.window("received_at", "24 hours", "6 hours"))
-            .agg(F.count("*").alias("line_count"), *(F.count_if(c).alias(c) for c in ROW_CHECKS))
-        )
+        failures = (fails.alias(name) for name, fails in row_failures().items())
+        return lines.select(*keep, *failures, utc_date("received_at").alias("day"))
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        window = ["window_start", "line_count"]
+    def store_new(self, rows: DataFrame, batch_id: int) -> None:
         checks = (
-            batch.withColumn("window_start", F.col("window.start"))
-            .unpivot(window, list(ROW_CHECKS), "check_name", "failing_lines")
-            .withColumn("failing_share", F.col("failing_lines") / F.col("line_count"))
+            rows.groupBy(F.window("received_at", "24 hours", "6 hours"))
+            .agg(F.count("*").alias("line_count"), *(F.count_if(c).alias(c) for c in ROW_CHECKS))
+            .withColumn("window_start", F.col("window.start"))
+            .unpivot(["window_start", "line_count"], [*ROW_CHECKS], "check_name", "failing_lines")
         )
-        _upsert_windows(self.table, checks, ["window_start", "check_name"])
+        windows = _with_stored(self.table, checks, batch_id).groupBy("window_start", "check_name")
+        counts = (F.sum(name).alias(name) for name in ("line_count", "failing_lines"))
+        share = (F.sum("failing_lines") / F.sum("line_count")).alias("failing_share")
+        self.table.replace(windows.agg(*counts, share, F.max("batch_id").alias("batch_id")))
 
     def report(self) -> DataFrame:
-        return self.table.read_or_empty()
+        return self.table.read_or_empty().drop("batch_id")
+
+
+def _with_stored(table: Table, additions: DataFrame, batch_id: int) -> DataFrame:
+    """The stored totals, and the ``additions`` of a batch unless the totals already hold it.
+
+    The table grows with the calendar and not with the feed, which makes rewriting it cheap.
+    """
+    stored = table.read_or_empty()
+    applied = stored.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).scalar()
+    numbered = additions.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    return union_all([stored, numbered.where(applied < batch_id)])
 
 
-class CustomerTotals(SeededJob):
+class CustomerTotals(SeededJob, Follower):
     """Lifetime totals per customer, kept current as lines are added, corrected, moved and deleted.
 
-    A narrow ledger of lines tells what a change replaces. Totals move by the difference, so a batch
-    never reads a customer's other lines. Each total notes the last batch applied to it, and a batch
-    that is repeated after a stop passes over the totals that it has already moved.
+    The job has a narrow ledger of lines to itself, so it can run beside the writer of silver. The
+    ledger tells what a change replaces, and totals move by the difference: a batch reads no other
+    line of a customer and writes only the totals that it changes.
     """
 
     name = "customer_totals"
 
-    _LEDGER_COLUMNS = ("row_id", "customer_id", "sales", "profit", "is_loss_making")
-    _BEFORE_ANY_BATCH = -1
+    _LEDGER = ("row_id", MONTH, "customer_id", "sales", "profit", "is_loss_making")
+    _SHOWN = ("customer_id", "line_count", "loss_lines", "lifetime_sales", "lifetime_profit")
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.ledger = LiveLines(warehouse, "live.customer_ledger")
-        self.totals = BucketedTable(warehouse, "live.customer_totals", "customer_id")
+        columns = {name: SILVER[name] for name in self._LEDGER}
+        Follower.__init__(self, LineTable(warehouse, "live.customer_ledger", columns), self.name)
+        self.totals = self._log("customer_totals", ["customer_id"])
 
     def seed(self, lines: DataFrame) -> None:
-        if self.totals.exists():
-            return
-        self.ledger.create(lines.select(*self._LEDGER_COLUMNS))
-        stored = self.ledger.read()
-        customers = stored.agg(F.approx_count_distinct("customer_id")).first()[0]
-        self.totals.create(_add_up(_entries(stored, 1, self._BEFORE_ANY_BATCH)), customers)
+        if not self.exists():
+            self.lines.replace(lines.select(*self._LEDGER))
+            self.catch_up()
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        merge = self.ledger.prepare(batch)
-        sides = ((merge.rows, 1), (merge.replaced(), -1))
-        entries = union_all(_entries(live(lines), sign, batch_id) for lines, sign in sides)
-        with cached(_add_up(entries)) as differences:
-            buckets = self.totals.buckets_of(differences)
-            stored = self.totals.read(buckets)
-            moved = stored.where(F.col("batch_id") >= batch_id)
-            due = differences.join(moved, "customer_id", "left_anti")
-            self.totals.replace_buckets(_add_up(stored.unionByName(due)), buckets)
-        merge.commit()
+        self.merge(batch)
 
     def report(self) -> DataFrame:
         """The totals of the customers that have lines."""
-        return self.totals.read().where("line_count > 0").drop("batch_id")
-
-
-def _entries(lines: DataFrame, sign: int, batch_id: int) -> DataFrame:
-    """What each line adds to its customer's totals, or with a ``sign`` of -1 takes from them."""
-    return lines.where("customer_id IS NOT NULL").select(
-        "customer_id",
-        F.lit(sign).alias("line_count"),
-        (F.col("is_loss_making").cast("int") * sign).alias("loss_lines"),
-        (F.col("sales") * sign).alias("lifetime_sales"),
-        (F.col("profit") * sign).alias("lifetime_profit"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-    )
-
-
-def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("customer_id").agg(
-        *(total(name).alias(name) for name in ("line_count", "loss_lines")),
-        *(exact_total(name).alias(name) for name in ("lifetime_sales", "lifetime_profit")),
-        F.max("batch_id").alias("batch_id"),
-    )
-
-
-def _upsert_windows(table: Table, updated: DataFrame, keys: Sequence[str]) -> None:
-    """Put updated windows in place of the stored ones.
+        return self.totals.read().where("line_count > 0").select(*self._SHOWN)
+
+    def _move(self, moved: DataFrame, step: Step) -> None:
+        sign, amounts = F.col("sign"), ("sales", "profit")
+        entries = moved.where("customer_id IS NOT NULL").select(
+            "customer_id",
+            sign.alias("line_count"),
+            F.when(F.col("is_loss_making"), sign).alias("loss_lines"),
+            *(limbs(name, weight=sign).alias(name) for name in amounts),
+        )
+        stored = step.stored(self.totals, entries.select("customer_id"))
+        customers = union_all([entries, *stored]).groupBy("customer_id").agg(
+            *(total(name).alias(name) for name in ("line_count", "loss_lines")),
+            *(add_limbs(name).alias(name) for name in amounts),
+        )
+        lifetime = {f"lifetime_{name}": F.zeroifnull(from_limbs(name)) for name in amounts}
+        self.totals.write(customers.withColumns(lifetime), step.target)
 
-    Rows carry whole totals, so storing them twice does no harm. The table grows with the calendar
-    and not with the feed, which makes rewriting it cheap.
-    """
-    versions = union_all([updated.withColumn("is_new", F.lit(True)), table.read_or_empty()])
-    new_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("is_new"))
-    current = versions.withColumn("place", F.row_number().over(new_first)).where("place = 1")
-    table.replace(current.drop("is_new", "place"))
+    def _publish(self) -> None:
+        self.totals.publish(self._SHOWN, "line_count > 0")

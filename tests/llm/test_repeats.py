@@ -81,11 +81,13 @@ def test_removed_bytes_equal_brute_force(spark, texts, no_broadcast):
     assert removed(with_clashes(rows, "anchor", "kept", "start")) == brute_force(texts)
 
 
-def test_spilling_and_splitting_crowded_anchors_change_nothing(spark, texts):
+@pytest.mark.parametrize(
+    "settings", [{"memory_bytes": 1 << 17}, {"shard_bytes": 500, "crowded_fragments": 12}]
+)
+def test_spilling_and_splitting_change_nothing(spark, texts, settings):
     short = {number: text for number, text in texts.items() if len(text or "") < 10_000}
     rows = documents(spark, list(short.values()), ids=short)
-    found = removed(rows, length=40, memory_bytes=1 << 20, crowded_fragments=3)
-    assert found == brute_force(short, length=40)
+    assert removed(rows, length=40, **settings) == brute_force(short, length=40)
 
 
 def test_repeated_rows_missing_ids_and_empty_tables(spark):

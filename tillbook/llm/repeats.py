@@ -2,25 +2,36 @@
 
 A *window* is a string of the least length that counts as a repeat. Its *anchor* is the least hash
 of any 24 bytes in it, so equal windows have equal anchors, and a *fragment* is a stretch of text
-whose windows share one. Fragments are dealt to shards by anchor, which brings all copies of a window
-into one shard. There a suffix array with common prefixes tells which copy is the first.
+whose windows share one. Fragments are dealt to shards by anchor, which brings all copies of a
+window into one shard. There a suffix array with common prefixes tells which copy is the first.
 
-Two steps keep the shards small without changing the result. A fragment whose anchor occurs nowhere
-else holds no repeat and is not sent, and equal fragments are combined before the shuffle.
+Three steps keep the shards small without changing the result. A fragment whose anchor occurs
+nowhere else holds no repeat and is not sent. Equal fragments are combined into their earliest. And
+if that leaves an anchor with a single fragment, there is nothing to sort it against.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import Ragged, changes, eight_bytes, offsets_of, ranges, scramble
-from tillbook.llm.batches import numbers, one_per_id, portions
+from tillbook.llm.arrays import (
+    Ragged,
+    changes,
+    eight_bytes,
+    hash_each,
+    offsets_of,
+    ranges,
+    scramble,
+)
+from tillbook.llm.batches import PORTION_BYTES, numbers, one_per_id, portions
 from tillbook.llm.external import Cursor, PageStore, SortingQueue
 from tillbook.llm.induced_sort import sorted_suffixes
+from tillbook.operators.joins import MAX_HOT_KEYS
 from tillbook.sources.files import Location
 from tillbook.sources.scratch import new_folder
 
@@ -28,16 +39,20 @@ ANCHOR_BYTES = 24
 
 _MERGED_WINDOWS = 128
 _HASHED_AT_ONCE = 1 << 15
-_ALONE, _FIRST_OF_SEVERAL, _LATER = range(3)
-_ANCHORED = "doc_id long not null, anchor long not null, start int, windows int, standing tinyint"
-_FRAGMENTS = "doc_id long not null, anchor long not null, start int, text binary not null"
-_RUNS = "doc_id long not null, start int, windows int"
+_REMEMBERED_FRAGMENTS = 200_000
+# A fragment's ``place`` packs its start, its number of windows and these flags into one number.
+_RECURS_NEARBY, _FOLLOWS_ANOTHER, _PERIODIC = 1, 2, 4
+_START_SHIFT, _WINDOWS_SHIFT = 24, 4
+_ANCHORED = "doc_id long not null, anchor long not null, place long not null"
+_FRAGMENTS = "doc_id long, anchor long not null, start int, periodic boolean, text binary not null"
+_RUNS = "doc_id long not null, place long not null"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeats(
     documents: DataFrame,
     length: int = 100,
+    shard_bytes: int = 2 << 20,
     memory_bytes: int = 96 << 20,
     crowded_fragments: int = 4096,
 ) -> DataFrame:
@@ -47,9 +62,10 @@ def remove_repeats(
     a smaller id, or earlier in the same text, overlaps included. Strings never cross documents and
     are judged on the input. ``kept`` may therefore end or resume in the middle of a character.
 
-    A shard's queues hold ``memory_bytes`` and spill the rest to the shared checkpoint folder. An
-    anchor with over ``crowded_fragments`` different fragments is dealt out window by window.
-    Neither setting changes the result.
+    A shard ends with the anchor that takes it past ``shard_bytes`` of text. Its queues need some
+    fifty times its text; they hold ``memory_bytes`` and spill the rest to the shared checkpoint
+    folder. The hottest anchors with over ``crowded_fragments`` are dealt out window by window. None
+    of these settings changes the result.
 
     A null text is empty, and a text shorter than ``length`` is kept whole. Rows without an id take
     no part, and rows that share one count once, with their least text. An empty table gives no
@@ -62,51 +78,44 @@ def remove_repeats(
     texts = one_per_id(documents.select(F.col("doc_id").cast("long"), content), "doc_id", "text")
 
     suspected = texts.join(_suspects(texts, length), "doc_id", "left")
-    fragments = _earliest(suspected.mapInArrow(partial(_cut_fragments, length=length), _FRAGMENTS))
-    shards = _uncrowded(fragments, length, crowded_fragments).repartition("anchor")
-    folder = Location(spark, new_folder(spark)).absolute()
-    find_firsts = partial(first_windows, length=length, folder=folder, memory_bytes=memory_bytes)
+    fragments = _fragments(suspected.dropna(subset="suspects"), length, crowded_fragments)
+    alone = (F.count("*").over(Window.partitionBy("anchor")) == 1) & ~F.col("periodic")
+    store = partial(PageStore, Location(spark, new_folder(spark)).absolute(), memory_bytes)
     firsts = (
-        shards.sortWithinPartitions("doc_id", "start")
-        .mapInArrow(find_firsts, _RUNS)
+        fragments.withColumn("alone", alone)
+        .sortWithinPartitions("alone", "anchor", "doc_id", "start")
+        .mapInArrow(partial(_firsts, length=length, shard_bytes=shard_bytes, store=store), _RUNS)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
+        .agg(F.collect_list("place").alias("firsts"))
     )
     judged = suspected.join(firsts, "doc_id", "left")
     return judged.mapInArrow(partial(_remove, length=length), _RESULT)
 
 
 def _suspects(texts: DataFrame, length: int) -> DataFrame:
-    """For each document, the fragments whose anchor occurs more than once in the corpus.
+    """For each document, anchor and place of the fragments whose anchor occurs more than once.
 
     Only the first fragment of an anchor in each portion goes to meet the others, so the hottest
-    anchor sends one row for every megabyte of text. The later ones are suspects already.
+    anchor sends one row for every megabyte of text. Those that follow it are suspects already.
     """
     anchored = texts.mapInArrow(partial(_anchor_fragments, length=length), _ANCHORED)
-    standing = F.col("standing")
-    meeting = F.when(standing == _LATER, F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
-    met = anchored.withColumn("met", F.count("*").over(Window.partitionBy(meeting)))
-    listed = F.collect_list(F.struct("anchor", "start", "windows")).alias("suspects")
-    return met.where((F.col("met") > 1) | (standing != _ALONE)).groupBy("doc_id").agg(listed)
-
-
-def _earliest(fragments: DataFrame) -> DataFrame:
-    return fragments.groupBy("anchor", "text").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-
-
-def _uncrowded(fragments: DataFrame, length: int, limit: int) -> DataFrame:
-    """Split the fragments of crowded anchors into single windows, anchored by all their bytes."""
-    sizes = fragments.groupBy("anchor").agg(F.count("at").alias("fragments"))
-    crowded = sizes.where(F.col("fragments") > limit).select("anchor")
-    windows = (
-        fragments.join(crowded, "anchor")
-        .selectExpr("*", f"explode(sequence(0, length(text) - {length})) AS skip")
-        .selectExpr("at.doc_id", "at.start + skip AS start", f"substr(text, skip + 1, {length}) text")
-        .withColumn("anchor", F.xxhash64("text"))
-    )
-    marked = fragments.join(crowded.withColumn("crowded", F.lit(True)), "anchor", "left")
-    others = marked.where(F.col("crowded").isNull()).drop("crowded")
-    return others.unionByName(_earliest(windows)).select("anchor", "at.*", "text")
+    salt = F.expr(f"if(place & {_FOLLOWS_ANOTHER} > 0, hash(doc_id, place), 0)")
+    met = anchored.withColumn("met", F.count("*").over(Window.partitionBy("anchor", salt)))
+    listed = F.flatten(F.collect_list(F.array("anchor", "place"))).alias("suspects")
+    return met.where(f"met > 1 OR place & {_RECURS_NEARBY} > 0").groupBy("doc_id").agg(listed)
+
+
+def _fragments(suspected: DataFrame, length: int, crowd: int) -> DataFrame:
+    """The earliest copy of every different fragment, partitioned by anchor."""
+
+    def cut(crowded: Column) -> DataFrame:
+        marked = suspected.withColumn("crowded", F.array_intersect("suspects", crowded))
+        return marked.mapInArrow(partial(_cut, length=length), _FRAGMENTS)
+
+    hottest = f"filter(approx_top_k(anchor, {MAX_HOT_KEYS}), top -> top.count > {crowd}).item"
+    crowded = cut(F.array().cast("array<long>")).agg(F.expr(hottest)).scalar()
+    same, earliest = ("anchor", "periodic", "text"), F.min(F.struct("doc_id", "start")).alias("at")
+    return cut(crowded).repartition("anchor").groupBy(*same).agg(earliest).select(*same, "at.*")
 
 
 def _anchor_fragments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -119,24 +128,24 @@ def _anchor_fragments(batches: Iterable[pa.RecordBatch], length: int) -> Iterato
         stops = texts.offsets[:-1] + counts
         starts = np.sort(np.concatenate([moves, texts.offsets[:-1][counts > 0]]))
         starts = starts[changes(starts) & (starts < stops[texts.owner_of(starts)])]
-        owners, anchors = texts.owner_of(starts), hashes[np.searchsorted(moves, starts, "right") - 1]
+        owners = texts.owner_of(starts)
+        anchors = hashes[np.searchsorted(moves, starts, "right") - 1]
 
         _, first, copies = np.unique(anchors, return_index=True, return_counts=True)
-        standing = np.full(len(anchors), _LATER, np.int8)
-        standing[first] = np.where(copies > 1, _FIRST_OF_SEVERAL, _ALONE)
+        flags = np.full(len(anchors), _RECURS_NEARBY | _FOLLOWS_ANOTHER)
+        flags[first] = _RECURS_NEARBY * (copies > 1)
         # In periodic text the anchor moves at every step and stays the same; join those fragments.
         opens = changes(anchors) | changes(owners)
         since_open = starts - np.maximum.accumulate(np.where(opens, starts, 0))
         kept = np.flatnonzero(opens | changes(since_open // _MERGED_WINDOWS))
+        flags = flags[kept] | _PERIODIC * (np.diff(kept, append=len(starts)) > 1)
         starts, owners = starts[kept], owners[kept]
         ends = np.minimum(np.append(starts[1:], len(texts.values)), stops[owners])
         yield pa.record_batch(
             {
                 "doc_id": portion["doc_id"].take(owners),
                 "anchor": anchors[kept].view(np.int64),
-                "start": (starts - texts.offsets[owners]).astype(np.int32),
-                "windows": (ends - starts).astype(np.int32),
-                "standing": standing[kept],
+                "place": _place(starts - texts.offsets[owners], ends - starts) | flags,
             }
         )
 
@@ -163,69 +172,127 @@ def _anchor_moves(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(moves), np.concatenate(anchors)
 
 
-def _listed_runs(lists: pa.Array, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of the runs of windows in each row's list: the row, the start in ``texts`` and the count."""
-    runs = lists.flatten()
-    owners = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    starts = texts.offsets[owners] + runs.field("start").to_numpy()
-    return owners, starts, runs.field("windows").to_numpy()
+def _place(starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    return starts.astype(np.int64) << _START_SHIFT | windows << _WINDOWS_SHIFT
+
+
+def _runs(places: Ragged, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's listed runs of windows start in ``texts``, and how long they are."""
+    starts, rest = np.divmod(places.values, 1 << _START_SHIFT)
+    return texts.offsets[places.owners()] + starts, rest >> _WINDOWS_SHIFT
 
 
-def _cut_fragments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _anchors_and_places(suspects: pa.Array) -> tuple[np.ndarray, Ragged]:
+    values, offsets = Ragged.of_lists(suspects)
+    return values[::2], Ragged(values[1::2], offsets // 2)
+
+
+def _cut(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The text of the suspects, but for those of which this task has just sent an earlier copy."""
+    sent = {}
     for portion in portions(batches, "text"):
-        texts, suspects = Ragged.of_bytes(portion["text"]), portion["suspects"].flatten()
-        owners, starts, windows = _listed_runs(portion["suspects"], texts)
-        cut = Ragged.cut(texts.values, starts, windows + length - 1)
+        for batch in _cut_portion(portion, length):
+            needed = np.zeros(len(batch), bool)
+            columns = (numbers(batch, name).tolist() for name in ("text", "doc_id", "start"))
+            for row, (text, *at) in enumerate(zip(*columns)):
+                if at <= sent.get(text, at):
+                    sent[text], needed[row] = at, True
+            if len(sent) > _REMEMBERED_FRAGMENTS:
+                sent.clear()
+            yield batch.filter(needed)
+
+
+def _cut_portion(portion: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """A fragment of a crowded anchor falls into single windows, anchored by all their bytes."""
+    texts = Ragged.of_bytes(portion["text"])
+    anchors, places = _anchors_and_places(portion["suspects"])
+    (starts, windows), owners = _runs(places, texts), places.owners()
+    split = np.isin(anchors, Ragged.of_lists(portion["crowded"]).values)
+    parts, sizes = np.where(split, windows, 1), np.where(split, length, windows + length - 1)
+    for some in np.array_split(np.arange(len(parts)), 1 + parts @ sizes // PORTION_BYTES):
+        row, start = np.repeat(some, parts[some]), ranges(starts[some], parts[some])
+        cut, anchor = Ragged.cut(texts.values, start, sizes[row]), anchors[row]
+        single = np.flatnonzero(split[row])
+        anchor[single] = hash_each(cut.take(single)).view(np.int64)
         yield pa.record_batch(
             {
-                "doc_id": portion["doc_id"].take(owners),
-                "anchor": suspects.field("anchor"),
-                "start": suspects.field("start"),
+                "doc_id": portion["doc_id"].take(owners[row]),
+                "anchor": anchor,
+                "start": (start - texts.offsets[owners[row]]).astype(np.int32),
+                "periodic": (places.values[row] & _PERIODIC > 0) & ~split[row],
                 "text": cut.to_binary().cast(pa.binary()),
             }
         )
 
 
+def _firsts(
+    batches: Iterable[pa.RecordBatch], length: int, shard_bytes: int, store: Callable[[], PageStore]
+) -> Iterator[pa.RecordBatch]:
+    for number, parts in groupby(_in_shards(batches, shard_bytes), key=lambda part: part[0]):
+        shard = (batch for _, batch in parts)
+        if number is None:
+            for alone in shard:
+                windows = Ragged.of_bytes(alone["text"]).lengths - length + 1
+                place = _place(numbers(alone, "start"), windows)
+                yield pa.record_batch({"doc_id": alone["doc_id"], "place": place})
+        else:
+            with store() as pages:
+                yield from first_windows(shard, length, pages)
+
+
+def _in_shards(
+    batches: Iterable[pa.RecordBatch], shard_bytes: int
+) -> Iterator[tuple[int | None, pa.RecordBatch]]:
+    """Fragments with the number of their shard, which is None for those that are alone."""
+    total, number, last_anchor = 0, 0, None
+    for batch in batches:
+        alone = numbers(batch, "alone")
+        if len(shared := batch.filter(~alone)):
+            anchors = numbers(shared, "anchor")
+            opens, offsets = changes(anchors), total + Ragged.of_bytes(shared["text"]).offsets
+            opens[0] = anchors[0] != last_anchor
+            shards = np.maximum.accumulate(np.where(opens, offsets[:-1] // shard_bytes, number))
+            total, last_anchor = offsets[-1], anchors[-1]
+            for number in np.unique(shards):
+                yield number, shared.filter(shards == number)
+        if alone.any():
+            yield None, batch.filter(alone)
+
+
 def first_windows(
-    shard: Iterable[pa.RecordBatch], length: int, folder: str, memory_bytes: int
+    shard: Iterable[pa.RecordBatch], length: int, store: PageStore
 ) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that occur nowhere earlier in a shard, whose fragments come in order."""
-    with PageStore(folder, memory_bytes) as store:
-        places = []
-
-        def blocks() -> Iterator[Ragged]:
-            for portion in portions(shard, "text", store.batch_bytes // length):
-                block = Ragged.of_bytes(portion["text"])
-                sized = portion.select(["doc_id", "start"]).append_column("size", block.lengths)
-                places.append(store.put(sized))
-                yield block
-
-        # Copies of a window are neighbours in the suffix array. All but the least are repeats.
-        repeats, earliest = SortingQueue(store, "position"), -1
-        for positions, common in sorted_suffixes(blocks(), length, store):
-            positions, opens = np.insert(positions, 0, earliest), np.insert(common < length, 0, True)
-            least = np.minimum.reduceat(positions, np.flatnonzero(opens))
-            later = positions[positions != least[np.cumsum(opens) - 1]]
-            repeats.push(pa.record_batch({"position": later}))
-            earliest = least[-1]
-
-        repeats, origin = Cursor(repeats.drain(), "position"), 0
-        for fragments in map(store.pop, places):
-            sizes = numbers(fragments, "size")
-            is_first = Ragged(np.zeros(sizes.sum(), bool), offsets_of(sizes))
-            is_first.values[ranges(is_first.offsets[:-1], sizes - length + 1)] = True
-            is_first.values[repeats.column_below(origin + sizes.sum(), "position") - origin] = False
-            origin += sizes.sum()
-            starts, ends = is_first.runs(is_first.values)
-            owners = is_first.owner_of(starts)
-            in_text = numbers(fragments, "start")[owners] + starts - is_first.offsets[owners]
-            yield pa.record_batch(
-                {
-                    "doc_id": fragments["doc_id"].take(owners),
-                    "start": in_text.astype(np.int32),
-                    "windows": (ends - starts).astype(np.int32),
-                }
-            )
+    """The runs of windows that occur nowhere earlier. An anchor's fragments must come in order."""
+    places = []
+
+    def blocks() -> Iterator[Ragged]:
+        for portion in portions(shard, "text", store.batch_bytes // length):
+            block = Ragged.of_bytes(portion["text"])
+            sized = portion.select(["doc_id", "start"]).append_column("size", block.lengths)
+            places.append(store.put(sized))
+            yield block
+
+    # Copies of a window are neighbours in the suffix array. All but the least are repeats.
+    repeats, earliest = SortingQueue(store, "position"), -1
+    for positions, common in sorted_suffixes(blocks(), length, store):
+        positions, opens = np.insert(positions, 0, earliest), np.insert(common < length, 0, True)
+        least = np.minimum.reduceat(positions, np.flatnonzero(opens))
+        later = positions[positions != least[np.cumsum(opens) - 1]]
+        repeats.push(pa.record_batch({"position": later}))
+        earliest = least[-1]
+
+    repeats, origin = Cursor(repeats.drain(), "position"), 0
+    for fragments in map(store.pop, places):
+        sizes = numbers(fragments, "size")
+        is_first = Ragged(np.zeros(sizes.sum(), bool), offsets_of(sizes))
+        is_first.values[ranges(is_first.offsets[:-1], sizes - length + 1)] = True
+        is_first.values[repeats.column_below(origin + sizes.sum(), "position") - origin] = False
+        origin += sizes.sum()
+        starts, ends = is_first.runs(is_first.values)
+        owners = is_first.owner_of(starts)
+        in_text = numbers(fragments, "start")[owners] + starts - is_first.offsets[owners]
+        place = _place(in_text, ends - starts)
+        yield pa.record_batch({"doc_id": fragments["doc_id"].take(owners), "place": place})
 
 
 def _remove(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -233,8 +300,8 @@ def _remove(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     for portion in portions(batches, "text"):
         texts = Ragged.of_bytes(portion["text"])
         removed = np.zeros(len(texts.values), bool)
-        removed[ranges(*_listed_runs(portion["suspects"], texts)[1:])] = True
-        removed[ranges(*_listed_runs(portion["firsts"], texts)[1:])] = False
+        removed[ranges(*_runs(_anchors_and_places(portion["suspects"])[1], texts))] = True
+        removed[ranges(*_runs(Ragged.of_lists(portion["firsts"]), texts))] = False
         _, ends = texts.runs(removed)
         removed[ranges(ends, np.full(len(ends), length - 1))] = True
 

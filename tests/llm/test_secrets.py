@@ -23,7 +23,7 @@ def tagger(spark):
 
 def spans(spark, tagger, texts):
     rows = find_secrets(with_clashes(documents(spark, texts), "spans"), tagger).collect()
-    return [[(kind, texts[n][start:end]) for kind, start, end in found] for n, found in sorted(rows)]
+    return [[(kind, texts[n][start:end]) for kind, start, end in own] for n, own in sorted(rows)]
 
 
 def path_score(path, emissions, transitions):

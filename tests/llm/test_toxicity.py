@@ -72,4 +72,5 @@ def test_each_language_gets_its_best_threshold(spark):
 
 def test_empty_tables(spark, labels):
     assert judge_toxicity(documents(spark, []), labels).collect() == []
-    assert drop_toxic(documents(spark, ODD_TEXTS), frame(spark, [], LABELS)).count() == len(ODD_TEXTS)
+    unlabelled = drop_toxic(documents(spark, ODD_TEXTS), frame(spark, [], LABELS))
+    assert unlabelled.count() == len(ODD_TEXTS)

@@ -68,7 +68,8 @@ def embedding_groups(
     """
     vector = F.col("embedding").cast("array<double>")
     usable = is_finite(vector) & F.exists(vector, lambda x: x != 0)
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.when(usable, vector).alias("embedding"))
+    vector = F.when(usable, vector).alias("embedding")
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector)
     rows = spool(one_per_id(rows, "vec_id", F.asc_nulls_last("embedding")))
     nodes = spool(
         rows.where(F.col("embedding").isNotNull())
@@ -77,8 +78,8 @@ def embedding_groups(
     )
     for _ in range(settings.attempts):
         found = spool(_search(_shards(nodes, threshold, settings), threshold, settings))
-        counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        counted = counted.fillna(0, "links")
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        counted = nodes.join(links, "node", "left").fillna(0, "links")
         recall = _audit(nodes, counted, threshold, settings.audit_rows)
         if recall >= settings.least_recall:
             break

@@ -7,9 +7,9 @@ order of the falling suffixes in an upward sweep, and those the order of the ris
 downward sweep. The text is only ever read block by block: a suffix travels through the queues as a
 tuple that carries the ``chain`` of symbols before it, of which ``left`` are still to be used.
 
-At the top level a tuple also carries ``lcp``, its common prefix with the one before it, and ``run``,
-the repeats of its first symbol. Only neighbouring valleys are compared byte by byte, and all other
-common prefixes are induced along with the order.
+At the top level a tuple also carries ``lcp``, its common prefix with the one before it, and
+``run``, the repeats of its first symbol. Only neighbouring valleys are compared byte by byte, and
+all other common prefixes are induced along with the order.
 """
 
 from collections.abc import Iterable, Iterator

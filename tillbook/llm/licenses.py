@@ -175,4 +175,5 @@ def _verdict(at: Column) -> Column:
     start = F.greatest(at - F.col("reach"), F.lit(0))
     around = F.slice("shingles", start + 1, at + WINDOW + F.col("reach") - start)
     share = F.size(F.array_intersect("wanted", around)) / F.size("wanted")
-    return F.struct((-share).alias("negated"), (F.col("origin") + at).alias("near_word"), "template")
+    near_word = (F.col("origin") + at).alias("near_word")
+    return F.struct((-share).alias("negated"), near_word, "template")

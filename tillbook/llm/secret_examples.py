@@ -9,7 +9,7 @@ SECRET_NAMES = (
     "password passwd pwd passphrase secret token api_key apikey access_key secret_key private_key "
     "client_secret auth auth_token access_token credential db_password aws_secret_access_key"
 ).split()
-PLAIN_NAMES = "name user host port path id version color url email date size mode request_id".split()
+PLAIN_NAMES = "name user host port path id version color url email date size mode run_id".split()
 # The ways in which a value is given to a name, and the prefixes of well-known kinds of token.
 ASSIGNMENTS = ('%s = "|"', "%s = '|'", "%s=|", "%s: |", '"%s": "|",', "export %s=|", "--%s |")
 PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "hf_", "npm_", "AIza")

@@ -36,7 +36,8 @@ def fit_tagger(
     """Train on made-up credentials and look-alikes, planted in a bounded sample of the corpus."""
     wanted = documents.select("doc_id", F.xxhash64("doc_id").alias("priority"))
     texts = sample_texts(documents, wanted, sample_rows, sample_bytes)["text"].to_pylist()
-    masked = (_masked(text, [s for kind in PATTERNS for s in _matches(kind, text)]) for text in texts)
+    matched = ([span for kind in PATTERNS for span in _matches(kind, text)] for text in texts)
+    masked = map(_masked, texts, matched)
     words = [word for text in masked for word in text.split() if len(word) <= 40]
     return train_secret_tagger(planted_examples(words, examples))
 
@@ -75,7 +76,7 @@ def _spans(texts: pa.Array, tagger: SecretTagger) -> list[list[Span]]:
     rows = encoded.owner_of(starts)
     continuations = np.flatnonzero(encoded.values >> 6 == 2)
     starts, ends, origins = (
-        places - np.searchsorted(continuations, places) for places in (starts, ends, encoded.offsets)
+        at - np.searchsorted(continuations, at) for at in (starts, ends, encoded.offsets)
     )
     matched = np.zeros(origins[-1], bool)
     for origin, spans in zip(origins, found):

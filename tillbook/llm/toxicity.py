@@ -15,7 +15,7 @@ _STEPS = 100
 
 
 def judge_toxicity(documents: DataFrame, labels: DataFrame, **training) -> DataFrame:
-    """``doc_id``, ``lang``, ``score``, ``threshold`` and ``rejected`` for each row of ``documents``.
+    """``doc_id``, ``lang``, ``score``, ``threshold`` and ``rejected`` for each document.
 
     The classifier learns from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and scores whole texts,
     which are its only input. A document is rejected from its language's threshold upwards.

@@ -12,4 +12,5 @@ def is_finite(vector: Column) -> Column:
 
 def quantized(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of every component; null unless the vector is finite."""
-    return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    floors = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    return F.when(is_finite(vector), floors)

@@ -11,6 +11,7 @@ from tests.support import (
     feed,
     line,
     record,
+    reopened,
     silver,
     tuples,
     write_export,

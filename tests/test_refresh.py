@@ -76,7 +76,7 @@ def test_an_error_is_retried_once_after_five_minutes_and_then_raised(
 ):
     events = []
 
-    def fail(*_):
+    def fail(*_, **__):
         events.append("attempt")
         raise OSError("storage is away")
 

@@ -19,6 +19,9 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     # A task that writes into a single partition folder need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # A few years of monthly folders are listed faster without a job, and need no file statistics.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "96",
+    "spark.sql.hive.gatherFastStats": "false",
 }
 
 CONCURRENT_JOBS = 4

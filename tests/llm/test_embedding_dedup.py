@@ -1,6 +1,7 @@
 import numpy as np
 
 from tests.llm.corpus import frame, least_reachable, with_clashes
+from tillbook.llm import embedding_dedup
 from tillbook.llm.embedding_dedup import GraphSettings, embedding_groups
 from tillbook.llm.proximity_graph import NONE, build_graph, greedy_search, medoid, robust_prune
 
@@ -43,6 +44,37 @@ def test_a_crowd_larger_than_a_shard_keeps_its_links(spark):
     assert sum(row.n_links for row in found) >= 0.99 * links.sum()
 
 
+def crowd(random, size, spread):
+    noise = np.reshape(spread, (-1, 1)) * unit(random.normal(size=(size, 32)))
+    return unit(random.normal(size=32)) + noise
+
+
+def test_the_work_on_a_tight_crowd_grows_with_its_size_and_not_its_pairs(spark, monkeypatch):
+    random, tiled = np.random.default_rng(3), []
+    vectors = np.vstack([crowd(random, 3000, 0.1), unit(random.normal(size=(60, 32)))])
+    search = embedding_dedup._search
+
+    def counting(tiles, *settings):
+        tiled.append(tiles.count())
+        return search(tiles, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_search", counting)
+    found = grouped(spark, list(enumerate(vectors.tolist())), shard_rows=64)
+    assert [row[1:3] for row in found] == [(2999, 0)] * 3000 + [(0, n) for n in range(3000, 3060)]
+    assert sum(tiled) < 5 * len(vectors)
+
+
+def test_links_between_a_core_and_its_fringe_count_once(spark, no_broadcast):
+    random = np.random.default_rng(4)
+    vectors = np.vstack([crowd(random, 400, np.linspace(0.05, 0.5, 400)) for _ in range(2)])
+    vectors = random.permutation(np.vstack([vectors, vectors[::9]]))
+    links, components = brute_force(vectors)
+    found = grouped(spark, list(enumerate(vectors.tolist())), shard_rows=64)
+    assert {row.vec_id: row.component_id for row in found} == components
+    assert all(row.n_links <= links[row.vec_id] for row in found)
+    assert sum(row.n_links for row in found) >= 0.99 * links.sum()
+
+
 def test_odd_vectors(spark):
     chain = [(n, [np.cos(0.4 * n), np.sin(0.4 * n)]) for n in range(3)] + [(3, [1e300, 0.0])]
     odd = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 0.0], [1.0] * 3]

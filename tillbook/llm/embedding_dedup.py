@@ -4,10 +4,14 @@ Equal vectors are combined first. The others go to the shards of their few neare
 Each shard builds a graph, the lists that a vector has in its shards are united, and every vector
 then searches the united graph within each of its shards. Links are verified and counted where they
 are found: only counts, and as few links as connect the same vectors, leave a task.
+
+No clustering can part a crowd of near copies. Its *core* are the vectors within half the linking
+angle of its centre. Any two of those link, so their links are counted without visiting the pairs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +21,16 @@ from pyspark.sql import functions as F
 from tillbook.llm import proximity_graph as graphs
 from tillbook.llm.arrays import Ragged, scramble, spanning_links
 from tillbook.llm.batches import numbers, one_per_id
+from tillbook.llm.proximity_graph import NONE
 from tillbook.llm.vectors import is_finite
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import Lookup, join_lookups
+from tillbook.operators.rows import union_all
 from tillbook.sources.scratch import spool
 
 _MEMBERS = "node long, copies long, embedding array<double>, shard long"
 _AUDITED_AT_ONCE = 1024
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -77,9 +84,13 @@ def embedding_groups(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     for _ in range(settings.attempts):
-        found = spool(_search(_shards(nodes, threshold, settings), threshold, settings))
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        counted = nodes.join(links, "node", "left").fillna(0, "links")
+        members = _shards(nodes, threshold, settings)
+        cores = _cores(members, threshold, settings.shard_rows)
+        searched = _search(_tiles(members, cores, settings), threshold, settings)
+        found = union_all([spool(searched), cores.withColumnRenamed("core", "least")])
+        counts = ["links", "core_links"]
+        links = found.groupBy("node").agg(*(F.sum(name).alias(name) for name in counts))
+        counted = nodes.join(links, "node", "left").fillna(0, counts)
         recall = _audit(nodes, counted, threshold, settings.audit_rows)
         if recall >= settings.least_recall:
             break
@@ -90,7 +101,7 @@ def embedding_groups(
     component = F.coalesce("component", "node", "vec_id")
     return join_lookups(rows, classes).select(
         "vec_id",
-        F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
+        F.expr("zeroifnull(links + core_links + copies - 1)").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
         F.lit(recall).alias("audited_recall"),
@@ -105,23 +116,49 @@ def _in_parts(members: DataFrame, part_rows: int) -> DataFrame:
     return sized.withColumns({"parts": parts, "part": F.pmod(F.xxhash64("node"), parts)})
 
 
-def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """A row for every vector and ``shard`` that it belongs to."""
+def _against_centres(
+    parted: DataFrame,
+    sample_rows: int,
+    fit: Callable[[np.ndarray, int], np.ndarray],
+    apply: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``apply`` makes of each part and its cosines with the centres of its shard.
 
-    def fit(sample: pa.Table) -> pa.Table:
-        wanted = ceil(settings.overlap * sample["rows"][0].as_py() / settings.shard_rows)
-        centres = _centres(_unit(sample.sort_by("node")), min(wanted, settings.fan_out), threshold)
+    ``fit`` finds those from a sample and the shard's size. A shard of one part has no centres.
+    """
+
+    def fit_shard(sample: pa.Table) -> pa.Table:
+        centres = fit(_unit(sample.sort_by("node")), sample["rows"][0].as_py())
         return sample.select(["shard", "parts"])[:1].append_column("centres", [[centres.tobytes()]])
 
-    def assign(part: pa.Table, fitted: pa.Table) -> pa.Table:
-        part = part.select(["node", "copies", "embedding", "shard"])
+    def compare(part: pa.Table, fitted: pa.Table) -> pa.Table:
         if not len(part) or not len(fitted):
-            return part
+            return apply(part, np.zeros((len(part), 0)))
         vectors = _unit(part)
         centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
-        if len(centres) <= settings.overlap:
+        return apply(part, vectors @ centres.T)
+
+    drawn = F.pmod(F.xxhash64("shard", "node"), F.col("rows")) < sample_rows
+    sample = parted.where(drawn & (F.col("parts") > 1)).groupBy("shard")
+    fitted = spool(sample.applyInArrow(fit_shard, "shard long, parts long, centres binary"))
+    fitted = fitted.selectExpr("shard", "explode(sequence(0L, parts - 1)) AS part", "centres")
+    paired = parted.groupBy("shard", "part").cogroup(fitted.groupBy("shard", "part"))
+    return paired.applyInArrow(compare, schema)
+
+
+def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """A row for every vector and ``shard`` that it belongs to."""
+
+    def fit(sample: np.ndarray, rows: int) -> np.ndarray:
+        wanted = ceil(settings.overlap * rows / settings.shard_rows)
+        return _centres(sample, min(wanted, settings.fan_out), threshold)
+
+    def assign(part: pa.Table, cosines: np.ndarray) -> pa.Table:
+        part = part.select(["node", "copies", "embedding", "shard"])
+        if cosines.shape[1] <= settings.overlap:
             return part
-        nearest = np.argsort(-vectors @ centres.T, axis=1)[:, : settings.overlap]
+        nearest = np.argsort(-cosines, axis=1)[:, : settings.overlap]
         shards = scramble(numbers(part, "shard").view(np.uint64)).view(np.int64)[:, None] + nearest
         copied = part.take(np.repeat(np.arange(len(part)), settings.overlap))
         return copied.drop_columns("shard").append_column("shard", pa.array(shards.ravel()))
@@ -130,12 +167,7 @@ def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
     usual_rows = nodes.count()
     while usual_rows > settings.shard_rows:
         parted = _in_parts(members, settings.shard_rows)
-        drawn = F.pmod(F.xxhash64("shard", "node"), F.col("rows")) < settings.sample_rows
-        sample = parted.where(drawn & (F.col("parts") > 1)).groupBy("shard")
-        fitted = spool(sample.applyInArrow(fit, "shard long, parts long, centres binary"))
-        fitted = fitted.selectExpr("shard", "explode(sequence(0L, parts - 1)) AS part", "centres")
-        paired = parted.groupBy("shard", "part").cogroup(fitted.groupBy("shard", "part"))
-        members = spool(paired.applyInArrow(assign, _MEMBERS))
+        members = spool(_against_centres(parted, settings.sample_rows, fit, assign, _MEMBERS))
         usual_rows *= min(settings.overlap / settings.fan_out, 0.5)
     return members
 
@@ -150,22 +182,79 @@ def _centres(vectors: np.ndarray, count: int, threshold: float) -> np.ndarray:
     return centres[~np.tril(centres @ centres.T >= threshold, -1).any(1)]
 
 
-def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """``node``, some of its ``links``, and the ``least`` node that those connect it to.
+def _cores(members: DataFrame, threshold: float, shard_rows: int) -> DataFrame:
+    """For each ``node`` in a core of over ``shard_rows``: the least one, and its ``core_links``.
 
-    A shard that stays large, as a crowd of near copies does, has a graph for each of its parts.
-    A task searches one part's graph for the vectors of one part.
+    A crowd lies in several shards. Its vectors take the core of the largest, and so stay together.
+    """
+    half_angle = sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+
+    def fit(sample: np.ndarray, _: int) -> np.ndarray:
+        middle = sample[graphs.medoid(sample)]
+        centre = middle + sample[sample @ middle >= max(threshold, 0)].sum(0)
+        return centre / np.linalg.norm(centre)
+
+    def inside(part: pa.Table, cosines: np.ndarray) -> pa.Table:
+        near = (cosines >= half_angle).any(1)
+        return part.select(["node", "copies", "rows", "shard"]).filter(near)
+
+    crowded = _in_parts(members, 2 * shard_rows).where("parts > 1")
+    schema = "node long, copies long, rows long, shard long"
+    offers = _against_centres(crowded, shard_rows, fit, inside, schema).groupBy("node", "copies")
+    chosen = spool(offers.agg(F.max(F.struct("rows", "shard"))["shard"].alias("shard")))
+    cores = chosen.groupBy("shard").agg(
+        F.min("node").alias("core"), F.sum("copies").alias("vectors"), F.count("*").alias("rows")
+    )
+    large = Lookup(cores.where(F.col("rows") > shard_rows), ["shard"], "inner")
+    return join_lookups(chosen, large).selectExpr("node", "core", "vectors - copies AS core_links")
+
+
+def _with_core_apart(members: DataFrame, cores: DataFrame, part_rows: int) -> DataFrame:
+    """Cut each shard into ``parts``, of which the first ``core_parts`` hold its largest core.
+
+    A vector outside any ``core`` is one by itself. A shard that is all one core is left out.
+    """
+    members = members.join(cores.select("node", "core"), "node", "left")
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("count", "core"))).alias("largest")
+    counts = members.groupBy("shard", "core").count().groupBy("shard")
+    sizes = counts.agg(F.sum("count").alias("rows"), largest).selectExpr(
+        "shard",
+        "largest.core AS largest_core",
+        f"ceil(zeroifnull(largest.count) / {part_rows}) AS core_parts",
+        f"ceil((rows - zeroifnull(largest.count)) / {part_rows}) AS other_parts",
+    )
+    part = """if(
+        core = largest_core,
+        pmod(xxhash64(node), core_parts),
+        core_parts + pmod(xxhash64(node), other_parts)
+    )"""
+    sized = join_lookups(members, Lookup(sizes.where("other_parts > 0"), ["shard"], "inner"))
+    return sized.selectExpr(
+        *members.drop("core").columns,
+        "coalesce(core, node) AS core",
+        "core_parts",
+        "core_parts + other_parts AS parts",
+        f"{part} AS part",
+    )
+
+
+def _tiles(members: DataFrame, cores: DataFrame, settings: GraphSettings) -> DataFrame:
+    """The vectors with their united ``neighbours``, once for each pair of parts that they are in.
+
+    A shard that stays large has a graph for each of its parts. In a tile, the vectors of the
+    ``asking`` part search the graph of the ``searched`` one. The parts of a core only ever ask.
     """
 
     def build(part: pa.Table) -> pa.Table:
-        part = part.sort_by("node")
-        vectors = _unit(part).astype(np.float32)
-        graph = graphs.build_graph(vectors, settings.degree, settings.beam, settings.alpha)
-        source, slot = np.nonzero(graph != graphs.NONE)
+        part, graph = part.sort_by("node"), np.full((len(part), 1), NONE)
+        if part["part"][0].as_py() >= part["core_parts"][0].as_py():
+            vectors = _unit(part).astype(np.float32)
+            graph = graphs.build_graph(vectors, settings.degree, settings.beam, settings.alpha)
+        source, slot = np.nonzero(graph != NONE)
         lists = graphs.adjacency(source, numbers(part, "node")[graph[source, slot]], len(part))
         return part.select(["node", "shard"]).append_column("neighbours", lists.to_lists())
 
-    parted = _in_parts(members, 2 * settings.shard_rows)
+    parted = _with_core_apart(members, cores, 2 * settings.shard_rows)
     united = (
         parted.groupBy("shard", "part")
         .applyInArrow(build, "node long, shard long, neighbours array<long>")
@@ -175,13 +264,17 @@ def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> Da
             F.collect_list("shard").alias("shards"),
         )
     )
-    tiles = (
+    others = "sequence(if(part < core_parts, core_parts, 0), parts - 1)"
+    return (
         parted.join(united, "node")
-        .selectExpr("*", "explode(sequence(0L, parts - 1)) AS other")
+        .selectExpr("*", f"explode({others}) AS other")
         .selectExpr("*", "least(part, other) AS asking", "greatest(part, other) AS searched")
-        .groupBy("shard", "asking", "searched")
     )
-    return tiles.applyInArrow(
+
+
+def _search(tiles: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """``node``, some of its ``links``, and the ``least`` node that those connect it to."""
+    return tiles.groupBy("shard", "asking", "searched").applyInArrow(
         lambda tile: _search_tile(tile, threshold, settings), "node long, links long, least long"
     )
 
@@ -189,6 +282,7 @@ def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> Da
 def _search_tile(tile: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
     tile = tile.sort_by("node").combine_chunks()
     ids, copies, exact = numbers(tile, "node"), numbers(tile, "copies"), _unit(tile)
+    cores = numbers(tile, "core")
     asking = np.flatnonzero(numbers(tile, "part") == numbers(tile, "asking"))
     searched = np.flatnonzero(numbers(tile, "part") == numbers(tile, "searched"))
     linked = np.zeros((len(tile), len(tile)), bool)
@@ -199,13 +293,14 @@ def _search_tile(tile: pa.Table, threshold: float, settings: GraphSettings) -> p
         graph = graphs.as_graph(graphs.adjacency(lists.owners()[here], local, len(tile)))
         vectors = exact.astype(np.float32)
         middle = graphs.medoid(vectors[searched])
-        starts = np.insert(np.where(graph == middle, graphs.NONE, graph)[asking], 0, middle, axis=1)
+        starts = np.insert(np.where(graph == middle, NONE, graph)[asking], 0, middle, axis=1)
         reach = threshold - settings.slack
         for query, node in graphs.range_search(
             graph[searched], vectors[searched], vectors[asking], starts, settings.beam, reach
         ):
             one, other = np.sort([asking[query], searched[node]], axis=0)
-            verified = (one != other) & (graphs.products(exact, one, exact, other) >= threshold)
+            verified = graphs.products(exact, one, exact, other) >= threshold
+            verified &= cores[one] != cores[other]
             linked[one[verified], other[verified]] = True
 
     # Two vectors may share several shards; their link is counted in the least of those.
@@ -227,7 +322,10 @@ def _search_tile(tile: pa.Table, threshold: float, settings: GraphSettings) -> p
 
 
 def _audit(nodes: DataFrame, counted: DataFrame, threshold: float, audit_rows: int) -> float:
-    """The share of their true links that a random sample of vectors has been given."""
+    """The share of a random sample's true links that the search has found.
+
+    Links within a core are left out, since their sheer number would hide any miss.
+    """
     sample = counted.orderBy(F.xxhash64("node", F.lit("audit")), "node").limit(audit_rows).toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(_by_length(sample))
 
@@ -240,7 +338,8 @@ def _audit(nodes: DataFrame, counted: DataFrame, threshold: float, audit_rows: i
                     near &= ids[part, None] != asking_ids
                     yield pa.record_batch({"links": [near.sum(1) @ copies[part]]})
 
-    expected = nodes.mapInArrow(true_links, "links long").agg(F.sum("links")).first()[0]
+    expected = nodes.mapInArrow(true_links, "links long").agg(F.sum("links")).first()[0] or 0
+    expected -= int(numbers(sample, "core_links").sum())
     return min(1.0, int(numbers(sample, "links").sum()) / expected) if expected else 1.0
 
 

@@ -11,6 +11,7 @@ from tillbook.llm.arrays import Ragged
 from tillbook.llm.external import PageStore, SortingQueue
 from tillbook.llm.induced_sort import sorted_suffixes
 from tillbook.llm.repeats import remove_repeats
+from tillbook.session import configured
 
 
 def brute_force(texts: dict, length=100):
@@ -90,6 +91,20 @@ def test_spilling_and_splitting_change_nothing(spark, texts, settings):
     assert removed(rows, length=40, **settings) == brute_force(short, length=40)
 
 
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_windows_that_only_begin_and_end_alike_stay(spark, batch_rows):
+    draw, original = random.Random(1), prose(7, 250)
+    edited = {0: original, 1: "ab" * 300 + original[:150] + "ab" * 70}
+    for number in range(2, 30):
+        letters = list(original)
+        for at in draw.sample(range(len(letters)), 12):
+            letters[at] = draw.choice(["#", "#", "", "##"])
+        edited[number] = "".join(letters)
+    rows = documents(spark, list(edited.values()), ids=edited)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert removed(rows) == brute_force(edited)
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     text = prose(1, 50)
     rows = documents(spark, [text, text, "z" + text, text, text], ids=[1, 1, 1, None, 2])

@@ -7,7 +7,7 @@ window into one shard. There a suffix array with common prefixes tells which cop
 
 Three steps keep the shards small without changing the result. A fragment whose anchor occurs
 nowhere else holds no repeat and is not sent. Equal fragments are combined into their earliest. And
-if that leaves an anchor with a single fragment, there is nothing to sort it against.
+a fragment sheds its outer windows if no other window of its anchor begins and ends as they do.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -41,10 +41,10 @@ _MERGED_WINDOWS = 128
 _HASHED_AT_ONCE = 1 << 15
 _REMEMBERED_FRAGMENTS = 200_000
 # A fragment's ``place`` packs its start, its number of windows and these flags into one number.
-_RECURS_NEARBY, _FOLLOWS_ANOTHER, _PERIODIC = 1, 2, 4
+_RECURS_NEARBY, _FOLLOWS_ANOTHER = 1, 2
 _START_SHIFT, _WINDOWS_SHIFT = 24, 4
 _ANCHORED = "doc_id long not null, anchor long not null, place long not null"
-_FRAGMENTS = "doc_id long, anchor long not null, start int, periodic boolean, text binary not null"
+_FRAGMENTS = "doc_id long, anchor long not null, start int, text binary not null"
 _RUNS = "doc_id long not null, place long not null"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -79,11 +79,9 @@ def remove_repeats(
 
     suspected = texts.join(_suspects(texts, length), "doc_id", "left")
     fragments = _fragments(suspected.dropna(subset="suspects"), length, crowded_fragments)
-    alone = (F.count("*").over(Window.partitionBy("anchor")) == 1) & ~F.col("periodic")
     store = partial(PageStore, Location(spark, new_folder(spark)).absolute(), memory_bytes)
     firsts = (
-        fragments.withColumn("alone", alone)
-        .sortWithinPartitions("alone", "anchor", "doc_id", "start")
+        fragments.sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(partial(_firsts, length=length, shard_bytes=shard_bytes, store=store), _RUNS)
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("firsts"))
@@ -114,7 +112,7 @@ def _fragments(suspected: DataFrame, length: int, crowd: int) -> DataFrame:
 
     hottest = f"filter(approx_top_k(anchor, {MAX_HOT_KEYS}), top -> top.count > {crowd}).item"
     crowded = cut(F.array().cast("array<long>")).agg(F.expr(hottest)).scalar()
-    same, earliest = ("anchor", "periodic", "text"), F.min(F.struct("doc_id", "start")).alias("at")
+    same, earliest = ("anchor", "text"), F.min(F.struct("doc_id", "start")).alias("at")
     return cut(crowded).repartition("anchor").groupBy(*same).agg(earliest).select(*same, "at.*")
 
 
@@ -138,8 +136,7 @@ def _anchor_fragments(batches: Iterable[pa.RecordBatch], length: int) -> Iterato
         opens = changes(anchors) | changes(owners)
         since_open = starts - np.maximum.accumulate(np.where(opens, starts, 0))
         kept = np.flatnonzero(opens | changes(since_open // _MERGED_WINDOWS))
-        flags = flags[kept] | _PERIODIC * (np.diff(kept, append=len(starts)) > 1)
-        starts, owners = starts[kept], owners[kept]
+        starts, owners, flags = starts[kept], owners[kept], flags[kept]
         ends = np.minimum(np.append(starts[1:], len(texts.values)), stops[owners])
         yield pa.record_batch(
             {
@@ -219,7 +216,6 @@ def _cut_portion(portion: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatc
                 "doc_id": portion["doc_id"].take(owners[row]),
                 "anchor": anchor,
                 "start": (start - texts.offsets[owners[row]]).astype(np.int32),
-                "periodic": (places.values[row] & _PERIODIC > 0) & ~split[row],
                 "text": cut.to_binary().cast(pa.binary()),
             }
         )
@@ -228,35 +224,66 @@ def _cut_portion(portion: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatc
 def _firsts(
     batches: Iterable[pa.RecordBatch], length: int, shard_bytes: int, store: Callable[[], PageStore]
 ) -> Iterator[pa.RecordBatch]:
-    for number, parts in groupby(_in_shards(batches, shard_bytes), key=lambda part: part[0]):
-        shard = (batch for _, batch in parts)
-        if number is None:
-            for alone in shard:
-                windows = Ragged.of_bytes(alone["text"]).lengths - length + 1
-                place = _place(numbers(alone, "start"), windows)
-                yield pa.record_batch({"doc_id": alone["doc_id"], "place": place})
-        else:
+    with store() as aside:
+        shed = []
+
+        def doubtful() -> Iterator[pa.RecordBatch]:
+            for portion in portions(batches, "text"):
+                fragments, unique = _trimmed(portion, length)
+                shed.append(aside.put(unique))
+                yield fragments
+
+        for _, parts in groupby(_in_shards(doubtful(), shard_bytes), key=lambda part: part[0]):
             with store() as pages:
-                yield from first_windows(shard, length, pages)
+                yield from first_windows((batch for _, batch in parts), length, pages)
+            while shed:
+                yield aside.pop(shed.pop())
+
+
+def _trimmed(fragments: pa.RecordBatch, length: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Each fragment from its first to its last window that may have a copy, and the runs left over.
+
+    The fragments are ordered by anchor. Those of the first and the last anchor stay whole, since
+    they may have copies in the neighbouring portions.
+    """
+    texts, anchors = Ragged.of_bytes(fragments["text"]), numbers(fragments, "anchor")
+    counts = texts.lengths - length + 1
+    windows = Ragged(ranges(texts.offsets[:-1], counts), offsets_of(counts))
+    words, anchor = eight_bytes(texts.values), np.repeat(anchors.view(np.uint64), counts)
+    outline = scramble(anchor + words[windows.values]) + words[windows.values + length - 8]
+    kind = pa.array(outline).dictionary_encode().indices.to_numpy()
+    matched = (np.bincount(kind)[kind] > 1) | (anchor == anchor[0]) | (anchor == anchor[-1])
+    before = offsets_of(matched)
+    inner = before[1:] > np.repeat(before[windows.offsets[:-1]], counts)
+    inner &= before[:-1] < np.repeat(before[windows.offsets[1:]], counts)
+
+    def runs(marked: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        starts, ends = windows.runs(marked)
+        owners = windows.owner_of(starts)
+        in_text = numbers(fragments, "start")[owners] + starts - windows.offsets[owners]
+        rows = fragments.select(["doc_id", "anchor"]).take(owners).append_column("start", in_text)
+        return rows, windows.values[starts], ends - starts
+
+    kept, origins, sizes = runs(inner)
+    text = Ragged.cut(texts.values, origins, sizes + length - 1).to_binary()
+    outer, _, sizes = runs(~inner)
+    unique = {"doc_id": outer["doc_id"], "place": _place(numbers(outer, "start"), sizes)}
+    return kept.append_column("text", text), pa.record_batch(unique)
 
 
 def _in_shards(
     batches: Iterable[pa.RecordBatch], shard_bytes: int
-) -> Iterator[tuple[int | None, pa.RecordBatch]]:
-    """Fragments with the number of their shard, which is None for those that are alone."""
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Fragments with the number of their shard."""
     total, number, last_anchor = 0, 0, None
     for batch in batches:
-        alone = numbers(batch, "alone")
-        if len(shared := batch.filter(~alone)):
-            anchors = numbers(shared, "anchor")
-            opens, offsets = changes(anchors), total + Ragged.of_bytes(shared["text"]).offsets
-            opens[0] = anchors[0] != last_anchor
-            shards = np.maximum.accumulate(np.where(opens, offsets[:-1] // shard_bytes, number))
-            total, last_anchor = offsets[-1], anchors[-1]
-            for number in np.unique(shards):
-                yield number, shared.filter(shards == number)
-        if alone.any():
-            yield None, batch.filter(alone)
+        anchors = numbers(batch, "anchor")
+        opens, offsets = changes(anchors), total + Ragged.of_bytes(batch["text"]).offsets
+        opens[0] = anchors[0] != last_anchor
+        shards = np.maximum.accumulate(np.where(opens, offsets[:-1] // shard_bytes, number))
+        total, last_anchor = offsets[-1], anchors[-1]
+        for number in np.unique(shards):
+            yield number, batch.filter(shards == number)
 
 
 def first_windows(

@@ -35,6 +35,19 @@ def test_cube(lines):
     ]
 
 
+def test_the_backlog_keeps_its_cents_after_a_huge_line_has_left(spark):
+    sold = [("1/2/2016", 1e15), ("1/4/2016", 0.01), ("1/5/2016", None)]
+    rows = [line(order_date="1/1/2016", ship_date=ships, sales=sales) for ships, sales in sold]
+    backlog = tuples(orders.open_order_backlog(silver(spark, rows)), "report_date", "open_sales")
+    assert [sales for _, sales in backlog] == [1e15, 0.01, 0.01, 0]
+
+
+def test_cumulative_shares_count_cents_beside_a_huge_product(spark):
+    rows = [line(product_id=f"P{n}", sales=0.01 if n else 1e15) for n in range(101)]
+    shares = dict(tuples(products.product_abc(silver(spark, rows)), "rank_no", "cumulative_share"))
+    assert shares == {n + 1: float(10**17 + n) / float(10**17 + 100) for n in range(101)}
+
+
 def test_growth_has_no_prior_month_after_a_gap(lines):
     shown = ("order_year_month", "revenue", "prior_month_revenue", "mom_pct", "ytd_revenue")
     assert tuples(revenue.monthly_growth(lines), *shown) == [

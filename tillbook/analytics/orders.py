@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import exact_total, from_cents, total, total_cents
+from tillbook.functions.money import Limbs, exact_total, total, total_cents
 from tillbook.operators.cleaning import STANDARD_SHIPPING_DAYS
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.rows import as_rows, filter_cleaned
@@ -78,7 +78,7 @@ def open_order_backlog(lines: DataFrame) -> DataFrame:
     Lines are not repeated for every day that they wait. They enter and leave as two events, and
     the backlog is the running sum of each day's events.
     """
-    amounts = ("lines", "cents", "orders")
+    amounts = ("lines", "high", "low", "orders")
     daily = (
         _backlog_events(lines)
         .groupBy("region", "day")
@@ -108,7 +108,7 @@ def open_order_backlog(lines: DataFrame) -> DataFrame:
             F.col("day").alias("report_date"),
             F.col("lines").alias("open_lines"),
             F.col("orders").alias("open_orders"),
-            from_cents("cents").alias("open_sales"),
+            Limbs(F.col("high"), F.col("low")).amount().alias("open_sales"),
             F.datediff("day", "oldest").cast("bigint").alias("oldest_days"),
         )
     )
@@ -126,15 +126,15 @@ def _backlog_events(lines: DataFrame) -> DataFrame:
     spans = (
         filter_cleaned(lines, "ship_date > order_date")
         .groupBy("region", "order_id", *dates)
-        .agg(F.count("*").alias("lines"), total_cents("sales").alias("cents"))
+        .agg(F.count("*").alias("lines"), Limbs.of("sales").summed().packed().alias("sales"))
         .withColumn("covered_until", F.max("ship_date").over(earlier))
     )
     return spans.selectExpr(
         "region",
         """stack(4,
-            order_date,                          lines,  cents,  0, ship_date,
-            ship_date,                           -lines, -cents, 0, NULL,
-            greatest(order_date, covered_until), 0L,     0D,     1, NULL,
-            greatest(ship_date, covered_until),  0L,     0D,    -1, NULL
-        ) AS (day, lines, cents, orders, ships)""",
+            order_date,                          lines,  sales.high,  sales.low,  0, ship_date,
+            ship_date,                           -lines, -sales.high, -sales.low, 0, NULL,
+            greatest(order_date, covered_until), 0L,     0D,          0D,         1, NULL,
+            greatest(ship_date, covered_until),  0L,     0D,          0D,        -1, NULL
+        ) AS (day, lines, high, low, orders, ships)""",
     )

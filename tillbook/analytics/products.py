@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import text
-from tillbook.functions.money import exact_total, from_cents, total_cents
+from tillbook.functions.money import Limbs, exact_total
 from tillbook.operators.pairs import similar_sets
 from tillbook.operators.rows import dated
 from tillbook.operators.running import running_totals
@@ -45,16 +45,20 @@ def product_leaders(lines: DataFrame, top: int = 10) -> DataFrame:
 
 def product_abc(lines: DataFrame) -> DataFrame:
     """All products with revenue, ranked by it and classed A, B or C by their cumulative share."""
+    sales = Limbs.of("sales").summed()
     products = (
         lines.where("product_id IS NOT NULL")
         .groupBy("product_id")
-        .agg(total_cents("sales").alias("cents"))
-        .where("cents > 0")
+        .agg(sales.amount().alias("revenue"), sales.high.alias("high"), sales.low.alias("low"))
+        .where("revenue > 0")
     )
-    amounts = {"products": F.lit(1), "cents": F.col("cents")}
-    ranked = running_totals(products, [F.desc("cents"), "product_id"], amounts)
+    amounts = {"products": F.lit(1), "high": F.col("high"), "low": F.col("low")}
+    ranked = running_totals(products, [F.desc("revenue"), "product_id"], amounts)
+    before = Limbs(F.expr("running_high - high"), F.expr("running_low - low")).units()
+    so_far = Limbs(F.col("running_high"), F.col("running_low")).units()
+    overall = Limbs(F.col("total_high"), F.col("total_low")).units()
     # Correctly rounded division gives exactly the boundary's double for a share on the boundary.
-    share_before = (F.col("running_cents") - F.col("cents")) / F.col("total_cents")
+    share_before = before / overall
     abc_class = (
         F.when(share_before < CLASS_A_PERCENT / 100, "A")
         .when(share_before < CLASS_B_PERCENT / 100, "B")
@@ -62,9 +66,9 @@ def product_abc(lines: DataFrame) -> DataFrame:
     )
     return ranked.select(
         "product_id",
-        from_cents("cents").alias("revenue"),
+        "revenue",
         F.col("running_products").alias("rank_no"),
-        (F.col("running_cents") / F.col("total_cents")).alias("cumulative_share"),
+        (so_far / overall).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
 

@@ -11,6 +11,7 @@ the nightly run over one absurd amount: past that point a total merely loses its
 """
 
 import math
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -35,37 +36,75 @@ def from_cents(whole_cents: ColumnOrName) -> Column:
     return _column(whole_cents) / 100
 
 
+class Limbs(NamedTuple):
+    """An amount as two plain columns, which keeps plans far smaller than a struct of them does."""
+
+    high: Column
+    low: Column
+    places: int = 2
+
+    @classmethod
+    def of(cls, amount: ColumnOrName, places: int = 2, weight: Column | None = None) -> Self:
+        """An amount with ``places`` decimal places, taken ``weight`` times."""
+        amount = _column(amount)
+        high = F.rint(amount / _step(places))
+        low = whole_units(amount - high * _step(places), places)
+        return cls(_weighted(high, weight), _weighted(low, weight), places)
+
+    @classmethod
+    def unpacked(cls, parts: ColumnOrName, places: int = 2) -> Self:
+        return cls(_column(parts)["high"], _column(parts)["low"], places)
+
+    def packed(self) -> Column:
+        """The struct in which limbs are stored and handed from one aggregation to the next."""
+        return F.named_struct(F.lit("high"), self.high, F.lit("low"), self.low)
+
+    def summed(self, over: WindowSpec | None = None) -> Self:
+        """Aggregate, or window function ``over`` a window."""
+        sums = (F.sum(self.high), F.sum(self.low))
+        return Limbs(*(limb.over(over) if over else limb for limb in sums), self.places)
+
+    def units(self) -> Column:
+        """The amount in units of its last decimal place."""
+        return self.high * (_step(self.places) * 10**self.places) + self.low
+
+    def amount(self) -> Column:
+        """The amount, rounded to cents."""
+        units = self.units()
+        if self.places != 2:
+            return from_cents(F.round(units * 100 / 10**self.places))
+        change = self.low % 100
+        whole = self.high * _step(2) + (self.low - change) / 100
+        return F.when(F.abs(units) < 2**53, units / 100).otherwise(whole + change / 100)
+
+    def mean(self, rows: Column, round_to: int = 2) -> Column:
+        """A sum over its number of ``rows``, rounded half away from zero; null without rows.
+
+        A tie is a quotient of whole numbers that ends in .5. A double holds that exactly, so the
+        single division neither makes nor misses one.
+        """
+        mean = F.try_divide(self.units(), rows * 10 ** (self.places - round_to))
+        return F.round(mean) / 10**round_to
+
+
 def limbs(amount: ColumnOrName, places: int = 2, weight: Column | None = None) -> Column:
     """An amount with ``places`` decimal places, taken ``weight`` times, as a struct of limbs."""
-    high = F.rint(_column(amount) / _step(places))
-    low = whole_units(_column(amount) - high * _step(places), places)
-    return _pair(_weighted(high, weight), _weighted(low, weight))
+    return Limbs.of(amount, places, weight).packed()
 
 
 def add_limbs(parts: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate, or window function ``over`` a window: the sum of ``limbs``, again as limbs."""
-    sums = (F.sum(_column(parts)[limb]) for limb in ("high", "low"))
-    return _pair(*(limb.over(over) if over else limb for limb in sums))
+    return Limbs.unpacked(parts).summed(over).packed()
 
 
 def from_limbs(parts: ColumnOrName, places: int = 2) -> Column:
     """The amount that ``limbs`` stand for, rounded to cents."""
-    units = _units(parts, places)
-    if places != 2:
-        return from_cents(F.round(units * 100 / 10**places))
-    high, low = _column(parts)["high"], _column(parts)["low"]
-    whole = high * _step(2) + (low - low % 100) / 100
-    return F.when(F.abs(units) < 2**53, units / 100).otherwise(whole + low % 100 / 100)
+    return Limbs.unpacked(parts, places).amount()
 
 
 def mean_of_limbs(parts: ColumnOrName, rows: Column, places: int = 2, round_to: int = 2) -> Column:
-    """A sum over its number of ``rows``, rounded half away from zero; null without rows.
-
-    A tie is a quotient of whole numbers that ends in .5. A double holds that exactly, so the
-    single division neither makes nor misses one.
-    """
-    mean = F.try_divide(_units(parts, places), rows * 10 ** (places - round_to))
-    return F.round(mean) / 10**round_to
+    """The rounded mean of ``rows`` amounts whose ``limbs`` were added up; null without rows."""
+    return Limbs.unpacked(parts, places).mean(rows, round_to)
 
 
 def total(counts: ColumnOrName) -> Column:
@@ -75,14 +114,14 @@ def total(counts: ColumnOrName) -> Column:
 
 def total_cents(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of ``amount`` in whole cents, 0 without values."""
-    return F.coalesce(_units(add_limbs(limbs(amount)), 2), F.lit(0))
+    return F.coalesce(Limbs.of(amount).summed().units(), F.lit(0))
 
 
 def sum_of_cents(whole_cents: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate or window function: the exact sum of subtotals in cents, as an amount or 0."""
     high = F.rint(_column(whole_cents) / (100 * _step(2)))
-    parts = _pair(high, _column(whole_cents) - high * (100 * _step(2)))
-    return F.coalesce(from_limbs(add_limbs(parts, over)), F.lit(0))
+    parts = Limbs(high, _column(whole_cents) - high * (100 * _step(2)))
+    return F.coalesce(parts.summed(over).amount(), F.lit(0))
 
 
 def exact_total(amount: ColumnOrName) -> Column:
@@ -95,7 +134,7 @@ def exact_sum(amount: ColumnOrName, *, places: int = 2, weight: Column | None =
 
     ``amount`` has ``places`` decimal places, and each row counts ``weight`` times.
     """
-    return from_limbs(add_limbs(limbs(amount, places, weight)), places)
+    return Limbs.of(amount, places, weight).summed().amount()
 
 
 def exact_mean(
@@ -104,7 +143,7 @@ def exact_mean(
     """Aggregate: the exact mean, rounded half away from zero; null without values."""
     places = max(places, round_to)
     rows = F.sum(_weighted(F.when(_column(amount).isNotNull(), 1), weight))
-    return mean_of_limbs(add_limbs(limbs(amount, places, weight)), rows, places, round_to)
+    return Limbs.of(amount, places, weight).summed().mean(rows, round_to)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -117,14 +156,6 @@ def _step(places: int) -> float:
     return 2.0 ** math.floor(math.log2(_MOST_UNITS_IN_A_STEP / 10**places))
 
 
-def _units(parts: ColumnOrName, places: int) -> Column:
-    return _column(parts)["high"] * (_step(places) * 10**places) + _column(parts)["low"]
-
-
-def _pair(high: Column, low: Column) -> Column:
-    return F.named_struct(F.lit("high"), high, F.lit("low"), low)
-
-
 def _weighted(value: Column, weight: Column | None) -> Column:
     return value if weight is None else value * weight
 

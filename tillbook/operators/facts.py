@@ -8,16 +8,7 @@ multiplies its lines, in both facts. Reports built on these tables rely on that,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import (
-    add_limbs,
-    cents,
-    exact_mean,
-    exact_sum,
-    from_cents,
-    from_limbs,
-    limbs,
-    total,
-)
+from tillbook.functions.money import Limbs, cents, exact_mean, exact_sum, from_cents, total
 from tillbook.operators.cleaning import PLACES
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import count_up_to, repeated_values
@@ -117,18 +108,19 @@ def profitability_groups(sales: DataFrame) -> DataFrame:
     ``total_discount_given`` adds up rates, not money, and ``loss_making_orders`` counts lines.
     """
     copies = _copies(sales)
+    revenue = Limbs.of("sales", weight=copies).summed()
     discounts = exact_sum("discount", places=PLACES["discount"], weight=copies)
     return sales.groupBy(*PROFITABILITY_KEYS).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum(F.col("quantity") * copies).alias("total_units_sold"),
-        exact_sum("sales", weight=copies).alias("total_revenue"),
+        revenue.amount().alias("total_revenue"),
         exact_sum("discounted_sales", weight=copies).alias("total_discounted_revenue"),
         exact_sum("profit", weight=copies).alias("total_profit"),
         exact_mean("profit_margin_pct", weight=copies).alias("avg_profit_margin"),
         discounts.alias("total_discount_given"),
         exact_mean("days_to_ship", places=0, round_to=1, weight=copies).alias("avg_days_to_ship"),
         total(F.when(F.col("is_loss_making"), copies)).alias("loss_making_orders"),
-        add_limbs(limbs("sales", weight=copies)).alias("sales_limbs"),
+        revenue.packed().alias("sales_limbs"),
     )
 
 
@@ -143,18 +135,18 @@ def with_running_revenue(groups: DataFrame, frame: str = "rows") -> DataFrame:
         "rows": region.orderBy(*RUNNING_ORDER).rowsBetween(Window.unboundedPreceding, 0),
         "range": region.orderBy("order_year_month"),
     }[frame]
-    running = from_limbs(add_limbs("sales_limbs", so_far))
+    running = Limbs.unpacked("sales_limbs").summed(so_far).amount()
     return groups.withColumn("running_revenue_by_region", running).drop("sales_limbs")
 
 
 def month_end_revenue(sales: DataFrame) -> DataFrame:
     """Each region's revenue in and up to each month, from ``fact_sales`` or ``with_copies``."""
     months = sales.groupBy("region", "order_year_month").agg(
-        add_limbs(limbs("sales", weight=_copies(sales))).alias("sales_limbs")
+        Limbs.of("sales", weight=_copies(sales)).summed().packed().alias("sales_limbs")
     )
     so_far = Window.partitionBy("region").orderBy("order_year_month")
-    revenues = {"month_revenue": "sales_limbs", "running_revenue": add_limbs("sales_limbs", so_far)}
-    amounts = {name: from_limbs(parts) for name, parts in revenues.items()}
+    month = Limbs.unpacked("sales_limbs")
+    amounts = {"month_revenue": month.amount(), "running_revenue": month.summed(so_far).amount()}
     return months.withColumns(amounts).drop("sales_limbs")
 
 

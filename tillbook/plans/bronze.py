@@ -75,10 +75,10 @@ def _store_records(
     records = csv_exports.read_records(lines, accepted, extra)
     values = (F.col("extras")[place].alias(name) for place, name in enumerate(extra))
     warehouse.redeclare(BRONZE_TABLE, {**BRONZE, **dict.fromkeys(extra, "string")})
-    stored = warehouse.store(BRONZE_TABLE, records.select(*BRONZE, *values))
+    warehouse.table(BRONZE_TABLE).replace(records.select(*BRONZE, *values))
     warehouse.table(INGESTED_TABLE).clear()
     publish_staging_view(warehouse)
-    return stored
+    return warehouse.read(BRONZE_TABLE)
 
 
 def bronze_tables(warehouse: Warehouse) -> list[str]:

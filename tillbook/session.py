@@ -36,6 +36,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
+        # Every hash table and sorter of a task starts with a page, by default of up to 64 MB.
+        "spark.buffer.pageSize": "4m",
+        # Each change that adaptive execution makes to a plan is rendered as text for the listeners.
+        "spark.sql.ui.explainMode": "simple",
         # Steps and micro-batches repeat their plans. These two let them share the compiled code.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tillbook.llm.arrays import Ragged
-from tillbook.llm.external import PageStore, SortingQueue
+from tillbook.llm.external import PageStore, SortingQueue, arrow_uri
 from tillbook.llm.induced_sort import sorted_suffixes
 from tillbook.llm.repeats import remove_repeats
 from tillbook.session import configured
@@ -77,6 +77,15 @@ def test_a_queue_far_larger_than_memory_merges_in_several_passes(tmp_path):
         assert np.concatenate([batch["key"] for batch in queue.drain()]).tolist() == sorted(keys)
 
 
+def test_pages_spill_to_a_folder_as_hadoop_spells_it(tmp_path):
+    folder, batch = tmp_path / "100% full", pa.record_batch({"key": range(100)})
+    with PageStore(f"file:{folder}", 8) as store:
+        page = store.put(batch)
+        assert os.listdir(folder)
+        assert store.pop(page) == batch
+    assert arrow_uri("s3a://bucket/two words") == "s3://bucket/two%20words"
+
+
 def test_removed_bytes_equal_brute_force(spark, texts, no_broadcast):
     rows = documents(spark, list(texts.values()), ids=texts)
     assert removed(with_clashes(rows, "anchor", "kept", "start")) == brute_force(texts)

@@ -1,10 +1,12 @@
 """Queues of Arrow records that keep a fixed number of bytes in memory and the rest in files."""
 
+import re
 import uuid
 from bisect import bisect_right
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import count, pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,13 @@ from tillbook.llm.batches import numbers
 _FAN_IN = 32
 
 
+def arrow_uri(folder: str) -> str:
+    """A Hadoop path as Arrow expects it: escaped, and with one scheme for all clients of S3."""
+    if folder.startswith("/"):
+        return folder
+    return quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@")
+
+
 class PageStore:
     """Holds record batches by number. Beyond ``memory_bytes`` they go to files under ``folder``.
 
@@ -71,7 +80,7 @@ class PageStore:
 
     def _spill(self) -> None:
         if not self._system:
-            self._system, parent = FileSystem.from_uri(self._parent)
+            self._system, parent = FileSystem.from_uri(arrow_uri(self._parent))
             self._folder = f"{parent}/queues-{uuid.uuid4().hex}"
             self._system.create_dir(self._folder)
         path = f"{self._folder}/{len(self._unread)}"

@@ -52,8 +52,8 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: lon
 def remove_repeats(
     documents: DataFrame,
     length: int = 100,
-    shard_bytes: int = 2 << 20,
-    memory_bytes: int = 96 << 20,
+    shard_bytes: int = 1 << 20,
+    memory_bytes: int = 64 << 20,
     crowded_fragments: int = 4096,
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, the byte ranges ``removed`` and the bytes ``kept`` of each text.

@@ -1,12 +1,15 @@
 import os
+from collections import Counter
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashes
+from tillbook.llm.piece_lattice import log_probabilities
 from tillbook.llm.pieces import all_segmentations, decode_ids, encode_portion, encode_texts
 from tillbook.llm.queries import PIECE_MODEL, piece_vocabulary
 
@@ -21,7 +24,7 @@ def model():
     return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
-def best_scores(model, text, count):
+def best_scores(model, weights, text, count):
     """The scores of the best segmentations, from trying every first piece of every suffix."""
 
     @cache
@@ -29,7 +32,7 @@ def best_scores(model, text, count):
         if not rest:
             return [0.0]
         firsts = ((size, model.piece_to_id(rest[:size])) for size in range(1, len(rest) + 1))
-        scores = [model.get_score(p) + s for size, p in firsts if p for s in of(rest[size:])]
+        scores = [weights[p] + s for size, p in firsts if p for s in of(rest[size:])]
         return sorted(scores, reverse=True)[:count]
 
     return of("▁" + text.replace(" ", "▁"))
@@ -42,13 +45,29 @@ def test_n_best_equal_brute_force(spark, vocabulary, model, n_best):
     ways = sorted(decode_ids(all_segmentations(encoded), vocabulary).collect())
     for number, text in enumerate(texts):
         own = [way for way in ways if way.doc_id == number]
-        assert [way.score for way in own] == best_scores(model, text, n_best)
+        assert [way.score for way in own] == best_scores(model, vocabulary.scores, text, n_best)
         assert len({tuple(way.ids) for way in own}) == len(own)
         for way in own:
-            assert way.score == sum(map(model.get_score, way.ids))
+            assert way.score == vocabulary.scores[way.ids].sum()
             assert way.text == model.decode(way.ids) == text
 
 
+def test_ranks_become_probabilities_and_log_probabilities_stay():
+    ranked = log_probabilities(np.array([-7.0, -2.0, -1e9]))
+    assert np.exp(ranked) == pytest.approx([3 / 11, 6 / 11, 2 / 11])
+    assert log_probabilities(np.array([-3.25, -8.0])).tolist() == [-3.25, -8.0]
+
+
+def test_the_best_segmentation_is_close_to_that_of_the_model(vocabulary, model):
+    text = (
+        "The government published further information about international transportation, "
+        "although several important questions remained completely unanswered throughout December."
+    )
+    ids, own = encode_portion(pa.array([text]), vocabulary, 2)[0][0].as_py(), model.encode(text)
+    assert len(ids) <= 1.05 * len(own)
+    assert (Counter(ids) & Counter(own)).total() >= 0.8 * len(own)
+
+
 @settings(deadline=None, database=None)
 @given(strategies.lists(strategies.text() | strategies.text(" ▁a\n<s>"), min_size=1))
 def test_any_text_round_trips(vocabulary, model, texts):

@@ -13,6 +13,8 @@ from tillbook.llm.arrays import Ragged, changes, ranges
 
 # A byte that stands in for an unknown character scores this much below the worst piece.
 FALLBACK_PENALTY = 10
+# Scores are multiples of this, so that their sums are exact and ties do not depend on the order.
+SCORE_STEP = 2.0**-20
 
 
 class Vocabulary:
@@ -33,7 +35,8 @@ class Vocabulary:
         spelled = {piece: text.encode() for piece, text in pieces.items()}
         self._build_trie(spelled)
         self.is_character = np.array([len(pieces.get(piece, "")) == 1 for piece in ids])
-        self.scores = np.array([model.get_score(piece) for piece in ids])
+        self.scores = np.zeros(len(ids))
+        self.scores[list(pieces)] = log_probabilities(np.array([*map(model.get_score, pieces)]))
         self.scores[self.byte_ids] = self.scores.min() - FALLBACK_PENALTY
         spelled |= {piece: bytes([byte]) for byte, piece in enumerate(self.byte_ids)}
         self.spellings = Ragged.of_bytes(pa.array([spelled.get(piece, b"") for piece in ids]))
@@ -60,6 +63,19 @@ class Vocabulary:
         return self._children.get_indexer(nodes << 8 | next_bytes) + 1
 
 
+def log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """The weights of pieces in the lattice, from the ``scores`` that their model stores.
+
+    A unigram model stores log probabilities. One that was trained by merging stores negated ranks,
+    whose sum would prefer several early merges to the word that they make up. Ranks follow
+    frequency, so Zipf's law turns them into probabilities.
+    """
+    if (scores == scores.round()).all():
+        shares = 1 / (1 + np.unique(-scores, return_inverse=True)[1])
+        scores = np.log(shares / shares.sum())
+    return (scores / SCORE_STEP).round() * SCORE_STEP
+
+
 class Lattice:
     """A node before every byte and after the last one of each string; pieces are the edges.
 

@@ -1,9 +1,9 @@
 """Encodes whole texts into their n best SentencePiece segmentations, and decodes them.
 
-A segmentation scores the sum of its pieces' scores, as under a unigram model. A model that was
-trained by merging can be used too; its best segmentation is then the one of the earliest merges in
-sum, which need not be the one that greedy merging gives. Texts are not normalized, so decoding
-returns exactly what was encoded.
+A segmentation scores the sum of its pieces' log probabilities, as under a unigram model. A model
+that was trained by merging can be used too; its ranks then stand in for the probabilities, and the
+best segmentation need not be the one that greedy merging gives. Texts are not normalized, so
+decoding returns exactly what was encoded.
 
 No piece crosses a place where two bytes meet that are neighbours in no piece. Texts are cut at
 those places into units, and each different unit of a portion enters the lattice once.

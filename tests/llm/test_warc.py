@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import zlib
 
 import pytest
 
@@ -121,3 +122,23 @@ def test_files_round_trip(spark, tmp_path):
     (tmp_path / "out" / "plain.warc").write_bytes(b"".join(records))
     read = read_warc(spark, f"{tmp_path}/out").collect()
     assert sorted(row.record for row in read) == sorted(records * 2)
+
+
+def test_a_damaged_file_keeps_its_earlier_records_and_is_reported(spark, tmp_path):
+    first, second = (gzip.compress(response(b"text %d" % n, number=n)) for n in (1, 2))
+    endings = {"whole": second, "cut": second[:40], "junk": b"junk", "bad": second[:10] + b"\xff"}
+    for name, ending in endings.items():
+        (tmp_path / name).write_bytes(first + ending)
+    rows = derive_records(read_warc(spark, str(tmp_path)), keep=["path"]).collect()
+    found = {(row.path.rsplit("/", 1)[1], row.refers_to, row.problem) for row in rows}
+    assert found == {
+        *((name, "<urn:test:1>", None) for name in endings),
+        ("whole", "<urn:test:2>", None),
+        *((name, None, "not a WARC record") for name in ("cut", "junk", "bad")),
+    }
+
+
+def test_deflated_bodies_are_read_with_and_without_a_header(spark):
+    bodies = [zlib.compress(PAGE.encode(), wbits=bits) for bits in (15, -15)]
+    rows = derived(spark, [response(body, "Content-Encoding: deflate") for body in bodies])
+    assert [block_of(rows[n, "conversion"]).decode() for n in (0, 1)] == [TEXT, TEXT]

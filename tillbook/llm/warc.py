@@ -205,7 +205,10 @@ def _unchunked(body: bytes) -> bytes:
 
 
 def _inflated(body: bytes) -> bytes:
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    """Unpack gzip, zlib, or the bare stream that many servers send as ``deflate``."""
+    start = int.from_bytes(body[:2])
+    has_header = start == 0x1F8B or (start & 0x0F00 == 0x0800 and start % 31 == 0)
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS)
     content = inflater.decompress(body, MAX_INFLATED_BYTES)
     if not inflater.eof:
         raise ValueError("The body is cut off or too large")
@@ -235,7 +238,9 @@ def _record_id(name: str) -> str:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """``path`` and ``record`` for all records of the plain or gzipped WARC files at ``path``.
 
-    A task holds one file as it is stored, so files must be under 2 GB, as is customary.
+    A task holds one file as it is stored, so files must be under 2 GB, as is customary. A gzipped
+    file that is cut off or damaged gives the records before the damage and then a null record,
+    which ``derive_records`` reports.
     """
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,27 +249,36 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
                 zipped = stream.peek(2).startswith(b"\x1f\x8b")
                 for records in _record_lists(gzip.open(stream) if zipped else stream):
+                    records = pa.array(records, pa.binary())
                     yield pa.record_batch({"path": [name] * len(records), "record": records})
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(split, "path string, record binary")
 
 
-def _record_lists(stream: BinaryIO) -> Iterator[list[bytes]]:
+def _record_lists(stream: BinaryIO) -> Iterator[list[bytes | None]]:
     records, size = [], 0
+    try:
+        for record in _records(stream):
+            records.append(record)
+            size += len(record)
+            if size >= PORTION_BYTES:
+                yield records
+                records, size = [], 0
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        records.append(None)
+    if records:
+        yield records
+
+
+def _records(stream: BinaryIO) -> Iterator[bytes]:
     while head := stream.readline():
         if not head.startswith(b"WARC/"):
             continue
         while (line := stream.readline()).strip():
             head += line
         length = re.search(rb"(?im)^content-length:\s*(\d{1,10})\s*$", head)
-        records.append(head + b"\r\n" + stream.read(int(length[1]) if length else 0) + _END)
-        size += len(records[-1])
-        if size >= PORTION_BYTES:
-            yield records
-            records, size = [], 0
-    if records:
-        yield records
+        yield head + b"\r\n" + stream.read(int(length[1]) if length else 0) + _END
 
 
 def write_warc(records: DataFrame, path: str) -> None:

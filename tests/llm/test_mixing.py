@@ -1,10 +1,11 @@
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
-from tillbook.llm.mixing import capped_targets, mix_sources, permuted
+from tests.llm.corpus import ODD_TEXTS, documents, frame, with_clashes
+from tillbook.llm.mixing import mix_sources, permuted, with_targets
 
 SETTINGS = {"weights": (5, 2, 1), "budget": 1.5, "block_words": 16, "shard_blocks": 10}
 
@@ -23,10 +24,51 @@ def mix(corpus):
     return mix_sources(corpus, **SETTINGS)
 
 
-def test_excess_is_shared_again_until_no_source_is_above_its_cap():
-    assert capped_targets([10, 40, 150], [5, 2, 1], 1.5, 2) == [20, 80, 200]
-    assert capped_targets([100, 100], [3, 1], 1, 2) == [150, 50]
-    assert capped_targets([0, 10, 10], [1, 1, 0], 1.5, 2) == [0, 20, 0]
+def capped_targets(sizes, weights, budget, max_epochs):
+    """In exact fractions, serving first the sources that run out first."""
+    words, weight, targets = Fraction(budget) * sum(sizes), sum(weights), {}
+    for n in sorted(range(len(sizes)), key=lambda n: Fraction(sizes[n], weights[n])):
+        targets[n] = min(max_epochs * sizes[n], words * weights[n] / weight)
+        words, weight = words - targets[n], weight - weights[n]
+    return [float(targets[n]) for n in range(len(sizes))]
+
+
+@pytest.mark.parametrize(
+    "sizes, weights, budget, targets",
+    [
+        ([10, 40, 150], [5, 2, 1], 1.5, [20, 80, 200]),
+        ([100, 100], [3, 1], 1, [150, 50]),
+        ([0, 10, 10], [1, 1, 0], 1.5, [0, 20, 0]),
+    ],
+)
+def test_excess_is_shared_again_until_none_is_above_its_cap(spark, sizes, weights, budget, targets):
+    sources = frame(spark, list(zip(sizes, weights)), "source_size long, weight double")
+    assert [row.target for row in with_targets(sources, budget, 2).collect()] == targets
+
+
+def test_a_source_for_nearly_every_document_beside_a_hot_one(spark, no_broadcast):
+    rows = spark.range(180_000).selectExpr(
+        "id AS doc_id",
+        "if(id % 3 = 0, 'hot', concat('site', id)) AS source",
+        "repeat('word ', int(1 + id % 7)) AS text",
+    )
+    taken = mix_sources(rows, (5, 2, 1), 1.5, block_words=4, shard_blocks=500).taken()
+    found = sorted(taken.groupBy("source", "source_size", "target").sum("taken").collect())
+    _, sizes, targets, words = zip(*found)
+    assert len(found) == 120_001
+    assert list(targets) == capped_targets(sizes, ([5, 2, 1] * len(found))[: len(found)], 1.5, 2)
+    assert list(words) == [round(target) for target in targets]
+
+
+def test_every_shard_holds_a_multinomial_share_of_each_source(spark):
+    rows = documents(spark, ["word " * 40_000] * 2, sources=["a", "b"])
+    mix = mix_sources(rows, {"a": 3, "b": 1}, block_words=2, shard_blocks=100)
+    shards = mix.pieces.where("doc_id = 0").groupBy("shard", "epoch").count().collect()
+    counts = np.bincount([row.shard for row in shards], [row["count"] for row in shards])
+    assert len(counts) == 400 and counts.mean() == 75
+    assert counts.var() == pytest.approx(100 * 0.75 * 0.25, rel=0.25)
+    epochs = [row.epoch for row in sorted(shards)]
+    assert epochs == sorted(epochs)
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 16, 17, 1000])

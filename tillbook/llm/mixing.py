@@ -4,12 +4,12 @@ The words of each source are packed end to end into blocks. Every output shard d
 multinomial how many of its slots each source fills. A source's slots are numbered across the
 shards, and a keyed permutation turns each number into the index of a block, so that no block comes
 again before all have come. Only the last step, a join on that index, touches any text.
+
+The sources stay in a table throughout, so there may be as many of them as there are documents.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import ranges, scramble
-from tillbook.llm.batches import one_per_id, quoted
-from tillbook.operators.joins import join_null_safe
+from tillbook.llm.batches import numbers, one_per_id, quoted
+from tillbook.operators.joins import Lookup, join_lookups, join_null_safe
 from tillbook.operators.running import running_totals
+from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import spool
+from tillbook.sources.tables import small_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-MAX_SOURCES = 100_000
 
-_SOURCES = "source string, source_no long, source_size long, target double"
+Weights = Mapping[str | None, float] | Sequence[float]
+
 _SLOTS = "shard long, slot long, source_no long, epoch long, block long, room long"
+_SHARDS_PER_HAND = 16
 _FEISTEL_STEPS = 4
 
 
@@ -87,7 +90,7 @@ def _words_of(piece: Column) -> Column:
 
 def mix_sources(
     documents: DataFrame,
-    weights: Mapping[str | None, float] | Sequence[float],
+    weights: Weights,
     budget: float = 1.0,
     max_epochs: float = 2.0,
     block_words: int = 1024,
@@ -102,26 +105,19 @@ def mix_sources(
 
     A null source is a source, and a null or empty text has no words and is never taken. Rows
     without an id take no part, rows that share one count once, and an empty table gives an empty
-    mix. Over ``MAX_SOURCES`` sources are an error. The same input and seed give the same mix.
+    mix. The same input and seed give the same mix.
     """
-    spark = documents.sparkSession
     version = F.xxhash64("text", "source")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     counted = documents.select("doc_id", "source", size.alias("size"), version.alias("version"))
     counted = spool(one_per_id(counted, "doc_id", "version").drop("version"))
 
-    names, totals = _source_sizes(counted)
-    if isinstance(weights, Mapping):
-        weights = [weights.get(name, 0) for name in names]
-    targets = capped_targets(totals, [w for w, _ in zip(cycle(weights), names)], budget, max_epochs)
-    listed = dict(source=names, source_no=range(len(names)), source_size=totals, target=targets)
-    sources = spark.createDataFrame(pa.table(listed), _SOURCES)
-    sizes = join_null_safe(counted, F.broadcast(sources), ["source"])
-
-    quotas = [min(round(t), int(max_epochs * total)) for t, total in zip(targets, totals)]
-    draw = _Draw(np.array(totals, int), np.array(quotas, int), block_words, shard_blocks, seed)
-    # Spark takes the slots to be as few as the shards, and would broadcast them.
-    slots = spark.range(draw.shards).mapInArrow(draw.slots, _SLOTS).hint("merge")
+    totals = spool(counted.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sources = with_targets(spool(_weighted(totals, weights)), budget, max_epochs)
+    sizes = join_lookups(counted, Lookup(sources, ["source"], "inner", match_nulls=True))
+
+    # Spark takes the slots to be as few as the sources, and would broadcast them.
+    slots = _slots(sources, max_epochs, block_words, shard_blocks, seed).hint("merge")
     pieces = (
         _packed(sizes, block_words, seed)
         .join(slots, ["source_no", "block"])
@@ -135,27 +131,36 @@ def mix_sources(
     )
 
 
-def _source_sizes(counted: DataFrame) -> tuple[list, list[int]]:
-    rows = counted.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first")
-    rows.sort(key=lambda row: (row[0] is None, row[0]))
-    return [row[0] for row in rows], [row[1] for row in rows]
+def _weighted(totals: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's ``source_no`` in code point order, null last, and its ``weight``."""
+    ranked = running_totals(totals, [F.asc_nulls_last("source")], {"sources": F.lit(1)})
+    sources = ranked.selectExpr(*totals.columns, "running_sources - 1 AS source_no")
+    if isinstance(weights, Mapping):
+        given = ((name, float(weight)) for name, weight in weights.items())
+        given = small_table(totals.sparkSession, given, {"source": "string", "weight": "double"})
+        return join_null_safe(sources, given, ["source"], "left").fillna(0, "weight")
+    turn = (F.col("source_no") % len(weights)).cast("int")
+    return sources.withColumn("weight", F.get(F.lit([*map(float, weights)]), turn))
+
 
+def with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+    """Add the ``target`` of each ``source_size`` and ``weight``.
 
-def capped_targets(
-    sizes: Sequence[int], weights: Sequence[float], budget: float, max_epochs: float
-) -> list[float]:
-    """Share the budget by weight; what a source cannot give is shared among the others."""
-    caps = [Fraction(max_epochs) * size for size in sizes]
-    weights = [Fraction(weight) for weight in weights]
-    words, weight = Fraction(budget) * sum(sizes), sum(weights)
-    targets = [0.0] * len(sizes)
-    weighted = (source for source in range(len(sizes)) if weights[source] > 0)
-    for source in sorted(weighted, key=lambda source: caps[source] / weights[source]):
-        share = min(caps[source], words * weights[source] / weight)
-        words, weight, targets[source] = words - share, weight - weights[source], float(share)
-    return targets
+    The budget is shared by weight. What sources cannot give is shared again among the others, until
+    no further source is asked for too much; each such pass is one aggregation.
+    """
+    cap, weight = F.col("source_size") * float(max_epochs), F.col("weight")
+    share, capped_before = F.lit(0.0), -1
+    while True:
+        over = share > cap
+        capped, words_left, weight_left = sources.agg(
+            F.count_if(over),
+            F.sum("source_size") * float(budget) - F.sum(F.when(over, cap).otherwise(0)),
+            F.sum(F.when(~over, weight)),
+        ).first()
+        if capped <= capped_before or not weight_left:
+            return sources.withColumn("target", F.least(cap, share))
+        share, capped_before = weight * words_left / weight_left, capped
 
 
 def _packed(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -173,68 +178,77 @@ def _packed(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Draw:
-    """Fills the slots of any shard from its number alone, so that tasks need not coordinate."""
-
-    sizes: np.ndarray
-    quotas: np.ndarray
-    block_words: int
-    shard_blocks: int
-    seed: int
-
-    @property
-    def blocks(self) -> np.ndarray:
-        return -(-self.sizes // self.block_words)
-
-    @property
-    def draws(self) -> np.ndarray:
-        epochs, rest = np.divmod(self.quotas, np.maximum(self.sizes, 1))
-        return epochs * self.blocks - (-rest // self.block_words)
-
-    @property
-    def shards(self) -> int:
-        return -(-int(self.draws.sum()) // self.shard_blocks)
-
-    def slots(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(self._slots_of, batch["id"].to_pylist())
-
-    def _slots_of(self, shard: int) -> pa.RecordBatch:
-        before, counts = self._counts(shard)
-        source = np.repeat(np.arange(len(counts)), counts)
-        epoch, turn = np.divmod(ranges(before, counts), self.blocks[source])
-        key = scramble(scramble((source << 32 | epoch).view(np.uint64)) + np.uint64(self.seed))
-        given = epoch * self.sizes[source] + turn * self.block_words
-        return pa.record_batch(
-            {
-                "shard": np.full(len(source), shard),
-                "slot": np.random.default_rng([self.seed, shard]).permutation(len(source)),
-                "source_no": source,
-                "epoch": epoch,
-                "block": permuted(turn, self.sizes[source] // self.block_words, key),
-                "room": np.minimum(self.quotas[source] - given, self.block_words),
-            }
-        )
+def _slots(
+    sources: DataFrame, max_epochs: float, block_words: int, shard_blocks: int, seed: int
+) -> DataFrame:
+    """The ``block`` in every ``slot`` of every ``shard``, and the words that it has ``room`` for.
 
-    def _counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per source, its slots in all earlier shards and its slots in this one.
+    The blocks that all sources must give are lined up and dealt like cards into *hands* of a few
+    shards. So a hand has a bounded size, holds its share of every source to within one block, and
+    is filled without knowing the others.
+    """
 
-        The range of shards is halved again and again. Its first half draws from the multinomial of
-        what the range holds and its second gets the rest, so the totals come out exactly.
-        """
-        low, high, counts, before = 0, self.shards, self.draws, np.zeros_like(self.sizes)
-        while high - low > 1:
-            middle = (low + high) // 2
-            random, first = np.random.default_rng([self.seed, low, high]), np.zeros_like(counts)
-            while missing := (middle - low) * self.shard_blocks - first.sum():
-                left = counts - first
-                first += np.minimum(random.multinomial(missing, left / left.sum()), left)
-            if shard < middle:
-                high, counts = middle, first
-            else:
-                low, counts, before = middle, counts - first, before + first
-        return before, counts
+    def blocks(words: str) -> str:
+        return f"(({words}) + {block_words - 1}) div {block_words}"
+
+    quota = F.least(F.bround("target").cast("long"), F.floor(F.col("source_size") * max_epochs))
+    giving = sources.select("source_no", "source_size", quota.alias("quota")).where("quota > 0")
+    draws = f"(quota div source_size) * ({blocks('source_size')}) + {blocks('quota % source_size')}"
+    lined = running_totals(giving, ["source_no"], {"draws": F.expr(draws)}).selectExpr(
+        *giving.columns,
+        f"running_draws - ({draws}) AS start",
+        "running_draws AS stop",
+        "total_draws",
+        f"ceil(total_draws / {_SHARDS_PER_HAND * shard_blocks}) AS hands",
+    )
+    reached = "transform(sequence(start, least(stop, start + hands) - 1), draw -> draw % hands)"
+    dealt = lined.selectExpr("*", f"explode({reached}) AS hand")
+    hands = dealt.repartition(shuffle_partitions(sources.sparkSession), "hand").groupBy("hand")
+    return hands.applyInArrow(lambda hand: _fill(hand, block_words, shard_blocks, seed), _SLOTS)
+
+
+def _fill(hand: pa.Table, block_words: int, shard_blocks: int, seed: int) -> pa.Table:
+    """The slots of one hand, shard by shard. Neighbouring hands may each fill part of a shard."""
+    hand = hand.sort_by("source_no")
+    number, hands, total = (hand[name][0].as_py() for name in ("hand", "hands", "total_draws"))
+
+    def dealt(draws, before: int):
+        """How many of the first ``draws`` go to the hands ``before`` this number."""
+        return draws // hands * before + np.minimum(draws % hands, before)
+
+    start, stop = numbers(hand, "start"), numbers(hand, "stop")
+    done, due = (dealt(stop, edge) - dealt(start, edge) for edge in (number, number + 1))
+    shard, slot = np.divmod(np.arange(dealt(total, number), dealt(total, number + 1)), shard_blocks)
+    random, drawn = np.random.default_rng([seed, number]), []
+    for places in np.bincount(shard - shard[0]):
+        counts = _multinomial(random, places, due - done)
+        turns = [np.repeat(np.arange(len(hand)), counts), ranges(done, counts)]
+        drawn.append(random.permutation(turns, axis=1))
+        done += counts
+
+    row, draw = np.hstack(drawn)
+    source, size, quota = (numbers(hand, n)[row] for n in ("source_no", "source_size", "quota"))
+    epoch, turn = np.divmod(draw, -(-size // block_words))
+    key = scramble(scramble((source << 24 | epoch).view(np.uint64)) + np.uint64(seed))
+    return pa.table(
+        {
+            "shard": shard,
+            "slot": slot,
+            "source_no": source,
+            "epoch": epoch,
+            "block": permuted(turn, size // block_words, key),
+            "room": np.minimum(quota - epoch * size - turn * block_words, block_words),
+        }
+    )
+
+
+def _multinomial(random: np.random.Generator, places: int, left: np.ndarray) -> np.ndarray:
+    """Source counts for ``places`` slots; what exceeds a source's ``left`` is drawn again."""
+    counts = np.zeros_like(left)
+    while missing := places - counts.sum():
+        free = left - counts
+        counts += np.minimum(random.multinomial(missing, free / free.sum()), free)
+    return counts
 
 
 def permuted(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarray:

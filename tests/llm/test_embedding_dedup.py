@@ -32,6 +32,26 @@ def test_links_at_the_threshold_are_recalled_and_none_is_false(spark, no_broadca
     assert found[0].audited_recall == sum(row.n_links for row in found) / links.sum() >= 0.95
 
 
+def test_copies_of_a_vector_add_up_with_each_cut_and_do_not_multiply(spark, monkeypatch):
+    random, places = np.random.default_rng(5), []
+    centres = np.repeat(unit(random.normal(size=(1000, 32))), 2, axis=0)
+    vectors = np.float32(centres + 0.3 * unit(random.normal(size=centres.shape)))
+    shards = embedding_dedup._shards
+
+    def counting(*arguments):
+        members = shards(*arguments)
+        places.append(members.count() / len(vectors))
+        return members
+
+    monkeypatch.setattr(embedding_dedup, "_shards", counting)
+    table = frame(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    found = embedding_groups(table, 0.9, GraphSettings(shard_rows=128, fan_out=8)).collect()
+    links, _ = brute_force(np.float64(vectors))
+    assert places == [9]
+    assert all(row.n_links <= links[row.vec_id] for row in found)
+    assert sum(row.n_links for row in found) >= 0.95 * links.sum()
+
+
 def test_a_crowd_larger_than_a_shard_keeps_its_links(spark):
     random = np.random.default_rng(1)
     vectors = unit(random.normal(size=(900, 32)))

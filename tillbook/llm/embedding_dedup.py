@@ -28,7 +28,7 @@ from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import union_all
 from tillbook.sources.scratch import spool
 
-_MEMBERS = "node long, copies long, embedding array<double>, shard long"
+_OFFERS = "node long, shard long, nearness double"
 _AUDITED_AT_ONCE = 1024
 _ROUNDING_MARGIN = 1e-9
 
@@ -38,8 +38,9 @@ class GraphSettings:
     """How the index is built and searched.
 
     A cluster is cut into at most ``fan_out`` shards at a time, by centres fitted on about
-    ``sample_rows`` of its vectors, until shards hold about ``shard_rows``. Every vector is in
-    ``overlap`` of them at each cut. A search passes through vectors that miss the threshold by up
+    ``sample_rows`` of its vectors, until shards hold about ``shard_rows``. Each cut puts a vector
+    in ``overlap`` more shards, those with the nearest centres, so its copies grow only with the
+    logarithm of the table's size. A search passes through vectors that miss the threshold by up
     to ``slack``. Recall is measured by brute force for ``audit_rows`` vectors, and while it is
     under ``least_recall`` the search is repeated more widely, ``attempts`` times in all.
     """
@@ -73,7 +74,9 @@ def embedding_groups(
     share one count once, with their least vector. An empty table gives no rows. Other columns are
     ignored.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Floats travel as they are, at half the bytes, and are widened without loss in the tasks.
+    narrow = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if narrow else "array<double>")
     usable = is_finite(vector) & F.exists(vector, lambda x: x != 0)
     vector = F.when(usable, vector).alias("embedding")
     rows = embeddings.select(F.col("vec_id").cast("long"), vector)
@@ -86,7 +89,7 @@ def embedding_groups(
     for _ in range(settings.attempts):
         members = _shards(nodes, threshold, settings)
         cores = _cores(members, threshold, settings.shard_rows)
-        searched = _search(_tiles(members, cores, settings), threshold, settings)
+        searched = _search(_tiles(nodes, members, cores, settings), threshold, settings)
         found = union_all([spool(searched), cores.withColumnRenamed("core", "least")])
         counts = ["links", "core_links"]
         links = found.groupBy("node").agg(*(F.sum(name).alias(name) for name in counts))
@@ -154,22 +157,30 @@ def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
         wanted = ceil(settings.overlap * rows / settings.shard_rows)
         return _centres(sample, min(wanted, settings.fan_out), threshold)
 
-    def assign(part: pa.Table, cosines: np.ndarray) -> pa.Table:
-        part = part.select(["node", "copies", "embedding", "shard"])
+    def offer(part: pa.Table, cosines: np.ndarray) -> pa.Table:
         if cosines.shape[1] <= settings.overlap:
-            return part
+            return part.select(["node", "shard", "nearness"])
         nearest = np.argsort(-cosines, axis=1)[:, : settings.overlap]
         shards = scramble(numbers(part, "shard").view(np.uint64)).view(np.int64)[:, None] + nearest
-        copied = part.take(np.repeat(np.arange(len(part)), settings.overlap))
-        return copied.drop_columns("shard").append_column("shard", pa.array(shards.ravel()))
+        return pa.table(
+            {
+                "node": np.repeat(numbers(part, "node"), settings.overlap),
+                "shard": shards.ravel(),
+                "nearness": np.take_along_axis(cosines, nearest, axis=1).ravel(),
+            }
+        )
 
-    members = nodes.withColumn("shard", F.size("embedding").cast("long"))
-    usual_rows = nodes.count()
-    while usual_rows > settings.shard_rows:
+    members = nodes.selectExpr("*", "bigint(size(embedding)) AS shard", "0D AS nearness")
+    usual_rows, places = nodes.count(), 0
+    while usual_rows * max(places, 1) > settings.shard_rows:
+        usual_rows, places = usual_rows / max(settings.fan_out, 2), places + settings.overlap
         parted = _in_parts(members, settings.shard_rows)
-        members = spool(_against_centres(parted, settings.sample_rows, fit, assign, _MEMBERS))
-        usual_rows *= min(settings.overlap / settings.fan_out, 0.5)
-    return members
+        offers = _against_centres(parted, settings.sample_rows, fit, offer, _OFFERS)
+        ranked = F.sort_array(F.collect_list(F.struct("nearness", "shard")), asc=False)
+        chosen = offers.groupBy("node").agg(F.slice(ranked, 1, places).alias("nearest"))
+        placed = nodes.join(chosen.hint("merge"), "node")
+        members = spool(placed.select(*nodes.columns, F.inline("nearest")))
+    return members.drop("nearness")
 
 
 def _centres(vectors: np.ndarray, count: int, threshold: float) -> np.ndarray:
@@ -238,7 +249,9 @@ def _with_core_apart(members: DataFrame, cores: DataFrame, part_rows: int) -> Da
     )
 
 
-def _tiles(members: DataFrame, cores: DataFrame, settings: GraphSettings) -> DataFrame:
+def _tiles(
+    nodes: DataFrame, members: DataFrame, cores: DataFrame, settings: GraphSettings
+) -> DataFrame:
     """The vectors with their united ``neighbours``, once for each pair of parts that they are in.
 
     A shard that stays large has a graph for each of its parts. In a tile, the vectors of the
@@ -265,8 +278,10 @@ def _tiles(members: DataFrame, cores: DataFrame, settings: GraphSettings) -> Dat
         )
     )
     others = "sequence(if(part < core_parts, core_parts, 0), parts - 1)"
+    linked = nodes.select("node", "embedding").join(united.hint("merge"), "node")
     return (
-        parted.join(united, "node")
+        parted.drop("embedding")
+        .join(linked.hint("merge"), "node")
         .selectExpr("*", f"explode({others}) AS other")
         .selectExpr("*", "least(part, other) AS asking", "greatest(part, other) AS searched")
     )
@@ -351,6 +366,6 @@ def _by_length(nodes: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, np.nd
 
 def _unit(rows: pa.Table) -> np.ndarray:
     """The embeddings at length one. Scaling comes first, so that no square overflows."""
-    vectors = Ragged.of_lists(rows["embedding"].combine_chunks()).to_matrix()
+    vectors = Ragged.of_lists(rows["embedding"].combine_chunks()).to_matrix().astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import changes, offsets_of
+from tillbook.sources.scratch import spool
 
 PORTION_BYTES = 1 << 20
 
@@ -91,15 +92,17 @@ def one_per_id(rows: DataFrame, key: str, *preference: Column | str) -> DataFram
 def sample_texts(documents: DataFrame, wanted: DataFrame, rows: int, size: int) -> pa.Table:
     """Whole texts to train on: at most ``rows`` documents and ``size`` bytes, the same each run.
 
-    ``wanted`` has ``doc_id``, a ``priority`` (the least go first) and any columns to hand on.
+    ``wanted`` has ``doc_id``, a ``priority`` (the least go first) and any columns to hand on. The
+    texts of the corpus are read once.
     """
-    chosen = wanted.orderBy("priority", "doc_id").limit(rows)
+    order = ["priority", "doc_id"]
+    chosen = F.broadcast(wanted.orderBy(*order).limit(rows))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sizes = texts.select("doc_id", F.octet_length("text").alias("bytes"))
-    listed = sizes.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns).sum("bytes")
-    order = [("priority", "ascending"), ("doc_id", "ascending")]
-    listed = listed.where(F.col("sum(bytes)") <= size).toArrow().sort_by(order)
-    fitting = listed.filter(np.cumsum(numbers(listed, "sum(bytes)")) <= size)
-    chosen = documents.sparkSession.createDataFrame(fitting.select(chosen.columns))
-    sample = one_per_id(texts.join(F.broadcast(chosen), "doc_id"), "doc_id", "text", "priority")
-    return sample.toArrow().sort_by(order)
+    drawn = texts.join(chosen, "doc_id").where(F.octet_length("text") <= size)
+    drawn = spool(one_per_id(drawn, "doc_id", "text", "priority"))
+
+    ascending = [(name, "ascending") for name in order]
+    listed = drawn.selectExpr(*order, "octet_length(text) AS bytes").toArrow().sort_by(ascending)
+    fitting = listed.filter(np.cumsum(numbers(listed, "bytes")) <= size).select(["doc_id"])
+    fitting = F.broadcast(documents.sparkSession.createDataFrame(fitting))
+    return drawn.join(fitting, "doc_id", "left_semi").toArrow().sort_by(ascending)

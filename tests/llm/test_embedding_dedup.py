@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, least_reachable, with_clashes
 from tillbook.llm import embedding_dedup
@@ -21,6 +22,13 @@ def brute_force(vectors):
     return linked.sum(1), least_reachable(range(len(vectors)), np.argwhere(linked).tolist())
 
 
+def near_pairs(random, count, cosine):
+    """Vectors ``2n`` and ``2n + 1`` have exactly this cosine."""
+    one, aside = unit(random.normal(size=(2, count, 64)))
+    aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    return np.hstack([one, cosine * one + np.sqrt(1 - cosine**2) * aside]).reshape(-1, 64)
+
+
 def test_links_at_the_threshold_are_recalled_and_none_is_false(spark, no_broadcast):
     random = np.random.default_rng(0)
     centres = np.repeat(unit(random.normal(size=(400, 32))), 3, axis=0)
@@ -32,7 +40,7 @@ def test_links_at_the_threshold_are_recalled_and_none_is_false(spark, no_broadca
     assert found[0].audited_recall == sum(row.n_links for row in found) / links.sum() >= 0.95
 
 
-def test_copies_of_a_vector_add_up_with_each_cut_and_do_not_multiply(spark, monkeypatch):
+def test_a_vector_keeps_every_shard_that_three_cuts_offer(spark, monkeypatch):
     random, places = np.random.default_rng(5), []
     centres = np.repeat(unit(random.normal(size=(1000, 32))), 2, axis=0)
     vectors = np.float32(centres + 0.3 * unit(random.normal(size=centres.shape)))
@@ -47,11 +55,25 @@ def test_copies_of_a_vector_add_up_with_each_cut_and_do_not_multiply(spark, monk
     table = frame(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
     found = embedding_groups(table, 0.9, GraphSettings(shard_rows=128, fan_out=8)).collect()
     links, _ = brute_force(np.float64(vectors))
-    assert places == [9]
+    assert places == [27]
     assert all(row.n_links <= links[row.vec_id] for row in found)
     assert sum(row.n_links for row in found) >= 0.95 * links.sum()
 
 
+def test_a_second_cut_keeps_the_near_copies_together_that_the_first_did(spark):
+    vectors = near_pairs(np.random.default_rng(6), 1000, 0.905)
+    nodes = frame(spark, list(enumerate(vectors.tolist())), "node long, embedding array<double>")
+
+    def together(shard_rows):
+        members = embedding_dedup._shards(nodes, 0.9, GraphSettings(shard_rows, fan_out=64))
+        shared = members.groupBy(F.expr("node div 2 AS pair"), "shard").count().where("count = 2")
+        return {row.pair for row in shared.collect()}
+
+    one_cut, two_cuts = together(94), together(93)
+    assert len(one_cut) > 900
+    assert two_cuts == one_cut
+
+
 def test_a_crowd_larger_than_a_shard_keeps_its_links(spark):
     random = np.random.default_rng(1)
     vectors = unit(random.normal(size=(900, 32)))

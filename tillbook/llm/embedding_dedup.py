@@ -28,7 +28,7 @@ from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import union_all
 from tillbook.sources.scratch import spool
 
-_OFFERS = "node long, shard long, nearness double"
+_OFFERS = "node long, shard long"
 _AUDITED_AT_ONCE = 1024
 _ROUNDING_MARGIN = 1e-9
 
@@ -39,10 +39,12 @@ class GraphSettings:
 
     A cluster is cut into at most ``fan_out`` shards at a time, by centres fitted on about
     ``sample_rows`` of its vectors, until shards hold about ``shard_rows``. Each cut puts a vector
-    in ``overlap`` more shards, those with the nearest centres, so its copies grow only with the
-    logarithm of the table's size. A search passes through vectors that miss the threshold by up
-    to ``slack``. Recall is measured by brute force for ``audit_rows`` vectors, and while it is
-    under ``least_recall`` the search is repeated more widely, ``attempts`` times in all.
+    in the ``overlap`` nearest shards of every cluster that holds it. All of those are kept, as any
+    may be the only one that it shares with a near copy. A search passes through vectors that miss
+    the threshold by up to ``slack``.
+
+    Recall is measured by brute force for ``audit_rows`` vectors, and while it is under
+    ``least_recall`` the search is repeated more widely, ``attempts`` times in all.
     """
 
     shard_rows: int = 1024
@@ -152,35 +154,29 @@ def _against_centres(
 
 def _shards(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """A row for every vector and ``shard`` that it belongs to."""
+    # A cut makes shards smaller only if it has more centres than each vector takes.
+    fan_out = max(settings.fan_out, 2 * settings.overlap)
 
     def fit(sample: np.ndarray, rows: int) -> np.ndarray:
         wanted = ceil(settings.overlap * rows / settings.shard_rows)
-        return _centres(sample, min(wanted, settings.fan_out), threshold)
+        return _centres(sample, min(wanted, fan_out), threshold)
 
     def offer(part: pa.Table, cosines: np.ndarray) -> pa.Table:
         if cosines.shape[1] <= settings.overlap:
-            return part.select(["node", "shard", "nearness"])
+            return part.select(["node", "shard"])
         nearest = np.argsort(-cosines, axis=1)[:, : settings.overlap]
         shards = scramble(numbers(part, "shard").view(np.uint64)).view(np.int64)[:, None] + nearest
-        return pa.table(
-            {
-                "node": np.repeat(numbers(part, "node"), settings.overlap),
-                "shard": shards.ravel(),
-                "nearness": np.take_along_axis(cosines, nearest, axis=1).ravel(),
-            }
-        )
+        ids = np.repeat(numbers(part, "node"), settings.overlap)
+        return pa.table({"node": ids, "shard": shards.ravel()})
 
-    members = nodes.selectExpr("*", "bigint(size(embedding)) AS shard", "0D AS nearness")
-    usual_rows, places = nodes.count(), 0
-    while usual_rows * max(places, 1) > settings.shard_rows:
-        usual_rows, places = usual_rows / max(settings.fan_out, 2), places + settings.overlap
+    members = nodes.selectExpr("*", "bigint(size(embedding)) AS shard")
+    usual_rows = nodes.count()
+    while usual_rows > settings.shard_rows:
+        usual_rows *= settings.overlap / fan_out
         parted = _in_parts(members, settings.shard_rows)
         offers = _against_centres(parted, settings.sample_rows, fit, offer, _OFFERS)
-        ranked = F.sort_array(F.collect_list(F.struct("nearness", "shard")), asc=False)
-        chosen = offers.groupBy("node").agg(F.slice(ranked, 1, places).alias("nearest"))
-        placed = nodes.join(chosen.hint("merge"), "node")
-        members = spool(placed.select(*nodes.columns, F.inline("nearest")))
-    return members.drop("nearness")
+        members = spool(nodes.join(offers.hint("merge"), "node"))
+    return members
 
 
 def _centres(vectors: np.ndarray, count: int, threshold: float) -> np.ndarray:

@@ -117,6 +117,45 @@ def test_links_between_a_core_and_its_fringe_count_once(spark, no_broadcast):
     assert sum(row.n_links for row in found) >= 0.99 * links.sum()
 
 
+def attempts_made(monkeypatch, hidden="false"):
+    """The overlap of each attempt. The first one does not see the ``hidden`` nodes."""
+    shards, overlaps = embedding_dedup._shards, []
+
+    def noting(nodes, threshold, settings):
+        overlaps.append(settings.overlap)
+        members = shards(nodes, threshold, settings)
+        return members.where(f"NOT ({hidden})") if len(overlaps) == 1 else members
+
+    monkeypatch.setattr(embedding_dedup, "_shards", noting)
+    return overlaps
+
+
+def test_a_small_crowd_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    random, overlaps = np.random.default_rng(7), attempts_made(monkeypatch, "node >= 60")
+    vectors = crowd(random, 60, 0.1).tolist() + near_pairs(random, 20, 0.95).tolist()
+    found = grouped(spark, list(enumerate(vectors)))
+    assert overlaps == [3, 5]
+    assert [row.n_links for row in found] == [59] * 60 + [1] * 40
+
+
+def test_an_audit_without_true_links_is_unmeasured_and_no_pass(spark, monkeypatch):
+    overlaps = attempts_made(monkeypatch)
+    rows = [(0, [0.0, 1.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1])]
+    found = grouped(spark, rows, audit_rows=0, attempts=2)
+    assert overlaps == [3, 5]
+    assert {(row.audited_recall, row.audited_vector_recall) for row in found} == {(None, None)}
+
+
+def test_the_audit_grows_with_the_table_and_runs_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_AUDITED_AT_ONCE", 8)
+    vectors = near_pairs(np.random.default_rng(8), 500, 0.95)
+    nodes = frame(spark, list(enumerate(vectors.tolist())), "node long, embedding array<double>")
+    nodes = nodes.selectExpr("*", "2L AS copies", "node % 100 = 0 AS audited")
+    sample = embedding_dedup._audit_sample(nodes, GraphSettings(audit_rows=2))
+    truth = embedding_dedup._true_links(nodes, sample, 0.9)
+    assert sorted(truth.collect()) == [(node, 2) for node in range(0, 1000, 100)]
+
+
 def test_odd_vectors(spark):
     chain = [(n, [np.cos(0.4 * n), np.sin(0.4 * n)]) for n in range(3)] + [(3, [1e300, 0.0])]
     odd = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 0.0], [1.0] * 3]

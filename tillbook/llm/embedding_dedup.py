@@ -29,7 +29,8 @@ from tillbook.operators.rows import union_all
 from tillbook.sources.scratch import spool
 
 _OFFERS = "node long, shard long"
-_AUDITED_AT_ONCE = 1024
+_AUDITED_AT_ONCE = 8192
+_COMPARED_AT_ONCE = 256
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -43,8 +44,10 @@ class GraphSettings:
     may be the only one that it shares with a near copy. A search passes through vectors that miss
     the threshold by up to ``slack``.
 
-    Recall is measured by brute force for ``audit_rows`` vectors, and while it is under
-    ``least_recall`` the search is repeated more widely, ``attempts`` times in all.
+    Recall is measured by brute force for every vector whose id is divisible by ``audit_every``,
+    and for enough others to make up that share of the table and about ``audit_rows`` at least.
+    While either recall is under ``least_recall``, or near copies are found but are too rare to be
+    audited, the search is repeated more widely, ``attempts`` times in all.
     """
 
     shard_rows: int = 1024
@@ -58,6 +61,7 @@ class GraphSettings:
     audit_rows: int = 2000
     least_recall: float = 0.9
     attempts: int = 3
+    audit_every: int = 100
 
     def wider(self) -> "GraphSettings":
         return replace(self, overlap=self.overlap + 2, beam=2 * self.beam, slack=2 * self.slack)
@@ -71,6 +75,10 @@ def embedding_groups(
     Two vectors link if the search finds them and their cosine, in double precision, is
     ``threshold`` or more. The component is the least id that links lead to, and that one is kept.
 
+    ``audited_recall`` is the share of the audited vectors' true links that were found, and
+    ``audited_vector_recall`` the mean of that share over those that have links. Both leave out the
+    links within a core, and are null if the audit holds no other.
+
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and vectors of different lengths never link. Rows without an id take no part, and rows that
     share one count once, with their least vector. An empty table gives no rows. Other columns are
@@ -83,11 +91,14 @@ def embedding_groups(
     vector = F.when(usable, vector).alias("embedding")
     rows = embeddings.select(F.col("vec_id").cast("long"), vector)
     rows = spool(one_per_id(rows, "vec_id", F.asc_nulls_last("embedding")))
-    nodes = spool(
+    audited = F.bool_or(F.col("vec_id") % settings.audit_every == 0).alias("audited")
+    distinct = spool(
         rows.where(F.col("embedding").isNotNull())
         .groupBy("embedding")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), audited)
     )
+    nodes = distinct.drop("audited")
+    truth = _true_links(nodes, _audit_sample(distinct, settings), threshold)
     for _ in range(settings.attempts):
         members = _shards(nodes, threshold, settings)
         cores = _cores(members, threshold, settings.shard_rows)
@@ -96,8 +107,11 @@ def embedding_groups(
         counts = ["links", "core_links"]
         links = found.groupBy("node").agg(*(F.sum(name).alias(name) for name in counts))
         counted = nodes.join(links, "node", "left").fillna(0, counts)
-        recall = _audit(nodes, counted, threshold, settings.audit_rows)
-        if recall >= settings.least_recall:
+        recall, vector_recall = _audit(counted, truth)
+        if recall is None:
+            if counted.where("links > 0").isEmpty():
+                break
+        elif min(recall, vector_recall) >= settings.least_recall:
             break
         settings = settings.wider()
 
@@ -109,7 +123,8 @@ def embedding_groups(
         F.expr("zeroifnull(links + core_links + copies - 1)").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
+        F.lit(vector_recall).cast("double").alias("audited_vector_recall"),
     )
 
 
@@ -332,26 +347,56 @@ def _search_tile(tile: pa.Table, threshold: float, settings: GraphSettings) -> p
     return result.filter((links > 0) | (ids[least] != ids))
 
 
-def _audit(nodes: DataFrame, counted: DataFrame, threshold: float, audit_rows: int) -> float:
-    """The share of a random sample's true links that the search has found.
+def _audit_sample(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
+    """The ``audited`` vectors, and random others where the table is small or its ids are uneven."""
+    rows, marked = nodes.agg(F.count("*"), F.count_if("audited")).first()
+    missing = max(settings.audit_rows, rows // settings.audit_every) - marked
+    drawn = F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(max(rows - marked, 1))) < missing
+    return nodes.where(F.col("audited") | drawn).drop("audited")
+
+
+def _true_links(nodes: DataFrame, sample: DataFrame, threshold: float) -> DataFrame:
+    """The ``true_links`` of each ``node`` of ``sample`` that has any, a block of them at a time."""
+    blocks = 1 + sample.count() // _AUDITED_AT_ONCE
+    block = F.pmod(F.xxhash64("node"), F.lit(blocks))
+    return union_all(
+        [_brute_force(nodes, sample.where(block == n).toArrow(), threshold) for n in range(blocks)]
+    )
 
-    Links within a core are left out, since their sheer number would hide any miss.
-    """
-    sample = counted.orderBy(F.xxhash64("node", F.lit("audit")), "node").limit(audit_rows).toArrow()
-    shared = nodes.sparkSession.sparkContext.broadcast(_by_length(sample))
 
-    def true_links(batches):
+def _brute_force(nodes: DataFrame, block: pa.Table, threshold: float) -> DataFrame:
+    shared = nodes.sparkSession.sparkContext.broadcast(_by_length(block))
+
+    def compare(batches):
         for batch in batches:
             for length, (ids, copies, vectors) in _by_length(pa.table(batch)).items():
                 asking_ids, _, asking = shared.value.get(length, (ids[:0], None, vectors[:0]))
-                for part in np.array_split(np.arange(len(ids)), 1 + len(ids) // _AUDITED_AT_ONCE):
+                links = np.zeros(len(asking), np.int64)
+                for part in np.array_split(np.arange(len(ids)), 1 + len(ids) // _COMPARED_AT_ONCE):
                     near = vectors[part] @ asking.T >= threshold
                     near &= ids[part, None] != asking_ids
-                    yield pa.record_batch({"links": [near.sum(1) @ copies[part]]})
+                    hit = near.any(0)
+                    links[hit] += copies[part] @ near[:, hit]
+                yield pa.record_batch({"node": asking_ids, "links": links}).filter(links > 0)
+
+    compared = nodes.mapInArrow(compare, "node long, links long")
+    truth = spool(compared.groupBy("node").agg(F.sum("links").alias("true_links")))
+    shared.destroy()
+    return truth
+
 
-    expected = nodes.mapInArrow(true_links, "links long").agg(F.sum("links")).first()[0] or 0
-    expected -= int(numbers(sample, "core_links").sum())
-    return min(1.0, int(numbers(sample, "links").sum()) / expected) if expected else 1.0
+def _audit(counted: DataFrame, truth: DataFrame) -> tuple[float | None, float | None]:
+    """The share of the true links that the search has found, and its mean per linked vector.
+
+    Links within a core are left out, since their sheer number would hide any miss. A smaller crowd
+    can still do that to the first figure, which is why there is a second.
+    """
+    expected = F.col("true_links") - F.col("core_links")
+    found = F.least("links", expected)
+    # Decimals add up alike in any order, so reruns decide alike.
+    shares = F.sum((found / expected).cast("decimal(24, 12)")).cast("double")
+    linked = counted.join(truth, "node").where(expected > 0)
+    return tuple(linked.agg(F.sum(found) / F.sum(expected), shares / F.count("*")).first())
 
 
 def _by_length(nodes: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:

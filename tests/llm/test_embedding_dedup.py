@@ -156,6 +156,21 @@ def test_the_audit_grows_with_the_table_and_runs_in_blocks(spark, monkeypatch):
     assert sorted(truth.collect()) == [(node, 2) for node in range(0, 1000, 100)]
 
 
+def test_a_link_counts_once_when_the_least_shared_shard_misses_it(spark, monkeypatch):
+    search = embedding_dedup._search
+
+    def three_shards(nodes, *_):
+        return nodes.selectExpr("*", "explode(array(1L, 2L, 3L)) AS shard")
+
+    def blind_in_the_first(tiles, *settings):
+        return search(tiles.where("shard > 1"), *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_shards", three_shards)
+    monkeypatch.setattr(embedding_dedup, "_search", blind_in_the_first)
+    found = grouped(spark, [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0])], attempts=1)
+    assert [row[:4] for row in found] == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_odd_vectors(spark):
     chain = [(n, [np.cos(0.4 * n), np.sin(0.4 * n)]) for n in range(3)] + [(3, [1e300, 0.0])]
     odd = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 0.0], [1.0] * 3]

@@ -2,8 +2,9 @@
 
 Equal vectors are combined first. The others go to the shards of their few nearest cluster centres.
 Each shard builds a graph, the lists that a vector has in its shards are united, and every vector
-then searches the united graph within each of its shards. Links are verified and counted where they
-are found: only counts, and as few links as connect the same vectors, leave a task.
+then searches the united graph within each of its shards. The vectors that have a verified link in
+any shard are then compared with each other in all of theirs, so that each link is counted exactly
+once: only counts, and as few links as connect the same vectors, leave a task.
 
 No clustering can part a crowd of near copies. Its *core* are the vectors within half the linking
 angle of its centre. Any two of those link, so their links are counted without visiting the pairs.
@@ -15,7 +16,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import proximity_graph as graphs
@@ -102,8 +103,10 @@ def embedding_groups(
     for _ in range(settings.attempts):
         members = _shards(nodes, threshold, settings)
         cores = _cores(members, threshold, settings.shard_rows)
-        searched = _search(_tiles(nodes, members, cores, settings), threshold, settings)
-        found = union_all([spool(searched), cores.withColumnRenamed("core", "least")])
+        parted = _with_core_apart(members, cores, 2 * settings.shard_rows)
+        linked = spool(_search(_tiles(nodes, parted, settings), threshold, settings).distinct())
+        tallies = spool(_count(parted.join(linked, "node", "semi"), threshold))
+        found = union_all([tallies, cores.withColumnRenamed("core", "least")])
         counts = ["links", "core_links"]
         links = found.groupBy("node").agg(*(F.sum(name).alias(name) for name in counts))
         counted = nodes.join(links, "node", "left").fillna(0, counts)
@@ -260,9 +263,7 @@ def _with_core_apart(members: DataFrame, cores: DataFrame, part_rows: int) -> Da
     )
 
 
-def _tiles(
-    nodes: DataFrame, members: DataFrame, cores: DataFrame, settings: GraphSettings
-) -> DataFrame:
+def _tiles(nodes: DataFrame, parted: DataFrame, settings: GraphSettings) -> DataFrame:
     """The vectors with their united ``neighbours``, once for each pair of parts that they are in.
 
     A shard that stays large has a graph for each of its parts. In a tile, the vectors of the
@@ -276,42 +277,43 @@ def _tiles(
             graph = graphs.build_graph(vectors, settings.degree, settings.beam, settings.alpha)
         source, slot = np.nonzero(graph != NONE)
         lists = graphs.adjacency(source, numbers(part, "node")[graph[source, slot]], len(part))
-        return part.select(["node", "shard"]).append_column("neighbours", lists.to_lists())
+        return part.select(["node"]).append_column("neighbours", lists.to_lists())
 
-    parted = _with_core_apart(members, cores, 2 * settings.shard_rows)
     united = (
         parted.groupBy("shard", "part")
-        .applyInArrow(build, "node long, shard long, neighbours array<long>")
+        .applyInArrow(build, "node long, neighbours array<long>")
         .groupBy("node")
-        .agg(
-            F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"),
-            F.collect_list("shard").alias("shards"),
-        )
+        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"))
     )
-    others = "sequence(if(part < core_parts, core_parts, 0), parts - 1)"
     linked = nodes.select("node", "embedding").join(united.hint("merge"), "node")
-    return (
-        parted.drop("embedding")
-        .join(linked.hint("merge"), "node")
-        .selectExpr("*", f"explode({others}) AS other")
-        .selectExpr("*", "least(part, other) AS asking", "greatest(part, other) AS searched")
+    return _in_tiles(parted.drop("embedding").join(linked.hint("merge"), "node"))
+
+
+def _in_tiles(parted: DataFrame) -> DataFrame:
+    others = "sequence(if(part < core_parts, core_parts, 0), parts - 1)"
+    return parted.selectExpr("*", f"explode({others}) AS other").selectExpr(
+        "*", "least(part, other) AS asking", "greatest(part, other) AS searched"
     )
 
 
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The rows of the asking part, and those of the searched one."""
+    parts = numbers(tile, "part")
+    return [np.flatnonzero(parts == numbers(tile, side)) for side in ("asking", "searched")]
+
+
 def _search(tiles: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """``node``, some of its ``links``, and the ``least`` node that those connect it to."""
+    """Each ``node``, once for every tile in which it has a verified link."""
     return tiles.groupBy("shard", "asking", "searched").applyInArrow(
-        lambda tile: _search_tile(tile, threshold, settings), "node long, links long, least long"
+        lambda tile: _search_tile(tile, threshold, settings), "node long"
     )
 
 
 def _search_tile(tile: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
     tile = tile.sort_by("node").combine_chunks()
-    ids, copies, exact = numbers(tile, "node"), numbers(tile, "copies"), _unit(tile)
-    cores = numbers(tile, "core")
-    asking = np.flatnonzero(numbers(tile, "part") == numbers(tile, "asking"))
-    searched = np.flatnonzero(numbers(tile, "part") == numbers(tile, "searched"))
-    linked = np.zeros((len(tile), len(tile)), bool)
+    ids, cores, exact = numbers(tile, "node"), numbers(tile, "core"), _unit(tile)
+    asking, searched = _sides(tile)
+    linked = np.zeros(len(tile), bool)
     if len(searched):
         lists = Ragged.of_lists(tile["neighbours"].chunk(0))
         here = np.isin(lists.values, ids[searched])
@@ -324,12 +326,36 @@ def _search_tile(tile: pa.Table, threshold: float, settings: GraphSettings) -> p
         for query, node in graphs.range_search(
             graph[searched], vectors[searched], vectors[asking], starts, settings.beam, reach
         ):
-            one, other = np.sort([asking[query], searched[node]], axis=0)
+            one, other = asking[query], searched[node]
             verified = graphs.products(exact, one, exact, other) >= threshold
             verified &= cores[one] != cores[other]
-            linked[one[verified], other[verified]] = True
+            linked[one[verified]] = linked[other[verified]] = True
+    return tile.select(["node"]).filter(linked)
 
-    # Two vectors may share several shards; their link is counted in the least of those.
+
+def _count(parted: DataFrame, threshold: float) -> DataFrame:
+    """``node``, some of its ``links``, and the ``least`` node that those connect it to."""
+    shards = F.collect_list("shard").over(Window.partitionBy("node"))
+    tiles = _in_tiles(parted.withColumn("shards", shards))
+    return tiles.groupBy("shard", "asking", "searched").applyInArrow(
+        lambda tile: _count_tile(tile, threshold), "node long, links long, least long"
+    )
+
+
+def _count_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    tile = tile.sort_by("node").combine_chunks()
+    ids, copies, exact = numbers(tile, "node"), numbers(tile, "copies"), _unit(tile)
+    cores = numbers(tile, "core")
+    asking, searched = _sides(tile)
+    linked = np.zeros((len(tile), len(tile)), bool)
+    for rows in np.array_split(asking, 1 + len(asking) // _COMPARED_AT_ONCE):
+        near = exact[rows] @ exact[searched].T >= threshold - _ROUNDING_MARGIN
+        row, column = np.nonzero(near & (cores[rows, None] != cores[searched]))
+        one, other = np.sort([rows[row], searched[column]], axis=0)
+        verified = graphs.products(exact, one, exact, other) >= threshold
+        linked[one[verified], other[verified]] = True
+
+    # Every shard that two vectors share sees their link; it is counted in the least of those.
     shards = Ragged.of_lists(tile["shards"].chunk(0))
     lesser = shards.values < tile["shard"][0].as_py()
     names, column = np.unique(shards.values[lesser], return_inverse=True)

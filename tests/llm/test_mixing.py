@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -104,6 +105,19 @@ def test_blocks_and_documents_hold_the_words_taken(mix):
     assert Counter(w for row in mix.as_documents().collect() for w in row.text.split()) == words
 
 
+def test_taken_counts_only_the_words_that_reach_a_block(mix):
+    lacking = replace(mix, documents=mix.documents.where("doc_id != 60"))
+    planned = dict(mix.pieces.groupBy("doc_id").sum("words").collect())
+    assert planned.pop(60) > 0
+    assert {row.doc_id: row.taken for row in lacking.taken().collect() if row.taken} == planned
+
+
+def test_a_block_says_which_of_its_tokens_each_document_gives(mix):
+    for block in mix.blocks().collect():
+        owners = [int(word.split(".")[0]) for word in block.tokens]
+        assert np.repeat(block.doc_ids, block.doc_words).tolist() == owners
+
+
 def test_only_the_seed_changes_the_mix(corpus, mix):
     again = mix_sources(corpus.repartition(7), **SETTINGS)
     assert sorted(again.pieces.collect()) == sorted(mix.pieces.collect())

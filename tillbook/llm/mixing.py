@@ -47,21 +47,33 @@ class Mix:
     pieces: DataFrame
 
     def taken(self) -> DataFrame:
-        """``sizes`` with the words ``taken`` from every document, repeats counted."""
-        totals = self.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+        """``sizes`` with the words ``taken`` into blocks from every document, repeats counted."""
+        parts = self.blocks().selectExpr("inline(arrays_zip(doc_ids, doc_words)) AS (doc_id, n)")
+        totals = parts.groupBy("doc_id").agg(F.sum("n").alias("taken"))
         return self.sizes.join(totals, "doc_id", "left").fillna(0, "taken")
 
     def blocks(self) -> DataFrame:
-        """The training blocks: ``shard``, ``slot``, ``source``, ``tokens`` and ``doc_ids``."""
+        """The training blocks: ``shard``, ``slot``, ``source``, ``tokens`` and ``doc_ids``.
+
+        ``doc_words`` says how many of the tokens each of those documents gives, in the same order.
+        """
         wanted = self.pieces.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("pieces"))
         words = F.regexp_extract_all("text", F.lit(WORD), 0).alias("all_words")
         texts = self.documents.select("doc_id", "source", "text").join(wanted, "doc_id")
-        filled = F.transform("pieces", lambda p: p.withField("tokens", _words_of(p)))
+        # Words hold no spaces, and travel in far fewer bytes as one string than as an array.
+        filled = F.transform(
+            "pieces", lambda p: p.withField("text", F.concat_ws(" ", _words_of(p)))
+        )
         parts = texts.select("source", "pieces", words).select("source", F.inline(filled))
-        in_order = F.sort_array(F.collect_list(F.struct("at", "doc_id", "tokens"))).alias("parts")
+        in_order = F.sort_array(F.collect_list(F.struct("at", "doc_id", "text"))).alias("parts")
         blocks = parts.groupBy("shard", "slot", "source").agg(in_order)
-        return blocks.selectExpr(
-            "shard", "slot", "source", "flatten(parts.tokens) AS tokens", "parts.doc_id AS doc_ids"
+        return blocks.selectExpr("*", "transform(parts, p -> split(p.text, ' ')) words").selectExpr(
+            "shard",
+            "slot",
+            "source",
+            "flatten(words) AS tokens",
+            "parts.doc_id AS doc_ids",
+            "transform(words, part -> size(part)) AS doc_words",
         )
 
     def as_documents(self) -> DataFrame:

@@ -170,6 +170,17 @@ def test_an_account_of_over_ten_thousand_products_is_treated_like_any_other(spar
     assert [rank_no for _, rank_no, _ in offers[2:]] == list(range(1, 11))
 
 
+def test_every_co_purchase_is_evidence_even_a_single_one(spark):
+    orders = {"large": "abcx", "small": "ab", "once": "yz", "alone": "c"}
+    members = [(order, item) for order in orders for item in orders[order]]
+    members = spark.createDataFrame(members, "group string, item string")
+    labels = spark.createDataFrame(zip("abcxyz", [1, 1, 1, 2, 3, 3]), "item string, label long")
+    found = {row.item: row.evidence for row in recommend._evidence(members, labels).collect()}
+    twice, once = 2 / 3 + 1 - 2 * 5 / 8, 1 - 2 / 8
+    expected = {"a": twice, "b": twice, "c": 2 / 3 - 5 / 8, "x": -1 / 8, "y": once, "z": once}
+    assert found == pytest.approx(expected)
+
+
 def test_the_forecast_beats_last_years_mean(spark, large_sample):
     last_year = large_sample[large_sample.order_year_month.between("2023-07", "2024-06")]
     means = (last_year.groupby(["region", "category"]).sales.sum() / 12).rename("mean")

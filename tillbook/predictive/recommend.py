@@ -65,7 +65,7 @@ def recommend_products(lines: DataFrame, cutoff: date, top: int = 10, passes: in
 def _shelves(bought: DataFrame, members: DataFrame, passes: int) -> DataFrame:
     """Each ``item``'s ``tie``, ``place`` and ``share`` in the catalogue and its community."""
     buyers = bought.groupBy("item").agg(F.count("*").alias("buyers"))
-    products = buyers.join(_communities(members, passes), "item", "left")
+    products = buyers.join(_evidence(members, _communities(members, passes)), "item", "left")
     tie = F.least(F.col("evidence") / F.col("buyers"), F.lit(1))
     shelves = (
         {"community": _CATALOGUE, "weight": F.col("buyers"), "tie": POPULARITY_WEIGHT},
@@ -81,12 +81,12 @@ def _shelves(bought: DataFrame, members: DataFrame, passes: int) -> DataFrame:
 
 
 def _communities(members: DataFrame, passes: int) -> DataFrame:
-    """Each ``item`` with a ``label``, and the ``evidence`` that it belongs there.
+    """Each ``item`` with the ``label`` of its community.
 
     In a pass every order lets one random member tell its label to the others, and a second one
-    answer it. Evidence is how much more often a product heard a label than chance would have it,
-    less one standard deviation. A product takes its best supported label if that is the smaller
-    one, so that two partners settle instead of swapping.
+    answer it. Support is how much more often a product heard a label than chance would have it,
+    less one standard deviation, so a label heard once has none. A product takes its best supported
+    label if that is the smaller one, so that two partners settle instead of swapping.
     """
     labels = spool(members.select("item", F.xxhash64("item").alias("label")).distinct())
     for number in range(passes):
@@ -103,11 +103,33 @@ def _communities(members: DataFrame, passes: int) -> DataFrame:
         label = F.when(lot == F.col("first"), F.col("answered")).otherwise(F.col("told"))
         heard = spool(listeners.groupBy("item", label.alias("heard")).count())
         best = _best_supported(heard)
-        adopted = ("item", "least(label, best.heard) AS label", "best.evidence")
+        adopted = ("item", "least(label, best.heard) AS label")
         labels = spool(labels.join(best, "item", "left").selectExpr(*adopted))
     return labels
 
 
+def _evidence(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``item`` that has company, its ``label``, and the ``evidence`` that it belongs there.
+
+    Every order of a product adds the share of its other members that have the product's label, less
+    that label's share of all memberships. So each co-purchase counts, and none is listed.
+    """
+    labelled = spool(join_lookups(members.dropna(subset="group"), Lookup(labels, ["item"])))
+    sizes = labelled.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    alike = labelled.groupBy("group", "label").agg(F.count("*").alias("alike"))
+    alike = spool(join_lookups(alike, Lookup(sizes, ["group"], "inner")))
+    share = F.expr("(alike - 1) / (size - 1)").cast("decimal(24, 12)")
+    shared = (
+        join_lookups(labelled, Lookup(alike, ["group", "label"], "inner"))
+        .groupBy("item", "label")
+        .agg(F.sum(share).cast("double").alias("shared"), F.count("*").alias("orders"))
+    )
+    memberships = alike.groupBy("label").agg(F.sum("alike").alias("memberships"))
+    by_chance = F.col("memberships") / alike.agg(F.sum("alike")).scalar() * F.col("orders")
+    evidence = (F.col("shared") - by_chance).alias("evidence")
+    return join_lookups(shared, Lookup(memberships, ["label"])).select("item", "label", evidence)
+
+
 def _best_supported(heard: DataFrame) -> DataFrame:
     margins = (
         Lookup(heard.groupBy(key).agg(F.sum("count").alias(f"{key}_count")), [key])

@@ -64,12 +64,13 @@ def test_a_second_cut_keeps_the_near_copies_together_that_the_first_did(spark):
     vectors = near_pairs(np.random.default_rng(6), 1000, 0.905)
     nodes = frame(spark, list(enumerate(vectors.tolist())), "node long, embedding array<double>")
 
-    def together(shard_rows):
+    def together(shard_rows, copies):
         members = embedding_dedup._shards(nodes, 0.9, GraphSettings(shard_rows, fan_out=64))
+        assert members.groupBy("node").count().agg(F.max("count")).first()[0] == copies
         shared = members.groupBy(F.expr("node div 2 AS pair"), "shard").count().where("count = 2")
         return {row.pair for row in shared.collect()}
 
-    one_cut, two_cuts = together(94), together(93)
+    one_cut, two_cuts = together(94, copies=3), together(93, copies=9)
     assert len(one_cut) > 900
     assert two_cuts == one_cut
 

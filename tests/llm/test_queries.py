@@ -1,5 +1,6 @@
 """The operators with their production settings, on the sample tables."""
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -9,6 +10,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.corpus import documents
 from tests.llm.test_repeats import brute_force as plain_repeats
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support import assert_same_rows, data_dir
@@ -39,7 +41,7 @@ def plain_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     )
     found = (
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -74,6 +76,22 @@ def test_secret_spans_hold_the_patterns_and_little_else(spark, folder, texts):
     assert sum("crf" in row.spans for row in rows) <= len(rows) // 200
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    parts = ["Token", "API_key", "passwd", "=", " : ", '"', "abc", "AKIA", "MADEUP00", "0a" * 6]
+    parts += ["\n", "\0", "é", "😀", "\N{KELVIN SIGN}", "AKIAMADEUP00MADEUP0", "0a" * 11]
+    chance = random.Random(3)
+    texts = ['é token = "abcdef"', None, ""]
+    texts += ["".join(chance.choices(parts, k=30)) for _ in range(1000)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert rows[0].base_sha256 == sha256(b"assign:2:17").hexdigest()
+    for row, text in zip(rows, texts, strict=True):
+        listed = ",".join(plain_spans(text or ""))
+        counts = map(listed.count, ("assign", "access", "hex"))
+        assert row[1:5] == (*counts, sha256(listed.encode()).hexdigest())
+
+
 def test_copies_share_a_simhash_component(spark, folder, texts):
     rows = queries.simhash_components(spark, folder).collect()
     assert {row.doc_id: row.fingerprint for row in rows} == {

@@ -42,17 +42,22 @@ def fit_tagger(
     return train_secret_tagger(planted_examples(words, examples))
 
 
-def find_secrets(documents: DataFrame, tagger: SecretTagger) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, tagger: SecretTagger, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id`` and the ``spans`` (``kind``, ``start``, ``end``) in its whole text.
 
     Positions count code points and the end is exclusive. Spans are ordered by start, then by
     ``KINDS``. Every match of a pattern is a span, and the tagger adds those that no match covers.
+    The span of an assignment is its value; with ``whole_matches`` it starts at the keyword.
 
     Null and empty texts have no spans. Every row gives a row, also a repeated one and one without
     an id, and an empty table gives none. Other columns are ignored.
     """
     added = "spans array<struct<kind: string, start: long, end: long>>"
-    return map_texts(documents, lambda texts: [_spans(texts, tagger)], added, ["doc_id"])
+    return map_texts(
+        documents, lambda texts: [_spans(texts, tagger, whole_matches)], added, ["doc_id"]
+    )
 
 
 def redact_secrets(documents: DataFrame, tagger: SecretTagger) -> DataFrame:
@@ -65,11 +70,11 @@ def redact_secrets(documents: DataFrame, tagger: SecretTagger) -> DataFrame:
     return redacted.select(*map(quoted, documents.columns))
 
 
-def _spans(texts: pa.Array, tagger: SecretTagger) -> list[list[Span]]:
+def _spans(texts: pa.Array, tagger: SecretTagger, whole_matches: bool = False) -> list[list[Span]]:
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, _) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            found[row] += _matches(kind, texts[row].as_py())
+            found[row] += _matches(kind, texts[row].as_py(), whole_matches)
 
     encoded = Ragged.of_bytes(texts)
     starts, ends = tagger.spans(encoded)
@@ -88,11 +93,11 @@ def _spans(texts: pa.Array, tagger: SecretTagger) -> list[list[Span]]:
     return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
 
-def _matches(kind: str, text: str) -> Iterator[Span]:
+def _matches(kind: str, text: str, whole: bool = False) -> Iterator[Span]:
     pattern, least = PATTERNS[kind]
     for match in re.finditer(pattern, text, re.ASCII):
         if len(match[1]) >= least:
-            yield kind, *match.span(1)
+            yield kind, *match.span(0 if whole else 1)
 
 
 def _masked(text: str | None, spans: list[Span]) -> str | None:

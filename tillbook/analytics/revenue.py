@@ -1,6 +1,6 @@
 """Where revenue and profit come from, and how they move."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import (
@@ -28,43 +28,70 @@ DISCOUNT_BANDS = {"none": 0.0, "low": 0.2, "medium": 0.5, "high": 1.0}
 def profitability_cube(lines: DataFrame) -> DataFrame:
     """Revenue, profit and exact distinct orders and customers at all 16 levels of subtotal.
 
-    ``cube`` with two distinct counts would shuffle every line 48 times. Here each order and each
-    customer is first reduced to the few cells that it occurs in. Those are brought together, so
-    that the 16 levels are made and made distinct within the task, and only counts are shuffled.
+    ``cube`` with two distinct counts would shuffle every line 48 times. Here the amounts are rolled
+    up from the finest cells, and the ids are counted apart from them.
     """
-    no_amounts = dict.fromkeys(("sales", "profit", "is_loss_making"))
-    counted = (
-        {"is_order": True, "id": F.col("order_id"), **{name: F.col(name) for name in no_amounts}},
-        {"is_order": False, "id": F.col("customer_id"), **no_amounts},
-    )
-    cells = (
-        lines.select(*CUBE_BITS, as_rows(counted))
-        .groupBy("id", "is_order", *CUBE_BITS)
-        .agg(
-            total_cents("sales").alias("revenue"),
-            total_cents("profit").alias("profit"),
-            F.count_if("is_loss_making").alias("loss_lines"),
-        )
+    cells = lines.groupBy(*CUBE_BITS).agg(
+        total_cents("sales").alias("revenue"),
+        total_cents("profit").alias("profit"),
+        F.count_if("is_loss_making").alias("loss_lines"),
     )
     level = F.col("rolled_up")
     kept = {c: F.when(level.bitwiseAND(bit) == 0, F.col(c)) for c, bit in CUBE_BITS.items()}
-    sums = [F.sum(name).alias(name) for name in ("revenue", "profit", "loss_lines")]
-    levels = (
-        cells.repartition("id")
-        .withColumn("rolled_up", F.expr(f"explode(sequence(0L, {sum(CUBE_BITS.values())}L))"))
+    revenue, profit = sum_of_cents("revenue"), sum_of_cents("profit")
+    amounts = {
+        "revenue": revenue,
+        "profit": profit,
+        "margin_pct": percent(profit, revenue),
+        "loss_lines": F.sum("loss_lines"),
+    }
+    subtotals = (
+        cells.select("*", F.posexplode(_subtotals_of(_cell())).alias("rolled_up", "subtotal"))
         .withColumns(kept)
-        .groupBy("id", "is_order", "rolled_up", *CUBE_BITS)
-        .agg(*sums)
+        .groupBy("subtotal", "rolled_up", *CUBE_BITS)
+        .agg(*(amount.alias(name) for name, amount in amounts.items()))
     )
-    revenue, profit = sum_of_cents("revenue"), sum_of_cents("profit")
-    return levels.groupBy("rolled_up", *CUBE_BITS).agg(
-        F.count(F.when(F.col("is_order"), F.col("id"))).alias("total_orders"),
-        F.count(F.when(~F.col("is_order"), F.col("id"))).alias("unique_customers"),
-        revenue.alias("revenue"),
-        profit.alias("profit"),
-        percent(profit, revenue).alias("margin_pct"),
-        F.sum("loss_lines").alias("loss_lines"),
+    counts = (F.zeroifnull(name).alias(name) for name in ("total_orders", "unique_customers"))
+    counted = subtotals.join(_ids_per_subtotal(lines), "subtotal", "left")
+    return counted.select(level.cast("bigint"), *CUBE_BITS, *counts, *amounts)
+
+
+def _ids_per_subtotal(lines: DataFrame) -> DataFrame:
+    """The distinct orders and customers of each ``subtotal``.
+
+    An id is shuffled once, with the set of its cells, which the size of the cube bounds. Its
+    subtotals are made distinct within that row, so no aggregation holds an entry per id and level.
+    """
+    ids = ({"is_order": c == "order_id", "id": F.col(c)} for c in ("order_id", "customer_id"))
+    reached = F.array_distinct(F.flatten(F.transform("cells", _subtotals_of)))
+    return (
+        lines.withColumn("cell", _cell())
+        .select("cell", as_rows(ids))
+        .where("id IS NOT NULL")
+        .groupBy("id", "is_order")
+        .agg(F.collect_set("cell").alias("cells"))
+        .select("is_order", F.explode(reached).alias("subtotal"))
+        .groupBy("subtotal")
+        .agg(
+            F.count_if("is_order").alias("total_orders"),
+            F.count_if(~F.col("is_order")).alias("unique_customers"),
+        )
+    )
+
+
+def _cell() -> Column:
+    """The columns of the cube as texts that stay apart when joined: each begins with its length."""
+    spelled = (f"coalesce(length(string({c})) || ':' || {c}, '-') AS {c}" for c in CUBE_BITS)
+    return F.struct(*map(F.expr, spelled))
+
+
+def _subtotals_of(cell: Column) -> Column:
+    """The names of the subtotals that a ``_cell`` counts in, in the order of ``rolled_up``."""
+    names = (
+        F.concat(*(F.lit("*") if level & bit else cell[c] for c, bit in CUBE_BITS.items()))
+        for level in range(sum(CUBE_BITS.values()) + 1)
     )
+    return F.array(*names)
 
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:

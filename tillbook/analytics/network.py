@@ -4,24 +4,26 @@ An order of n products stands for n * (n - 1) links, so the links are never list
 and the count of neighbours work on the memberships of products in baskets instead.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.analytics.baskets import basket_members
-from tillbook.operators.joins import Lookup, hot_keys, join_lookups, measured, salted_join
+from tillbook.operators.joins import Lookup, join_lookups, measured
 from tillbook.operators.running import running_totals
-from tillbook.operators.sizes import broadcast_threshold
-from tillbook.sources.scratch import materialize, spool
+from tillbook.session import configured
+from tillbook.sources.scratch import cached, spool
 
 # A larger basket is summed by an aggregation over many tasks, not by a window in one.
 LARGEST_WINDOWED_BASKET = 100_000
 
 _ITERATIONS_PER_CHECKPOINT = 5
-_BYTES_PER_SCORE = 32
+_MEMBERS_PER_BLOCK = 2_000_000
+_SMALLEST_ANCHOR = 64
 _WORD_BITS = 64
 
+# Lets a join on block and product use rows that are already dealt out by block.
+_JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def product_rank(
     lines: DataFrame,
@@ -75,82 +77,82 @@ def _page_rank(
     """The scores of the linked products, and the one score that all others have.
 
     A product without links receives only what is dealt evenly to all, which is a single number.
+
+    The baskets are dealt into blocks once and stay there. In an iteration a product sends one offer
+    to each block that holds it, and gets one sum back: all offers in its baskets but its own.
     """
     linked_count = linked.count()
     even_score = 1 / max(product_count, 1)
     restart = (1 - damping) * even_score
     unlinked_share = (product_count - linked_count) * even_score
 
-    weighted = join_lookups(members, Lookup(linked.select("node", "link_weight"), ["node"]))
     is_huge = F.col("size") > largest_windowed_basket
-    huge = None if members.where(is_huge).isEmpty() else spool(weighted.where(is_huge))
-    ordinary = weighted.where(~is_huge).drop("size").repartition("basket")
-    ordinary = ordinary.sortWithinPartitions("basket").persist()
-    make_offers = _offer_maker(members, linked_count)
+    huge = None if members.where(is_huge).isEmpty() else members.where(is_huge)
+    spark = members.sparkSession
+    blocks = max(spark.sparkContext.defaultParallelism, members.count() // _MEMBERS_PER_BLOCK + 1)
+    ordinary = members.where(~is_huge).selectExpr(
+        f"int(pmod(xxhash64(basket), {blocks})) AS block", "basket", "node"
+    )
+    ordinary = ordinary.repartitionById(blocks, "block").sortWithinPartitions("block", "basket")
+    routes = ordinary.groupBy("node").agg(F.collect_set("block").alias("blocks"))
+    routes = linked.select("node", "link_weight").join(routes, "node", "left")
 
     scores = linked.select("node", F.lit(even_score).alias("score"))
-    try:
+    with configured(spark, _JOIN_WITHIN_BLOCKS), cached(ordinary), cached(routes):
         for remaining in reversed(range(iterations)):
-            in_basket = F.sum("offer").over(Window.partitionBy("basket"))
-            offers = make_offers(ordinary, scores).withColumn("offered", in_basket)
+            offered = routes.join(scores.hint("merge"), "node")
+            offered = offered.selectExpr("node", "blocks", "score / link_weight AS offer")
+            offers = _offers_in_blocks(ordinary, offered, blocks)
             if huge is not None:
-                offers = offers.unionByName(_with_basket_totals(make_offers(huge, scores)))
+                offers = offers.unionByName(_offers_in_huge_baskets(huge, offered))
             even_score = restart + damping * unlinked_share * even_score
             received = F.sum(F.col("offered") - F.col("offer"))
             scores = offers.groupBy("node").agg((received * damping + even_score).alias("score"))
-            if huge is not None:
+            if huge is not None or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = spool(scores)
-            elif remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores)
-    finally:
-        ordinary.unpersist()
     return scores, even_score
 
 
-def _offer_maker(
-    members: DataFrame, linked_count: int
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A function that tells what each member ``offer``s to each other member of its basket.
+def _offers_in_blocks(members: DataFrame, offered: DataFrame, blocks: int) -> DataFrame:
+    """Each member's ``offer``, and all that is ``offered`` in its basket. No member is moved."""
+    sent = offered.select(F.explode("blocks").alias("block"), "node", "offer")
+    sent = sent.repartitionById(blocks, "block").hint("shuffle_hash")
+    in_basket = F.sum("offer").over(Window.partitionBy("block", "basket"))
+    return members.join(sent, ["block", "node"]).select("node", "offer", in_basket.alias("offered"))
 
-    A member then receives all offers in the basket but its own. Whether the scores are small enough
-    to broadcast, and which products to salt otherwise, is settled once for all iterations.
-    """
-    small = linked_count * _BYTES_PER_SCORE <= broadcast_threshold(members)
-    hot = [] if small else hot_keys(members, ["node"])
-
-    def make_offers(some_members: DataFrame, scores: DataFrame) -> DataFrame:
-        lookup = Lookup(F.broadcast(scores) if small else scores, ["node"])
-        scored = salted_join(some_members, lookup, hot)
-        return scored.selectExpr("basket", "node", "score / link_weight AS offer")
-
-    return make_offers
 
-
-def _with_basket_totals(offers: DataFrame) -> DataFrame:
+def _offers_in_huge_baskets(members: DataFrame, offered: DataFrame) -> DataFrame:
+    offers = join_lookups(members, Lookup(offered.drop("blocks"), ["node"]))
     totals = offers.groupBy("basket").agg(F.sum("offer").alias("offered"))
-    return join_lookups(offers, Lookup(totals, ["basket"]))
+    return join_lookups(offers, Lookup(totals, ["basket"])).select("node", "offer", "offered")
 
 
 def _count_neighbours(members: DataFrame, linked: DataFrame) -> DataFrame:
     """The exact size of the union of each product's baskets, less the product itself.
 
-    The product's largest basket, its anchor, counts by its size and is never unfolded. Its other
-    baskets are merged as bitmaps, 64 products to a word, and add the bits that the anchor lacks.
+    Its baskets are merged as bitmaps, 64 products to a word. If the largest is large enough to be
+    an anchor, it counts by its size and is never unfolded; the others add the bits that it lacks.
     """
     bitmaps = members.groupBy("basket", F.expr(f"node div {_WORD_BITS}").alias("word")).agg(
         F.expr(f"bit_or(shiftleft(1L, int(node % {_WORD_BITS}))) AS bits")
     )
     bitmaps = measured(bitmaps)
-    anchored = join_lookups(members, Lookup(linked.select("node", "anchor"), ["node"]))
+    anchors = linked.where(F.col("anchor_size") >= _SMALLEST_ANCHOR).select("node", "anchor")
+    anchored = join_lookups(members.drop("size"), Lookup(anchors, ["node"]))
+    unfolded = anchored.where("NOT basket <=> anchor")
     reached = (
-        join_lookups(anchored.where("basket != anchor"), Lookup(bitmaps, ["basket"], "inner"))
+        join_lookups(unfolded, Lookup(bitmaps, ["basket"], "inner"))
         .groupBy("node", "anchor", "word")
         .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("node", "anchor", F.expr("if(anchor IS NULL, NULL, word) AS word"))
+        .agg(F.sum(F.bit_count("bits")).alias("reached"), F.bit_or("bits").alias("bits"))
+    )
+    in_anchors = Lookup(bitmaps.toDF("anchor", "word", "anchor_bits"), ["anchor", "word"])
+    beyond_anchor = join_lookups(reached, in_anchors).selectExpr(
+        "node", "reached - bit_count(bits & coalesce(anchor_bits, 0L)) AS neighbours"
     )
-    anchors = Lookup(bitmaps.toDF("anchor", "word", "anchor_bits"), ["anchor", "word"])
-    beyond_anchor = join_lookups(reached, anchors).selectExpr(
-        "node", "bit_count(bits & ~coalesce(anchor_bits, 0L)) AS neighbours"
+    in_anchor = linked.selectExpr(
+        "node", f"if(anchor_size >= {_SMALLEST_ANCHOR}, anchor_size, 0) - 1 AS neighbours"
     )
-    in_anchor = linked.selectExpr("node", "anchor_size - 1 AS neighbours")
     counts = in_anchor.unionByName(beyond_anchor)
     return counts.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))

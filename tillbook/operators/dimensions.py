@@ -13,48 +13,52 @@ from pyspark.sql import functions as F
 from tillbook.functions import text
 from tillbook.functions.money import exact_mean, exact_sum
 from tillbook.operators.cleaning import PLACES
+from tillbook.operators.grouping import Aggregation, Distinct, aggregate_at_once
 
 CUSTOMER_KEYS = ("customer_id", "customer_name", "segment")
 PRODUCT_KEYS = ("product_id", "product_name", "category", "sub_category")
 GEOGRAPHY_KEYS = ("city", "state", "region", "country", "postal_code")
 
 
-def dim_customers(lines: DataFrame) -> DataFrame:
+def dim_customers(lines: DataFrame, aggregate: Aggregation = aggregate_at_once) -> DataFrame:
     """What each customer ordered over their lifetime. ``loss_making_orders`` counts lines."""
     first, last = F.min("order_date"), F.max("order_date")
-    return lines.groupBy(*CUSTOMER_KEYS).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        exact_sum("sales").alias("lifetime_sales"),
-        exact_sum("profit").alias("lifetime_profit"),
-        exact_mean("profit_margin_pct").alias("avg_profit_margin"),
-        F.count_if("is_loss_making").alias("loss_making_orders"),
-        first.alias("first_order_date"),
-        last.alias("last_order_date"),
-        F.datediff(last, first).cast("bigint").alias("customer_lifespan_days"),
-    )
-
-
-def dim_products(lines: DataFrame) -> DataFrame:
+    measures = {
+        "total_orders": Distinct("order_id"),
+        "lifetime_sales": exact_sum("sales"),
+        "lifetime_profit": exact_sum("profit"),
+        "avg_profit_margin": exact_mean("profit_margin_pct"),
+        "loss_making_orders": F.count_if("is_loss_making"),
+        "first_order_date": first,
+        "last_order_date": last,
+        "customer_lifespan_days": F.datediff(last, first).cast("bigint"),
+    }
+    return aggregate(lines, CUSTOMER_KEYS, measures)
+
+
+def dim_products(lines: DataFrame, aggregate: Aggregation = aggregate_at_once) -> DataFrame:
     """How each product sells. ``avg_selling_price`` is per line, whatever its quantity."""
-    return lines.groupBy(*PRODUCT_KEYS).agg(
-        F.count_distinct("order_id").alias("times_ordered"),
-        exact_mean("sales").alias("avg_selling_price"),
-        exact_mean("discount", places=PLACES["discount"]).alias("avg_discount_given"),
-        exact_mean("profit_margin_pct").alias("avg_profit_margin"),
-        exact_sum("profit").alias("total_profit_generated"),
-        F.count_if("is_loss_making").alias("times_sold_at_loss"),
-    )
-
-
-def dim_geography(lines: DataFrame) -> DataFrame:
+    measures = {
+        "times_ordered": Distinct("order_id"),
+        "avg_selling_price": exact_mean("sales"),
+        "avg_discount_given": exact_mean("discount", places=PLACES["discount"]),
+        "avg_profit_margin": exact_mean("profit_margin_pct"),
+        "total_profit_generated": exact_sum("profit"),
+        "times_sold_at_loss": F.count_if("is_loss_making"),
+    }
+    return aggregate(lines, PRODUCT_KEYS, measures)
+
+
+def dim_geography(lines: DataFrame, aggregate: Aggregation = aggregate_at_once) -> DataFrame:
     """Orders, customers, sales and profit of each place, down to the postal code."""
-    return lines.groupBy(*GEOGRAPHY_KEYS).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        exact_sum("sales").alias("total_sales"),
-        exact_sum("profit").alias("total_profit"),
-        exact_mean("profit_margin_pct").alias("avg_profit_margin"),
-    )
+    measures = {
+        "total_orders": Distinct("order_id"),
+        "unique_customers": Distinct("customer_id"),
+        "total_sales": exact_sum("sales"),
+        "total_profit": exact_sum("profit"),
+        "avg_profit_margin": exact_mean("profit_margin_pct"),
+    }
+    return aggregate(lines, GEOGRAPHY_KEYS, measures)
 
 
 DIMENSIONS = {

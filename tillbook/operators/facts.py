@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import Limbs, cents, exact_mean, exact_sum, from_cents, total
 from tillbook.operators.cleaning import PLACES
+from tillbook.operators.grouping import Aggregation, Distinct, aggregate_at_once
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import count_up_to, repeated_values
 
@@ -97,31 +98,33 @@ def with_copies(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
     return join_lookups(lines, *lookups).select(*lines.columns, copies.alias("copies"))
 
 
-def fact_profitability(sales: DataFrame, frame: str = "rows") -> DataFrame:
+def fact_profitability(
+    sales: DataFrame, frame: str = "rows", aggregate: Aggregation = aggregate_at_once
+) -> DataFrame:
     """Monthly profitability with running revenue, from ``fact_sales`` or from ``with_copies``."""
-    return with_running_revenue(profitability_groups(sales), frame)
+    return with_running_revenue(profitability_groups(sales, aggregate), frame)
 
 
-def profitability_groups(sales: DataFrame) -> DataFrame:
+def profitability_groups(sales: DataFrame, aggregate: Aggregation = aggregate_at_once) -> DataFrame:
     """The measures of each profitability group, and its ``sales_limbs`` to accumulate.
 
     ``total_discount_given`` adds up rates, not money, and ``loss_making_orders`` counts lines.
     """
     copies = _copies(sales)
     revenue = Limbs.of("sales", weight=copies).summed()
-    discounts = exact_sum("discount", places=PLACES["discount"], weight=copies)
-    return sales.groupBy(*PROFITABILITY_KEYS).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum(F.col("quantity") * copies).alias("total_units_sold"),
-        revenue.amount().alias("total_revenue"),
-        exact_sum("discounted_sales", weight=copies).alias("total_discounted_revenue"),
-        exact_sum("profit", weight=copies).alias("total_profit"),
-        exact_mean("profit_margin_pct", weight=copies).alias("avg_profit_margin"),
-        discounts.alias("total_discount_given"),
-        exact_mean("days_to_ship", places=0, round_to=1, weight=copies).alias("avg_days_to_ship"),
-        total(F.when(F.col("is_loss_making"), copies)).alias("loss_making_orders"),
-        revenue.packed().alias("sales_limbs"),
-    )
+    measures = {
+        "total_orders": Distinct("order_id"),
+        "total_units_sold": F.sum(F.col("quantity") * copies),
+        "total_revenue": revenue.amount(),
+        "total_discounted_revenue": exact_sum("discounted_sales", weight=copies),
+        "total_profit": exact_sum("profit", weight=copies),
+        "avg_profit_margin": exact_mean("profit_margin_pct", weight=copies),
+        "total_discount_given": exact_sum("discount", places=PLACES["discount"], weight=copies),
+        "avg_days_to_ship": exact_mean("days_to_ship", places=0, round_to=1, weight=copies),
+        "loss_making_orders": total(F.when(F.col("is_loss_making"), copies)),
+        "sales_limbs": revenue.packed(),
+    }
+    return aggregate(sales, PROFITABILITY_KEYS, measures)
 
 
 def with_running_revenue(groups: DataFrame, frame: str = "rows") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 _ROW_GROUP_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 400 << 10
 _ROWS_DEALT_TOGETHER = 512
+_SHUFFLING_STEPS = ("Exchange", "SortMergeJoin", "ShuffledHashJoin", "Aggregate", "Window", "Sort")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,6 +30,23 @@ def combines_rows(rows: DataFrame) -> bool:
     return any(map(plan.containsPattern, costly))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    files = (source for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(int(str(source.stats().sizeInBytes())) for source in files)
+
+
+def shuffles_rows(rows: DataFrame) -> bool:
+    """Whether any of ``rows`` may leave the task that reads them; a broadcast join moves none."""
+    steps = [rows._jdf.queryExecution().sparkPlan()]
+    for step in steps:
+        inputs = step.children()
+        steps += map(inputs.apply, range(inputs.size()))
+    return any(step.nodeName().endswith(_SHUFFLING_STEPS) for step in steps)
+
+
 def broadcast_threshold(rows: DataFrame) -> int:
     """The most bytes that the session of ``rows`` broadcasts; negative if it never does."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -10,13 +10,14 @@ from tillbook.functions.money import exact_sum
 from tillbook.operators import facts
 from tillbook.operators.cleaning import clean_orders, cleaning_view_sql
 from tillbook.operators.dimensions import DIMENSIONS
+from tillbook.operators.grouping import aggregate_in_steps
 from tillbook.operators.rows import union_all
 from tillbook.operators.sizes import spread
 from tillbook.plans.bronze import publish_staging_view, staged_tables
 from tillbook.quality.data_tests import quality_report
 from tillbook.schemas import BRONZE
 from tillbook.session import run_together
-from tillbook.sources.scratch import spool
+from tillbook.sources.scratch import short_lived, spool
 from tillbook.sources.warehouse import BRONZE_TABLE, SILVER_VIEW, STAGING_VIEW, Warehouse
 
 TEST_REPORT_TABLE = "audit.test_results"
@@ -59,10 +60,16 @@ def build_models(lines: DataFrame, store: Callable[[str, DataFrame], DataFrame])
 
     Each fact reads the stored tables before it, so Spark plans its joins on their true sizes.
     """
-    jobs = (partial(store, name, build(lines)) for name, build in DIMENSIONS.items())
-    stored = dict(zip(DIMENSIONS, run_together(lines.sparkSession, jobs)))
-    sales = facts.fact_sales(lines, stored["dim_customers"], stored["dim_products"])
-    store("fact_profitability", facts.fact_profitability(store("fact_sales", sales)))
+
+    def store_dimension(name: str) -> DataFrame:
+        return store(name, DIMENSIONS[name](lines, aggregate_in_steps))
+
+    with short_lived():
+        jobs = (partial(store_dimension, name) for name in DIMENSIONS)
+        stored = dict(zip(DIMENSIONS, run_together(lines.sparkSession, jobs)))
+        sales = facts.fact_sales(lines, stored["dim_customers"], stored["dim_products"])
+        sales = store("fact_sales", sales)
+        store("fact_profitability", facts.fact_profitability(sales, aggregate=aggregate_in_steps))
 
 
 def gold_tables(warehouse: Warehouse) -> dict[str, DataFrame]:

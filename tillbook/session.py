@@ -17,8 +17,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing costs far more than opening a file. The default packs the largest exports in one task.
     "spark.sql.files.openCostInBytes": "256k",
-    # A task that writes into a single partition folder need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # A task that writes into a year or so of monthly folders need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "20",
     # A few years of monthly folders are listed faster without a job, and need no file statistics.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "96",
     "spark.sql.hive.gatherFastStats": "false",

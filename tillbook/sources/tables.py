@@ -11,12 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.sizes import scanned_bytes, shuffles_rows
 from tillbook.schemas import Columns, ddl, quoted
 from tillbook.sources.files import Location
 
 # An unpartitioned table is kept as this one partition, to get the staged overwrite too.
 _WHOLE_TABLE_COLUMN, _WHOLE_TABLE_VALUE = "table_version", "current"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_COMPRESSION = "zstd"
+
+# From this much input on, a task reads enough rows to fill files of its own.
+WRITTEN_IN_PLACE_BYTES = 12 << 20
 
 
 class SchemaError(ValueError):
@@ -94,6 +99,13 @@ class Table:
         folders = self._existing_folders(values)
         self._swap_in(self._clustered(self._conform(rows)), self.partition_by, folders)
 
+    def rewrite_partitions(
+        self, kept: DataFrame, rows: DataFrame, values: Iterable[object]
+    ) -> None:
+        """``replace_partitions``, with the rows ``kept`` from their files spared the shuffle."""
+        rows = self._conform(kept).union(self._clustered(self._conform(rows)))
+        self._swap_in(rows, self.partition_by, self._existing_folders(values))
+
     def write_partition(self, rows: DataFrame, value: object) -> None:
         """Make ``rows`` the partition ``value``, without a shuffle: a repeatable append."""
         label = F.lit(value).cast(self.columns[self.partition_by])
@@ -102,19 +114,26 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to a partitioned table. Doing so twice stores them twice."""
-        self._clustered(self._conform(rows)).write.parquet(self.path, "append", self.partition_by)
+        writer = self._clustered(self._conform(rows)).write
+        writer.parquet(self.path, "append", self.partition_by, _COMPRESSION)
 
     def _swap_in(self, rows: DataFrame, column: str, folders: Sequence[str]) -> None:
         """Overwrite dynamically, then empty those of ``folders`` that received no new files."""
         before = {folder: Location(self.spark, folder).names() for folder in folders}
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", column)
+        writer.parquet(self.path, "overwrite", column, _COMPRESSION)
         for folder, names in before.items():
             if Location(self.spark, folder).names() == names:
                 rows.drop(column).limit(0).write.parquet(folder, "overwrite")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition; unlike ``repartition``, a hot partition gets many tasks."""
+        """Few files per partition; unlike ``repartition``, a hot partition gets many tasks.
+
+        A large scan is written by the tasks that read it, at most one file per task and partition,
+        since shuffling its rows would take several times the space of the table.
+        """
+        if scanned_bytes(rows) >= WRITTEN_IN_PLACE_BYTES and not shuffles_rows(rows):
+            return rows
         return rows.hint("rebalance", self.partition_by)
 
     def _conform(self, rows: DataFrame) -> DataFrame:

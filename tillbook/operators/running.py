@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_null_safe, measured
+from tillbook.operators.joins import hot_keys, join_null_safe, measured
 from tillbook.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -44,6 +44,24 @@ def running_totals(
     return join_null_safe(sliced, measured(starts), keys).withColumns(running).drop(_SLICE)
 
 
+def with_group_figures(
+    rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Column]
+) -> DataFrame:
+    """Add aggregates of its group to each of the stored ``rows``, in a single shuffle.
+
+    Ordinary groups take a window. The few ``hot_keys`` are aggregated by all tasks instead, and
+    their figures are broadcast. Repartitioning first keeps computed arguments out of the shuffle.
+    """
+    group = Window.partitionBy(*keys)
+    windowed = {name: figure.over(group) for name, figure in figures.items()}
+    if not (hot := hot_keys(rows, keys)):
+        return rows.repartition(*keys).withColumns(windowed)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    totals = rows.where(is_hot).groupBy(*keys).agg(*(f.alias(name) for name, f in figures.items()))
+    crowded = join_null_safe(rows.where(is_hot), F.broadcast(totals), keys)
+    return rows.where(~is_hot).repartition(*keys).withColumns(windowed).unionByName(crowded)
+
+
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct ``value``: the ``running_rows`` up to it, and the ``total_rows``."""
     counts = rows.groupBy(*keys, value).count()

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from tillbook.analytics.baskets import basket_members
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import as_rows, filter_cleaned
-from tillbook.operators.running import running_totals
+from tillbook.operators.running import running_totals, with_group_figures
 from tillbook.sources.scratch import spool
 
 # How strongly any purchase speaks for what is popular; a product's tie to its community is 0 to 1.
 POPULARITY_WEIGHT = 0.3
 
 _CATALOGUE = 0
+# The front of a shelf: as many places as a bigint has bits for.
+_FRONT = 63
+_TASTE = ["customer_id", "community"]
 
 
 def recommend_products(lines: DataFrame, cutoff: date, top: int = 10, passes: int = 4) -> DataFrame:
@@ -39,27 +42,53 @@ def recommend_products(lines: DataFrame, cutoff: date, top: int = 10, passes: in
     shelves = spool(_shelves(bought, basket_members(history), passes))
 
     owned = spool(join_lookups(bought, Lookup(shelves.drop("share"), ["item"])).drop("item"))
-    taste = ["customer_id", "community"]
-    reach = (F.count("*") + top).alias("reach")
-    tastes = spool(owned.groupBy(taste).agg(F.sum("tie").cast("double").alias("pull"), reach))
-    taken = join_lookups(owned.drop("tie"), Lookup(tastes, taste)).where("place <= reach")
+    in_front = f"bit_or(if(place <= {_FRONT}, shiftleft(1L, int(place)), 0L)) AS in_front"
+    reach, pull = (F.count("*") + top).alias("reach"), F.sum("tie").cast("double").alias("pull")
+    tastes = spool(owned.groupBy(_TASTE).agg(pull, reach, F.expr(in_front)))
+    front_suffices = F.bit_count("in_front") + top <= _FRONT
+    offers = _offers_from_the_front(tastes.where(front_suffices), shelves, top)
+    if not (sated := tastes.where(~front_suffices)).isEmpty():
+        offers = offers.unionByName(_offers_from_anywhere(sated, owned, shelves, top))
+
+    # A product is on two shelves at most, so the best ones are among twice as many offers.
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    rank_no = F.row_number().over(best_first)
+    return (
+        offers.selectExpr("customer_id", "item AS product_id", "pull * share AS score")
+        .withColumn("rank_no", rank_no)
+        .where(F.col("rank_no") <= 2 * top)
+        .groupBy(*pair)
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank_no", rank_no)
+        .where(F.col("rank_no") <= top)
+        .select("customer_id", F.col("rank_no").cast("bigint"), "product_id", "score")
+    )
+
+
+def _offers_from_the_front(tastes: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` products of each taste's shelf whose bit is not set ``in_front``."""
+    front = F.sort_array(F.collect_list(F.struct("place", "item", "share"))).alias("front")
+    fronts = shelves.where(F.col("place") <= _FRONT).groupBy("community").agg(front)
+    unbought = f"slice(filter(front, offer -> getbit(in_front, int(offer.place)) = 0), 1, {top})"
+    facing = join_lookups(tastes, Lookup(fronts, ["community"], "inner"))
+    return facing.selectExpr("customer_id", "pull", f"inline({unbought})").drop("place")
+
+
+def _offers_from_anywhere(
+    tastes: DataFrame, owned: DataFrame, shelves: DataFrame, top: int
+) -> DataFrame:
+    """The unbought products among the ``top`` after the start of a shelf or after a bought one."""
+    taken = join_lookups(owned.drop("tie"), Lookup(spool(tastes), _TASTE, "inner"))
     unbought = (
-        taken.unionByName(tastes.withColumn("place", F.lit(0)))
+        taken.where("place <= reach")
+        .unionByName(tastes.withColumn("place", F.lit(0)))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(top))))
-        .groupBy(*taste, "pull", "reach", F.expr("place + step AS place"))
+        .groupBy(*_TASTE, "pull", "reach", F.expr("place + step AS place"))
         .agg(F.min("step").alias("step"))
         .where("step > 0 AND place <= reach")
     )
-    scored = (
-        join_lookups(unbought, Lookup(shelves, ["community", "place"], "inner"))
-        .groupBy("customer_id", F.col("item").alias("product_id"))
-        .agg(F.max(F.col("pull") * F.col("share")).alias("score"))
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = scored.withColumn("rank_no", F.row_number().over(best_first))
-    return ranked.where(F.col("rank_no") <= top).select(
-        "customer_id", F.col("rank_no").cast("bigint"), "product_id", "score"
-    )
+    offers = join_lookups(unbought, Lookup(shelves, ["community", "place"], "inner"))
+    return offers.select("customer_id", "pull", "item", "share")
 
 
 def _shelves(bought: DataFrame, members: DataFrame, passes: int) -> DataFrame:
@@ -80,6 +109,20 @@ def _shelves(bought: DataFrame, members: DataFrame, passes: int) -> DataFrame:
     )
 
 
+def _listeners(members: DataFrame, passes: int) -> DataFrame:
+    """The members that are not alone in their order, with the ``speaker_<n>`` of each pass.
+
+    Whom a member hears does not depend on the labels, so one shuffle draws the lots of all passes.
+    """
+    figures, speakers = {"size": F.count("*")}, []
+    for n in range(passes):
+        lot = F.xxhash64("group", "item", F.lit(n))
+        figures |= {f"first_{n}": F.max_by("item", lot), f"second_{n}": F.min_by("item", lot)}
+        speakers.append(f"if(item = first_{n}, second_{n}, first_{n}) AS speaker_{n}")
+    drawn = with_group_figures(members.dropna(subset="group"), ["group"], figures)
+    return drawn.where("size > 1").selectExpr("item", *speakers)
+
+
 def _communities(members: DataFrame, passes: int) -> DataFrame:
     """Each ``item`` with the ``label`` of its community.
 
@@ -88,20 +131,12 @@ def _communities(members: DataFrame, passes: int) -> DataFrame:
     less one standard deviation, so a label heard once has none. A product takes its best supported
     label if that is the smaller one, so that two partners settle instead of swapping.
     """
+    listeners = spool(_listeners(members, passes))
     labels = spool(members.select("item", F.xxhash64("item").alias("label")).distinct())
     for number in range(passes):
-        lot = F.xxhash64("group", "item", F.lit(number))
-        labelled = join_lookups(members, Lookup(labels.select("item", "label"), ["item"]))
-        speakers = labelled.groupBy("group").agg(
-            F.max(lot).alias("first"),
-            F.min(lot).alias("second"),
-            F.max_by("label", lot).alias("told"),
-            F.min_by("label", lot).alias("answered"),
-        )
-        in_company = Lookup(speakers.where("first != second"), ["group"], "inner")
-        listeners = join_lookups(members, in_company)
-        label = F.when(lot == F.col("first"), F.col("answered")).otherwise(F.col("told"))
-        heard = spool(listeners.groupBy("item", label.alias("heard")).count())
+        listening = listeners.selectExpr("item", f"speaker_{number} AS speaker")
+        told = Lookup(labels.toDF("speaker", "heard"), ["speaker"])
+        heard = spool(join_lookups(listening, told).groupBy("item", "heard").count())
         best = _best_supported(heard)
         adopted = ("item", "least(label, best.heard) AS label")
         labels = spool(labels.join(best, "item", "left").selectExpr(*adopted))
@@ -114,18 +149,16 @@ def _evidence(members: DataFrame, labels: DataFrame) -> DataFrame:
     Every order of a product adds the share of its other members that have the product's label, less
     that label's share of all memberships. So each co-purchase counts, and none is listed.
     """
-    labelled = spool(join_lookups(members.dropna(subset="group"), Lookup(labels, ["item"])))
-    sizes = labelled.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    alike = labelled.groupBy("group", "label").agg(F.count("*").alias("alike"))
-    alike = spool(join_lookups(alike, Lookup(sizes, ["group"], "inner")))
+    sized = with_group_figures(members.dropna(subset="group"), ["group"], {"size": F.count("*")})
+    labelled = spool(join_lookups(sized.where("size > 1"), Lookup(labels, ["item"])))
     share = F.expr("(alike - 1) / (size - 1)").cast("decimal(24, 12)")
-    shared = (
-        join_lookups(labelled, Lookup(alike, ["group", "label"], "inner"))
+    shared = spool(
+        with_group_figures(labelled, ["group", "label"], {"alike": F.count("*")})
         .groupBy("item", "label")
         .agg(F.sum(share).cast("double").alias("shared"), F.count("*").alias("orders"))
     )
-    memberships = alike.groupBy("label").agg(F.sum("alike").alias("memberships"))
-    by_chance = F.col("memberships") / alike.agg(F.sum("alike")).scalar() * F.col("orders")
+    memberships = shared.groupBy("label").agg(F.sum("orders").alias("memberships"))
+    by_chance = F.col("memberships") / shared.agg(F.sum("orders")).scalar() * F.col("orders")
     evidence = (F.col("shared") - by_chance).alias("evidence")
     return join_lookups(shared, Lookup(memberships, ["label"])).select("item", "label", evidence)
 
@@ -137,5 +170,6 @@ def _best_supported(heard: DataFrame) -> DataFrame:
     )
     by_chance = F.col("item_count") / heard.agg(F.sum("count")).scalar() * F.col("heard_count")
     evidence = F.col("count") - F.sqrt("count") - by_chance
-    supported = join_lookups(heard, *margins).withColumn("evidence", evidence).where("evidence > 0")
+    repeated = join_lookups(heard.where("count > 1"), *margins)
+    supported = repeated.withColumn("evidence", evidence).where("evidence > 0")
     return supported.groupBy("item").agg(F.max(F.struct("evidence", "heard")).alias("best"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.changes import VERSION_COLUMNS, version, winning_changes
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import union_all
+from tillbook.operators.sieve import sift
+from tillbook.operators.sizes import fits_broadcast
 from tillbook.schemas import CHANGES, SILVER, Columns
 from tillbook.sources.files import StateFile
 from tillbook.sources.scratch import spool
@@ -100,7 +102,10 @@ class LineTable:
         newer = winning_changes(changes).join(known, outdated, "left_anti")
         newer = spool(newer.selectExpr(*self._columns, *VERSION_COLUMNS, "int(is_live) AS sign"))
         changed = Lookup(newer.select("row_id"), ["row_id"], "left_semi")
-        replaced = join_lookups(self.read().where(in_range), changed).withColumn("sign", F.lit(-1))
+        stored = self.read().where(in_range)
+        if not fits_broadcast(changed.table):
+            stored, _ = sift(stored, changed)
+        replaced = join_lookups(stored, changed).withColumn("sign", F.lit(-1))
         self.log.write_partition(union_all([newer, replaced]).hint("rebalance"), merge_no)
         self._state.update(merges=merge_no, merging=True)
         self._apply(merge_no, resumed=False)
@@ -123,8 +128,14 @@ class LineTable:
         added = entries.where("sign = 1").select(*self._columns)
         if months:
             changed = Lookup(entries.select("row_id"), ["row_id"], "left_anti")
-            kept = join_lookups(self.table.read_partitions(months), changed)
-            self.table.replace_partitions(kept.unionByName(added.where(rewritten)), months)
+            stored, new = self.table.read_partitions(months), added.where(rewritten)
+            if fits_broadcast(changed.table):
+                kept = join_lookups(stored, changed)
+                self.table.replace_partitions(kept.unionByName(new), months)
+            else:
+                doubtful, untouched = sift(stored, changed)
+                others = join_lookups(doubtful, changed).unionByName(new)
+                self.table.rewrite_partitions(untouched, others, months)
         if len(months) < len(signs) or not self.table.exists():
             self.table.append(added.where(~rewritten))
         self._state.update(merging=False)

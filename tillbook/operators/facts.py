@@ -64,7 +64,7 @@ RUNNING_ORDER = ("order_year_month", "category", "sub_category", "segment", "shi
 def customer_lookup(customers: DataFrame) -> Lookup:
     """Adds ``customer_total_orders`` to a line; null for a null id, which matches nothing."""
     orders = customers.select("customer_id", F.col("total_orders").alias("customer_total_orders"))
-    return Lookup(orders, ["customer_id"])
+    return Lookup(orders, ["customer_id"], hashed=True)
 
 
 def product_lookup(products: DataFrame) -> Lookup:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import combines_rows, fits_broadcast, is_stored
+from tillbook.operators.sizes import combines_rows, estimated_bytes, fits_broadcast, is_stored
 from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import spool
 
@@ -14,16 +14,23 @@ from tillbook.sources.scratch import spool
 MAX_HOT_KEYS = 1000
 
 _SALT = "_salt"
+# A hash table cannot spill, and takes about ten times the space of the Parquet that fills it.
+_MOST_HASHED_BYTES_PER_TASK = 6 << 20
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with few rows per key, and how to join it."""
+    """A table with few rows per key, and how to join it.
+
+    ``hashed`` suits a table that is far smaller than the rows joined to it. While each task's share
+    of it is small, that share is held in a hash table and the rows are not sorted.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     how: str = "left"
     match_nulls: bool = False
+    hashed: bool = False
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -83,6 +90,9 @@ def salted_join(rows: DataFrame, lookup: Lookup, hot: Sequence[int]) -> DataFram
         rows = rows.withColumn(_SALT, F.spark_partition_id() % spread)
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
         keys.append(_SALT)
+    if lookup.hashed and not fits_broadcast(lookup.table):
+        share = estimated_bytes(lookup.table) / shuffle_partitions(rows.sparkSession)
+        table = table.hint("shuffle_hash") if share <= _MOST_HASHED_BYTES_PER_TASK else table
     if lookup.match_nulls:
         return join_null_safe(rows, table, keys, lookup.how).drop(_SALT)
     return rows.join(table, keys, lookup.how).drop(_SALT)

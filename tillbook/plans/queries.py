@@ -191,7 +191,7 @@ def corrections_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_release_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers of gold find after a release, a broken build, a new release and a rollback."""
     lines = _stored_silver(spark, data_dir)
-    loaded = spool(lines.read())
+    loaded = spool(lines.read(), "zstd")
     silver.backfill_months(lines.warehouse, extracts.restated_lines(spark, data_dir))
     return rehearse_rollback(lines.warehouse, loaded, lines.read())
 

@@ -53,10 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet: dearer to write, and Spark then knows its true size."""
     folder = new_folder(rows.sparkSession)
-    rows.write.parquet(folder, "append")
+    rows.write.parquet(folder, "append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import add_limbs, from_limbs, limbs, mean_of_limbs, total
 from tillbook.operators import facts
 from tillbook.operators.dimensions import CUSTOMER_KEYS, DIMENSION_KEYS, GEOGRAPHY_KEYS
-from tillbook.operators.joins import Lookup, join_lookups
+from tillbook.operators.grouping import Distinct, aggregate_at_once, aggregate_in_steps
+from tillbook.operators.joins import Lookup, join_lookups, measured
 from tillbook.operators.rows import union_all
+from tillbook.operators.sieve import sift
+from tillbook.operators.sizes import fits_broadcast
 from tillbook.plans.lines import LineTable
 from tillbook.session import run_together
 from tillbook.sources.files import StateFile
-from tillbook.sources.scratch import spool
+from tillbook.sources.scratch import short_lived, spool
 from tillbook.sources.upsert_log import UpsertLog
 from tillbook.sources.warehouse import Warehouse
 
@@ -80,7 +83,8 @@ class Follower(ABC):
         (generation, merges), progress = self.lines.position(), self._progress.read()
         if progress.get("generation") != generation:
             run_together(self.warehouse.spark, (log.reset for log in self._logs))
-            self._move(self.lines.read().withColumn("sign", F.lit(1)), Step(None, merges))
+            with short_lived():
+                self._move(self.lines.read().withColumn("sign", F.lit(1)), Step(None, merges))
         elif progress["merges"] < merges:
             moved = self.lines.logged(progress["merges"]).where("sign != 0")
             self._move(moved, Step(progress["merges"], merges))
@@ -153,9 +157,14 @@ class LiveGold(Follower):
             counted = {"present": F.lit(1), "weight": self._times_counted("new")}
             return join_lookups(moved, *recounted).withColumns(counted)
 
-        orders = Lookup(moved.selectExpr("order_id", "1 AS present").distinct(), ["order_id"])
+        used = sorted({column for name in self.tables for column in KEYS[name] + _AMOUNTS[name]})
+        used += ["order_id", "quantity", "is_loss_making"]
+        orders = measured(moved.selectExpr("order_id", "1 AS present").distinct())
+        touched, lines = [Lookup(orders, ["order_id"]), *recounted], self.lines.read().select(used)
+        if not all(fits_broadcast(lookup.table) for lookup in touched):
+            lines, _ = sift(lines, *touched)
         marks = ["present", *(f"new_{key}" for key in self._copies)]
-        current = join_lookups(self.lines.read(), orders, *recounted).dropna("all", subset=marks)
+        current = join_lookups(lines, *touched).dropna("all", subset=marks)
         entries = union_all([current.withColumn("sign", F.lit(0)), moved])
         old = (
             Lookup(log.read(step.done).toDF(key, f"old_{key}"), [key])
@@ -163,9 +172,8 @@ class LiveGold(Follower):
         )
         before, after = self._times_counted("old"), self._times_counted("new", "old")
         weight = F.when(F.col("sign") == 0, after - before).otherwise(F.col("sign") * before)
-        used = sorted({column for name in self.tables for column in KEYS[name] + _AMOUNTS[name]})
-        counted = ("order_id", "quantity", "is_loss_making", "sign", "present")
-        return spool(join_lookups(entries, *old).select(*used, *counted, weight.alias("weight")))
+        counted = ("sign", "present", weight.alias("weight"))
+        return spool(join_lookups(entries, *old).select(*used, *counted))
 
     def _times_counted(self, *ages: str) -> Column:
         """How often a line stands in the facts, by the first of ``ages`` that knows each id."""
@@ -181,15 +189,17 @@ class LiveGold(Follower):
         if name == PROFITABILITY:
             counts |= {"units": F.col("quantity") * weight}
             counts |= {"units_rows": F.when(F.isnotnull("quantity"), weight)}
-        by_order = entries.groupBy(*keys, "order_id").agg(
-            *(add_limbs(parts).alias(column) for column, parts in sums.items()),
-            *(total(count).alias(column) for column, count in counts.items()),
-            _appeared(total("present"), total("sign")).alias("orders"),
-        )
+        added = {column: add_limbs(parts) for column, parts in sums.items()}
+        added |= {column: total(count) for column, count in counts.items()}
+        if step.done is None:
+            changes = aggregate_in_steps(entries, keys, added | {"orders": Distinct("order_id")})
+        else:
+            appeared = _appeared(total("present"), total("sign"))
+            changes = aggregate_at_once(entries, [*keys, "order_id"], added | {"orders": appeared})
 
         state = [*keys, *sums, *counts, "orders"]
         measures = [add_limbs(column).alias(column) for column in sums] + _totals(*counts, "orders")
-        parts = [by_order.select(*state)]
+        parts = [changes.select(*state)]
         if name == "dim_customers":
             parts.append(self._order_dates(entries, moved, step))
             measures += [F.min("order_date").alias("first"), F.max("order_date").alias("last")]

@@ -6,13 +6,15 @@ exactly one row, and is never multiplied as it can be in ``fact_sales``.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.dimensions import DIMENSION_KEYS, DIMENSIONS
+from tillbook.operators.grouping import aggregate_in_steps, fingerprint
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import union_all
+from tillbook.operators.rows import repeated_values, union_all
 from tillbook.session import run_together
+from tillbook.sources.scratch import short_lived
 from tillbook.sources.warehouse import Warehouse
 
 FACT_TABLE = "star.fact_order_lines"
@@ -35,7 +37,8 @@ def build_star(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     the fact takes them from the stored dimensions, so a retried task cannot put the two at odds.
     """
     jobs = (partial(_store_dimension, warehouse, name, lines) for name in SURROGATE_KEYS)
-    linked = join_lookups(lines, *run_together(warehouse.spark, jobs))
+    marked = lines.select("*", *map(_mark, SURROGATE_KEYS))
+    linked = join_lookups(marked, *run_together(warehouse.spark, jobs))
     fact = linked.select(
         "row_id", "order_id", "order_date", *SURROGATE_KEYS.values(), "quantity", "sales", "profit"
     )
@@ -61,8 +64,22 @@ def broken_keys(warehouse: Warehouse) -> DataFrame:
     return keys.where("fact_rows > 0 AND dimension_rows != 1")
 
 
+def _mark(name: str) -> Column:
+    return fingerprint(DIMENSION_KEYS[name]).alias(name)
+
+
 def _store_dimension(warehouse: Warehouse, name: str, lines: DataFrame) -> Lookup:
+    """Store a keyed dimension and tell how lines find their keys in it.
+
+    If its rows all differ in their fingerprints, lines are joined on those and leave their texts
+    behind. Otherwise they are joined on the natural keys.
+    """
     key, natural_keys = SURROGATE_KEYS[name], DIMENSION_KEYS[name]
-    keyed = DIMENSIONS[name](lines).select(F.monotonically_increasing_id().alias(key), "*")
-    stored = warehouse.store(f"star.{name}", keyed)
+    with short_lived():
+        rows = DIMENSIONS[name](lines, aggregate_in_steps)
+        keyed = rows.select(F.monotonically_increasing_id().alias(key), "*")
+        stored = warehouse.store(f"star.{name}", keyed)
+    marked = stored.select(key, _mark(name))
+    if repeated_values(marked, name).count() == 0:
+        return Lookup(marked, [name], hashed=True)
     return Lookup(stored.select(key, *natural_keys), natural_keys, match_nulls=True)

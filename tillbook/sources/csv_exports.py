@@ -9,15 +9,18 @@ An *export* is one file, or a folder ``file_id=<id>`` of shards that each begin
 A *record* is a line after the header that is well quoted and has as many fields as the header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions import csv_fields, numbers
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import count_up_to, evaluate_once, union_all
-from tillbook.operators.running import running_totals
 from tillbook.schemas import BRONZE, NUMBER_COLUMNS
 from tillbook.sources.scratch import materialize, spool
 from tillbook.sources.tables import small_table
@@ -82,26 +85,68 @@ def few_columns(columns: DataFrame) -> list[Row]:
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of ``read_lines`` that end inside quotes to those that follow.
 
-    A line ends inside quotes if an odd number of them has been seen in its file. That is a running
-    total, so a file is still read by many tasks. An unclosed quote swallows the rest of its file,
-    which is why exports are read line by line unless they are known to be well quoted.
+    A line ends inside quotes if an odd number of them has been seen in its file. One pass counts
+    them per split. Each task then joins the lines of its splits as it reads them, and only records
+    that cross the end of a split or of a batch are shuffled. An unclosed quote swallows the rest of
+    its file, which is why exports are read line by line unless they are known to be well quoted.
     """
-    order, quotes = ["block", "position"], F.expr("""length(line) - length(replace(line, '"'))""")
-    counted = running_totals(lines, order, {"quotes": quotes}, ["file_id"])
-    goes_on = F.col("running_quotes") % 2 == 1
-    begins = (F.col("running_quotes") - quotes) % 2 == 0
-    parts = counted.where(goes_on | ~begins)
-    text = F.concat("line", F.when(goes_on, F.col("ending")).otherwise("")).alias("text")
+    split, order = ["file_id", "block"], ["block", "position"]
+    odd = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2""")
+    so_far = F.sum("odd").over(Window.partitionBy("file_id").orderBy("block"))
+    splits = lines.groupBy(split).agg(F.sum(odd).alias("odd"))
+    # At most one row for each split after a file's first, so about one for each task of the scan.
+    later = splits.select(*split, (so_far - F.col("odd")).alias("earlier")).where("earlier > 0")
+    counted = lines.withColumn("odd", odd).join(F.broadcast(later), split, "left")
+    shape = lines.drop("ending").withColumn("record", F.lit(None).cast("bigint")).schema
+    pieces = spool(_record_pieces(counted.fillna(0, "earlier"), shape), "zstd")
     joined = (
-        running_totals(parts, order, {"records": begins.cast("int")}, ["file_id"])
-        .groupBy("file_id", "file_bytes", "running_records")
-        .agg(F.sort_array(F.collect_list(F.struct(*order, text))).alias("parts"), F.sum("bytes"))
-        .withColumn("line", F.array_join("parts.text", ""))
+        pieces.where("record IS NOT NULL")
+        .groupBy("file_id", "file_bytes", "record")
+        .agg(F.sort_array(F.collect_list(F.struct(*order, "line"))).alias("parts"), F.sum("bytes"))
+        .withColumn("line", F.array_join("parts.line", ""))
         .withColumns({name: F.col("parts")[0][name] for name in order})
         .withColumnRenamed("sum(bytes)", "bytes")
     )
-    columns = lines.drop("ending").columns
-    return spool(counted.where(begins & ~goes_on).select(columns).union(joined.select(columns)))
+    whole = pieces.where("record IS NULL").drop("record")
+    return whole.union(spool(joined.select(whole.columns)))
+
+
+def _record_pieces(lines: DataFrame, shape: StructType) -> DataFrame:
+    """One row for the lines of a record within a batch; a partial one has its ``record`` number.
+
+    ``odd`` marks a line with an odd number of quotes; ``earlier`` counts those before its split.
+    """
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split, carried = None, 0
+        for batch in filter(len, batches):
+            files, blocks, odd = batch["file_id"], np.array(batch["block"]), np.array(batch["odd"])
+            new_file = np.array(pc.not_equal(files[1:], files[:-1]), bool)
+            new_split = np.append(True, new_file | (blocks[1:] != blocks[:-1]))
+            split_start = np.maximum.accumulate(np.arange(len(batch)) * new_split)
+            seen = np.cumsum(odd, dtype=np.int64) - odd
+            seen -= seen[split_start]
+            if (files[0].as_py(), blocks[0]) == last_split:
+                seen[split_start == 0] += carried
+            last_split, carried = (files[-1].as_py(), blocks[-1]), seen[-1] + odd[-1]
+            seen += np.array(batch["earlier"])
+
+            begins, goes_on = seen % 2 == 0, (seen + odd) % 2 == 1
+            firsts = np.flatnonzero(begins | new_split)
+            bounds = np.append(firsts, len(batch))
+            whole = begins[firsts] & ~goes_on[bounds[1:] - 1]
+            nothing = pa.scalar("", batch["line"].type)
+            breaks = pc.if_else(goes_on, batch["ending"], nothing)
+            texts = pc.binary_join_element_wise(batch["line"], breaks, nothing)
+            joined = {
+                "line": pc.binary_join(pa.LargeListArray.from_arrays(bounds, texts), nothing),
+                "bytes": np.add.reduceat(np.array(batch["bytes"]), firsts),
+                "record": pa.array(seen[firsts] // 2, mask=whole),
+            }
+            kept = {name: batch[name].take(firsts) for name in shape.names if name not in joined}
+            yield pa.record_batch(kept | joined).select(shape.names)
+
+    return lines.mapInArrow(join, shape)
 
 
 def with_positions(lines: DataFrame) -> DataFrame:

@@ -36,6 +36,18 @@ def count_fields(line: str) -> str:
     )
 
 
+def field_at(line: str, place: str) -> str:
+    """Field number ``place``, from 1, of a well-quoted ``line`` that has so many; null for 0.
+
+    The line is split only if a quote stands in that field or before it.
+    """
+    through = f"substring_index({line}, ',', {place})"
+    return f"""CASE
+        WHEN contains({through}, '"') THEN get({split_fields(line)}, {place} - 1)
+        WHEN {place} > 0 THEN substring_index({through}, ',', -1)
+    END"""
+
+
 def unquote(field: str) -> str:
     """The text that a field of ``split_fields`` stands for."""
     inner = f"substring({field}, 2, length({field}) - 2)"

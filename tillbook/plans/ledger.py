@@ -24,10 +24,10 @@ def open_ledger(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> Non
     """
     layouts = files.selectExpr("path", "file_id", "width", "array_position(names, 'order_id') at")
     located = join_lookups(lines.withColumnRenamed("file_id", "path"), Lookup(layouts, ["path"]))
-    split = evaluate_once(located, "fields", F.expr(csv_fields.split_fields("line")))
-    judged = split.withColumn("field_count", F.array_size("fields").cast("bigint"))
-    judged = judged.withColumn("reason", F.expr(FAULT))
-    order_id = csv_fields.field_value("get(fields, int(at) - 1)")
+    field_count = F.expr(csv_fields.count_fields("line")).cast("bigint")
+    judged = evaluate_once(located, "field_count", field_count).withColumn("reason", F.expr(FAULT))
+    judged = judged.withColumn("order_field", F.expr(csv_fields.field_at("line", "int(at)")))
+    order_id = csv_fields.field_value("order_field")
     of_a_fault = ("position", "line", "field_count")
     shown = (F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in of_a_fault)
     found = spool(

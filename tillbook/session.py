@@ -22,6 +22,8 @@ TUNING = {
     # A few years of monthly folders are listed faster without a job, and need no file statistics.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "96",
     "spark.sql.hive.gatherFastStats": "false",
+    # More folders are listed by a job, which by default starts a task for every single export.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 CONCURRENT_JOBS = 4

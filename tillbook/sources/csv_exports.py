@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions import csv_fields, numbers
+from tillbook.functions.csv_batches import Fields
 from tillbook.operators.joins import Lookup, join_lookups
 from tillbook.operators.rows import count_up_to, evaluate_once, union_all
-from tillbook.schemas import BRONZE, NUMBER_COLUMNS
+from tillbook.schemas import BRONZE, NUMBER_COLUMNS, ddl
 from tillbook.sources.scratch import materialize, spool
 from tillbook.sources.tables import small_table
 
@@ -32,6 +33,7 @@ MAX_COLUMNS = 1000
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _EMPTY, _BADLY_QUOTED = 0, -1
+_SHAPE_COLUMNS = {"width": "int", "header": "string", "quoted": "boolean"}
 _SHARD_PATH = r"^(.*/file_id=([^/]+))/[^/]+$"
 _NUMBER_READERS = {"bigint": numbers.read_integer, "double": numbers.read_double}
 
@@ -182,15 +184,12 @@ def summarize_files(lines: DataFrame) -> DataFrame:
     The text reader drops a UTF-8 byte order mark, which in Latin-1 is part of the first name. The
     lines of such a file fall three bytes short of its size, and the mark is put back.
     """
-    width = F.when(F.col("line") == "", _EMPTY).otherwise(F.expr(csv_fields.count_fields("line")))
-    early = F.when(F.col("block") == 0, F.col("position"))
     sizes = (F.sum("bytes").alias("bytes"), F.max("file_bytes").alias("file_bytes"))
-    shapes = lines.groupBy(
-        "file_id",
-        F.coalesce(width, F.lit(_BADLY_QUOTED)).alias("width"),
-        F.when(F.col("line").rlike("(?i)order[ _-]id"), F.col("line")).alias("header"),
-        F.col("line").startswith('"').alias("quoted"),
-    ).agg(F.count("*").alias("copies"), F.min(early).alias("position"), *sizes)
+    shapes = (
+        _line_shapes(lines)
+        .groupBy("file_id", "width", "header", "quoted")
+        .agg(F.sum("copies").alias("copies"), F.min("position").alias("position"), *sizes)
+    )
     widths = shapes.groupBy("file_id", "width").agg(
         F.sum("copies").alias("line_count"),
         F.min_by(F.struct("header", "copies", "width", "quoted"), "position").alias("first"),
@@ -222,6 +221,36 @@ def summarize_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _line_shapes(lines: DataFrame) -> DataFrame:
+    """The lines of each batch, counted by file, ``width``, ``header`` text and opening quote."""
+    keys = {"file_id": dict(lines.dtypes)["file_id"], **_SHAPE_COLUMNS}
+    figures = {
+        "copies": ([], "count_all"),
+        "position": ("position", "min"),
+        "bytes": ("bytes", "sum"),
+        "file_bytes": ("file_bytes", "max"),
+    }
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            line = batch["line"]
+            counts, empty = Fields(line).counts, np.array(pc.equal(line, "").fill_null(False), bool)
+            width = np.select([counts > 0, empty], [counts, _EMPTY], _BADLY_QUOTED)
+            header = pc.if_else(pc.match_substring_regex(line, "(?i)order[ _-]id"), line, None)
+            shaped = (
+                pa.table(batch)
+                .append_column("width", pa.array(width, pa.int32()))
+                .append_column("header", header)
+                .append_column("quoted", pc.starts_with(line, '"'))
+            )
+            groups = shaped.group_by(list(keys), use_threads=False).aggregate([*figures.values()])
+            yield from groups.rename_columns([*keys, *figures]).to_batches()
+
+    early = F.when(F.col("block") == 0, F.col("position")).cast("bigint").alias("position")
+    needed = lines.select("file_id", "line", early, "bytes", "file_bytes")
+    return needed.mapInArrow(count, ddl({**keys, **dict.fromkeys(figures, "bigint")}))
+
+
 def summarize_exports(lines: DataFrame, empty: DataFrame) -> DataFrame:
     """One row per ``path`` in a folder, with the ``file_id`` and ``record_count`` of its export.
 
@@ -242,16 +271,10 @@ def read_records(lines: DataFrame, files: DataFrame, extra: Sequence[str] = ())
     missing values and unreadable numbers are null; all other text is kept as it is. The values of
     any ``extra`` columns come as the array ``extras``.
     """
-    places = (F.array_position("names", name).cast("int") - 1 for name in extra)
-    files = files.withColumn("extras", F.array(*places).cast("array<int>"))
-    layouts = files.selectExpr(
-        "path",
-        "file_id",
-        "header",
-        "header_repeats",
-        "width",
-        "extras",
-        *(f"int(array_position(names, '{name}')) - 1 AS {name}" for name in BRONZE),
+    places = (F.array_position("names", name) for name in (*BRONZE, *extra))
+    layout = F.concat_ws(",", "width", *places).alias("layout")
+    layouts = files.where("width IS NOT NULL").select(
+        "path", "file_id", "header", "header_repeats", layout
     )
     # The header is told by its text, so later lines with the same text are put back as records.
     located = lines.selectExpr("file_id AS path", "line")
@@ -259,12 +282,32 @@ def read_records(lines: DataFrame, files: DataFrame, extra: Sequence[str] = ())
     repeats = count_up_to(layouts, F.col("header_repeats"), "repeat").drop("repeat")
     later_lines = body.unionByName(repeats.withColumn("line", F.col("header")))
 
-    split = evaluate_once(later_lines, "fields", F.expr(csv_fields.split_fields("line")))
-    fields = [f"get(fields, {name}) AS {name}" for name in BRONZE]
-    if extra:
-        fields.append(f"transform(extras, n -> {csv_fields.field_value('get(fields, n)')}) extras")
-    picked = split.where("size(fields) = width").selectExpr("file_id", *fields)
-    values = picked.withColumns({name: F.expr(csv_fields.field_value(name)) for name in BRONZE})
+    extras = [f"extra_{place}" for place in range(len(extra))]
+    values = _record_values(later_lines.select("file_id", "layout", "line"), [*BRONZE, *extras])
+    if extras:
+        values = values.withColumn("extras", F.array(*extras)).drop(*extras)
     return values.withColumns(
         {name: F.expr(_NUMBER_READERS[BRONZE[name]](name)) for name in NUMBER_COLUMNS}
     )
+
+
+def _record_values(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``file_id`` and the text of each of ``names``, for those ``lines`` that are records.
+
+    A line's ``layout`` lists its header's width and then the place of each name, from 1, or 0.
+    """
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            fields, kinds = Fields(batch["line"]), batch["layout"].dictionary_encode()
+            layouts = np.array([kind.split(",") for kind in kinds.dictionary.to_pylist()], int)
+            kind = np.array(kinds.indices)
+            records = np.flatnonzero(fields.counts == layouts[kind, 0])
+            values = {
+                name: fields.values(records, places[kind[records]]).cast(batch["line"].type)
+                for name, places in zip(names, layouts.T[1:])
+            }
+            yield pa.record_batch({"file_id": batch["file_id"].take(records), **values})
+
+    shape = {"file_id": dict(lines.dtypes)["file_id"], **dict.fromkeys(names, "string")}
+    return lines.mapInArrow(pick, ddl(shape))

@@ -1,20 +1,28 @@
 """The ledger of a daily run, which accounts for every line that was delivered to it."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions import csv_fields
+from tillbook.functions.csv_batches import Fields
 from tillbook.functions.money import total
 from tillbook.operators.joins import Lookup, join_lookups
-from tillbook.operators.rows import as_rows, evaluate_once, names_where
+from tillbook.operators.rows import as_rows, names_where
 from tillbook.quality.exports import FAULT
-from tillbook.schemas import BRONZE
+from tillbook.schemas import BRONZE, ddl
 from tillbook.sources.scratch import spool
 from tillbook.sources.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
 
 LEDGER_TABLE = "audit.file_ledger"
 MALFORMED_LINES_TABLE = "quarantine.csv_lines"
 
+_SPLIT_COLUMNS = {"file_id": "string", "path": "string", "block": "bigint", "width": "int"}
+_FAULT_COLUMNS = {"position": "bigint", "line": "string", "field_count": "bigint"}
+
 
 def open_ledger(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> None:
     """Store the malformed ``lines``, and a row for each of the judged ``files``.
@@ -24,19 +32,8 @@ def open_ledger(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> Non
     """
     layouts = files.selectExpr("path", "file_id", "width", "array_position(names, 'order_id') at")
     located = join_lookups(lines.withColumnRenamed("file_id", "path"), Lookup(layouts, ["path"]))
-    field_count = F.expr(csv_fields.count_fields("line")).cast("bigint")
-    judged = evaluate_once(located, "field_count", field_count).withColumn("reason", F.expr(FAULT))
-    judged = judged.withColumn("order_field", F.expr(csv_fields.field_at("line", "int(at)")))
-    order_id = csv_fields.field_value("order_field")
-    of_a_fault = ("position", "line", "field_count")
-    shown = (F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in of_a_fault)
-    found = spool(
-        judged.groupBy("file_id", "path", "block", "reason", *shown).agg(
-            F.count("*").alias("lines"),
-            F.max("position").alias("last"),
-            F.count_if(F.expr(f"field_count = width AND {order_id} IS NULL")).alias("removed"),
-        )
-    )
+    reason = F.when(F.isnotnull("line"), F.expr(FAULT))
+    found = spool(_faults_and_counts(located).withColumn("reason", reason))
     warehouse.store(MALFORMED_LINES_TABLE, _numbered_faults(found))
 
     removed = found.groupBy("path").agg(F.sum("removed").alias("removed"))
@@ -85,6 +82,34 @@ def load_totals(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LEDGER_TABLE).agg(*counts).select(as_rows(loads))
 
 
+def _faults_and_counts(lines: DataFrame) -> DataFrame:
+    """A row for each malformed ``line``, and one for a batch's other lines from each file split.
+
+    ``lines`` have their header's ``width``, and the place ``at`` which it names the order id.
+    """
+    keys = _SPLIT_COLUMNS | _FAULT_COLUMNS
+    figures = {"lines": ([], "count_all"), "last": ("last", "max"), "removed": ("removed", "sum")}
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            fields = Fields(batch["line"])
+            is_record = fields.counts == np.array(batch["width"].fill_null(-1))
+            records, removed = np.flatnonzero(is_record), np.zeros(len(batch), np.int64)
+            order_ids = fields.values(records, np.array(batch["at"].fill_null(0))[records])
+            removed[records] = np.array(order_ids.is_null(), bool)
+            faulty = pc.and_(pa.array(~is_record), pc.not_equal(batch["line"], ""))
+            field_count = pa.array(fields.counts, mask=fields.counts == 0)
+            judged = batch.append_column("field_count", field_count)
+            columns = {name: judged[name] for name in keys}
+            columns |= {name: pc.if_else(faulty, judged[name], None) for name in _FAULT_COLUMNS}
+            shown = pa.table({**columns, "last": batch["position"], "removed": removed})
+            groups = shown.group_by(list(keys), use_threads=False).aggregate([*figures.values()])
+            yield from groups.rename_columns([*keys, *figures]).to_batches()
+
+    needed = lines.select("file_id", "path", "block", "position", "line", "width", "at")
+    return needed.mapInArrow(count, ddl({**keys, **dict.fromkeys(figures, "bigint")}))
+
+
 def _numbered_faults(found: DataFrame) -> DataFrame:
     blocks = found.groupBy("path", "block").agg(
         F.sum("lines").alias("lines"), F.max("last").alias("last")
